@@ -1,0 +1,118 @@
+"""Folders on whatever file system Spark is configured for.
+
+Nothing here overwrites anything. Output is written under a fresh hidden name and then renamed into
+place, so readers never see half a result. Like Spark's streaming checkpoints, this needs a file
+system that renames atomically.
+"""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A path, with the few file-system calls that the sinks need."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        system, path = self._locate()
+        return system.exists(path)
+
+    def is_file(self) -> bool:
+        system, path = self._locate()
+        return system.isFile(path)
+
+    def create(self) -> None:
+        system, path = self._locate()
+        system.mkdirs(path)
+
+    def values(self, name: str) -> list[str]:
+        """The values of the subfolders called ``name=value``."""
+        system, path = self._locate()
+        if not system.exists(path):
+            return []
+        jvm = self.spark._jvm
+        # One text for the whole listing saves two calls into the JVM per entry.
+        children = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+        listing = jvm.java.util.Arrays.toString(children)
+        return re.findall(rf"/{name}=([^/,\]]+)(?=, |\]\Z)", listing)
+
+    def numbers(self, name: str) -> list[int]:
+        return sorted(int(value) for value in self.values(name))
+
+    def move_to(self, target: "Folder") -> None:
+        system, source = self._locate()
+        _, destination = target._locate()
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(source, destination):
+            raise OSError(f"could not publish {self.path} as {target.path}")
+
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A new hidden subfolder. Whatever is not moved out of it is discarded."""
+        fresh = self / f"_staging-{uuid.uuid4().hex}"
+        try:
+            yield fresh
+        finally:
+            system, path = fresh._locate()
+            system.delete(path, True)
+
+    def publish(self, name: str, rows: DataFrame) -> None:
+        """Write rows as the subfolder ``name``. If it is already there, the first write stands.
+
+        The rows are computed in either case, because a stateful stream commits its state only
+        when its batch is consumed.
+        """
+        with self.staging() as staged:
+            rows.write.parquet(staged.path)
+            if not (self / name).exists():
+                staged.move_to(self / name)
+
+    def _locate(self):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that all executors share, as named by ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="weirline-"))
+        path = context.getCheckpointDir()
+    return Folder(spark, path)
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
+    """The folder a job was given, or else a new one below the shared folder."""
+    if output_dir is not None:
+        return Folder(spark, output_dir)
+    return shared_folder(spark) / f"weirline-output-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder below the shared folder, which is removed when the application ends."""
+    fresh = shared_folder(spark) / f"weirline-scratch-{uuid.uuid4().hex}"
+    system, path = fresh._locate()
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return fresh
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a table in the shared folder, which outlives any executor."""
+    table = scratch_folder(rows.sparkSession) / "rows"
+    rows.write.parquet(table.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
