@@ -1,10 +1,13 @@
-"""Strict reading of JSON messages with built-in functions.
+"""Strict reading of JSON messages with Spark's own parser.
 
 ``from_json`` alone is too forgiving for a message log: it ignores whatever follows the first
-value, and it rewrites numbers, so that a coordinate ``43.10`` would come back as ``43.1``.
+value, and it rewrites numbers, so that a longitude ``0.00012`` would come back as ``1.2E-4``.
+The few messages to which either could apply are parsed a second, more careful time.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,51 +17,50 @@ STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # Tokens of RFC 8259. All loops are possessive, so matching takes linear time and no stack.
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
 _VALUE_END = r"(?=\s*+[,\]}])"
 
+# What the parser makes of -0, of a number with a fraction or exponent, and of one beyond a double.
+_REWRITTEN_NUMBER = r'\A(?:0\z|-?[0-9]++\.|"?-?Infinity)'
 
-def evaluate_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add costly columns in such a way that later filters reuse them.
+
+def evaluate_once(rows: DataFrame, values: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns that later filters reuse.
 
     Spark pushes a filter below a plain projection by copying the expressions into it, which would
     parse each message once per condition. It does not push filters on generated columns.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_text_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
+def with_text_fields(
+    messages: DataFrame, names: Sequence[str], numeric: Sequence[str] = ()
+) -> DataFrame:
     """Add ``is_object`` and the named top-level fields of ``payload`` as text.
 
     A payload counts only if all of it is one object in strict JSON; otherwise every field is null.
-    Numbers keep their exact text. Nearly all messages are flat and free of escapes, and one pattern
-    reads those at about twice the speed of the JSON parser, which takes the rest.
+    A number keeps its exact text, except in the ``numeric`` fields, where it keeps its value.
     """
-    payload, tokens, parsed = F.col("payload"), F.col("_tokens"), F.col("_parsed")
-    is_flat = tokens[0] == "}"
-    is_whole = (
-        (F.size(parsed) == 2)
-        & F.get(parsed, 0).isNotNull()
-        & (F.get(parsed, 1)[names[0]] == _seal(payload))
+    payload, quick, careful = F.col("payload"), F.col("_quick"), F.col("_careful")
+    doubts = [
+        quick[name].contains("Infinity") if name in numeric else quick[name].rlike(_REWRITTEN_NUMBER)
+        for name in names
+    ]
+    parsed = messages.withColumn("_quick", _parse_flat(payload, names)).withColumn(
+        "_careful", F.when(reduce(or_, doubts, quick.isNull()), _parse_sealed(payload, names))
     )
-
-    def field(place: int, name: str) -> Column:
-        token = tokens[place]
-        unquoted = F.when(token != "", F.replace(token, F.lit('"')))
-        return F.when(is_flat, unquoted).when(is_whole, F.get(parsed, 0)[name])
-
-    staged = messages.withColumn("_tokens", _flat_tokens(payload, names)).withColumn(
-        "_parsed", F.when(~is_flat, _parse_sealed(payload, names))
+    is_sealed = (F.size(careful) == 2) & (F.get(careful, 1)["_check"] == _seal(payload))
+    fields = F.when(is_sealed, F.get(careful, 0)).when(quick["_check"].isNull(), quick)
+    parsed = evaluate_once(parsed, F.struct(fields.alias("_fields")))
+    return parsed.select(
+        *messages.columns,
+        F.col("_fields").isNotNull().alias("is_object"),
+        *(f"_fields.{name}" for name in names),
     )
-    fields = {name: field(place, name) for place, name in enumerate(names, start=1)}
-    is_object = F.coalesce(is_flat | is_whole, F.lit(False))
-    return evaluate_once(staged, {"is_object": is_object, **fields}).drop("_tokens", "_parsed")
 
 
-def may_hold_text(payload: Column, text: str) -> Column:
-    """A cheap test, before parsing, that no payload with this alphanumeric string value fails."""
-    return payload.contains(f'"{text}"') | payload.contains("\\u")
+def may_hold_text(payload: Column, texts: Sequence[str]) -> Column:
+    """A cheap test that no payload with one of these alphanumeric string values can fail."""
+    return reduce(or_, (payload.contains(f'"{text}"') for text in texts)) | payload.contains("\\u")
 
 
 def shape_of(payload: Column) -> Column:
@@ -71,19 +73,25 @@ def shape_of(payload: Column) -> Column:
     return F.regexp_replace(payload, rf"\G(?<kept>{skipped}){value}", "${kept}${quote}0${quote}")
 
 
-def _flat_tokens(payload: Column, names: Sequence[str]) -> Column:
-    """An array of "}" and one raw token per name if the payload is a flat, unescaped object."""
-    scalar = f"{_PLAIN_STRING}|{_NUMBER}"
-    wanted = "|".join(f'"{name}": ?+({scalar})' for name in names)
-    other = f'(?!"(?:{"|".join(names)})"){_PLAIN_STRING}: ?+(?:{scalar}|true|false|null)'
-    members = rf'(?:(?:{wanted}|{other})(?:, ?+(?=")|(?=\}})))++'
-    groups = [len(names) + 1, *range(1, len(names) + 1)]
-    lines = F.regexp_replace(
-        payload,
-        rf"\A(?:\{{{members}(\}})\z|(?s:.*+))",
-        "\n".join(f"${group}" for group in groups),
+def json_kind(value: Column) -> Column:
+    """The JSON type of a variant."""
+    start = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
+    return (
+        F.when(start == '"', "string")
+        .when(start == "{", "object")
+        .when(start == "[", "array")
+        .when(start == "n", "null")
+        .when(start.isin("t", "f"), "boolean")
+        .otherwise("number")
     )
-    return F.split(lines, "\n")
+
+
+def _parse_flat(payload: Column, names: Sequence[str]) -> Column:
+    """Parse a payload that ends at its first closing brace; ``_check`` is set if that fails."""
+    before_brace = F.octet_length(F.substring_index(payload, "}", 1))
+    is_flat = payload.startswith("{") & (before_brace + 1 == F.octet_length(payload))
+    options = STRICT_OPTIONS | {"columnNameOfCorruptRecord": "_check"}
+    return F.when(is_flat, F.from_json(payload, _struct_of(names), options))
 
 
 def _parse_sealed(payload: Column, names: Sequence[str]) -> Column:
@@ -91,12 +99,13 @@ def _parse_sealed(payload: Column, names: Sequence[str]) -> Column:
     numbers_quoted = F.regexp_replace(
         payload, rf'\G((?:[^"\-0-9]++|"{_STRING_BODY}")*+)({_NUMBER}){_VALUE_END}', '$1"$2"'
     )
-    sealed = F.concat(
-        F.lit("["), numbers_quoted, F.lit(f',{{"{names[0]}":"'), _seal(payload), F.lit('"}]')
-    )
-    fields = ", ".join(f"`{name}`: string" for name in names)
-    return F.from_json(sealed, f"array<struct<{fields}>>", STRICT_OPTIONS)
+    sealed = F.format_string('[%s,{"_check":"%s"}]', numbers_quoted, _seal(payload))
+    return F.from_json(sealed, f"array<{_struct_of(names)}>", STRICT_OPTIONS)
 
 
 def _seal(payload: Column) -> Column:
     return F.xxhash64(payload).cast("string")
+
+
+def _struct_of(names: Sequence[str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: string' for name in (*names, '_check'))}>"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
+INT64_MIN = -(2**63)
 
 # Spark's own cast would also take "NaN", "Infinity", "1d" and hexadecimal.
 _DECIMAL_TEXT = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"

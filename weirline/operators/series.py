@@ -8,41 +8,44 @@ form a single slice, and without hot keys the plan is just the plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from weirline.functions.numbers import floor_div
 from weirline.operators.skew import Prepare, Slices
 from weirline.sinks.folders import materialize
 
-SLICE = "_slice"
+_SLICE = "_slice"
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Frames:
-    whole: WindowSpec
-    ordered: WindowSpec
-    so_far: WindowSpec
-    before: WindowSpec
-    after: WindowSpec
+    keys: Sequence[str]
+    order: Sequence[str]
 
-    @classmethod
-    def of(cls, keys: Sequence[str], order: Sequence[str]) -> "_Frames":
-        whole = Window.partitionBy(*keys)
-        ordered = whole.orderBy(*order)
+    @cached_property
+    def whole(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys)
+
+    @cached_property
+    def ordered(self) -> WindowSpec:
+        return self.whole.orderBy(*self.order)
+
+    @cached_property
+    def so_far(self) -> WindowSpec:
+        return self.ordered.rowsBetween(Window.unboundedPreceding, 0)
+
+    @cached_property
+    def before(self) -> WindowSpec:
+        return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+    @cached_property
+    def after(self) -> WindowSpec:
         # Spark takes quadratic time for a frame that ends unbounded, so look back in reverse order.
-        backwards = whole.orderBy(*map(F.desc, order))
-        start = Window.unboundedPreceding
-        return cls(
-            whole=whole,
-            ordered=ordered,
-            so_far=ordered.rowsBetween(start, 0),
-            before=ordered.rowsBetween(start, -1),
-            after=backwards.rowsBetween(start, -1),
-        )
+        backwards = self.whole.orderBy(*map(F.desc, self.order))
+        return backwards.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,6 @@ class Fold:
     summary: Callable[[Column], Column]
     from_other_slices: Callable[[Column, _Frames], Column]
     combine: Callable[[Column, Column], Column]
-    finish: Callable[[Column], Column] = lambda value: value
 
 
 def _add(near: Column, far: Column) -> Column:
@@ -90,10 +92,10 @@ def total(value: Column) -> Fold:
     )
 
 
-def running_max(value: Column, include_row: bool = True) -> Fold:
+def running_max(value: Column) -> Fold:
     """The greatest value so far. On a struct that starts with the order, the latest one so far."""
     return Fold(
-        lambda frames: F.max(value).over(frames.so_far if include_row else frames.before),
+        lambda frames: F.max(value).over(frames.so_far),
         lambda position: F.max(value),
         lambda summary, frames: F.max(summary).over(frames.before),
         F.greatest,
@@ -101,115 +103,155 @@ def running_max(value: Column, include_row: bool = True) -> Fold:
 
 
 def previous(value: Column) -> Fold:
-    """The value in the row before; null in the first row."""
+    """The value in the row before, or null in the first. Put a nullable value in a struct."""
     return _neighbour(value, F.lag, F.max_by)
 
 
 def following(value: Column) -> Fold:
-    """The value in the row after; null in the last row."""
+    """The value in the row after, or null in the last. Put a nullable value in a struct."""
     return _neighbour(value, F.lead, F.min_by)
 
 
 def _neighbour(value: Column, shift: Callable, at_edge: Callable) -> Fold:
-    # The box tells a neighbour whose value is null from a missing neighbour.
-    boxed = F.struct(value.alias("value"))
     return Fold(
-        lambda frames: shift(boxed).over(frames.ordered),
-        lambda position: at_edge(boxed, position),
+        lambda frames: shift(value).over(frames.ordered),
+        lambda position: at_edge(value, position),
         lambda summary, frames: shift(summary).over(frames.ordered),
         F.coalesce,
-        lambda box: box["value"],
     )
 
 
 class Series:
-    """Rows that form one ordered series per key. The order must be unique within a key."""
+    """Rows that form one ordered series per key. For ``scan`` the order must have no ties."""
 
     def __init__(self, rows: DataFrame, slices: Slices):
-        if slices.has_hot_keys and SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, slices.number())
+        if slices.has_hot_keys and _SLICE not in rows.columns:
+            rows = rows.withColumn(_SLICE, slices.number())
         self._rows = rows
         self._slices = slices
-        self._group = [*slices.keys, SLICE] if slices.has_hot_keys else list(slices.keys)
+        self._group = [*slices.keys, _SLICE] if slices.has_hot_keys else list(slices.keys)
 
     @classmethod
     def over(
-        cls, source: DataFrame, prepare: Prepare, keys: Sequence[str], order: Sequence[str]
+        cls,
+        *sources: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        prepare: Prepare = lambda rows: rows,
     ) -> "Series":
-        """The series in ``prepare(source)``."""
-        return cls(prepare(source), Slices.find(source, keys, order, prepare))
+        """The series in ``prepare(*sources)``."""
+        slices = Slices.find(*sources, keys=keys, order=order, prepare=prepare)
+        return cls(prepare(*sources), slices)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(SLICE)
+        return self._rows.drop(_SLICE)
 
     def with_columns(self, **columns: Column) -> "Series":
         return Series(self._rows.withColumns(columns), self._slices)
 
+    def distinct(self) -> "Series":
+        return Series(self._with_ties_together().distinct(), self._slices)
+
+    def merge_ties(self, *aggregates: Column) -> "Series":
+        """Make one row of the rows that are equal in key and order."""
+        ties = self._with_ties_together().groupBy(*self._group, *self._slices.order)
+        return Series(ties.agg(*aggregates), self._slices)
+
     def scan(self, **folds: Fold) -> "Series":
-        """Add one column per fold. Chained scans share a single shuffle."""
-        frames = _Frames.of(self._group, self._slices.order)
+        """Add one new column per fold. Chained scans share a single shuffle."""
+        frames = _Frames(self._group, self._slices.order)
         rows = self._rows.withColumns({n: fold.within_slice(frames) for n, fold in folds.items()})
-        values = {name: F.col(name) for name in folds}
         if self._slices.has_hot_keys:
-            rows = self._attach(rows, self._carried(folds), self._group)
-            values = {n: fold.combine(F.col(n), F.col(f"_hot_{n}")) for n, fold in folds.items()}
-        rows = rows.withColumns({name: fold.finish(values[name]) for name, fold in folds.items()})
-        return Series(rows.select(*self._rows.columns, *folds), self._slices)
+            whole = {n: fold.combine(F.col(n), F.col(f"_hot_{n}")) for n, fold in folds.items()}
+            carried = self._attach(rows, self._carried(folds), self._group)
+            rows = carried.withColumns(whole).select(rows.columns)
+        return Series(rows, self._slices)
+
+    def with_runs(self, state: Column, ahead: Column) -> "Series":
+        """Divide each series into runs of consecutive rows with an equal ``state``.
+
+        Adds ``run_no``, counted from 1, ``opens_run``, ``closes_run`` and, in the row that closes
+        a run, ``after_run``: the value of ``ahead`` in the next row.
+        """
+        state = F.struct(state.alias("state"))
+        neighbours = self.scan(
+            _before=previous(state),
+            _after=following(F.struct(state.alias("state"), ahead.alias("ahead"))),
+        )
+        closes_run = ~state.eqNullSafe(F.col("_after.state"))
+        marked = neighbours._rows.select(
+            *self._rows.columns,
+            (~state.eqNullSafe(F.col("_before"))).alias("opens_run"),
+            closes_run.alias("closes_run"),
+            F.when(closes_run, F.col("_after.ahead")).alias("after_run"),
+        )
+        return Series(marked, self._slices).scan(run_no=running_sum(F.col("opens_run").cast("int")))
 
     def with_lower_median(self, name: str, value: str) -> "Series":
-        """Add the exact lower median of a numeric column over the series, ignoring nulls."""
-        keys, order = self._slices.keys, self._slices.order
-        group = Window.partitionBy(*self._group)
-        place = F.row_number().over(group.orderBy(F.asc_nulls_last(value)))
-        rows = self._rows.withColumn("_is_middle", place == _middle(F.count(value).over(group)))
-        rows = rows.withColumn(name, F.max(F.when(F.col("_is_middle"), F.col(value))).over(group))
+        """Add a column's exact lower median over the series, and its size as ``<name>_of``.
+
+        Nulls are ignored.
+        """
+        keys, size = self._slices.keys, f"{name}_of"
+        by_value = Window.partitionBy(*self._group).orderBy(F.asc_nulls_last(value))
+        whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranks = {"_place": F.row_number().over(by_value), size: F.count(value).over(whole)}
+        middle = F.when(F.col("_place") == _half(F.col(size)), F.col(value))
+        rows = self._rows.withColumns(ranks).withColumn(name, F.max(middle).over(whole))
         if self._slices.has_hot_keys:
-            # A hot key's values need slices of their own, cut by value.
             hot = self._rows.where(self._slices.is_hot() & F.col(value).isNotNull())
-            hot = materialize(hot.select(*keys, *order, value))
-            medians = lower_medians(hot, lambda same: same, keys, value, order)
-            rows = self._attach(rows, materialize(medians), keys)
-            rows = rows.withColumn(name, F.coalesce(f"_hot_{value}", name))
-        return Series(rows.select(*self._rows.columns, name), self._slices)
+            rows = self._attach(rows, materialize(_medians_by_count(hot, keys, value)), keys)
+            rows = rows.withColumns(
+                {name: F.coalesce(f"_hot_{value}", name), size: F.coalesce("_hot_size", size)}
+            )
+        return Series(rows.select(*self._rows.columns, name, size), self._slices)
+
+    def middle_rows(self, weight: Column | None = None) -> DataFrame:
+        """Of each series' ``size`` rows, the one at place ceil(size / 2).
+
+        Ordered by a value, that is the exact lower median. Unlike Spark's exact percentiles, it
+        never holds a key's values in one task's memory. ``weight`` lets a row stand for several.
+        """
+        weight = F.lit(1) if weight is None else weight
+        ranked = self.scan(_place=running_sum(weight), size=total(weight)).rows
+        place, half = F.col("_place"), _half(F.col("size"))
+        return ranked.where((place >= half) & (place - weight < half)).drop("_place")
+
+    def _with_ties_together(self) -> DataFrame:
+        """Merge ties in the shuffle that the window needs anyway, which saves a second one.
+
+        Only masses of ties are worth their own shuffle, with partial aggregation before it.
+        """
+        return self._rows if self._slices.has_hot_ties else self._rows.repartition(*self._group)
 
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:
         """For each slice of a hot key, what the key's other slices contribute."""
-        position = F.struct(*self._slices.order)
+        order = self._slices.order
+        position = F.struct(*order) if len(order) > 1 else F.col(order[0])
         summaries = (
             self._rows.where(self._slices.is_hot())
             .groupBy(self._group)
             .agg(*(fold.summary(position).alias(name) for name, fold in folds.items()))
         )
-        frames = _Frames.of(self._slices.keys, [SLICE])
+        frames = _Frames(self._slices.keys, [_SLICE])
         return summaries.withColumns(
             {name: fold.from_other_slices(F.col(name), frames) for name, fold in folds.items()}
         )
 
     @staticmethod
     def _attach(rows: DataFrame, per_slice: DataFrame, on: Sequence[str]) -> DataFrame:
-        # There are fewer than 2 * MAX_SLICES slices of hot keys, which bounds this broadcast.
+        # Hot keys have fewer than 2 * MAX_SLICES slices together, which bounds this broadcast.
         per_slice = per_slice.toDF(*(f"_hot_{name}" for name in per_slice.columns))
         same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on))
         return rows.join(F.broadcast(per_slice), same, "left")
 
 
-def lower_medians(
-    source: DataFrame,
-    prepare: Prepare,
-    keys: Sequence[str],
-    value: str,
-    tie_breakers: Sequence[str],
-) -> DataFrame:
-    """Per key of ``prepare(source)``, the value at place ceil(n / 2) in ascending order.
-
-    Spark's exact percentiles hold all values of a key in one task's memory; this does not.
-    """
-    ranked = Series.over(source, prepare, keys, [value, *tie_breakers]).scan(
-        _place=running_sum(F.lit(1)), _size=total(F.lit(1))
-    )
-    return ranked.rows.where(F.col("_place") == _middle(F.col("_size"))).select(*keys, value)
+def _medians_by_count(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Count each key's distinct values, and give those slices of their own, cut by value."""
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+    return Series.over(counts, keys=keys, order=[value]).middle_rows(F.col("_rows"))
 
 
-def _middle(size: Column) -> Column:
-    return floor_div(size + 1, 2)
+def _half(size: Column) -> Column:
+    return F.shiftright(size + 1, 1)

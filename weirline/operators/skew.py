@@ -4,21 +4,22 @@ import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from weirline.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.weirline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+DEFAULT_MIN_SLICE_ROWS = 20_000
 
 # The sample has about MAX_SLICES * SAMPLES_PER_SLICE rows at most, whatever the input's size.
 MAX_SLICES = 16_384
-SAMPLES_PER_SLICE = 64
+SAMPLES_PER_SLICE = 48
 
-Prepare = Callable[[DataFrame], DataFrame]
+Prepare = Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
@@ -31,59 +32,57 @@ class Slices:
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts_per_key: dict[int, int]
-    cuts: Column | None
+    cuts: Sequence[Row] = ()
+    cut_type: StructType | None = None
 
     @classmethod
     def find(
         cls,
-        source: DataFrame,
+        *sources: DataFrame,
         keys: Sequence[str],
         order: Sequence[str] = (),
         prepare: Prepare = lambda rows: rows,
-        min_rows: int | None = None,
     ) -> "Slices":
-        """Aim at slices of a quarter of a shuffle partition's rows, but at least ``min_rows``.
+        """Aim at slices of a quarter of a shuffle partition. A key is hot if it fills over two.
 
         ``order`` names numeric columns without nulls. ``prepare`` derives them and the keys from
-        ``source``; it runs on the sample only, so that a log is not parsed just to measure it.
+        the ``sources``; it runs on samples only, so that a log is not parsed just to measure it.
         """
-        spark = source.sparkSession
-        if min_rows is None:
-            min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        rows = source.count()
-        if rows <= 2 * min_rows:
-            return cls(keys, order, {}, None)
-
-        wanted = min(4 * shuffle_partitions(spark), MAX_SLICES)
-        fraction = min(1.0, wanted * SAMPLES_PER_SLICE / rows)
-        sample = prepare(source.sample(fraction, seed=1)).select(_position(keys, order).alias("at"))
-        seen = F.col("seen")
-        step = F.greatest(F.ceil(F.size(seen) / wanted), F.lit(max(1, int(min_rows * fraction))))
-        # Every step-th position is a cut, if the whole step before it lies within its key.
-        cuts = F.filter(
-            seen,
-            lambda at, i: (i % step == 0) & (F.get(seen, (i - step).cast("int")).key == at.key),
+        spark = sources[0].sparkSession
+        rows = sum(source.count() for source in sources)
+        slice_rows = max(
+            int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
+            rows // min(4 * shuffle_partitions(spark), MAX_SLICES),
         )
-        (text,) = (
-            sample.agg(F.sort_array(F.collect_list("at")).alias("seen"))
-            .select(F.to_json(cuts))
-            .first()
-        )
-        per_key = Counter(cut["key"] for cut in json.loads(text))
-        constant = F.from_json(F.lit(text), ArrayType(sample.schema["at"].dataType))
-        return cls(keys, order, dict(per_key), constant)
+        if rows <= 2 * slice_rows:
+            return cls(keys, order)
+
+        step = min(SAMPLES_PER_SLICE, slice_rows)
+        sample = prepare(*(source.sample(step / slice_rows, seed=1) for source in sources))
+        sample = sample.select(*_position(keys, order))
+        cuts = []
+        for _, group in groupby(sorted(sample.collect()), lambda position: position[0]):
+            positions = list(group)
+            if len(positions) > 2 * step:
+                cuts += positions[step::step]
+        return cls(keys, order, cuts, sample.schema)
 
     @property
     def has_hot_keys(self) -> bool:
-        return bool(self.cuts_per_key)
+        return bool(self.cuts)
+
+    @property
+    def has_hot_ties(self) -> bool:
+        """Whether rows of one key that are equal in the order fill a whole slice."""
+        return any(before == after for before, after in pairwise(self.cuts))
 
     def is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(list(self.cuts_per_key))
+        hashes = ", ".join(f"{key}L" for key in self._cuts_per_key()) or "null"
+        return F.expr(f"xxhash64({', '.join(self.keys)}) in ({hashes})")
 
     def pieces(self) -> Column:
         """Into how many slices the row's key is cut."""
-        sizes = {str(key): cuts + 1 for key, cuts in self.cuts_per_key.items()}
+        sizes = {str(key): cuts + 1 for key, cuts in self._cuts_per_key().items()}
         lookup = F.from_json(F.lit(json.dumps(sizes)), "map<string, int>")
         return F.when(self.is_hot(), lookup[F.xxhash64(*self.keys).cast("string")]).otherwise(1)
 
@@ -91,45 +90,61 @@ class Slices:
         """The row's slice: it grows with the order within a hot key and is 0 for other keys."""
         if not self.has_hot_keys:
             return F.lit(0)
-        position = _position(self.keys, self.order)
-        halves = [2**bit for bit in reversed(range(sum(self.cuts_per_key.values()).bit_length()))]
-        cuts_passed = F.aggregate(
-            F.lit(halves),
-            F.lit(0),
-            lambda passed, half: F.when(
-                F.get(self.cuts, passed + half - 1) <= position, passed + half
-            ).otherwise(passed),
-        )
-        return F.when(self.is_hot(), cuts_passed).otherwise(0)
+        text = json.dumps([cut.asDict() for cut in self.cuts])
+        cuts = F.from_json(F.lit(text), ArrayType(self.cut_type))
+        position = F.struct(*_position(self.keys, self.order))
 
+        def bisect(passed: Column, leap: Column) -> Column:
+            is_past = F.get(cuts, passed + leap - 1) <= position
+            return F.when(is_past, passed + leap).otherwise(passed)
 
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    places = (F.col(name).alias(f"order_{place}") for place, name in enumerate(order))
-    return F.struct(F.xxhash64(*keys).alias("key"), *places)
+        leaps = [2**bit for bit in reversed(range(len(self.cuts).bit_length()))]
+        return F.when(self.is_hot(), F.aggregate(F.lit(leaps), F.lit(0), bisect)).otherwise(0)
+
+    def _cuts_per_key(self) -> Counter:
+        return Counter(cut[0] for cut in self.cuts)
 
 
-def salted(
-    rows: DataFrame, other: DataFrame, slices: Slices, spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``_salt`` that deals a hot key's rows out, and repeat the other side for each salt."""
-    salt = F.pmod(F.xxhash64(*spread_by), slices.pieces()).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), slices.pieces() - 1))
-    return rows.withColumn("_salt", salt), other.withColumn("_salt", every_salt)
+def _position(keys: Sequence[str], order: Sequence[str]) -> list[Column]:
+    places = (F.col(name).alias(f"order_{place}") for place, name in enumerate(order))
+    return [F.xxhash64(*keys).alias("key"), *places]
 
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    slices: Slices,
-    spread_by: Sequence[str],
-    how: str = "inner",
+    rows: DataFrame, table: DataFrame, slices: Slices, spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows, which may have hot keys, to a table with few rows per key.
 
-    ``spread_by`` names columns that tell the rows of one key apart. There is no broadcast hint:
-    Spark broadcasts the table only when it measures it as small.
+    A hot key's rows are dealt out by the column ``spread_by``, and its table rows are repeated for
+    every share. There is no broadcast hint: Spark broadcasts a table that it measures as small.
     """
     if not slices.has_hot_keys:
         return rows.join(table, list(slices.keys), how)
-    rows, table = salted(rows, table, slices, spread_by)
+    pieces = slices.pieces()
+    rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))
+    table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return rows.join(table, [*slices.keys, "_salt"], how).drop("_salt")
+
+
+def blocked_join(
+    left: DataFrame, right: DataFrame, key: str, ids: tuple[str, str], block_rows: int = 500
+) -> DataFrame:
+    """An inner join for results that really need the matches of a key crowded on both sides.
+
+    Each side of a key is dealt into blocks by its column in ``ids``. Every pair of blocks is a
+    join key of its own, so no task gets much more than ``block_rows`` squared matches at a time.
+    """
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name))
+
+    sizes = blocks(left, "_left").join(blocks(right, "_right"), key)
+    on = [key, "_left", "_right"]
+
+    def dealt(side: DataFrame, identity: str, own: str, other: str) -> DataFrame:
+        side = side.join(sizes, key).withColumn(own, F.pmod(F.xxhash64(identity), own).cast("int"))
+        side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # A fixed number of partitions keeps Spark from merging small inputs with large outputs.
+        return side.repartition(shuffle_partitions(side.sparkSession), *on)
+
+    return dealt(left, ids[0], "_left", "_right").join(dealt(right, ids[1], "_right", "_left"), on)

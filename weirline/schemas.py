@@ -3,11 +3,24 @@
 MEASUREMENT_LOG = "measurement_log"
 REGISTRY_LOG = "registry_log"
 BALANCE_LOG = "balance_log"
+LOGS = (MEASUREMENT_LOG, REGISTRY_LOG, BALANCE_LOG)
+MEASUREMENT_HISTORY = "measurement_history"
+READING_REVIEWS = "reading_reviews"
 
 # Labels that stations put on their measurements. They compare exactly: "Ph" is not "pH".
 FLOW = "Q"
 PH = "pH"
 WATER_LEVEL = "H1"
+QUANTITIES = {
+    FLOW: "flow",
+    PH: "ph",
+    "Ph": "ph_alt",
+    "Tu": "turbidity",
+    WATER_LEVEL: "water_level",
+    "Hr": "humidity",
+    "Ta": "air_temperature",
+    "T": "water_temperature",
+}
 
 # A pH value must be strictly above this to count as high.
 PH_LIMIT = 7.0
@@ -29,9 +42,8 @@ REVIEWS = "review_id bigint, reading_id bigint, faulty boolean, reviewed_at time
 
 # Outputs.
 MESSAGE = "record_key string, payload string"
-QUARANTINE = (
-    "source_log string, log_offset bigint, record_key string, payload string, reason string"
-)
+RECORD = f"log_offset bigint, {MESSAGE}"
+QUARANTINE = f"source_log string, {RECORD}, reason string"
 BALANCE = "code string, count int, measuring int, date_measuring string"
 REGISTRY = "code string, latitude string, longitude string, log_offset bigint"
 ENRICHED = f"{BALANCE}, location struct<lat: string, lon: string>"

@@ -1,21 +1,22 @@
 """Parquet outputs that a failed and repeated write cannot corrupt.
 
-Feeds and keyed tables take numbered versions, such as the numbers of micro-batches. Writing a
-version again changes nothing. Each output has one writer at a time.
+Every write is a numbered version, such as the number of a micro-batch, and writing a version again
+changes nothing. Each output has one writer at a time.
 """
 
-import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirline.sinks.folders import Folder
 
 
-class _Output:
+class Feed:
+    """Plain Parquet with one ``version=N`` folder per write."""
+
     def __init__(self, folder: Folder, schema: str):
         self.folder = folder
         self.schema = schema
@@ -24,13 +25,6 @@ class _Output:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _reader(self, extra_columns: str = ""):
-        return self.folder.spark.read.schema(self.schema + extra_columns)
-
-
-class Feed(_Output):
-    """An append-only output: plain Parquet, one ``version=N`` folder per write."""
-
     def append(self, rows: DataFrame, version: int) -> None:
         self.folder.publish(f"version={version}", rows.select(self.columns))
 
@@ -38,17 +32,53 @@ class Feed(_Output):
         return self.folder.numbers("version")
 
     def read(self) -> DataFrame:
-        return self.read_with_versions().select(self.columns)
+        """The rows of all versions."""
+        return self._read([self.folder.path] if self.folder.exists() else []).drop("version")
 
-    def read_with_versions(self) -> DataFrame:
-        paths = [self.folder.path] if self.folder.exists() else []
-        return self._reader(", version bigint").parquet(*paths)
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of some versions, with the column ``version``."""
+        return self._read([f"{self.folder.path}/version={version}" for version in versions])
 
     def read_version(self, version: int) -> DataFrame:
-        return self._reader().parquet((self.folder / f"version={version}").path)
+        return self.read_versions([version]).drop("version")
+
+    def read_latest(self, before: int | None = None) -> DataFrame:
+        """The last version alone, for outputs in which each version replaces the one before."""
+        versions = [number for number in self.versions() if before is None or number < before]
+        return self.read_versions(versions[-1:]).drop("version")
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, version bigint")
+        return (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths)
+
+
+def save(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Write rows as the folder's next version, which replaces earlier ones, and read them back."""
+    output = Feed(folder, schema_of(rows))
+    version = max(output.versions(), default=-1) + 1
+    output.append(rows, version)
+    return output.read_version(version)
+
+
+def schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
-class KeyedTable(_Output):
+def route(rows: DataFrame, routes: dict[Feed, Column], version: int) -> None:
+    """Append each row to the first feed whose condition it meets, in one pass over the rows."""
+    columns = dict.fromkeys(name for feed in routes for name in feed.columns)
+    choice = F.coalesce(*(F.when(test, place) for place, test in enumerate(routes.values())))
+    routed = rows.select(*columns, choice.alias("route")).where(F.col("route").isNotNull())
+    with next(iter(routes)).folder.staging() as staged:
+        routed.write.partitionBy("route").parquet(staged.path)
+        for place, feed in enumerate(routes):
+            part, target = staged / f"route={place}", feed.folder / f"version={version}"
+            if not target.exists():
+                part.create()
+                part.move_to(target)
+
+
+class KeyedTable:
     """One current row per key.
 
     An upsert stores only the rows that changed, so its cost does not grow with the table. Readers
@@ -57,7 +87,6 @@ class KeyedTable(_Output):
     """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = 16):
-        super().__init__(folder, schema)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self._changes = Feed(folder / "changes", f"{schema}, deleted boolean")
@@ -71,8 +100,8 @@ class KeyedTable(_Output):
         if len(self._live_versions(version)[1]) >= self.snapshot_every:
             self._snapshots.append(self.read(version), version)
 
-    def latest_version(self) -> int | None:
-        return max(self._changes.versions() + self._snapshots.versions(), default=None)
+    def next_version(self) -> int:
+        return max(self._changes.versions() + self._snapshots.versions(), default=-1) + 1
 
     def changed_in(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
@@ -82,75 +111,39 @@ class KeyedTable(_Output):
         """The table as of a version, by default the latest.
 
         ``matching`` holds some of the key columns and narrows the result to its values, before
-        anything is shuffled to find the current rows.
+        the current rows are looked for.
         """
         snapshot, changes = self._live_versions(version)
-        paths = [(self._changes.folder / f"version={number}").path for number in changes]
-        layers = self._reader(", deleted boolean, version bigint")
-        if paths:
-            layers = layers.option("basePath", self._changes.folder.path)
-        layers = layers.parquet(*paths)
-        if snapshot is not None:
-            base = {"deleted": F.lit(False), "version": F.lit(snapshot)}
-            layers = layers.unionByName(self._snapshots.read_version(snapshot).withColumns(base))
+        layers = self._changes.read_versions(changes)
+        if not snapshot and not changes:
+            return layers.drop("version", "deleted").limit(0)
+        if snapshot:
+            base = self._snapshots.read_versions(snapshot).withColumn("deleted", F.lit(False))
+            layers = layers.unionByName(base)
         if matching is not None:
             layers = layers.join(matching.distinct(), matching.columns, "left_semi")
-        if len(changes) + (snapshot is not None) > 1:
-            values = [name for name in self.columns if name not in self.keys]
+        columns = self._snapshots.columns
+        if len(snapshot + changes) > 1:
+            values = [name for name in columns if name not in self.keys]
             newest = F.max_by(F.struct(*values, "deleted"), "version").alias("row")
             layers = layers.groupBy(self.keys).agg(newest).select(*self.keys, "row.*")
-        return layers.where(~F.col("deleted")).select(self.columns)
+        return layers.where(~F.col("deleted")).select(columns)
 
     def superseded(self) -> list[str]:
         """Folders that neither readers nor a restarted job need, for a retention job to expire."""
         snapshots = self._snapshots.versions()
-        if len(snapshots) < 2:
-            return []
         return [
             (part.folder / f"version={number}").path
             for part in (self._changes, self._snapshots)
             for number in part.versions()
-            if number < snapshots[-2]
+            if len(snapshots) > 1 and number < snapshots[-2]
         ]
 
-    def _live_versions(self, version: int | None) -> tuple[int | None, list[int]]:
-        """The last snapshot up to a version, and the changes after that snapshot."""
+    def _live_versions(self, version: int | None) -> tuple[list[int], list[int]]:
+        """The last snapshot up to a version, if there is one, and the changes after it."""
 
         def known(part: Feed) -> list[int]:
             return [number for number in part.versions() if version is None or number <= version]
 
-        snapshot = max(known(self._snapshots), default=None)
-        return snapshot, [n for n in known(self._changes) if snapshot is None or n > snapshot]
-
-
-class LandingTable(_Output):
-    """Log records in one folder per value of a column, each ``log_offset`` at most once.
-
-    Loads may overlap, repeat and come in any order.
-    """
-
-    def __init__(self, folder: Folder, schema: str, partition: str):
-        super().__init__(folder, schema)
-        self.partition = partition
-
-    def read(self) -> DataFrame:
-        paths = [self.folder.path] if self.folder.exists() else []
-        return self._reader().parquet(*paths).select(self.columns)
-
-    def add(self, rows: DataFrame) -> None:
-        """Add the rows that are not there yet. A stopped load is finished by running it again."""
-        if self.folder.values(self.partition):
-            rows = rows.join(self._offsets_near(rows), "log_offset", "left_anti")
-        load = f"load={uuid.uuid4().hex}"
-        with self.folder.staging() as staged:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            balanced = rows.select(self.columns).hint("rebalance", self.partition)
-            balanced.write.partitionBy(self.partition).parquet(staged.path)
-            for value in staged.values(self.partition):
-                name = f"{self.partition}={value}"
-                (staged / name).move_to(self.folder / name / load)
-
-    def _offsets_near(self, rows: DataFrame) -> DataFrame:
-        """Stored offsets in the range of a load. Parquet's statistics skip all other files."""
-        first, last = rows.agg(F.min("log_offset"), F.max("log_offset")).first()
-        return self.read().select("log_offset").where(F.col("log_offset").between(first, last))
+        snapshot = known(self._snapshots)[-1:]
+        return snapshot, [n for n in known(self._changes) if not snapshot or n > snapshot[0]]

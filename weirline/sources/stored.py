@@ -1,53 +1,51 @@
 """Logs and tables stored as Parquet. A table is ``<data_dir>/<name>.parquet``, a file or folder."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline import schemas
 from weirline.sinks.folders import Folder
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, schemas.LOG)
+def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _read(spark, data_dir, name, schemas.LOG)
 
 
-def stream_log(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:
-    """Follow a log from its earliest file on.
-
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
-    """
-    if Folder(spark, path).is_file():
+def stream_log(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
+    """Follow a log from its earliest file on. A batch has at least one file, however large."""
+    table = _table(spark, data_dir, name)
+    if table.is_file():
         # The file source takes a folder or a pattern, so name the one file by a pattern.
-        path = re.sub(r"([^/]+)$", r"{\1}", str(path))
-    defaults = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-    reader = spark.readStream.schema(schemas.LOG).options(**defaults | (options or {}))
-    return reader.parquet(str(path))
+        table = Folder(spark, data_dir) / f"{{{name}}}.parquet"
+    reader = spark.readStream.schema(schemas.LOG).options(
+        recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d"
+    )
+    return reader.parquet(table.path)
 
 
 def measurement_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log(spark, table_path(data_dir, schemas.MEASUREMENT_LOG))
+    return read_log(spark, data_dir, schemas.MEASUREMENT_LOG)
 
 
 def registry_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log(spark, table_path(data_dir, schemas.REGISTRY_LOG))
+    return read_log(spark, data_dir, schemas.REGISTRY_LOG)
 
 
 def balance_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_log(spark, table_path(data_dir, schemas.BALANCE_LOG))
+    return read_log(spark, data_dir, schemas.BALANCE_LOG)
 
 
 def measurement_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, table_path(data_dir, "measurement_history"), schemas.HISTORY)
+    return _read(spark, data_dir, schemas.MEASUREMENT_HISTORY, schemas.HISTORY)
 
 
 def reading_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, table_path(data_dir, "reading_reviews"), schemas.REVIEWS)
+    return _read(spark, data_dir, schemas.READING_REVIEWS, schemas.REVIEWS)
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    return Folder(spark, data_dir) / f"{name}.parquet"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(str(path))
+def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(_table(spark, data_dir, name).path)
