@@ -46,8 +46,11 @@ class TopicSink:
             columns.append(F.array(header).alias("headers"))
         return messages.select(columns)
 
+    def send(self, records: DataFrame) -> None:
+        records.write.format("kafka").options(**self.writer_options()).save()
+
     def publish(self, name: str, messages: DataFrame) -> None:
-        self.records(name, messages).write.format("kafka").options(**self.writer_options()).save()
+        self.send(self.records(name, messages))
 
     def publish_changelog(self, name: str, messages: DataFrame) -> None:
         """Send each key's newest message last, which is the one that a compacted topic keeps."""

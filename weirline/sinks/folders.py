@@ -32,6 +32,11 @@ class Folder:
         system, path = self._locate()
         return system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes in all files below the path."""
+        system, path = self._locate()
+        return system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         system, path = self._locate()
         system.mkdirs(path)
@@ -41,11 +46,8 @@ class Folder:
         system, path = self._locate()
         if not system.exists(path):
             return []
-        jvm = self.spark._jvm
-        # One text for the whole listing saves two calls into the JVM per entry.
-        children = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-        listing = jvm.java.util.Arrays.toString(children)
-        return re.findall(rf"/{name}=([^/,\]]+)(?=, |\]\Z)", listing)
+        children = (child.getPath().getName() for child in system.listStatus(path))
+        return [child.partition("=")[2] for child in children if child.startswith(f"{name}=")]
 
     def numbers(self, name: str) -> list[int]:
         return sorted(int(value) for value in self.values(name))

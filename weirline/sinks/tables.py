@@ -22,11 +22,15 @@ class Feed:
         self.schema = schema
 
     @cached_property
+    def fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @property
     def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        return self.fields.names
 
     def append(self, rows: DataFrame, version: int) -> None:
-        self.folder.publish(f"version={version}", rows.select(self.columns))
+        self.folder.publish(f"version={version}", rows.to(self.fields))
 
     def versions(self) -> list[int]:
         return self.folder.numbers("version")
@@ -92,6 +96,10 @@ class KeyedTable:
         self._changes = Feed(folder / "changes", f"{schema}, deleted boolean")
         self._snapshots = Feed(folder / "snapshots", schema)
 
+    @property
+    def columns(self) -> list[str]:
+        return self._snapshots.columns
+
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store at most one row per key. Rows with a true ``deleted`` column remove their key."""
         if "deleted" not in rows.columns:
@@ -122,12 +130,11 @@ class KeyedTable:
             layers = layers.unionByName(base)
         if matching is not None:
             layers = layers.join(matching.distinct(), matching.columns, "left_semi")
-        columns = self._snapshots.columns
         if len(snapshot + changes) > 1:
-            values = [name for name in columns if name not in self.keys]
+            values = [name for name in self.columns if name not in self.keys]
             newest = F.max_by(F.struct(*values, "deleted"), "version").alias("row")
             layers = layers.groupBy(self.keys).agg(newest).select(*self.keys, "row.*")
-        return layers.where(~F.col("deleted")).select(columns)
+        return layers.where(~F.col("deleted")).select(self.columns)
 
     def superseded(self) -> list[str]:
         """Folders that neither readers nor a restarted job need, for a retention job to expire."""
