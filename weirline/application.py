@@ -4,7 +4,9 @@ The stream applies one micro-batch after another, and a rebuild applies both who
 batch. They share this code, so their results cannot drift apart.
 """
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from weirline import schemas
@@ -24,12 +26,18 @@ from weirline.operators.enrichment import (
     station_updates,
 )
 from weirline.operators.registry import position, registry_records, registry_rows
-from weirline.session import cached, concurrently
+from weirline.session import cached, concurrently, one_row
 from weirline.sinks.broker import TopicSink
 from weirline.sinks.folders import Folder
 from weirline.sinks.tables import Feed, KeyedTable, route
 
 INPUT_LOGS = (schemas.MEASUREMENT_LOG, schemas.REGISTRY_LOG)
+STAGE_COUNTS = (
+    "measurements_read bigint, flow_records bigint, high_ph_records bigint, "
+    "unkeyed_flow_records bigint, registry_read bigint, registry_accepted bigint"
+)
+
+logger = logging.getLogger(__name__)
 
 
 class StationApp:
@@ -46,6 +54,7 @@ class StationApp:
         self.balances = KeyedTable(folder / "balances", schemas.BALANCE, ["code"])
         self.registry = KeyedTable(folder / "registry", schemas.REGISTRY, ["code"])
         self.enriched = KeyedTable(folder / "enriched", schemas.ENRICHED, ["code"])
+        self.stage_counts = Feed(folder / "stage_counts", STAGE_COUNTS)
         self.rebuilt_to = Feed(folder / "rebuilt_to", "source_log string, log_offset bigint")
 
     @classmethod
@@ -66,13 +75,15 @@ class StationApp:
             self.high_ph_feed: is_high_ph(),
             self.registry_feed: is_accepted_from(schemas.REGISTRY_LOG),
         }
-        route(decoded, routes, version)
+        passed = Observation()
+        route(decoded.observe(passed, *_stage_counts()), routes, version)
         flow = self.flow_feed.read_version(version)
         registry = registry_records(self.registry_feed.read_version(version))
         concurrently(
             self.folder.spark,
             lambda: self._append_changelog(flow, version),
             lambda: self._update_tables(station_updates(flow, registry), version),
+            lambda: self._report(passed.get, version),
         )
 
     def publish(self, version: int, topics: TopicSink) -> None:
@@ -82,6 +93,10 @@ class StationApp:
         topics.publish_changelog("balance_changelog", self.balance_changelog.read_version(version))
         topics.publish("enriched_messages", self.enriched_messages.read_version(version))
 
+    def _report(self, counts: dict[str, int], version: int) -> None:
+        logger.info("version %d: %s", version, counts)
+        self.stage_counts.append(one_row(self.folder.spark, **counts), version)
+
     def _append_changelog(self, flow: DataFrame, version: int) -> None:
         opening = self.balances.read(version - 1, flow.select(F.col("record_key").alias("code")))
         changelog = balance_changelog(flow, arrival_slices(flow), opening)
@@ -106,3 +121,15 @@ class StationApp:
                 lambda: self.enriched.upsert(enriched, version),
                 lambda: self.enriched_messages.append(encode_enriched(enriched), version),
             )
+
+
+def _stage_counts() -> list[Column]:
+    stages = {
+        "measurements_read": F.col("source_log") == schemas.MEASUREMENT_LOG,
+        "flow_records": is_flow(),
+        "high_ph_records": is_high_ph(),
+        "unkeyed_flow_records": is_flow() & F.col("record_key").isNull(),
+        "registry_read": F.col("source_log") == schemas.REGISTRY_LOG,
+        "registry_accepted": is_accepted_from(schemas.REGISTRY_LOG),
+    }
+    return [F.count_if(passes).alias(stage) for stage, passes in stages.items()]

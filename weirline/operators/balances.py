@@ -62,10 +62,15 @@ def published(suffix: str = "") -> list[Column]:
     ]
 
 
+def add_up(tallies: DataFrame, *also_by: str) -> DataFrame:
+    """The published balance of each station's tallies."""
+    sums = tallies.groupBy("code", *also_by).agg(*tally_sums())
+    return sums.select("code", *also_by, *published())
+
+
 def current_balances(measurements: DataFrame, *also_by: str) -> DataFrame:
     """One balance per station over decoded measurements, stored or streaming."""
-    tallies = with_tallies(measurements).groupBy("code", *also_by).agg(*tally_sums())
-    return tallies.select("code", *also_by, *published())
+    return add_up(with_tallies(measurements), *also_by)
 
 
 def arrival_slices(log: DataFrame) -> Slices:

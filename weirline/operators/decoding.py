@@ -129,6 +129,11 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return unusable.select("source_log", "log_offset", "record_key", "payload", "reason")
 
 
+def unusable_records(logs: dict[str, DataFrame]) -> DataFrame:
+    """The records of several logs, given by name, that go to quarantine."""
+    return rejected(decode_logs(logs))
+
+
 def strictly(decoded: DataFrame) -> DataFrame:
     """Make the job fail at an unusable record, with an error that names it."""
     complaint = F.format_string(

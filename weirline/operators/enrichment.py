@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirline import schemas
 from weirline.functions.numbers import INT64_MIN
 from weirline.operators.balances import TALLY, published, running_tallies, tally_sums, with_tallies
-from weirline.operators.decoding import stack
+from weirline.operators.decoding import accepted, stack
 from weirline.operators.registry import coordinates, position, registry_records
 from weirline.operators.series import Series, running_max
 from weirline.operators.skew import Slices
@@ -25,6 +25,21 @@ def enrich(balances: DataFrame, positions: DataFrame) -> DataFrame:
     return balances.join(positions, "code").select(*schemas.BALANCE_FIELDS, location())
 
 
+def enrich_latest(decoded_balances: DataFrame, registry: DataFrame) -> DataFrame:
+    """Join each station's last balance message to its last registry record.
+
+    Spark cannot join two changing aggregates on a stream. One aggregate over both sides can, and it
+    emits a station whenever either side changes.
+    """
+    message = F.struct("log_offset", *schemas.BALANCE_FIELDS[1:]).alias("balance")
+    sides = stack(
+        accepted(decoded_balances).select("code", message),
+        registry.select("code", position().alias("position")),
+    )
+    latest = sides.groupBy("code").agg(*(F.max(side).alias(side) for side in ("balance", "position")))
+    return latest.dropna().select("code", "balance.*", location()).drop("log_offset")
+
+
 def flatten_location(enriched: DataFrame) -> DataFrame:
     return enriched.select("*", "location.*").drop("location")
 

@@ -68,7 +68,7 @@ def record_quarantine(
     If ``strict``, fail at such a record instead, naming its log and offset.
     """
     logs = {name: stored.read_log(spark, data_dir, name) for name in schemas.LOGS}
-    unusable = decoding.rejected(decoding.decode_logs(logs))
+    unusable = decoding.unusable_records(logs)
     if strict:
         unusable = decoding.strictly(unusable)
     return save(unusable, output_folder(spark, output_dir) / "quarantine")

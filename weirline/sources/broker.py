@@ -29,12 +29,11 @@ class TopicSource:
             **self.options,
         }
 
-    def read_log(self, spark: SparkSession, log_name: str) -> DataFrame:
-        return as_log(spark.read.format("kafka").options(**self.reader_options(log_name)).load())
+    def read(self, spark: SparkSession, log_name: str) -> DataFrame:
+        return spark.read.format("kafka").options(**self.reader_options(log_name)).load()
 
-    def stream_log(self, spark: SparkSession, log_name: str) -> DataFrame:
-        reader = spark.readStream.format("kafka")
-        return as_log(reader.options(**self.reader_options(log_name)).load())
+    def stream(self, spark: SparkSession, log_name: str) -> DataFrame:
+        return spark.readStream.format("kafka").options(**self.reader_options(log_name)).load()
 
 
 def as_log(topic: DataFrame) -> DataFrame:

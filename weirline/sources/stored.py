@@ -16,10 +16,17 @@ def stream_log(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: i
     if table.is_file():
         # The file source takes a folder or a pattern, so name the one file by a pattern.
         table = Folder(spark, data_dir) / f"{{{name}}}.parquet"
-    reader = spark.readStream.schema(schemas.LOG).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d"
-    )
-    return reader.parquet(table.path)
+    return stream_files(table, maxBytesPerTrigger=max_batch_bytes)
+
+
+def stream_files(folder: Folder, **options: object) -> DataFrame:
+    """Follow the log files below a folder. No file is skipped for being old."""
+    reader = folder.spark.readStream.schema(schemas.LOG).options(**options)
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder.path)
+
+
+def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
+    return _table(spark, data_dir, name).size()
 
 
 def measurement_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1,6 @@
-"""Structured Streaming jobs. All of them resume from their checkpoint without loss or repeats."""
+"""Streaming jobs. Each can be stopped at any moment and goes on without loss or double counting.
+
+Every job takes ``(spark, data_dir, output_dir, settings)``, runs until it has caught up or is asked
+to stop, and returns what it has stored. To resume, call it with the same ``output_dir``. Beside
+each module, a ``*_sql`` module states the final results in DuckDB's SQL for the tests.
+"""
