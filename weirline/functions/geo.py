@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_M = 6_371_000.0
 AXES = ("x", "y", "z")
 
+# Three cell indices of this many bits fit one bigint.
+AXIS_BITS = 20
+
 
 def point_at(lat: Column, lon: Column) -> Column:
     """The point at degrees of latitude and longitude. One spot always gives one point."""
@@ -39,23 +42,38 @@ def distance_between(a: Column, b: Column) -> Column:
     return F.asin(F.least(chord_between(a, b) / diameter, F.lit(1.0))) * diameter
 
 
+def bounds_of(point: Column) -> list[Column]:
+    """Aggregates for the ``low`` and ``high`` corner of the box around some points."""
+    return [
+        F.struct(*(extreme(point[axis]).alias(axis) for axis in AXES)).alias(corner)
+        for corner, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
+def gap_between(a: Column, b: Column) -> Column:
+    """The shortest straight line between two boxes, given as structs of their corners."""
+    dx, dy, dz = (
+        F.greatest(a.low[axis] - b.high[axis], b.low[axis] - a.high[axis], F.lit(0.0))
+        for axis in AXES
+    )
+    return F.sqrt(dx * dx + dy * dy + dz * dz)
+
+
 def cell_of(point: Column, side: Column | float) -> Column:
     """The cubic cell that holds a point, as a struct of three indices from zero."""
     return F.struct(*(_index(point[axis], side).alias(axis) for axis in AXES))
 
 
-def cells_around(point: Column, reach: Column | float, side: Column | float) -> Column:
-    """An array of all cells that may hold a point within ``reach``."""
-    return cells_between(
-        [_index(point[axis] - reach, side) for axis in AXES],
-        [_index(point[axis] + reach, side) for axis in AXES],
+def cells_around(
+    point: Column, reach: Column | float, side: Column | float, up_to: Column | None = None
+) -> Column:
+    """An array of all cells within ``reach`` of a point, or of the box from it ``up_to`` another."""
+    far = point if up_to is None else up_to
+    xs, ys, zs = (
+        F.sequence(_index(point[axis] - reach, side), _index(far[axis] + reach, side))
+        for axis in AXES
     )
 
-
-def cells_between(first: list[Column], last: list[Column]) -> Column:
-    """An array of the cells of a box, given its first and last index on each axis."""
-    xs, ys, zs = (F.sequence(low, high) for low, high in zip(first, last))
-
     def row(x: Column, y: Column) -> Column:
         return F.transform(zs, lambda z: F.struct(x.alias("x"), y.alias("y"), z.alias("z")))
 
@@ -68,9 +86,9 @@ def coarser(cell: Column, bits: int) -> Column:
 
 
 def z_order(cell: Column) -> Column:
-    """Interleave the low 20 bits of the indices, so that close numbers mean close cells."""
+    """Interleave the low bits of the indices, so that close numbers mean close cells."""
     # Reading binary digits as octal ones leaves two empty bits after each.
-    x, y, z = (F.conv(F.bin(cell[axis] % 2**20), 8, 10).cast("bigint") for axis in AXES)
+    x, y, z = (F.conv(F.bin(cell[axis] % 2**AXIS_BITS), 8, 10).cast("bigint") for axis in AXES)
     return x * 4 + y * 2 + z
 
 

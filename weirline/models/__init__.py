@@ -1 +1 @@
-"""Models learnt from the measurement history."""
+"""Jobs that learn from the measurement history. Each takes ``(spark, data_dir)``."""
