@@ -67,7 +67,7 @@ def mutant_dir(tmp_path_factory, mutants) -> str:
 
 
 def test_fields_are_those_of_a_strict_parser(spark, mutants, mutant_dir):
-    names = schemas.MEASUREMENT_FIELDS
+    names = ("code", *schemas.MEASUREMENT_FIELDS)
     parsed = with_text_fields(stored.measurement_log(spark, mutant_dir), names)
     results = rows(parsed.select("log_offset", "is_object", *names))
     assert len(results) == len(mutants)

@@ -23,13 +23,13 @@ _VALUE_END = r"(?=\s*+[,\]}])"
 _REWRITTEN_NUMBER = r'\A(?:0\z|-?[0-9]++\.|"?-?Infinity)'
 
 
-def evaluate_once(rows: DataFrame, values: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns that later filters reuse.
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters reuse.
 
-    Spark pushes a filter below a plain projection by copying the expressions into it, which would
+    Spark pushes a filter below a plain projection by copying the expression into it, which would
     parse each message once per condition. It does not push filters on generated columns.
     """
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def with_text_fields(
@@ -40,17 +40,19 @@ def with_text_fields(
     A payload counts only if all of it is one object in strict JSON; otherwise every field is null.
     A number keeps its exact text, except in the ``numeric`` fields, where it keeps its value.
     """
-    payload, quick, careful = F.col("payload"), F.col("_quick"), F.col("_careful")
-    doubts = [
-        quick[name].contains("Infinity") if name in numeric else quick[name].rlike(_REWRITTEN_NUMBER)
+    payload, first, sealed = F.col("payload"), F.col("_first"), F.col("_sealed")
+    doubts = (
+        first[name].contains("Infinity") if name in numeric else _may_be_rewritten(first[name])
         for name in names
-    ]
-    parsed = messages.withColumn("_quick", _parse_flat(payload, names)).withColumn(
-        "_careful", F.when(reduce(or_, doubts, quick.isNull()), _parse_sealed(payload, names))
     )
-    is_sealed = (F.size(careful) == 2) & (F.get(careful, 1)["_check"] == _seal(payload))
-    fields = F.when(is_sealed, F.get(careful, 0)).when(quick["_check"].isNull(), quick)
-    parsed = evaluate_once(parsed, F.struct(fields.alias("_fields")))
+    options = STRICT_OPTIONS | {"columnNameOfCorruptRecord": "_check"}
+    starts_well = first.isNotNull() & first["_check"].isNull()
+    in_doubt = starts_well & reduce(or_, doubts, ~_ends_at_first_brace(payload))
+    parsed = messages.withColumn("_first", F.from_json(payload, _struct_of(names), options))
+    parsed = parsed.withColumn("_sealed", F.when(in_doubt, _parse_sealed(payload, names)))
+    is_whole = (F.size(sealed) == 2) & (F.get(sealed, 1)["_check"] == _seal(payload))
+    fields = F.when(starts_well & sealed.isNull(), first).when(is_whole, F.get(sealed, 0))
+    parsed = evaluate_once(parsed, "_fields", fields)
     return parsed.select(
         *messages.columns,
         F.col("_fields").isNotNull().alias("is_object"),
@@ -86,12 +88,14 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def _parse_flat(payload: Column, names: Sequence[str]) -> Column:
-    """Parse a payload that ends at its first closing brace; ``_check`` is set if that fails."""
-    before_brace = F.octet_length(F.substring_index(payload, "}", 1))
-    is_flat = payload.startswith("{") & (before_brace + 1 == F.octet_length(payload))
-    options = STRICT_OPTIONS | {"columnNameOfCorruptRecord": "_check"}
-    return F.when(is_flat, F.from_json(payload, _struct_of(names), options))
+def _may_be_rewritten(text: Column) -> Column:
+    # Comparing bytes spares the pattern for names, which sort above ":", and for instants.
+    return (text < ":") & ~text.contains(":") & text.rlike(_REWRITTEN_NUMBER)
+
+
+def _ends_at_first_brace(payload: Column) -> Column:
+    body = F.substring(payload.cast("binary"), 1, F.octet_length(payload) - 1).cast("string")
+    return payload.endswith("}") & ~body.contains("}")
 
 
 def _parse_sealed(payload: Column, names: Sequence[str]) -> Column:
@@ -100,7 +104,7 @@ def _parse_sealed(payload: Column, names: Sequence[str]) -> Column:
         payload, rf'\G((?:[^"\-0-9]++|"{_STRING_BODY}")*+)({_NUMBER}){_VALUE_END}', '$1"$2"'
     )
     sealed = F.format_string('[%s,{"_check":"%s"}]', numbers_quoted, _seal(payload))
-    return F.from_json(sealed, f"array<{_struct_of(names)}>", STRICT_OPTIONS)
+    return F.nvl(F.from_json(sealed, f"array<{_struct_of(names)}>", STRICT_OPTIONS), F.array())
 
 
 def _seal(payload: Column) -> Column:

@@ -18,20 +18,19 @@ from weirline.functions.numbers import decimal_value, fits_int32
 _BALANCE_NUMBERS = ("count", "measuring")
 
 
-def decode_measurements(log: DataFrame) -> DataFrame:
+def decode_measurements(log: DataFrame, *other_fields: str) -> DataFrame:
     """Also adds ``value`` and ``epoch_ms``, null unless the text is a decimal or an instant."""
-    fields = with_text_fields(log, schemas.MEASUREMENT_FIELDS, numeric=["measuring"])
+    names = (*other_fields, *schemas.MEASUREMENT_FIELDS)
     label, measuring = F.col("type_measuring"), F.col("measuring")
-    typed = F.struct(
-        decimal_value(measuring).alias("value"),
-        parse_epoch_ms(F.col("date_measuring")).alias("epoch_ms"),
-    )
+    fields = with_text_fields(log, names, numeric=["measuring"])
+    timed = evaluate_once(fields, "epoch_ms", parse_epoch_ms(F.col("date_measuring")))
+    typed = timed.withColumn("value", decimal_value(measuring))
     reason = (
         unreadable()
         .when(label.isin(schemas.FLOW, schemas.PH) & measuring.isNull(), "missing_measuring")
         .when((label == schemas.FLOW) & F.col("epoch_ms").isNull(), "bad_date")
     )
-    return _judged(evaluate_once(fields, typed), schemas.MEASUREMENT_LOG, reason)
+    return _judged(typed, schemas.MEASUREMENT_LOG, reason)
 
 
 def decode_registry(log: DataFrame) -> DataFrame:
@@ -53,9 +52,8 @@ def decode_balances(log: DataFrame) -> DataFrame:
 def decode_enriched(messages: DataFrame) -> DataFrame:
     """Unlike the inputs, enriched messages have a closed format: an unknown field rejects one."""
     members = "map<string, variant>"
-    structure = F.try_parse_json("payload").try_cast(members).alias("_members")
     fields = _with_balance_fields(messages, schemas.ENRICHED_FIELDS)
-    fields = evaluate_once(fields, F.struct(structure))
+    fields = evaluate_once(fields, "_members", F.try_parse_json("payload").try_cast(members))
     outer = F.col("_members")
     inner = outer["location"].try_cast(members)
     is_misshapen = outer.isNull() | (F.col("location").isNotNull() & inner.isNull())
@@ -158,15 +156,12 @@ def _judged(fields: DataFrame, source_log: str, reason: Column) -> DataFrame:
 
 def _with_balance_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     fields = with_text_fields(messages, names, numeric=_BALANCE_NUMBERS)
-    values = (decimal_value(F.col(name)).alias(f"_{name}") for name in _BALANCE_NUMBERS)
-    cut = {
-        name: F.when(fits_int32(F.col(f"_{name}")), F.col(f"_{name}").cast("int"))
-        for name in _BALANCE_NUMBERS
-    }
+    values = F.struct(*(decimal_value(F.col(name)).alias(name) for name in _BALANCE_NUMBERS))
+    value = F.col("_values")
+    cut = {name: F.when(fits_int32(value[name]), value[name].cast("int")) for name in _BALANCE_NUMBERS}
     count_fits, sum_fits = (F.col(name).isNull() | cut[name].isNotNull() for name in cut)
-    typed = evaluate_once(fields, F.struct(*values))
-    typed = typed.withColumns({**cut, "numbers_fit": count_fits & sum_fits})
-    return typed.drop(*(f"_{name}" for name in _BALANCE_NUMBERS))
+    typed = evaluate_once(fields, "_values", values)
+    return typed.withColumns({**cut, "numbers_fit": count_fits & sum_fits}).drop("_values")
 
 
 def _has_other(members: Column, known: Sequence[str]) -> Column:

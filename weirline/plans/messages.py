@@ -18,7 +18,7 @@ from weirline.sources import stored
 
 def measurement_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable measurement, with the number and time conversions that a balance uses."""
-    decoded = decoding.decode_measurements(stored.measurement_log(spark, data_dir))
+    decoded = decoding.decode_measurements(stored.measurement_log(spark, data_dir), "code")
     value = F.when(F.col("measuring").isNotNull(), flow_value())
     return decoded.where("is_object").select(
         "log_offset",

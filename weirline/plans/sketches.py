@@ -81,7 +81,10 @@ def busiest_stations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(sketch.alias("sketch"), F.count("*").alias("records"))
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_STATIONS))
-    whole = parts.agg(merged.alias("sketch"), F.sum("records").alias("total_records"))
+    # Unlike a plain aggregate, a constant group gives no row for an empty log, which has no sketch.
+    whole = parts.groupBy(F.lit(True)).agg(
+        merged.alias("sketch"), F.sum("records").alias("total_records")
+    )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(200))
     return whole.select(F.inline(top).alias("code", "estimated_records"), "total_records").where(
         F.col("estimated_records") > 0.0075 * F.col("total_records")

@@ -25,8 +25,8 @@ QUANTITIES = {
 # A pH value must be strictly above this to count as high.
 PH_LIMIT = 7.0
 
-# Top-level fields of each kind of JSON message, in the order in which they are written.
-MEASUREMENT_FIELDS = ("code", "date_measuring", "type_measuring", "measuring")
+# The top-level fields that matter in each kind of JSON message, in the order of writing.
+MEASUREMENT_FIELDS = ("date_measuring", "type_measuring", "measuring")
 REGISTRY_FIELDS = ("code", "latitude", "longitude")
 BALANCE_FIELDS = ("code", "count", "measuring", "date_measuring")
 ENRICHED_FIELDS = (*BALANCE_FIELDS, "location")

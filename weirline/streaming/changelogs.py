@@ -53,7 +53,7 @@ def flow_balance_changelog_stream(
             )
 
     decoded = decode_measurements(job.log(schemas.MEASUREMENT_LOG))
-    job.run(_updates_and_rejects(decoded).drop("code", "received_at"), write_batch)
+    job.run(_updates_and_rejects(decoded).drop("received_at"), write_batch)
     return read_back(changelog.read(), schemas.BALANCE, "log_offset")
 
 
