@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.crossJoin.enabled": "false",
             # No result may depend on the session's zone, so take an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

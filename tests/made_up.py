@@ -61,9 +61,10 @@ def _measurement(chance, code, received) -> dict:
 
 
 def _registration(chance, code, _) -> dict:
+    latitude = chance.choice(["43.0", "43.00", "43.04", "43.1"])
     return {
         "code": "never heard" if code == "S03" else code,
-        "latitude": _mostly(chance, f"43.{chance.choice(['0', '00', '04', '1'])}", [43.02, None, "91"]),
+        "latitude": _mostly(chance, latitude, [43.02, None, "91"]),
         "longitude": _mostly(chance, chance.choice(["-3.0", "-3.05"]), ["-3,1", " -3.01 ", ""]),
     }
 

@@ -72,7 +72,8 @@ def test_topics_are_republished(spark, monkeypatch):
 
 def test_the_application_sends_a_stations_newest_balance_last(spark, tmp_path, monkeypatch):
     log = [measurement(n, "A", 1) for n in range(3)]
-    data = write_tables(tmp_path, measurement_log=log, registry_log=[registration(1, "A", "1", "1")])
+    registry = [registration(1, "A", "1", "1")]
+    data = write_tables(tmp_path, measurement_log=log, registry_log=registry)
     sends = record_sends(monkeypatch)
     station_app_stream(spark, data, settings=StreamSettings(sink=TopicSink("host:1")))
     counts = [[(topic, json.loads(text).get("count")) for topic, _, text in sent] for sent in sends]

@@ -5,8 +5,8 @@ import pytest
 from tests.made_up import dirty_network
 from tests.support import assert_matches_sql, rows, write_tables
 from weirline import schemas
+from weirline.folders import Folder
 from weirline.plans import loads, loads_sql, registry_sql
-from weirline.sinks.folders import Folder
 from weirline.sinks.landing import LandingTable
 from weirline.sinks.tables import KeyedTable
 

@@ -2,7 +2,6 @@
 
 import json
 import random
-import re
 from collections import Counter
 from datetime import datetime, timedelta
 
@@ -26,7 +25,7 @@ SEEDS = [
     '{"code":1E400,"type_measuring":-0,"measuring":-1e-2,"ok":true,"date_measuring":12}',
     r'{"code":"é\n\"}","type_measuring":"Q","in":{"code":"B","a":[1,{}]}}',
     '{"note":"code","x code":"y","code":": ","_check":"z","measuring":"null","":""}',
-    '{"code":"A","date_measuring":"2023-04-30T23:59:59Z","type_measuring":"Q","measuring":"9","b":1}',
+    '{"date_measuring":"2023-04-30T23:59:59Z","type_measuring":"Q","measuring":"9","b":1}',
     " {\t} ",
 ]
 
@@ -142,8 +141,9 @@ def test_only_real_instants_are_read(spark):
 
 def test_instants_are_floored_to_milliseconds_and_written_back(spark):
     chance = random.Random(3)
-    times = [datetime.min + timedelta(microseconds=chance.randrange(3 * 10**17)) for _ in range(999)]
-    times += [datetime.min, datetime.max, datetime(1582, 10, 10), datetime(1970, 1, 1, 0, 0, 0, 999)]
+    times = [datetime.min, datetime.max, datetime(1582, 10, 10), datetime(1970, 1, 1, 0, 0, 0, 999)]
+    for _ in range(999):
+        times.append(datetime.min + timedelta(microseconds=chance.randrange(3 * 10**17)))
     expected = {
         f"{time.isoformat()}Z": f"{time.isoformat(timespec='milliseconds').removesuffix('.000')}Z"
         for time in times

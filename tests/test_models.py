@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import dirty_network
 from tests.support import assert_matches_sql, at, rows, run_sql, write_tables
@@ -24,11 +25,10 @@ def test_forecasts_beat_each_stations_median(spark, history_dir):
     def error(predicted: pd.Series) -> float:
         return (predicted / forecasts.actual - 1).abs().median()
 
-    print("FORECAST", error(forecasts.predicted), error(forecasts.code.map(medians)))
     assert error(forecasts.predicted) < 0.5 * error(forecasts.code.map(medians))
 
 
-def test_forecasts_cover_later_readings_and_never_look_ahead(spark, dirty_dir, tmp_path, tiny_slices):
+def test_forecasts_are_whole_and_never_look_ahead(spark, dirty_dir, tmp_path, tiny_slices):
     forecasts = flow_forecast(spark, dirty_dir)
     assert_matches_sql(forecasts.drop("predicted"), forecast_sql.FORECAST_READINGS, dirty_dir)
     assert np.isfinite(rows(forecasts.select("predicted"))).all()
@@ -38,8 +38,9 @@ def test_forecasts_cover_later_readings_and_never_look_ahead(spark, dirty_dir, t
         for row in dirty_network()["measurement_history"]
     ]
     others = flow_forecast(spark, write_tables(tmp_path, measurement_history=changed))
+    is_earlier = F.col("date_measuring") < at("2024-03-07")
     before, after = (
-        dict(rows(result.where(result.date_measuring < at("2024-03-07"))["reading_id", "predicted"]))
+        dict(rows(result.where(is_earlier).select("reading_id", "predicted")))
         for result in (forecasts, others)
     )
     assert before and after == pytest.approx(before)
@@ -50,7 +51,6 @@ def test_fault_scores_rank_held_out_faults_first(spark, history_dir):
     judged = scores.merge(run_sql(faults_sql.FINAL_VERDICTS, history_dir).to_pandas())
     faults, sound = judged.faulty.sum(), (~judged.faulty).sum()
     wins = judged.fault_score.rank()[judged.faulty].sum() - faults * (faults + 1) / 2
-    print("AUC", wins / (faults * sound))
     assert wins / (faults * sound) > 0.88
 
 
@@ -78,7 +78,6 @@ def test_profile_clusters_are_tight(spark, history_dir):
     means = stations.groupby("cluster_id")[SHARES].mean().to_numpy()
     distances = ((shares[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == own).mean() > 0.98
-    print("SSE", ((shares - means[own]) ** 2).sum() / ((shares - shares.mean(axis=0)) ** 2).sum())
     assert ((shares - means[own]) ** 2).sum() < 0.6 * ((shares - shares.mean(axis=0)) ** 2).sum()
 
 

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
-from weirline.sinks.folders import Folder, materialize, shared_folder
+from weirline.folders import Folder, shared_folder
+from weirline.frames import materialize
 from weirline.sinks.tables import Feed, KeyedTable, route
 
 

@@ -11,9 +11,9 @@ from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, at, measurement, registration, rows, write_tables
 from weirline import schemas
 from weirline.application import StationApp
+from weirline.folders import Folder
 from weirline.plans.messages import record_quarantine
 from weirline.plans.rebuild import station_app_rebuild
-from weirline.sinks.folders import Folder
 from weirline.streaming import alerts, changelogs, feeds, feeds_sql, hours, station_app, tables
 from weirline.streaming.job import StreamJob, StreamSettings
 
@@ -49,12 +49,12 @@ def with_a_crash(deliver, monkeypatch):
     """Deliver logs in two halves. The second batch is written, but fails before it is committed."""
     run = StreamJob.run
 
-    def run_and_crash(job, stream, write_batch, *mode):
+    def run_and_crash(job, stream, write_batch, *mode, **options):
         def write_and_crash(batch, version):
             write_batch(batch, version)
             raise OSError("made-up crash")
 
-        run(job, stream, write_and_crash, *mode)
+        run(job, stream, write_and_crash, *mode, **options)
 
     def with_a_crash(job, logs):
         deliver(job, **{name: log[: len(log) // 2] for name, log in logs.items()})
@@ -136,7 +136,8 @@ def test_a_rebuild_replaces_earlier_runs_and_the_stream_goes_on(spark, deliver,
     station_app.station_app_stream(spark, other, str(tmp_path / "out"))
     data = write_tables(tmp_path / "in", **{name: sorted(log)[:100] for name, log in LOGS.items()})
     station_app_rebuild(spark, data, str(tmp_path / "out"))
-    deliver(station_app.station_app_stream, **{name: sorted(log)[100:] for name, log in LOGS.items()})
+    later = {name: sorted(log)[100:] for name, log in LOGS.items()}
+    deliver(station_app.station_app_stream, **later)
     assert outputs(spark, tmp_path / "out") == rebuilt
 
 
@@ -144,7 +145,8 @@ def test_either_side_republishes_the_enriched_balance(spark, deliver, tmp_path):
     job = station_app.station_app_stream
     deliver(job, measurement_log=[measurement(1, "A", 5)])
     deliver(job, registry_log=[registration(7, "A", "1", "1")])
-    deliver(job, measurement_log=[measurement(2, "A", 5)], registry_log=[registration(3, "A", "0", "0")])
+    stale = registration(3, "A", "0", "0")
+    deliver(job, measurement_log=[measurement(2, "A", 5)], registry_log=[stale])
     deliver(job, registry_log=[registration(8, "A", "2", "2")])
     feed = StationApp.current(Folder(spark, tmp_path / "out")).enriched_messages
     sent = rows(feed.read_versions(feed.versions()).select("version", "payload"))
@@ -189,7 +191,8 @@ def test_a_silent_station_is_cleared_when_it_is_heard(deliver):
 
 def test_hours_close_once_and_later_records_are_diverted(spark, with_a_crash, tmp_path):
     def flow(offset, measured, received, day="2024-04-01"):
-        return measurement(offset, "A", offset, "Q", f"2024-04-01T{measured}:00Z", f"{day}T{received}")
+        times = f"2024-04-01T{measured}:00Z", f"{day}T{received}"
+        return measurement(offset, "A", offset, "Q", *times)
 
     log = [
         flow(1, "00:10", "00:10"),

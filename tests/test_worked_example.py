@@ -4,9 +4,9 @@ import pytest
 
 from tests.support import measurement, registration, rows, write_tables
 from weirline.application import StationApp
+from weirline.folders import Folder
 from weirline.plans.balances import flow_balance
 from weirline.plans.rebuild import station_app_rebuild
-from weirline.sinks.folders import Folder
 from weirline.streaming.station_app import station_app_stream
 
 MEASUREMENTS = [
@@ -31,7 +31,8 @@ REGISTRY = [
 
 
 def balance(code, count, total, date, more=""):
-    return f'{{"code":"{code}","count":{count},"measuring":{total},"date_measuring":"{date}"{more}}}'
+    fields = f'"code":"{code}","count":{count},"measuring":{total},"date_measuring":"{date}"'
+    return "{" + fields + more + "}"
 
 
 @pytest.mark.parametrize("run", [station_app_rebuild, station_app_stream])

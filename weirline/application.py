@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.folders import Folder
+from weirline.frames import cached, one_row, stack
 from weirline.operators.balances import (
     TALLY,
     arrival_slices,
@@ -17,7 +19,7 @@ from weirline.operators.balances import (
     published,
     resume_tallies,
 )
-from weirline.operators.decoding import is_accepted_from, is_flow, is_high_ph, stack
+from weirline.operators.decoding import is_accepted_from, is_flow, is_high_ph
 from weirline.operators.encoding import encode_balances, encode_enriched
 from weirline.operators.enrichment import (
     enriched_states,
@@ -26,9 +28,8 @@ from weirline.operators.enrichment import (
     station_updates,
 )
 from weirline.operators.registry import position, registry_records, registry_rows
-from weirline.session import cached, concurrently, one_row
+from weirline.session import concurrently
 from weirline.sinks.broker import TopicSink
-from weirline.sinks.folders import Folder
 from weirline.sinks.tables import Feed, KeyedTable, route
 
 INPUT_LOGS = (schemas.MEASUREMENT_LOG, schemas.REGISTRY_LOG)
@@ -86,12 +87,12 @@ class StationApp:
             lambda: self._report(passed.get, version),
         )
 
-    def publish(self, version: int, topics: TopicSink) -> None:
+    def publish(self, sink: TopicSink, version: int) -> None:
         """Send one version's messages to the broker."""
-        topics.publish("flow_feed", self.flow_feed.read_version(version))
-        topics.publish("high_ph_feed", self.high_ph_feed.read_version(version))
-        topics.publish_changelog("balance_changelog", self.balance_changelog.read_version(version))
-        topics.publish("enriched_messages", self.enriched_messages.read_version(version))
+        sink.publish(self.flow_feed, version)
+        sink.publish(self.high_ph_feed, version)
+        sink.publish_changelog(self.balance_changelog, version)
+        sink.publish(self.enriched_messages, version)
 
     def _report(self, counts: dict[str, int], version: int) -> None:
         logger.info("version %d: %s", version, counts)

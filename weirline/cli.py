@@ -8,11 +8,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirline.folders import Folder
 from weirline.jobs import BATCH_JOBS, STREAM_JOBS
 from weirline.plans.topics import republish_topics
 from weirline.session import build_session
 from weirline.sinks.broker import TopicSink
-from weirline.sinks.folders import Folder
 from weirline.sinks.tables import save
 from weirline.sources.broker import TopicSource
 from weirline.streaming.job import StreamSettings
@@ -77,11 +77,15 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in STREAM_JOBS:
         stream = command(job, _run_stream)
-        _add_folders(stream)
+        source = stream.add_mutually_exclusive_group(required=True)
+        source.add_argument("--input", help="the folder of the Parquet logs")
+        source.add_argument("--from-broker", metavar="SERVERS", help="read the logs from topics")
+        _add_output(stream)
         _add_stream_options(stream)
     for job in BATCH_JOBS:
         batch = command(job, _run_batch)
-        _add_folders(batch)
+        batch.add_argument("--input", required=True, help="the folder of the Parquet tables")
+        _add_output(batch)
         if _takes(job, "strict"):
             batch.add_argument("--strict", action="store_true", help="fail at an unusable record")
     on_topics = command(republish_topics, _run_on_topics)
@@ -90,8 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_folders(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--input", required=True, help="the folder of the Parquet tables")
+def _add_output(command: argparse.ArgumentParser) -> None:
     command.add_argument("--output", required=True, help="the folder for results and state")
     command.add_argument("--show", type=int, metavar="ROWS", help="print some rows of the result")
 
@@ -101,8 +104,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     add("--interval", help='keep running, with a batch at this interval, such as "30 seconds"')
     add("--max-batch-bytes", type=int, default=StreamSettings.max_batch_bytes, metavar="BYTES")
     add("--replay-batches", type=int, default=0, help="replay stored logs in so many offset ranges")
-    add("--from-broker", metavar="SERVERS", help="read the logs from topics")
-    add("--to-broker", metavar="SERVERS", help="publish the application's messages to topics")
+    add("--to-broker", metavar="SERVERS", help="also publish the job's messages to topics")
     _add_topic_options(command)
 
 

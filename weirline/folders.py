@@ -10,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,36 +26,38 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        system, path = self._locate()
+        system, path = self._located
         return system.exists(path)
 
     def is_file(self) -> bool:
-        system, path = self._locate()
+        system, path = self._located
         return system.isFile(path)
 
     def size(self) -> int:
         """The bytes in all files below the path."""
-        system, path = self._locate()
+        system, path = self._located
         return system.getContentSummary(path).getLength()
 
     def create(self) -> None:
-        system, path = self._locate()
+        system, path = self._located
         system.mkdirs(path)
 
     def values(self, name: str) -> list[str]:
         """The values of the subfolders called ``name=value``."""
-        system, path = self._locate()
+        system, path = self._located
         if not system.exists(path):
             return []
-        children = (child.getPath().getName() for child in system.listStatus(path))
-        return [child.partition("=")[2] for child in children if child.startswith(f"{name}=")]
+        # One text for the whole listing saves several calls into the JVM per entry.
+        children = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(children)
+        return re.findall(rf"/{name}=([^/,}}]+)(?=,|}}\Z)", listing)
 
     def numbers(self, name: str) -> list[int]:
         return sorted(int(value) for value in self.values(name))
 
     def move_to(self, target: "Folder") -> None:
-        system, source = self._locate()
-        _, destination = target._locate()
+        system, source = self._located
+        _, destination = target._located
         system.mkdirs(destination.getParent())
         if system.exists(destination) or not system.rename(source, destination):
             raise OSError(f"could not publish {self.path} as {target.path}")
@@ -66,7 +69,7 @@ class Folder:
         try:
             yield fresh
         finally:
-            system, path = fresh._locate()
+            system, path = fresh._located
             system.delete(path, True)
 
     def publish(self, name: str, rows: DataFrame) -> None:
@@ -80,17 +83,21 @@ class Folder:
             if not (self / name).exists():
                 staged.move_to(self / name)
 
-    def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def _located(self):
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="weirline-"))
         path = context.getCheckpointDir()
@@ -107,14 +114,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new folder below the shared folder, which is removed when the application ends."""
     fresh = shared_folder(spark) / f"weirline-scratch-{uuid.uuid4().hex}"
-    system, path = fresh._locate()
+    system, path = fresh._located
     system.mkdirs(path)
     system.deleteOnExit(path)
     return fresh
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage with a table in the shared folder, which outlives any executor."""
-    table = scratch_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)

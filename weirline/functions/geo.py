@@ -67,7 +67,7 @@ def cell_of(point: Column, side: Column | float) -> Column:
 def cells_around(
     point: Column, reach: Column | float, side: Column | float, up_to: Column | None = None
 ) -> Column:
-    """An array of all cells within ``reach`` of a point, or of the box from it ``up_to`` another."""
+    """The array of cells within ``reach`` of a point, or of a box from it ``up_to`` another."""
     far = point if up_to is None else up_to
     xs, ys, zs = (
         F.sequence(_index(point[axis] - reach, side), _index(far[axis] + reach, side))

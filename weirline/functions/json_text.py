@@ -12,6 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirline.frames import evaluate_once
+
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Tokens of RFC 8259. All loops are possessive, so matching takes linear time and no stack.
@@ -23,15 +25,6 @@ _VALUE_END = r"(?=\s*+[,\]}])"
 _REWRITTEN_NUMBER = r'\A(?:0\z|-?[0-9]++\.|"?-?Infinity)'
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters reuse.
-
-    Spark pushes a filter below a plain projection by copying the expression into it, which would
-    parse each message once per condition. It does not push filters on generated columns.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_text_fields(
     messages: DataFrame, names: Sequence[str], numeric: Sequence[str] = ()
 ) -> DataFrame:
@@ -40,20 +33,18 @@ def with_text_fields(
     A payload counts only if all of it is one object in strict JSON; otherwise every field is null.
     A number keeps its exact text, except in the ``numeric`` fields, where it keeps its value.
     """
-    payload, first, sealed = F.col("payload"), F.col("_first"), F.col("_sealed")
-    doubts = (
-        first[name].contains("Infinity") if name in numeric else _may_be_rewritten(first[name])
-        for name in names
-    )
-    options = STRICT_OPTIONS | {"columnNameOfCorruptRecord": "_check"}
+    payload, first, second = F.col("payload"), F.col("_first"), F.col("_second")
     starts_well = first.isNotNull() & first["_check"].isNull()
-    in_doubt = starts_well & reduce(or_, doubts, ~_ends_at_first_brace(payload))
-    parsed = messages.withColumn("_first", F.from_json(payload, _struct_of(names), options))
-    parsed = parsed.withColumn("_sealed", F.when(in_doubt, _parse_sealed(payload, names)))
-    is_whole = (F.size(sealed) == 2) & (F.get(sealed, 1)["_check"] == _seal(payload))
-    fields = F.when(starts_well & sealed.isNull(), first).when(is_whole, F.get(sealed, 0))
-    parsed = evaluate_once(parsed, "_fields", fields)
-    return parsed.select(
+    doubts = [~_ends_at_first_brace(payload)]
+    for name in names:
+        text = first[name]
+        doubts.append(text.contains("Infinity") if name in numeric else _may_be_rewritten(text))
+    parsed = messages.withColumn("_first", _parse_first_value(payload, names)).withColumn(
+        "_second", F.when(starts_well & reduce(or_, doubts), _parse_sealed(payload, names))
+    )
+    is_sealed = (F.size(second) == 2) & (F.get(second, 1)["_check"] == _seal(payload))
+    fields = F.when(starts_well & second.isNull(), first).when(is_sealed, F.get(second, 0))
+    return evaluate_once(parsed, "_fields", fields).select(
         *messages.columns,
         F.col("_fields").isNotNull().alias("is_object"),
         *(f"_fields.{name}" for name in names),
@@ -98,8 +89,17 @@ def _ends_at_first_brace(payload: Column) -> Column:
     return payload.endswith("}") & ~body.contains("}")
 
 
+def _parse_first_value(payload: Column, names: Sequence[str]) -> Column:
+    """Parse the start of the payload. ``_check`` is set unless that is a well-formed object."""
+    options = STRICT_OPTIONS | {"columnNameOfCorruptRecord": "_check"}
+    return F.from_json(payload, _struct_of(names), options)
+
+
 def _parse_sealed(payload: Column, names: Sequence[str]) -> Column:
-    """Parse ``[payload, seal]``. The seal comes second only if the payload is one whole value."""
+    """Parse ``[payload, seal]``, with quotes around numbers so that they keep their text.
+
+    The seal, which a payload cannot forge, comes second only if the payload is one whole value.
+    """
     numbers_quoted = F.regexp_replace(
         payload, rf'\G((?:[^"\-0-9]++|"{_STRING_BODY}")*+)({_NUMBER}){_VALUE_END}', '$1"$2"'
     )

@@ -7,12 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.frames import cached, materialize
 from weirline.functions.instants import day_of_us
 from weirline.functions.numbers import is_finite
 from weirline.operators.readings import SENSOR, sensor_series
 from weirline.operators.series import following, previous, total
-from weirline.session import cached
-from weirline.sinks.folders import materialize
 from weirline.sources import stored
 
 CUTOFF = date(2024, 3, 4)

@@ -1,4 +1,4 @@
-"""The readings that get a fault score, and the verdicts that judge it, in DuckDB SQL."""
+"""The readings that get a fault score, and their verdicts, in DuckDB SQL."""
 
 from weirline.plans.records_sql import RECORDS
 

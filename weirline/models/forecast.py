@@ -12,11 +12,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weirline.frames import materialize
 from weirline.functions.instants import DAY_US, HOUR_US
 from weirline.functions.numbers import floor_div, is_finite
 from weirline.operators.readings import flow_rows
 from weirline.operators.skew import Slices, lookup_join
-from weirline.sinks.folders import materialize
 from weirline.sources import stored
 
 CUTOFF = date(2024, 3, 4)
@@ -76,7 +76,8 @@ def _with_rhythm(hours: DataFrame, is_past: Column) -> DataFrame:
 
     def amplitude(name: str) -> Column:
         wave = F.when(swing.isNotNull(), _wave(name, F.col("at_us")))
-        return F.zeroifnull(F.sum(swing * wave).over(station) / (F.sum(wave * wave).over(station) + 1))
+        overlap, weight = F.sum(swing * wave).over(station), F.sum(wave * wave).over(station)
+        return F.zeroifnull(overlap / (weight + 1))
 
     return (
         hours.repartition("code")
@@ -88,24 +89,23 @@ def _with_rhythm(hours: DataFrame, is_past: Column) -> DataFrame:
 def _station_days(hours: DataFrame, is_past: Column) -> DataFrame:
     """Per station and day: its model, the ``closing`` level, and the one ``known`` at its start."""
     station, level = Window.partitionBy("code"), F.col("level")
-    recent = F.collect_list(F.struct(level, "at_us")).over(station.orderBy("hour").rowsBetween(-2, 0))
+    by_hour = station.orderBy("hour")
+    recent = F.collect_list(F.struct(level, "at_us")).over(by_hour.rowsBetween(-2, 0))
     # The middle one of the last three hours is proof against a single spike.
-    steady = F.get(F.sort_array(recent), F.shiftright(F.size(recent) - 1, 1))
-    days = (
+    closing = F.get(F.sort_array("recent"), F.shiftright(F.size("recent") - 1, 1))
+    return (
         hours.withColumn("level", F.col("flow") / _rhythm(F.col("at_us")))
-        .withColumns(
-            {
-                "steady": steady,
-                "base": F.percentile(F.when(is_past, level), BASE_FLOW_QUANTILE).over(station),
-                "learned_from": F.sum(F.when(is_past, F.col("readings"))).over(station),
-                "closes_day": F.col("hour") == F.max("hour").over(Window.partitionBy("code", "day")),
-            }
+        .select(
+            "*",
+            recent.alias("recent"),
+            F.lead("day").over(by_hour).alias("next_day"),
+            F.percentile(F.when(is_past, level), BASE_FLOW_QUANTILE).over(station).alias("base"),
+            F.sum(F.when(is_past, F.col("readings"))).over(station).alias("learned_from"),
         )
-        .where("closes_day")
+        .where(~F.col("next_day").eqNullSafe(F.col("day")))
+        .select("code", "day", "learned_from", "base", *WAVES, closing.alias("closing"))
+        .withColumn("known", F.lag("closing").over(station.orderBy("day")))
     )
-    known = F.lag("steady").over(station.orderBy("day")).alias("known")
-    closing = F.col("steady").alias("closing")
-    return days.select("code", "day", "learned_from", "base", *WAVES, closing, known)
 
 
 def _recession(days: DataFrame) -> float:

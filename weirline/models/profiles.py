@@ -5,10 +5,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.frames import materialize
 from weirline.functions.instants import DAY_US
 from weirline.functions.numbers import floor_div
 from weirline.operators.readings import flow_rows, median_readings
-from weirline.sinks.folders import materialize
 from weirline.sources import stored
 
 SLOTS = 6

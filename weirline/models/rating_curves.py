@@ -23,9 +23,8 @@ def rating_curve_fit(spark: SparkSession, data_dir: str, min_points: int = 7) ->
     x, y = F.col("x"), F.col("y")
     # A station has one row per day here, however busy it is.
     station = Window.partitionBy("code")
-    fitted = points.dropna().withColumns(
-        {"intercept": F.regr_intercept(y, x).over(station), "exponent": F.regr_slope(y, x).over(station)}
-    )
+    line = {"intercept": F.regr_intercept(y, x), "exponent": F.regr_slope(y, x)}
+    fitted = points.dropna().withColumns({name: fit.over(station) for name, fit in line.items()})
     residual = y - F.col("intercept") - F.col("exponent") * x
     return (
         fitted.groupBy("code", "intercept", "exponent")

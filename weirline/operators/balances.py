@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.frames import stack
 from weirline.functions.instants import instant_text, parse_epoch_ms
 from weirline.functions.numbers import INT64_MIN, cut_and_clamp, wrap_int32
-from weirline.operators.decoding import accepted, by_record_key, stack
+from weirline.operators.decoding import accepted, by_record_key
 from weirline.operators.series import Fold, Series, running_max, running_sum
 from weirline.operators.skew import Slices
 

@@ -5,15 +5,15 @@ fields and ``reason``, and work on streams as well as on stored logs.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.frames import evaluate_once, stack
 from weirline.functions.instants import parse_epoch_ms
-from weirline.functions.json_text import evaluate_once, may_hold_text, with_text_fields
-from weirline.functions.numbers import decimal_value, fits_int32
+from weirline.functions.json_text import may_hold_text, with_text_fields
+from weirline.functions.numbers import cut_if_fitting, decimal_value
 
 _BALANCE_NUMBERS = ("count", "measuring")
 
@@ -57,11 +57,11 @@ def decode_enriched(messages: DataFrame) -> DataFrame:
     outer = F.col("_members")
     inner = outer["location"].try_cast(members)
     is_misshapen = outer.isNull() | (F.col("location").isNotNull() & inner.isNull())
-    unknown = _has_other(outer, schemas.ENRICHED_FIELDS) | _has_other(inner, schemas.LOCATION_FIELDS)
     reason = (
         unreadable()
         .when(is_misshapen, "malformed")
-        .when(unknown, "unknown_field")
+        .when(_has_other(outer, schemas.ENRICHED_FIELDS), "unknown_field")
+        .when(_has_other(inner, schemas.LOCATION_FIELDS), "unknown_field")
         .when(~F.col("numbers_fit"), "bad_number")
     )
     location = F.from_json("location", "lat string, lon string")
@@ -78,11 +78,6 @@ def decode_logs(logs: dict[str, DataFrame]) -> DataFrame:
     return stack(*(decoders[name](log) for name, log in logs.items()))
 
 
-def stack(*parts: DataFrame) -> DataFrame:
-    """The union by column name, with nulls for missing columns."""
-    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
-
-
 def is_flow() -> Column:
     """A decoded flow measurement with a value, even a junk one, and a real instant."""
     return (F.col("type_measuring") == schemas.FLOW) & F.col("reason").isNull()
@@ -157,8 +152,7 @@ def _judged(fields: DataFrame, source_log: str, reason: Column) -> DataFrame:
 def _with_balance_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
     fields = with_text_fields(messages, names, numeric=_BALANCE_NUMBERS)
     values = F.struct(*(decimal_value(F.col(name)).alias(name) for name in _BALANCE_NUMBERS))
-    value = F.col("_values")
-    cut = {name: F.when(fits_int32(value[name]), value[name].cast("int")) for name in _BALANCE_NUMBERS}
+    cut = {name: cut_if_fitting(F.col("_values")[name]) for name in _BALANCE_NUMBERS}
     count_fits, sum_fits = (F.col(name).isNull() | cut[name].isNotNull() for name in cut)
     typed = evaluate_once(fields, "_values", values)
     return typed.withColumns({**cut, "numbers_fit": count_fits & sum_fits}).drop("_values")

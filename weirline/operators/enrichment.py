@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.frames import stack
 from weirline.functions.numbers import INT64_MIN
 from weirline.operators.balances import TALLY, published, running_tallies, tally_sums, with_tallies
-from weirline.operators.decoding import accepted, stack
+from weirline.operators.decoding import accepted
 from weirline.operators.registry import coordinates, position, registry_records
 from weirline.operators.series import Series, running_max
 from weirline.operators.skew import Slices
@@ -36,7 +37,9 @@ def enrich_latest(decoded_balances: DataFrame, registry: DataFrame) -> DataFrame
         accepted(decoded_balances).select("code", message),
         registry.select("code", position().alias("position")),
     )
-    latest = sides.groupBy("code").agg(*(F.max(side).alias(side) for side in ("balance", "position")))
+    latest = sides.groupBy("code").agg(
+        F.max("balance").alias("balance"), F.max("position").alias("position")
+    )
     return latest.dropna().select("code", "balance.*", location()).drop("log_offset")
 
 
@@ -89,11 +92,18 @@ def enriched_states(states: DataFrame, *kept: Column | str, suffix: str = "") ->
 def enriched_after_each(
     updates: DataFrame, slices: Slices, opening: DataFrame | None = None
 ) -> DataFrame:
-    """The enriched balance after every update, going on from ``opening`` station states."""
+    """The enriched balance after every update, going on from ``opening`` station states.
+
+    ``side`` and ``log_offset`` name the update. ``progress`` orders the states of a station.
+    """
     if opening is not None:
         first = dict(zip(UPDATE_ORDER, map(F.lit, (INT64_MIN, _OPENING, INT64_MIN))))
         updates = stack(updates, opening.withColumns(first))
     folds = running_tallies() | {"position_so_far": running_max(F.col("position"))}
     states = Series(updates, slices).scan(**folds).rows.where(F.col("side") != _OPENING)
     side = F.when(is_measurement(), "flow").otherwise("registry").alias("side")
-    return enriched_states(states, side, "log_offset", suffix="_so_far")
+    progress = F.struct(
+        F.col("records_so_far").alias("flow_records"),
+        F.col("position_so_far.log_offset").alias("registry_offset"),
+    )
+    return enriched_states(states, side, "log_offset", progress.alias("progress"), suffix="_so_far")

@@ -6,18 +6,16 @@ however many stations there are. Each ``group``, such as a day, is a graph of it
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirline.frames import first_rows, materialize, stack
 from weirline.functions import geo
-from weirline.operators.decoding import stack
 from weirline.operators.skew import Slices, lookup_join
-from weirline.sinks.folders import materialize
 
 # A box lists this many of its spots. Boxes with more are divided if their lists settle nothing.
 LISTED_SPOTS = 32
@@ -40,15 +38,9 @@ def chain_clusters(stations: DataFrame, reach_m: float, group: Sequence[str] = (
     stations = materialize(stations.select(*group, "code", "point", node.alias("node")))
 
     cells = stations.groupBy(*group, "node").agg(
-        F.min("code").alias("code"), F.count("*").alias("stations")
+        F.min("code").alias("cluster_code"), F.count("*").alias("cluster_size")
     )
-    cells = cells.withColumn("root", F.col("node"))
-    for roots in _contractions(_cell_links(stations, chord, side, group), group):
-        cells = _relabel(cells, "root", roots, group)
-    clusters = cells.groupBy(*group, "root").agg(
-        F.min("code").alias("cluster_code"), F.sum("stations").alias("cluster_size")
-    )
-    labels = cells.select(*group, "node", "root").join(clusters, [*group, "root"]).drop("root")
+    labels = _label_components(cells, _cell_links(stations, chord, side, group), group)
     slices = Slices.find(stations, keys=[*group, "node"])
     return lookup_join(stations, labels, slices, spread_by="code").drop("node", "point")
 
@@ -73,11 +65,12 @@ def _cell_links(stations: DataFrame, chord: float, side: float, group: Sequence[
             .withColumn("linked", is_linked)
             .select(*nodes, "linked", *(F.when(in_doubt, F.col(e).cell).alias(e) for e in "ab"))
         )
-        links.append(judged.where("linked").select(*group, "node_a", "node_b"))
+        linked = judged.where("linked").select(*group, "node_a", "node_b")
+        links.append(linked.distinct() if links else linked)
         doubtful = judged.where(F.col("a").isNotNull())
         if side < SMALLEST_BOX_M or doubtful.isEmpty():
-            return stack(*links).toDF(*group, "a", "b").distinct()
-        doubtful = doubtful.join(links[-1], links[-1].columns, "anti").select(*group, "a", "b")
+            return stack(*links).toDF(*group, "a", "b")
+        doubtful = doubtful.join(linked, linked.columns, "anti").select(*group, "a", "b")
         side /= 4
         pairs = _parts_of(doubtful, _boxes(spots, side, group), group)
 
@@ -87,18 +80,14 @@ def _boxes(spots: DataFrame, side: float, group: Sequence[str]) -> DataFrame:
     point, keys = F.col("point"), [*group, "node", "cell"]
     placed = spots.withColumn("cell", geo.cell_of(point, side))
     bounds = placed.groupBy(keys).agg(F.count("*").alias("size"), *geo.bounds_of(point))
-    listed = (
-        placed.withColumn("rank", F.row_number().over(Window.partitionBy(keys).orderBy(F.hash(point))))
-        .where(F.col("rank") <= LISTED_SPOTS)
-        .groupBy(keys)
-        .agg(F.collect_list(point).alias("spots"))
-    )
+    some = first_rows(placed, LISTED_SPOTS, keys, F.hash(point))
+    listed = some.groupBy(keys).agg(F.collect_list(point).alias("spots"))
     box = F.struct("node", "cell", "size", "low", "high", "spots")
     return bounds.join(listed, keys).select(*group, box.alias("box"))
 
 
 def _nearby_boxes(boxes: DataFrame, chord: float, side: float, group: Sequence[str]) -> DataFrame:
-    """Boxes ``a`` and ``b`` that may be in reach. They meet in blocks of a fixed number of cells."""
+    """Boxes ``a`` and ``b`` that may be in reach. They meet in blocks of a few cells."""
     box, block_side = F.col("box"), _BLOCK_CELLS * side
     blocks = F.explode(geo.cells_around(box.low, chord, block_side, up_to=box.high))
     a = boxes.select(*group, box.alias("a"), blocks.alias("block"))
@@ -115,22 +104,28 @@ def _parts_of(cell_pairs: DataFrame, finer_boxes: DataFrame, group: Sequence[str
     return cell_pairs
 
 
-def _contractions(links: DataFrame, group: Sequence[str]) -> Iterator[DataFrame]:
-    """Tables of ``node`` and ``root`` that, applied in turn, give each component a single root.
+def _label_components(
+    nodes: DataFrame, links: DataFrame, group: Sequence[str], tile_bits: int = FIRST_TILE_BITS
+) -> DataFrame:
+    """Give each node the least ``cluster_code`` and the total ``cluster_size`` of its component.
 
-    Each pass merges what is connected inside a tile, and leaves only the links across tile borders
-    to the next, larger tiles. Geometry bounds every task's input, and the number of passes does not
-    depend on the length of a chain.
+    What is connected inside a tile is merged into one node. That leaves a small graph of links
+    across tile borders, which is labelled in the same way with larger tiles. Geometry bounds every
+    task's input, and the number of passes does not depend on the length of a chain.
     """
-    for bits in count(FIRST_TILE_BITS, TILE_GROWTH_BITS):
-        tile_a, tile_b = (F.shiftright(end, 3 * min(bits, geo.AXIS_BITS)) for end in "ab")
-        tiles = links.where(tile_a == tile_b).withColumn("tile", tile_a)
-        roots = materialize(_roots_per_tile(tiles, group))
-        yield roots
-        links = _relabel(_relabel(links.where(tile_a != tile_b), "a", roots, group), "b", roots, group)
-        links = materialize(links.distinct())
-        if links.isEmpty():
-            return
+    tile_a, tile_b = (F.shiftright(end, 3 * min(tile_bits, geo.AXIS_BITS)) for end in "ab")
+    inner, crossing = links.where(tile_a == tile_b), links.where(tile_a != tile_b)
+    roots = materialize(_roots_per_tile(inner.withColumn("tile", tile_a), group))
+    rooted = _relabel(nodes.withColumn("root", F.col("node")), "root", roots, group)
+    merged = rooted.groupBy(*group, F.col("root").alias("node")).agg(
+        F.min("cluster_code").alias("cluster_code"), F.sum("cluster_size").alias("cluster_size")
+    )
+    if not crossing.isEmpty():
+        crossing = _relabel(_relabel(crossing, "a", roots, group), "b", roots, group)
+        remaining = materialize(crossing.distinct())
+        merged = _label_components(merged, remaining, group, tile_bits + TILE_GROWTH_BITS)
+    members = rooted.select(*group, "node", "root")
+    return members.join(merged.withColumnRenamed("node", "root"), [*group, "root"]).drop("root")
 
 
 def _roots_per_tile(links: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirline.frames import first_rows, materialize
 from weirline.functions import geo
 from weirline.operators.skew import Slices, blocked_join, lookup_join
-from weirline.sinks.folders import materialize
 
 # Distances that are equal in millimetres tie, so every search goes a little farther than it must.
 _SLACK_M = 0.002
@@ -55,10 +55,9 @@ def _delegates(stations: DataFrame, count: int, reach_m: float) -> DataFrame:
     chords = F.array_sort(F.transform("nearby", lambda other: geo.chord_between(point, other)))
     radius = F.least(F.get(chords, count - 1) + _SLACK_M, F.lit(reach_m))
     return materialize(
-        placed.withColumn("rank", F.row_number().over(Window.partitionBy(point).orderBy("code")))
-        .where(F.col("rank") <= count)
+        first_rows(placed, count, ["point"], "code")
         .withColumn("nearby", F.collect_list(point).over(along_curve.rowsBetween(-count, count)))
-        .select("code", point, F.when(F.col("rank") == 1, radius).alias("radius"))
+        .select("code", point, F.when(F.col("place") == 1, radius).alias("radius"))
         .withColumn("level", F.floor(F.log(4.0, reach_m / F.col("radius"))).cast("int"))
     )
 
@@ -82,12 +81,10 @@ def _nearest_to_spots(delegates: DataFrame, count: int, reach_m: float) -> DataF
         F.col("code").alias("neighbour"),
         distance.alias("distance_m"),
     )
-    return (
+    candidates = (
         lookup_join(offers, searches, Slices.find(offers, keys=["level", "cell"]), "code")
         .where((geo.chord_between(F.col("spot"), point) <= radius) & (distance <= reach_m))
         .select(F.col("spot").alias("point"), found.alias("found"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(point).orderBy("found")))
-        .where(F.col("rank") <= count)
-        .groupBy(point)
-        .agg(F.sort_array(F.collect_list("found")).alias("nearest"))
     )
+    nearest = first_rows(candidates, count, ["point"], "found")
+    return nearest.groupBy(point).agg(F.sort_array(F.collect_list("found")).alias("nearest"))

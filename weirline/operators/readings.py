@@ -44,7 +44,7 @@ def sensor_series(history: DataFrame, labels: Sequence[str] = ()) -> Series:
 
 
 def with_centre_and_spread(readings: Series) -> Series:
-    """Add the median ``centre``, each reading's ``deviation`` from it, and the median ``spread``."""
+    """Add the median ``centre``, each reading's ``deviation`` and the median ``spread``."""
     return (
         readings.with_lower_median("centre", "measuring")
         .with_columns(deviation=F.abs(F.col("measuring") - F.col("centre")))

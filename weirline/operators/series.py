@@ -14,8 +14,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from weirline.frames import materialize
 from weirline.operators.skew import Prepare, Slices
-from weirline.sinks.folders import materialize
 
 _SLICE = "_slice"
 

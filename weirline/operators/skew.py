@@ -4,19 +4,20 @@ import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from weirline.functions.numbers import bisect
 from weirline.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.weirline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 
-# The sample has about MAX_SLICES * SAMPLES_PER_SLICE rows at most, whatever the input's size.
-MAX_SLICES = 16_384
+# These bound the number of cuts and the size of the sample, whatever the input's size.
+MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 48
 
 Prepare = Callable[..., DataFrame]
@@ -60,12 +61,11 @@ class Slices:
         step = min(SAMPLES_PER_SLICE, slice_rows)
         sample = prepare(*(source.sample(step / slice_rows, seed=1) for source in sources))
         sample = sample.select(*_position(keys, order))
-        cuts = []
-        for _, group in groupby(sorted(sample.collect()), lambda position: position[0]):
-            positions = list(group)
-            if len(positions) > 2 * step:
-                cuts += positions[step::step]
-        return cls(keys, order, cuts, sample.schema)
+        in_order = Window.partitionBy("key").orderBy(sample.columns)
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        is_cut = (F.count("*").over(whole) > 2 * step) & (F.row_number().over(in_order) % step == 0)
+        cuts = sample.withColumn("is_cut", is_cut).where("is_cut").drop("is_cut")
+        return cls(keys, order, sorted(cuts.collect()), cuts.schema)
 
     @property
     def has_hot_keys(self) -> bool:
@@ -93,13 +93,7 @@ class Slices:
         text = json.dumps([cut.asDict() for cut in self.cuts])
         cuts = F.from_json(F.lit(text), ArrayType(self.cut_type))
         position = F.struct(*_position(self.keys, self.order))
-
-        def bisect(passed: Column, leap: Column) -> Column:
-            is_past = F.get(cuts, passed + leap - 1) <= position
-            return F.when(is_past, passed + leap).otherwise(passed)
-
-        leaps = [2**bit for bit in reversed(range(len(self.cuts).bit_length()))]
-        return F.when(self.is_hot(), F.aggregate(F.lit(leaps), F.lit(0), bisect)).otherwise(0)
+        return F.when(self.is_hot(), bisect(cuts, len(self.cuts), position)).otherwise(0)
 
     def _cuts_per_key(self) -> Counter:
         return Counter(cut[0] for cut in self.cuts)

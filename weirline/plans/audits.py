@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.frames import stack
 from weirline.functions.instants import HOUR_MS
 from weirline.functions.json_text import json_kind, shape_of, with_text_fields
 from weirline.functions.numbers import fits_int32, wrap_int32
@@ -108,7 +109,7 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in schemas.LOGS
     )
     shapes = (
-        decoding.stack(*logs)
+        stack(*logs)
         .groupBy("source_log", shape_of(F.col("payload")).alias("payload"))
         .agg(
             F.count("*").alias("records"),

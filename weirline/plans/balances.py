@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.folders import output_folder
 from weirline.functions.instants import day_of
 from weirline.functions.json_text import may_hold_text
 from weirline.operators import balances, enrichment
 from weirline.operators.decoding import decode_measurements, flow_records
 from weirline.operators.registry import current_positions, registry_records
-from weirline.sinks.folders import output_folder
 from weirline.sinks.tables import save
 from weirline.sources import stored
 
@@ -77,4 +77,4 @@ def enriched_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     log, registry = stored.measurement_log(spark, data_dir), stored.registry_log(spark, data_dir)
     updates = enrichment.station_updates(flow_records(log), registry_records(registry))
     changelog = enrichment.enriched_after_each(updates, enrichment.update_slices(log, registry))
-    return enrichment.flatten_location(changelog)
+    return enrichment.flatten_location(changelog.drop("progress"))

@@ -1,9 +1,10 @@
 """Summaries and time series from the measurement history."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.frames import first_rows
 from weirline.functions.instants import DAY_US, HOUR_US, SECOND_US, day_from_number, day_of_us
 from weirline.functions.numbers import floor_div
 from weirline.operators.readings import flow_at, flow_rows, flow_stretches, usable_rows
@@ -52,11 +53,8 @@ def top_flow_stations(spark: SparkSession, data_dir: str, places: int = 10) -> D
         F.max("measuring").alias("peak_flow"),
         F.timestamp_micros(earliest_peak["at_us"]).alias("peak_at"),
     )
-    # Spark applies the limit on the rank in every task before it shuffles by day.
-    ranking = Window.partitionBy("measured_on").orderBy(F.desc("peak_flow"), "code")
     return (
-        peaks.withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
+        first_rows(peaks, places, ["measured_on"], F.desc("peak_flow"), "code")
         .join(current_positions(stored.registry_log(spark, data_dir)), "code", "left")
         .select("measured_on", "place", "code", "peak_flow", "peak_at", *coordinates())
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.folders import output_folder
+from weirline.frames import stack
 from weirline.functions.instants import day_of, day_of_ms
 from weirline.operators import balances, decoding, registry
 from weirline.session import concurrently
-from weirline.sinks.folders import output_folder
 from weirline.sinks.landing import LandingTable
 from weirline.sinks.tables import KeyedTable, save
 from weirline.sources import stored
@@ -39,7 +40,7 @@ def merge_flow(table: KeyedTable, log: DataFrame) -> None:
             log = log.where(F.col("log_offset") > merged_to)
     before = balances.resume_tallies(table.read(), "outcome")
     sums = (
-        decoding.stack(balances.with_tallies(decoding.flow_records(log)), before)
+        stack(balances.with_tallies(decoding.flow_records(log)), before)
         .groupBy("code")
         .agg(
             *balances.tally_sums(),
@@ -77,7 +78,7 @@ def load_outcomes(records: DataFrame, stations: DataFrame) -> DataFrame:
     """
     month = F.trunc(day_of("received_at"), "month").alias("load_month")
     offers = records.groupBy("code", month).agg(F.max(registry.position()).alias("offer"))
-    offers = decoding.stack(offers, stations.select("code", registry.position().alias("offer")))
+    offers = stack(offers, stations.select("code", registry.position().alias("offer")))
     in_turn = Window.partitionBy("code").orderBy(F.asc_nulls_first("load_month"))
     held = F.max("offer").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     offer, before = F.col("offer"), F.col("before")

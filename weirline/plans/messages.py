@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.folders import output_folder
+from weirline.frames import stack
 from weirline.functions.instants import instant_text
 from weirline.functions.numbers import cut_and_clamp
 from weirline.operators import decoding
@@ -11,7 +13,6 @@ from weirline.operators.balances import current_balances, flow_value, latest_bal
 from weirline.operators.encoding import encode_balances, encode_enriched
 from weirline.operators.enrichment import enrich, flatten_location
 from weirline.operators.registry import current_positions
-from weirline.sinks.folders import output_folder
 from weirline.sinks.tables import Feed, route, save
 from weirline.sources import stored
 
@@ -88,7 +89,7 @@ def measurement_split(
     decoded = decoding.decode_measurements(stored.measurement_log(spark, data_dir))
     version = _route_anew(decoded, routes)
     written = (f.read_version(version).withColumn("feed", F.lit(name)) for name, f in feeds.items())
-    return decoding.stack(*written).select("log_offset", "feed", "record_key", "payload")
+    return stack(*written).select("log_offset", "feed", "record_key", "payload")
 
 
 def balance_messages(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.frames import materialize
 from weirline.functions.instants import day_of_ms, day_of_us
 from weirline.functions.numbers import wrap_int32
 from weirline.operators.balances import tally_sums, with_tallies
@@ -11,7 +12,6 @@ from weirline.operators.linkage import chain_clusters
 from weirline.operators.neighbours import nearest_others, pairs_within
 from weirline.operators.readings import flow_rows
 from weirline.operators.registry import located_stations
-from weirline.sinks.folders import materialize
 from weirline.sources import stored
 
 
@@ -45,7 +45,7 @@ def station_clusters(spark: SparkSession, data_dir: str, reach_m: float = 5_000.
 
 
 def high_ph_areas(spark: SparkSession, data_dir: str, reach_m: float = 10_000.0) -> DataFrame:
-    """Each day's stations with high pH, merged into connected areas so that each is one incident."""
+    """Each day's stations with high pH, merged into connected areas: one per incident."""
     alerts = by_record_key(high_ph_records(stored.measurement_log(spark, data_dir)))
     affected = (
         alerts.where(F.col("epoch_ms").isNotNull())

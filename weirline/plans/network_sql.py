@@ -49,7 +49,7 @@ FROM connected GROUP BY ALL
 
 NEIGHBOUR_FLOW_CORRELATION = f"""{RECORDS}, {_DISTANCES}, days AS (
     SELECT code, date_measuring::DATE AS day,
-        CASE WHEN min(measuring) = max(measuring) THEN min(measuring) ELSE avg(measuring) END AS flow
+        if(min(measuring) = max(measuring), min(measuring), avg(measuring)) AS flow
     FROM flow_readings GROUP BY ALL
 )
 SELECT a.code AS code_a, b.code AS code_b, count(*) AS common_days,

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.application import INPUT_LOGS, StationApp
-from weirline.operators.decoding import decode_logs, stack
+from weirline.folders import output_folder
+from weirline.frames import stack
+from weirline.operators.decoding import decode_logs
 from weirline.session import concurrently
-from weirline.sinks.folders import output_folder
 from weirline.sources import stored
 
 

@@ -16,7 +16,8 @@ def decimal(text: str) -> str:
 def epoch_ms(text: str) -> str:
     seconds = f"TRY_CAST(left({text}, 19) AS TIMESTAMP)"
     millis = rf"rpad(regexp_extract({text}, '\.(\d+)', 1), 3, '0')::INT"
-    return f"CASE WHEN regexp_full_match({text}, '{_INSTANT}') THEN epoch_ms({seconds}) + {millis} END"
+    is_instant = f"regexp_full_match({text}, '{_INSTANT}')"
+    return f"CASE WHEN {is_instant} THEN epoch_ms({seconds}) + {millis} END"
 
 
 def instant_text(millis: str) -> str:

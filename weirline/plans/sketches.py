@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weirline.folders import output_folder
 from weirline.functions.instants import day_of
 from weirline.operators.readings import is_measured
-from weirline.sinks.folders import output_folder
 from weirline.sinks.tables import save
 from weirline.sources import stored
 
@@ -21,6 +21,9 @@ DISTINCT_PRECISION = 14
 TRACKED_STATIONS = 1_500
 MERGE_FAN_IN = 256
 
+# Half-way between the share that must be reported and the one that must not.
+BUSY_SHARE = 0.0075
+
 
 def measuring_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily percentiles of each label over the whole network, off by at most 0.1% in rank."""
@@ -74,18 +77,19 @@ def busiest_stations_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     has to read them all.
     """
     keyed = stored.measurement_log(spark, data_dir).where(F.col("record_key").isNotNull())
-    sketch = F.call_function("approx_top_k_accumulate", F.col("record_key"), F.lit(TRACKED_STATIONS))
+    counters = F.lit(TRACKED_STATIONS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("record_key"), counters)
     parts = (
         keyed.withColumn("part", F.spark_partition_id() % MERGE_FAN_IN)
         .groupBy("part")
         .agg(sketch.alias("sketch"), F.count("*").alias("records"))
     )
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_STATIONS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     # Unlike a plain aggregate, a constant group gives no row for an empty log, which has no sketch.
     whole = parts.groupBy(F.lit(True)).agg(
         merged.alias("sketch"), F.sum("records").alias("total_records")
     )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(200))
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), counters)
     return whole.select(F.inline(top).alias("code", "estimated_records"), "total_records").where(
-        F.col("estimated_records") > 0.0075 * F.col("total_records")
+        F.col("estimated_records") > BUSY_SHARE * F.col("total_records")
     )

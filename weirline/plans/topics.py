@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline import schemas
+from weirline.frames import stack
 from weirline.operators import decoding
 from weirline.operators.balances import current_balances, latest_balances
 from weirline.operators.encoding import encode_balances, encode_enriched
@@ -33,4 +34,4 @@ def outbound_records(topics: dict[str, DataFrame], sink: TopicSink) -> DataFrame
         "balance_changelog": encode_balances(current_balances(flow)),
         "enriched_messages": encode_enriched(enrich(published, current_positions(registry))),
     }
-    return decoding.stack(*(sink.records(name, messages) for name, messages in outputs.items()))
+    return stack(*(sink.records(name, messages) for name, messages in outputs.items()))

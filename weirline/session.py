@@ -5,8 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -38,20 +37,6 @@ def defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def one_row(spark: SparkSession, **values: object) -> DataFrame:
-    return spark.range(0, 1, 1, 1).select(*(F.lit(v).alias(name) for name, v in values.items()))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. Blocks lost with an executor are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, and return their results when all are done.
 

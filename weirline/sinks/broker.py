@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirline.sinks.tables import Feed
+
 # Producer settings: full acknowledgement, three retries, 1 ms linger and idempotent writes.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -49,11 +51,12 @@ class TopicSink:
     def send(self, records: DataFrame) -> None:
         records.write.format("kafka").options(**self.writer_options()).save()
 
-    def publish(self, name: str, messages: DataFrame) -> None:
-        self.send(self.records(name, messages))
+    def publish(self, feed: Feed, version: int) -> None:
+        self.send(self.records(feed.name, feed.read_version(version)))
 
-    def publish_changelog(self, name: str, messages: DataFrame) -> None:
+    def publish_changelog(self, feed: Feed, version: int, order: str = "log_offset") -> None:
         """Send each key's newest message last, which is the one that a compacted topic keeps."""
-        newest = messages.groupBy("record_key").agg(F.max("log_offset").alias("log_offset"))
-        self.publish(name, messages.join(newest, "log_offset", "anti"))
-        self.publish(name, messages.join(newest, "log_offset", "semi"))
+        messages = feed.read_version(version)
+        newest = messages.groupBy("record_key").agg(F.max(order).alias(order))
+        for how in ("anti", "semi"):
+            self.send(self.records(feed.name, messages.join(newest, newest.columns, how)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline import schemas
-from weirline.sinks.folders import Folder
+from weirline.folders import Folder
 
 LANDED = (
     "log_offset bigint, code string, type_measuring string, measured_at timestamp, value double, "

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirline.sinks.folders import Folder
+from weirline.folders import Folder
+from weirline.session import defaults
 
 
 class Feed:
@@ -19,6 +20,7 @@ class Feed:
 
     def __init__(self, folder: Folder, schema: str):
         self.folder = folder
+        self.name = folder.path.rpartition("/")[2]
         self.schema = schema
 
     @cached_property
@@ -35,6 +37,10 @@ class Feed:
     def versions(self) -> list[int]:
         return self.folder.numbers("version")
 
+    def size(self, versions: Sequence[int]) -> int:
+        """The bytes in some versions."""
+        return sum((self.folder / f"version={version}").size() for version in versions)
+
     def read(self) -> DataFrame:
         """The rows of all versions."""
         return self._read([self.folder.path] if self.folder.exists() else []).drop("version")
@@ -74,7 +80,9 @@ def route(rows: DataFrame, routes: dict[Feed, Column], version: int) -> None:
     choice = F.coalesce(*(F.when(test, place) for place, test in enumerate(routes.values())))
     routed = rows.select(*columns, choice.alias("route")).where(F.col("route").isNotNull())
     with next(iter(routes)).folder.staging() as staged:
-        routed.write.partitionBy("route").parquet(staged.path)
+        # With a writer open per feed, tasks need not sort their rows by feed.
+        with defaults(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+            routed.write.partitionBy("route").parquet(staged.path)
         for place, feed in enumerate(routes):
             part, target = staged / f"route={place}", feed.folder / f"version={version}"
             if not target.exists():
@@ -85,9 +93,9 @@ def route(rows: DataFrame, routes: dict[Feed, Column], version: int) -> None:
 class KeyedTable:
     """One current row per key.
 
-    An upsert stores only the rows that changed, so its cost does not grow with the table. Readers
-    lay the changes over the last snapshot, and every ``snapshot_every`` upserts a new snapshot
-    keeps that work short.
+    An upsert stores only the rows that changed, and readers lay the changes over the last snapshot.
+    Every ``snapshot_every`` upserts a new snapshot is taken if the changes have grown to a quarter
+    of the old one, so the cost of writing follows the changes and not the size of the table.
     """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = 16):
@@ -105,16 +113,12 @@ class KeyedTable:
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         self._changes.append(rows, version)
-        if len(self._live_versions(version)[1]) >= self.snapshot_every:
+        if self._needs_snapshot(version):
             self._snapshots.append(self.read(version), version)
 
     def next_version(self) -> int:
         return max(self._changes.versions() + self._snapshots.versions(), default=-1) + 1
 
-    def changed_in(self, version: int) -> DataFrame:
-        """The rows that one version inserted or replaced."""
-        return self._changes.read_version(version).where(~F.col("deleted")).drop("deleted")
-
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as of a version, by default the latest.
 
@@ -146,6 +150,12 @@ class KeyedTable:
             if len(snapshots) > 1 and number < snapshots[-2]
         ]
 
+    def _needs_snapshot(self, version: int) -> bool:
+        if (version + 1) % self.snapshot_every:
+            return False
+        snapshot, changes = self._live_versions(version)
+        return 4 * self._changes.size(changes) >= self._snapshots.size(snapshot)
+
     def _live_versions(self, version: int | None) -> tuple[list[int], list[int]]:
         """The last snapshot up to a version, if there is one, and the changes after it."""
 

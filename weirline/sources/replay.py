@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline import schemas
-from weirline.sinks.folders import Folder
+from weirline.folders import Folder
+from weirline.functions.numbers import bisect
 from weirline.sinks.tables import Feed
 
 
@@ -21,9 +22,9 @@ def replay_in_order(log: DataFrame, inbox: Folder, batches: int) -> Iterator[Non
     offset = F.col("log_offset")
     if first_version:
         log = log.where(offset > delivered.read_latest().agg(F.max(offset)).first()[0])
-    ends = F.percentile_approx(offset, [part / batches for part in range(1, batches + 1)], 100)
-    cuts = (log.agg(ends).first()[0] or [])[:-1]
-    part = sum(((offset > cut).cast("int") for cut in cuts), F.lit(0))
+    shares = [part / batches for part in range(batches)]
+    starts = log.agg(F.percentile_approx(offset, shares, 20 * batches)).first()[0] or []
+    part = bisect(F.lit(starts[1:]).cast("array<bigint>"), batches - 1, offset)
     with inbox.staging() as staged:
         log.withColumn("part", part).write.partitionBy("part").parquet(staged.path)
         parts = staged.numbers("part")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from weirline import schemas
-from weirline.sinks.folders import Folder
+from weirline.folders import Folder
 
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.frames import cached, stack
 from weirline.functions.instants import DAY_US, HOUR_MS, SECOND_US
 from weirline.functions.numbers import floor_div
-from weirline.operators.decoding import by_record_key, high_ph_records, stack
+from weirline.operators.decoding import by_record_key, high_ph_records
 from weirline.operators.registry import coordinates, current_positions, registry_records
 from weirline.operators.skew import Slices, lookup_join
-from weirline.session import cached
-from weirline.sources import stored
 from weirline.streaming.job import StreamJob, StreamSettings
 
 ALERTS = (
@@ -31,7 +30,7 @@ def high_ph_alerts_stream(
     """Give each high-pH measurement its station's location, as registered when the job starts."""
     job = StreamJob(spark, data_dir, output_dir, settings)
     feed = job.feed("alerts", ALERTS)
-    positions = current_positions(stored.registry_log(spark, data_dir))
+    positions = current_positions(job.whole_log(schemas.REGISTRY_LOG))
 
     def write_batch(alerts: DataFrame, version: int) -> None:
         with cached(alerts):
@@ -99,7 +98,7 @@ def silent_stations_stream(
         stations = heard.read(version)
         now_us = stations.agg(F.unix_micros(F.max("last_heard_at"))).scalar()
         silence = now_us - F.unix_micros("last_heard_at")
-        is_silent = F.col("registered") & (F.col("last_heard_at").isNull() | (silence > patience_us))
+        is_silent = F.col("registered") & (silence.isNull() | (silence > patience_us))
         seconds = F.call_function("div", silence, F.lit(SECOND_US))
         silent.append(stations.where(is_silent).withColumn("silent_seconds", seconds), version)
 
@@ -121,10 +120,11 @@ def _changed_sessions(new: DataFrame, known: DataFrame, gap_ms: int) -> DataFram
     in_time = Window.partitionBy("code").orderBy("started_at", "is_new")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = reached.isNull() | (F.unix_millis("started_at") - F.unix_millis(reached) > gap_ms)
+    last_opening = F.max(F.when(F.col("opens"), F.col("started_at"))).over(in_time)
     session = Window.partitionBy("code", "session_start")
     return (
         pieces.withColumn("opens", opens)
-        .withColumn("session_start", F.max(F.when(F.col("opens"), F.col("started_at"))).over(in_time))
+        .withColumn("session_start", last_opening)
         .select(
             "code",
             "started_at",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.frames import cached, stack
 from weirline.operators import balances, enrichment
 from weirline.operators.decoding import (
     decode_logs,
@@ -16,15 +17,19 @@ from weirline.operators.decoding import (
     is_accepted_from,
     is_flow,
     rejected,
-    stack,
 )
 from weirline.operators.encoding import encode_balances, encode_enriched, read_back
 from weirline.operators.skew import Slices
-from weirline.session import cached, concurrently
+from weirline.session import concurrently
 from weirline.streaming.job import StreamJob, StreamSettings
 
-TALLIES = "code string, records bigint, total bigint, latest_ms bigint"
-STATION_STATES = f"{TALLIES}, position struct<log_offset: bigint, latitude: string, longitude: string>"
+STATION_STATES = (
+    "code string, records bigint, total bigint, latest_ms bigint, "
+    "position struct<log_offset: bigint, latitude: string, longitude: string>"
+)
+ENRICHED_UPDATES = (
+    f"side string, {schemas.RECORD}, progress struct<flow_records: bigint, registry_offset: bigint>"
+)
 
 
 def flow_balance_changelog_stream(
@@ -53,7 +58,11 @@ def flow_balance_changelog_stream(
             )
 
     decoded = decode_measurements(job.log(schemas.MEASUREMENT_LOG))
-    job.run(_updates_and_rejects(decoded).drop("received_at"), write_batch)
+    job.run(
+        _updates_and_rejects(decoded).drop("received_at"),
+        write_batch,
+        publish=lambda sink, version: sink.publish_changelog(changelog, version),
+    )
     return read_back(changelog.read(), schemas.BALANCE, "log_offset")
 
 
@@ -68,8 +77,8 @@ def enriched_updates_stream(
     The records of one batch take effect in order of their time, and batches in order of delivery.
     So the intermediate messages depend on the batching, but a station's last one does not.
     """
-    job = StreamJob(spark, data_dir, output_dir, settings, ordered_batches=1)
-    messages = job.feed("enriched_updates", f"side string, {schemas.RECORD}")
+    job = StreamJob(spark, data_dir, output_dir, settings)
+    messages = job.feed("enriched_updates", ENRICHED_UPDATES)
     states = job.table("station_states", STATION_STATES, "code")
 
     def write_batch(batch: DataFrame, version: int) -> None:
@@ -79,15 +88,20 @@ def enriched_updates_stream(
             opening = states.read(version - 1, updates.select("code"))
             slices = Slices.find(updates, keys=["code"], order=enrichment.UPDATE_ORDER)
             steps = enrichment.enriched_after_each(updates, slices, opening)
+            encoded = encode_enriched(steps, "side", "log_offset", "progress")
             concurrently(
                 spark,
-                lambda: messages.append(encode_enriched(steps, "side", "log_offset"), version),
+                lambda: messages.append(encoded, version),
                 lambda: states.upsert(enrichment.station_states(stack(updates, opening)), version),
                 lambda: job.quarantine.append(rejected(batch), version),
             )
 
     decoded = decode_logs(job.logs(schemas.MEASUREMENT_LOG, schemas.REGISTRY_LOG))
-    job.run(_updates_and_rejects(decoded), write_batch)
+    job.run(
+        _updates_and_rejects(decoded),
+        write_batch,
+        publish=lambda sink, version: sink.publish_changelog(messages, version, "progress"),
+    )
     published = read_back(messages.read(), schemas.ENRICHED, "side", "log_offset")
     return enrichment.flatten_location(published)
 

@@ -47,13 +47,15 @@ def measurement_dedup_stream(
     job = StreamJob(spark, data_dir, output_dir, settings)
     feed = job.feed("distinct_messages", schemas.RECORD)
     # The key's length tells a null key from an empty one, and where the payload begins.
-    message = F.concat_ws(":", F.nvl(F.octet_length("record_key"), F.lit(-1)), "record_key", "payload")
+    key_length = F.nvl(F.octet_length("record_key"), F.lit(-1))
+    message = F.concat_ws(":", key_length, "record_key", "payload")
     digests = (
         job.log(schemas.MEASUREMENT_LOG)
         .where(F.col("payload").isNotNull())
         .select(*feed.columns, F.unhex(F.sha2(message, 256)).alias("digest"))
     )
-    job.run(_thin_out_copies(digests).dropDuplicates(["digest"]), feed.append)
+    first_copies = _thin_out_copies(digests).dropDuplicates(["digest"])
+    job.run(first_copies, feed.append, publish=lambda sink, version: sink.publish(feed, version))
     return feed.read().select("record_key", "payload", "log_offset")
 
 
@@ -61,10 +63,11 @@ def _forward(job: StreamJob, name: str, is_wanted: Column) -> DataFrame:
     feed = job.feed(name, schemas.RECORD)
     routes = {job.quarantine: F.col("reason").isNotNull(), feed: is_wanted}
 
-    def write_batch(log: DataFrame, version: int) -> None:
-        route(decode_measurements(log), routes, version)
+    def write_batch(batch: DataFrame, version: int) -> None:
+        route(decode_measurements(batch), routes, version)
 
-    job.run(job.log(schemas.MEASUREMENT_LOG).select(feed.columns), write_batch)
+    log = job.log(schemas.MEASUREMENT_LOG).select(feed.columns)
+    job.run(log, write_batch, publish=lambda sink, version: sink.publish(feed, version))
     return feed.read()
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.frames import cached, stack
 from weirline.functions.instants import HOUR_MS, hour_start
 from weirline.operators.balances import flow_value, with_tallies
 from weirline.operators.decoding import (
@@ -13,9 +14,8 @@ from weirline.operators.decoding import (
     flow_records,
     is_flow,
     is_high_ph,
-    stack,
 )
-from weirline.session import cached, concurrently
+from weirline.session import concurrently
 from weirline.sinks.tables import route
 from weirline.streaming.job import StreamJob, StreamSettings
 
@@ -124,5 +124,7 @@ def _as_hours(measurements: DataFrame) -> DataFrame:
 
 def _add_up_hours(hours: DataFrame) -> DataFrame:
     return hours.groupBy(*HOUR).agg(
-        F.sum("records").alias("records"), F.sum("total").alias("total"), F.max("peak").alias("peak")
+        F.sum("records").alias("records"),
+        F.sum("total").alias("total"),
+        F.max("peak").alias("peak"),
     )

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from weirline import schemas
-from weirline.operators.decoding import accepted, rejected, stack
-from weirline.session import cached, defaults
+from weirline.folders import output_folder
+from weirline.frames import cached, stack
+from weirline.operators.decoding import accepted, rejected
+from weirline.session import defaults
 from weirline.sinks.broker import TopicSink
-from weirline.sinks.folders import output_folder
 from weirline.sinks.tables import Feed, KeyedTable
 from weirline.sources import stored
 from weirline.sources.broker import TopicSource, as_log
@@ -31,6 +32,7 @@ STATE_SETTINGS = {
 POLL_SECONDS = 0.25
 
 WriteBatch = Callable[[DataFrame, int], None]
+PublishBatch = Callable[[TopicSink, int], None]
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +48,7 @@ class StreamSettings:
         replay_batches: Deliver the stored logs in order of their offsets, in at least this many
             batches, however their files are arranged.
         source: Read the logs from these broker topics instead of from files.
-        sink: Let the station application also publish to these broker topics.
+        sink: Also publish the messages that the job writes to these broker topics.
     """
 
     interval: str | None = None
@@ -115,12 +117,36 @@ class StreamJob:
     def logs(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.log(name) for name in names}
 
-    def run(self, stream: DataFrame, write_batch: WriteBatch, mode: str = "append") -> None:
-        """Hand every micro-batch and its number to ``write_batch``. A failure is raised."""
+    def whole_log(self, name: str) -> DataFrame:
+        """One of the logs as it is now, not as a stream."""
+        if self.settings.source:
+            return as_log(self.settings.source.read(self.spark, name))
+        return stored.read_log(self.spark, self.data_dir, name)
+
+    def run(
+        self,
+        stream: DataFrame,
+        write_batch: WriteBatch,
+        mode: str = "append",
+        publish: PublishBatch | None = None,
+    ) -> None:
+        """Hand every micro-batch and its number to ``write_batch``. A failure is raised.
+
+        If the settings have a sink, ``publish`` then sends the messages of that batch to it.
+        """
+        sink = self.settings.sink
+        if sink and not publish:
+            raise ValueError("this job keeps a table and has no messages to publish")
+
+        def write_and_publish(batch: DataFrame, version: int) -> None:
+            write_batch(batch, version)
+            if sink:
+                publish(sink, version)
+
         interval = self.settings.interval
         writer = (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(write_batch)
+            .foreachBatch(write_and_publish)
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )

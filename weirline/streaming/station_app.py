@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline.application import INPUT_LOGS, StationApp
+from weirline.folders import output_folder
 from weirline.operators.decoding import decode_logs
 from weirline.operators.enrichment import flatten_location
-from weirline.sinks.folders import output_folder
 from weirline.streaming.job import StreamJob, StreamSettings
 
 
@@ -47,7 +47,7 @@ def run_station_app(
 ) -> StationApp:
     """Apply both logs batch by batch, from their start or from where the last rebuild ended."""
     app = StationApp.current(output_folder(spark, output_dir))
-    job = StreamJob(spark, data_dir, app.folder.path, settings, ordered_batches=1)
+    job = StreamJob(spark, data_dir, app.folder.path, settings)
     logs = job.logs(*INPUT_LOGS)
     if app.rebuilt_to.versions():
         if job.settings.source:
@@ -55,12 +55,10 @@ def run_station_app(
         for name, last_offset in app.rebuilt_to.read().dropna().collect():
             logs[name] = logs[name].where(F.col("log_offset") > last_offset)
 
-    def write_batch(decoded: DataFrame, batch_number: int) -> None:
-        # Version 0 belongs to the rebuild.
-        version = batch_number + 1
-        app.apply(decoded, version)
-        if job.settings.sink:
-            app.publish(version, job.settings.sink)
-
-    job.run(decode_logs(logs), write_batch)
+    # Version 0 belongs to the rebuild.
+    job.run(
+        decode_logs(logs),
+        lambda decoded, batch: app.apply(decoded, version=batch + 1),
+        publish=lambda sink, batch: app.publish(sink, version=batch + 1),
+    )
     return app
