@@ -20,6 +20,7 @@ STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _VALUE_END = r"(?=\s*+[,\]}])"
+_NUMBER_MEMBER = r":\s*+[-0-9]"
 
 # What the parser makes of -0, of a number with a fraction or exponent, and of one beyond a double.
 _REWRITTEN_NUMBER = r'\A(?:0\z|-?[0-9]++\.|"?-?Infinity)'
@@ -35,12 +36,11 @@ def with_text_fields(
     """
     payload, first, second = F.col("payload"), F.col("_first"), F.col("_second")
     starts_well = first.isNotNull() & first["_check"].isNull()
-    doubts = [~_ends_at_first_brace(payload)]
-    for name in names:
-        text = first[name]
-        doubts.append(text.contains("Infinity") if name in numeric else _may_be_rewritten(text))
+    is_rewritten = _may_be_rewritten(payload, first, names, numeric)
+    in_doubt = starts_well & (is_rewritten | ~_ends_at_first_brace(payload))
+    exact = F.when(is_rewritten, _quote_numbers(payload)).otherwise(payload)
     parsed = messages.withColumn("_first", _parse_first_value(payload, names)).withColumn(
-        "_second", F.when(starts_well & reduce(or_, doubts), _parse_sealed(payload, names))
+        "_second", F.when(in_doubt, _parse_sealed(exact, _seal(payload), names))
     )
     is_sealed = (F.size(second) == 2) & (F.get(second, 1)["_check"] == _seal(payload))
     fields = F.when(starts_well & second.isNull(), first).when(is_sealed, F.get(second, 0))
@@ -79,9 +79,24 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def _may_be_rewritten(text: Column) -> Column:
-    # Comparing bytes spares the pattern for names, which sort above ":", and for instants.
-    return (text < ":") & ~text.contains(":") & text.rlike(_REWRITTEN_NUMBER)
+def _may_be_rewritten(
+    payload: Column, fields: Column, names: Sequence[str], numeric: Sequence[str]
+) -> Column:
+    """Whether one of the parsed fields could be a number that has lost its text or value."""
+
+    def is_suspect(name: str) -> Column:
+        text = fields[name]
+        if name in numeric:
+            return text.contains("Infinity")
+        # Comparing bytes spares the pattern for names, which sort above ":", and for instants.
+        return (text < ":") & ~text.contains(":") & text.rlike(_REWRITTEN_NUMBER)
+
+    return reduce(or_, map(is_suspect, names), F.lit(False)) & payload.rlike(_NUMBER_MEMBER)
+
+
+def _quote_numbers(payload: Column) -> Column:
+    skipped = rf'(?:[^"\-0-9]++|"{_STRING_BODY}")*+'
+    return F.regexp_replace(payload, rf"\G({skipped})({_NUMBER}){_VALUE_END}", '$1"$2"')
 
 
 def _ends_at_first_brace(payload: Column) -> Column:
@@ -95,19 +110,14 @@ def _parse_first_value(payload: Column, names: Sequence[str]) -> Column:
     return F.from_json(payload, _struct_of(names), options)
 
 
-def _parse_sealed(payload: Column, names: Sequence[str]) -> Column:
-    """Parse ``[payload, seal]``, with quotes around numbers so that they keep their text.
-
-    The seal, which a payload cannot forge, comes second only if the payload is one whole value.
-    """
-    numbers_quoted = F.regexp_replace(
-        payload, rf'\G((?:[^"\-0-9]++|"{_STRING_BODY}")*+)({_NUMBER}){_VALUE_END}', '$1"$2"'
-    )
-    sealed = F.format_string('[%s,{"_check":"%s"}]', numbers_quoted, _seal(payload))
+def _parse_sealed(payload: Column, seal: Column, names: Sequence[str]) -> Column:
+    """Parse ``[payload, seal]``. The seal comes second only if the payload is one whole value."""
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"_check":"'), seal, F.lit('"}]'))
     return F.nvl(F.from_json(sealed, f"array<{_struct_of(names)}>", STRICT_OPTIONS), F.array())
 
 
 def _seal(payload: Column) -> Column:
+    """A text that the payload itself cannot contain."""
     return F.xxhash64(payload).cast("string")
 
 

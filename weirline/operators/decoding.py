@@ -51,21 +51,21 @@ def decode_balances(log: DataFrame) -> DataFrame:
 
 def decode_enriched(messages: DataFrame) -> DataFrame:
     """Unlike the inputs, enriched messages have a closed format: an unknown field rejects one."""
-    members = "map<string, variant>"
-    fields = _with_balance_fields(messages, schemas.ENRICHED_FIELDS)
-    fields = evaluate_once(fields, "_members", F.try_parse_json("payload").try_cast(members))
-    outer = F.col("_members")
-    inner = outer["location"].try_cast(members)
-    is_misshapen = outer.isNull() | (F.col("location").isNotNull() & inner.isNull())
+    nested = F.from_json("payload", "location map<string, string>, _corrupt_record string")
+    structure = F.struct(F.json_object_keys("payload").alias("names"), nested.alias("nested"))
+    fields = _with_balance_fields(messages, schemas.BALANCE_FIELDS)
+    fields = evaluate_once(fields, "_structure", structure)
+    members = F.col("_structure.nested.location")
     reason = (
         unreadable()
-        .when(is_misshapen, "malformed")
-        .when(_has_other(outer, schemas.ENRICHED_FIELDS), "unknown_field")
-        .when(_has_other(inner, schemas.LOCATION_FIELDS), "unknown_field")
+        .when(F.col("_structure.nested._corrupt_record").isNotNull(), "malformed")
+        .when(_has_other(F.col("_structure.names"), schemas.ENRICHED_FIELDS), "unknown_field")
+        .when(_has_other(F.map_keys(members), schemas.LOCATION_FIELDS), "unknown_field")
         .when(~F.col("numbers_fit"), "bad_number")
     )
-    location = F.from_json("location", "lat string, lon string")
-    return _judged(fields, "enriched_messages", reason).withColumn("location", location).drop(outer)
+    location = F.struct(*(members[name].alias(name) for name in schemas.LOCATION_FIELDS))
+    located = fields.withColumn("location", F.when(members.isNotNull(), location))
+    return _judged(located, "enriched_messages", reason).drop("_structure")
 
 
 def decode_logs(logs: dict[str, DataFrame]) -> DataFrame:
@@ -158,5 +158,5 @@ def _with_balance_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame
     return typed.withColumns({**cut, "numbers_fit": count_fits & sum_fits}).drop("_values")
 
 
-def _has_other(members: Column, known: Sequence[str]) -> Column:
-    return F.size(F.array_except(F.map_keys(members), F.lit(list(known)))) > 0
+def _has_other(names: Column, known: Sequence[str]) -> Column:
+    return F.exists(names, lambda name: ~name.isin(*known))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirline.frames import first_rows, materialize, stack
+from weirline.frames import first_rows, materialize
 from weirline.functions import geo
 from weirline.operators.skew import Slices, lookup_join
 
@@ -53,26 +53,36 @@ def _cell_links(stations: DataFrame, chord: float, side: float, group: Sequence[
     """
     spots = stations.select(*group, "node", "point").distinct()
     pairs = _nearby_boxes(_boxes(spots, side, group), chord, side, group)
-    nodes = [*group, F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b")]
+    links, doubtful = _compare(pairs, chord, group)
+    while side > SMALLEST_BOX_M and not doubtful.isEmpty():
+        side /= 4
+        unsettled = doubtful.join(links, links.columns, "anti")
+        nodes = doubtful.select(*group, F.explode(F.array("a", "b")).alias("node"))
+        finer = _boxes(spots.join(nodes, nodes.columns, "semi"), side, group)
+        found, doubtful = _compare(_parts_of(unsettled, finer, group), chord, group)
+        links = links.union(found.distinct())
+    return links
+
+
+def _compare(pairs: DataFrame, chord: float, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The nodes of the boxes that are linked, and the nodes and cells of those left in doubt."""
+    a, b = F.col("box_a"), F.col("box_b")
     is_linked = F.exists(
-        "a.spots", lambda p: F.exists("b.spots", lambda q: geo.chord_between(p, q) <= chord)
+        a.spots, lambda p: F.exists(b.spots, lambda q: geo.chord_between(p, q) <= chord)
     )
-    links = []
-    while True:
-        in_doubt = ~F.col("linked") & (F.greatest("a.size", "b.size") > LISTED_SPOTS)
-        judged = materialize(
-            pairs.where(geo.gap_between(F.col("a"), F.col("b")) <= chord)
-            .withColumn("linked", is_linked)
-            .select(*nodes, "linked", *(F.when(in_doubt, F.col(e).cell).alias(e) for e in "ab"))
+    compared = materialize(
+        pairs.where(geo.gap_between(a, b) <= chord).select(
+            *group,
+            a.node.alias("a"),
+            b.node.alias("b"),
+            a.cell.alias("cell_a"),
+            b.cell.alias("cell_b"),
+            is_linked.alias("linked"),
+            (F.greatest(a.size, b.size) > LISTED_SPOTS).alias("crowded"),
         )
-        linked = judged.where("linked").select(*group, "node_a", "node_b")
-        links.append(linked.distinct() if links else linked)
-        doubtful = judged.where(F.col("a").isNotNull())
-        if side < SMALLEST_BOX_M or doubtful.isEmpty():
-            return stack(*links).toDF(*group, "a", "b")
-        doubtful = doubtful.join(linked, linked.columns, "anti").select(*group, "a", "b")
-        side /= 4
-        pairs = _parts_of(doubtful, _boxes(spots, side, group), group)
+    )
+    links = compared.where("linked").select(*group, "a", "b")
+    return links, compared.where("crowded AND NOT linked")
 
 
 def _boxes(spots: DataFrame, side: float, group: Sequence[str]) -> DataFrame:
@@ -87,21 +97,20 @@ def _boxes(spots: DataFrame, side: float, group: Sequence[str]) -> DataFrame:
 
 
 def _nearby_boxes(boxes: DataFrame, chord: float, side: float, group: Sequence[str]) -> DataFrame:
-    """Boxes ``a`` and ``b`` that may be in reach. They meet in blocks of a few cells."""
+    """Each ``box_a`` and ``box_b`` that may be in reach. They meet in blocks of a few cells."""
     box, block_side = F.col("box"), _BLOCK_CELLS * side
     blocks = F.explode(geo.cells_around(box.low, chord, block_side, up_to=box.high))
-    a = boxes.select(*group, box.alias("a"), blocks.alias("block"))
-    b = boxes.select(*group, box.alias("b"), geo.cell_of(box.low, block_side).alias("block"))
-    return a.join(b, [*group, "block"]).where(F.col("a.node") < F.col("b.node"))
+    a = boxes.select(*group, box.alias("box_a"), blocks.alias("block"))
+    b = boxes.select(*group, box.alias("box_b"), geo.cell_of(box.low, block_side).alias("block"))
+    return a.join(b, [*group, "block"]).where(F.col("box_a.node") < F.col("box_b.node"))
 
 
 def _parts_of(cell_pairs: DataFrame, finer_boxes: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Replace the cells ``a`` and ``b`` by the boxes within them, a quarter as wide."""
-    parts = finer_boxes.withColumn("cell", geo.coarser(F.col("box.cell"), 2))
-    for end in "ab":
-        joined = cell_pairs.withColumnRenamed(end, "cell").join(parts, [*group, "cell"])
-        cell_pairs = joined.drop("cell").withColumnRenamed("box", end)
-    return cell_pairs
+    """Pair the boxes within ``cell_a`` with those within ``cell_b``, a quarter as wide."""
+    parts = finer_boxes.select(*group, geo.coarser(F.col("box.cell"), 2), "box")
+    return cell_pairs.join(parts.toDF(*group, "cell_a", "box_a"), [*group, "cell_a"]).join(
+        parts.toDF(*group, "cell_b", "box_b"), [*group, "cell_b"]
+    )
 
 
 def _label_components(

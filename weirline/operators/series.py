@@ -124,11 +124,12 @@ def _neighbour(value: Column, shift: Callable, at_edge: Callable) -> Fold:
 class Series:
     """Rows that form one ordered series per key. For ``scan`` the order must have no ties."""
 
-    def __init__(self, rows: DataFrame, slices: Slices):
+    def __init__(self, rows: DataFrame, slices: Slices, is_shuffled: bool = False):
         if slices.has_hot_keys and _SLICE not in rows.columns:
             rows = rows.withColumn(_SLICE, slices.number())
         self._rows = rows
         self._slices = slices
+        self._is_shuffled = is_shuffled
         self._group = [*slices.keys, _SLICE] if slices.has_hot_keys else list(slices.keys)
 
     @classmethod
@@ -148,25 +149,26 @@ class Series:
         return self._rows.drop(_SLICE)
 
     def with_columns(self, **columns: Column) -> "Series":
-        return Series(self._rows.withColumns(columns), self._slices)
+        return Series(self._rows.withColumns(columns), self._slices, self._is_shuffled)
 
     def distinct(self) -> "Series":
-        return Series(self._with_ties_together().distinct(), self._slices)
+        return self._merged(lambda rows: rows.distinct())
 
     def merge_ties(self, *aggregates: Column) -> "Series":
         """Make one row of the rows that are equal in key and order."""
-        ties = self._with_ties_together().groupBy(*self._group, *self._slices.order)
-        return Series(ties.agg(*aggregates), self._slices)
+        ties = [*self._group, *self._slices.order]
+        return self._merged(lambda rows: rows.groupBy(ties).agg(*aggregates))
 
     def scan(self, **folds: Fold) -> "Series":
         """Add one new column per fold. Chained scans share a single shuffle."""
         frames = _Frames(self._group, self._slices.order)
-        rows = self._rows.withColumns({n: fold.within_slice(frames) for n, fold in folds.items()})
+        near = {name: fold.within_slice(frames) for name, fold in folds.items()}
+        rows = self._shuffled().withColumns(near)
         if self._slices.has_hot_keys:
             whole = {n: fold.combine(F.col(n), F.col(f"_hot_{n}")) for n, fold in folds.items()}
             carried = self._attach(rows, self._carried(folds), self._group)
             rows = carried.withColumns(whole).select(rows.columns)
-        return Series(rows, self._slices)
+        return Series(rows, self._slices, is_shuffled=True)
 
     def with_runs(self, state: Column, ahead: Column) -> "Series":
         """Divide each series into runs of consecutive rows with an equal ``state``.
@@ -186,7 +188,8 @@ class Series:
             closes_run.alias("closes_run"),
             F.when(closes_run, F.col("_after.ahead")).alias("after_run"),
         )
-        return Series(marked, self._slices).scan(run_no=running_sum(F.col("opens_run").cast("int")))
+        openings = running_sum(F.col("opens_run").cast("int"))
+        return Series(marked, self._slices, is_shuffled=True).scan(run_no=openings)
 
     def with_lower_median(self, name: str, value: str) -> "Series":
         """Add a column's exact lower median over the series, and its size as ``<name>_of``.
@@ -198,14 +201,14 @@ class Series:
         whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ranks = {"_place": F.row_number().over(by_value), size: F.count(value).over(whole)}
         middle = F.when(F.col("_place") == _half(F.col(size)), F.col(value))
-        rows = self._rows.withColumns(ranks).withColumn(name, F.max(middle).over(whole))
+        rows = self._shuffled().withColumns(ranks).withColumn(name, F.max(middle).over(whole))
         if self._slices.has_hot_keys:
             hot = self._rows.where(self._slices.is_hot() & F.col(value).isNotNull())
             rows = self._attach(rows, materialize(_medians_by_count(hot, keys, value)), keys)
             rows = rows.withColumns(
                 {name: F.coalesce(f"_hot_{value}", name), size: F.coalesce("_hot_size", size)}
             )
-        return Series(rows.select(*self._rows.columns, name, size), self._slices)
+        return Series(rows.select(*self._rows.columns, name, size), self._slices, is_shuffled=True)
 
     def middle_rows(self, weight: Column | None = None) -> DataFrame:
         """Of each series' ``size`` rows, the one at place ceil(size / 2).
@@ -218,12 +221,20 @@ class Series:
         place, half = F.col("_place"), _half(F.col("size"))
         return ranked.where((place >= half) & (place - weight < half)).drop("_place")
 
-    def _with_ties_together(self) -> DataFrame:
+    def _shuffled(self) -> DataFrame:
+        # Left to itself Spark sizes tasks by compressed bytes, and would merge the slices again.
+        if self._is_shuffled:
+            return self._rows
+        return self._rows.repartition(self._slices.partitions, *self._group)
+
+    def _merged(self, merge: Callable[[DataFrame], DataFrame]) -> "Series":
         """Merge ties in the shuffle that the window needs anyway, which saves a second one.
 
         Only masses of ties are worth their own shuffle, with partial aggregation before it.
         """
-        return self._rows if self._slices.has_hot_ties else self._rows.repartition(*self._group)
+        if self._slices.has_hot_ties:
+            return Series(merge(self._rows), self._slices)
+        return Series(merge(self._shuffled()), self._slices, is_shuffled=True)
 
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:
         """For each slice of a hot key, what the key's other slices contribute."""

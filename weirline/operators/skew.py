@@ -29,10 +29,12 @@ class Slices:
 
     The cuts come from a sample, but are then constants of the plan. So a row falls in the same
     slice when its task runs again, and a poor sample can only cost time, never change a result.
+    ``partitions`` is the number of tasks that the rows are worth.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
+    partitions: int
     cuts: Sequence[Row] = ()
     cut_type: StructType | None = None
 
@@ -55,8 +57,9 @@ class Slices:
             int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
             rows // min(4 * shuffle_partitions(spark), MAX_SLICES),
         )
+        partitions = min(shuffle_partitions(spark), rows // slice_rows + 1)
         if rows <= 2 * slice_rows:
-            return cls(keys, order)
+            return cls(keys, order, partitions)
 
         step = min(SAMPLES_PER_SLICE, slice_rows)
         sample = prepare(*(source.sample(step / slice_rows, seed=1) for source in sources))
@@ -65,7 +68,7 @@ class Slices:
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         is_cut = (F.count("*").over(whole) > 2 * step) & (F.row_number().over(in_order) % step == 0)
         cuts = sample.withColumn("is_cut", is_cut).where("is_cut").drop("is_cut")
-        return cls(keys, order, sorted(cuts.collect()), cuts.schema)
+        return cls(keys, order, partitions, sorted(cuts.collect()), cuts.schema)
 
     @property
     def has_hot_keys(self) -> bool:
