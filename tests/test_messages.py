@@ -101,6 +101,13 @@ def test_shortcuts_before_parsing_lose_no_record(spark, mutant_dir):
         assert rows(quick.select("log_offset")) == rows(thorough.select("log_offset")) != []
 
 
+def test_no_impossible_date_passes_as_plain(spark, tmp_path):
+    days = [f"2023-{month:02}-{day:02}T00:00:00Z" for month in range(14) for day in range(33)]
+    log = [measurement(offset, "A", 1, date=day) for offset, day in enumerate(days)]
+    quarantine = record_quarantine(spark, write_tables(tmp_path, measurement_log=log))
+    assert quarantine.count() == len(days) - 365
+
+
 def test_long_texts_are_read_to_their_end(spark):
     notes = ["x" * 500_000, '\\"' * 200_000, {str(n): n + 0.5 for n in range(50_000)}]
     payloads = [json.dumps({"note": note, "code": "A"}) for note in notes]

@@ -12,7 +12,12 @@ HOUR_US = 3_600 * SECOND_US
 DAY_US = 24 * HOUR_US
 
 # Spark's own cast would also take a bare date, a zone offset or a space for the "T".
-_INSTANT = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?+Z\z"
+_TIME_OF_DAY = r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9})?+Z"
+_INSTANT = rf"\A\d{{4}}-\d\d-\d\d{_TIME_OF_DAY}\z"
+
+# Instants that are real without a look at the calendar, which is all but those of leap days.
+_DAY_OF_EVERY_YEAR = r"(?!02-29|02-30)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|30)|(?:0[13578]|1[02])-31"
+PLAIN_INSTANT = rf"\d{{4}}-(?:{_DAY_OF_EVERY_YEAR}){_TIME_OF_DAY}"
 
 
 def parse_epoch_ms(text: Column) -> Column:

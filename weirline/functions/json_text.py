@@ -5,7 +5,7 @@ value, and it rewrites numbers, so that a longitude ``0.00012`` would come back
 The few messages to which either could apply are parsed a second, more careful time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -22,6 +22,10 @@ _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _VALUE_END = r"(?=\s*+[,\]}])"
 _NUMBER_MEMBER = r":\s*+[-0-9]"
 
+# A string without escapes, or a number without an exponent.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
+PLAIN_VALUE = rf"{_PLAIN_STRING}|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
+
 # What the parser makes of -0, of a number with a fraction or exponent, and of one beyond a double.
 _REWRITTEN_NUMBER = r'\A(?:0\z|-?[0-9]++\.|"?-?Infinity)'
 
@@ -53,7 +57,19 @@ def with_text_fields(
 
 def may_hold_text(payload: Column, texts: Sequence[str]) -> Column:
     """A cheap test that no payload with one of these alphanumeric string values can fail."""
-    return reduce(or_, (payload.contains(f'"{text}"') for text in texts)) | payload.contains("\\u")
+    return reduce(or_, map(payload.contains, [*(f'"{text}"' for text in texts), "\\u"]))
+
+
+def is_plain_object(payload: Column, required: Mapping[str, str]) -> Column:
+    """A cheap test that only well-formed payloads pass: flat objects of plain values.
+
+    They must have every ``required`` field, with a value that matches the pattern given for it.
+    """
+    # Each required field sets an empty group, and matching an unset group again fails.
+    members = [f'"{name}": ?(?:{value})()' for name, value in required.items()]
+    all_seen = "".join(rf"\{group}" for group in range(1, len(required) + 1))
+    members.append(f'(?!"(?:{"|".join(required)})"){_PLAIN_STRING}: ?(?:{PLAIN_VALUE})')
+    return payload.rlike(rf'\A\{{(?:(?:{"|".join(members)})(?:, ?(?=")|(?=\}})))++\}}\z{all_seen}')
 
 
 def shape_of(payload: Column) -> Column:

@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from weirline import schemas
 from weirline.frames import evaluate_once, stack
-from weirline.functions.instants import parse_epoch_ms
-from weirline.functions.json_text import may_hold_text, with_text_fields
+from weirline.functions.instants import PLAIN_INSTANT, parse_epoch_ms
+from weirline.functions.json_text import (
+    PLAIN_VALUE,
+    is_plain_object,
+    may_hold_text,
+    with_text_fields,
+)
 from weirline.functions.numbers import cut_if_fitting, decimal_value
 
 _BALANCE_NUMBERS = ("count", "measuring")
@@ -98,6 +103,17 @@ def decode_labelled(log: DataFrame, *labels: str) -> DataFrame:
     return decode_measurements(likely).where(F.col("type_measuring").isin(*labels))
 
 
+def worth_decoding(log: DataFrame, *labels: str) -> DataFrame:
+    """A measurement log without most of the records that are usable but have none of the labels.
+
+    Recognising a plainly usable message costs half as much as parsing it.
+    """
+    payload = F.col("payload")
+    required = {"date_measuring": f'"{PLAIN_INSTANT}"', "measuring": PLAIN_VALUE}
+    may_be_wanted = may_hold_text(payload, labels)
+    return log.where(payload.isNull() | may_be_wanted | ~is_plain_object(payload, required))
+
+
 def flow_records(log: DataFrame) -> DataFrame:
     return decode_labelled(log, schemas.FLOW).where(is_flow())
 
@@ -124,6 +140,8 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def unusable_records(logs: dict[str, DataFrame]) -> DataFrame:
     """The records of several logs, given by name, that go to quarantine."""
+    if schemas.MEASUREMENT_LOG in logs:
+        logs = logs | {schemas.MEASUREMENT_LOG: worth_decoding(logs[schemas.MEASUREMENT_LOG])}
     return rejected(decode_logs(logs))
 
 

@@ -86,8 +86,8 @@ def measurement_split(
         feeds["flow"]: decoding.is_flow(),
         feeds["high_ph"]: decoding.is_high_ph(),
     }
-    decoded = decoding.decode_measurements(stored.measurement_log(spark, data_dir))
-    version = _route_anew(decoded, routes)
+    log = decoding.worth_decoding(stored.measurement_log(spark, data_dir), schemas.FLOW, schemas.PH)
+    version = _route_anew(decoding.decode_measurements(log), routes)
     written = (f.read_version(version).withColumn("feed", F.lit(name)) for name, f in feeds.items())
     return stack(*written).select("log_offset", "feed", "record_key", "payload")
 

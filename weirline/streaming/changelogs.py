@@ -11,12 +11,13 @@ from weirline import schemas
 from weirline.frames import cached, stack
 from weirline.operators import balances, enrichment
 from weirline.operators.decoding import (
-    decode_logs,
     decode_measurements,
+    decode_registry,
     drop_accepted_payloads,
     is_accepted_from,
     is_flow,
     rejected,
+    worth_decoding,
 )
 from weirline.operators.encoding import encode_balances, encode_enriched, read_back
 from weirline.operators.skew import Slices
@@ -57,7 +58,7 @@ def flow_balance_changelog_stream(
                 lambda: job.quarantine.append(rejected(batch), version),
             )
 
-    decoded = decode_measurements(job.log(schemas.MEASUREMENT_LOG))
+    decoded = decode_measurements(worth_decoding(job.log(schemas.MEASUREMENT_LOG), schemas.FLOW))
     job.run(
         _updates_and_rejects(decoded).drop("received_at"),
         write_batch,
@@ -96,7 +97,10 @@ def enriched_updates_stream(
                 lambda: job.quarantine.append(rejected(batch), version),
             )
 
-    decoded = decode_logs(job.logs(schemas.MEASUREMENT_LOG, schemas.REGISTRY_LOG))
+    decoded = stack(
+        decode_measurements(worth_decoding(job.log(schemas.MEASUREMENT_LOG), schemas.FLOW)),
+        decode_registry(job.log(schemas.REGISTRY_LOG)),
+    )
     job.run(
         _updates_and_rejects(decoded),
         write_batch,

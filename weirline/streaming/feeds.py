@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline import schemas
-from weirline.operators.decoding import decode_measurements, is_flow, is_high_ph
+from weirline.operators.decoding import decode_measurements, is_flow, is_high_ph, worth_decoding
 from weirline.sinks.tables import route
 from weirline.streaming.job import StreamJob, StreamSettings
 
@@ -20,7 +20,8 @@ def flow_feed_stream(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Forward every flow measurement to its own feed, with key and payload as they came."""
-    return _forward(StreamJob(spark, data_dir, output_dir, settings), "flow_feed", is_flow())
+    job = StreamJob(spark, data_dir, output_dir, settings)
+    return _forward(job, "flow_feed", schemas.FLOW, is_flow())
 
 
 def high_ph_feed_stream(
@@ -30,7 +31,8 @@ def high_ph_feed_stream(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Forward every pH measurement above 7 to its own feed, with key and payload as they came."""
-    return _forward(StreamJob(spark, data_dir, output_dir, settings), "high_ph_feed", is_high_ph())
+    job = StreamJob(spark, data_dir, output_dir, settings)
+    return _forward(job, "high_ph_feed", schemas.PH, is_high_ph())
 
 
 def measurement_dedup_stream(
@@ -59,12 +61,12 @@ def measurement_dedup_stream(
     return feed.read().select("record_key", "payload", "log_offset")
 
 
-def _forward(job: StreamJob, name: str, is_wanted: Column) -> DataFrame:
+def _forward(job: StreamJob, name: str, label: str, is_wanted: Column) -> DataFrame:
     feed = job.feed(name, schemas.RECORD)
     routes = {job.quarantine: F.col("reason").isNotNull(), feed: is_wanted}
 
     def write_batch(batch: DataFrame, version: int) -> None:
-        route(decode_measurements(batch), routes, version)
+        route(decode_measurements(worth_decoding(batch, label)), routes, version)
 
     log = job.log(schemas.MEASUREMENT_LOG).select(feed.columns)
     job.run(log, write_batch, publish=lambda sink, version: sink.publish(feed, version))
