@@ -25,6 +25,7 @@ from weirline.streaming import (
     alerts,
     alerts_sql,
     changelogs,
+    changelogs_sql,
     feeds,
     feeds_sql,
     hours,
@@ -45,6 +46,7 @@ STATEMENTS = {
     audits.payload_field_census: audits_sql.PAYLOAD_FIELD_CENSUS,
     balances.balance_by_type: balances_sql.BALANCE_BY_TYPE,
     balances.balance_daily_snapshots: balances_sql.BALANCE_DAILY_SNAPSHOTS,
+    balances.balance_latest: balances_sql.BALANCE_LATEST,
     balances.enriched_balance: balances_sql.ENRICHED_BALANCE,
     balances.enriched_changelog: balances_sql.ENRICHED_CHANGELOG,
     balances.flow_balance: balances_sql.FLOW_BALANCE,
@@ -85,17 +87,17 @@ STATEMENTS = {
     alerts.high_ph_alerts_stream: alerts_sql.HIGH_PH_ALERTS,
     alerts.high_ph_sessions_stream: alerts_sql.HIGH_PH_SESSIONS,
     alerts.silent_stations_stream: alerts_sql.SILENT_STATIONS,
-    changelogs.enriched_updates_stream: balances_sql.ENRICHED_CHANGELOG,
-    changelogs.flow_balance_changelog_stream: balances_sql.FLOW_BALANCE_CHANGELOG,
+    changelogs.enriched_updates_stream: changelogs_sql.ENRICHED_UPDATES,
+    changelogs.flow_balance_changelog_stream: changelogs_sql.BALANCE_CHANGELOG,
     feeds.flow_feed_stream: feeds_sql.FLOW_FEED,
     feeds.high_ph_feed_stream: feeds_sql.HIGH_PH_FEED,
     hours.flow_hourly_closing_stream: hours_sql.CLOSED_FLOW_HOURS,
     hours.flow_hourly_stream: hours_sql.FLOW_HOURS,
     hours.high_ph_flow_hours_stream: hours_sql.HIGH_PH_FLOW_HOURS,
     station_app.stage_metrics_stream: station_app_sql.STAGE_TOTALS,
-    station_app.station_app_stream: balances_sql.ENRICHED_BALANCE,
+    station_app.station_app_stream: station_app_sql.ENRICHED_BALANCES,
     tables.balance_registry_join_stream: tables_sql.LOCATED_LATEST_BALANCES,
     tables.balance_table_stream: tables_sql.LATEST_BALANCES,
-    tables.flow_balance_stream: balances_sql.FLOW_BALANCE,
-    tables.registry_table_stream: registry_sql.REGISTRY_LATEST,
+    tables.flow_balance_stream: tables_sql.FLOW_BALANCES,
+    tables.registry_table_stream: tables_sql.LATEST_POSITIONS,
 }

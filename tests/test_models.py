@@ -11,6 +11,7 @@ from weirline.models import faults_sql, forecast_sql, profiles_sql
 from weirline.models.faults import faulty_reading_classifier
 from weirline.models.forecast import flow_forecast
 from weirline.models.profiles import SHARES, flow_profile_clusters
+from weirline.models.rating_curves import rating_curve_fit
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +87,16 @@ def test_profiles_are_exact(spark, dirty_dir, tiny_slices):
     assert_matches_sql(profiles, profiles_sql.FLOW_PROFILES, dirty_dir)
 
 
+def test_a_rating_curve_is_recovered_but_needs_two_levels(spark, tmp_path):
+    history = []
+    for day in range(1, 9):
+        for code, level in (("rising", day / 2), ("constant", 0.1)):
+            for label, value in (("H1", level), ("Q", 3 * level**1.5)):
+                history.append((len(history), code, at(f"2024-03-0{day}"), label, value))
+    [curve] = rows(rating_curve_fit(spark, write_tables(tmp_path, measurement_history=history)))
+    assert curve == pytest.approx(("rising", 8, np.log(3), 1.5, 0))
+
+
 @pytest.mark.parametrize("job", [flow_forecast, faulty_reading_classifier, flow_profile_clusters])
 def test_nothing_to_learn_from(spark, empty_dir, job):
     assert rows(job(spark, empty_dir)) == []

@@ -14,6 +14,7 @@ from weirline.application import StationApp
 from weirline.folders import Folder
 from weirline.plans.messages import record_quarantine
 from weirline.plans.rebuild import station_app_rebuild
+from weirline.sinks.broker import TopicSink
 from weirline.streaming import alerts, changelogs, feeds, feeds_sql, hours, station_app, tables
 from weirline.streaming.job import StreamJob, StreamSettings
 
@@ -141,6 +142,14 @@ def test_a_rebuild_replaces_earlier_runs_and_the_stream_goes_on(spark, deliver,
     assert outputs(spark, tmp_path / "out") == rebuilt
 
 
+def test_the_application_starts_on_logs_without_any_file(spark, tmp_path):
+    for name in schemas.LOGS:
+        (tmp_path / f"{name}.parquet").mkdir()
+    data, output = str(tmp_path), str(tmp_path / "out")
+    assert [sizes[1:] for sizes in rows(station_app_rebuild(spark, data, output))] == [(0, 0)] * 6
+    assert rows(station_app.stage_metrics_stream(spark, data, output)) == [(0,) * 7]
+
+
 def test_either_side_republishes_the_enriched_balance(spark, deliver, tmp_path):
     job = station_app.station_app_stream
     deliver(job, measurement_log=[measurement(1, "A", 5)])
@@ -215,10 +224,26 @@ def test_hours_close_once_and_later_records_are_diverted(spark, with_a_crash, tm
     assert rows(state.select("hour_start")) == [(at("2024-04-01T06:00"),)]
 
 
+def test_a_stream_refuses_a_folder_or_settings_that_do_not_fit(deliver, tmp_path):
+    deliver(feeds.flow_feed_stream, StreamSettings(replay_batches=2))
+    with pytest.raises(ValueError, match="belongs to the stream flow_feed"):
+        deliver(feeds.high_ph_feed_stream)
+    with pytest.raises(ValueError, match="cannot go on live"):
+        deliver(feeds.flow_feed_stream, StreamSettings(interval="1 second"))
+    with pytest.raises(ValueError, match="no messages to publish"):
+        deliver(hours.flow_hourly_stream, StreamSettings(sink=TopicSink("host:1")))
+
+
+def test_a_stream_refuses_outputs_without_their_checkpoint(deliver, tmp_path):
+    (tmp_path / "out" / "stream=flow_feed").mkdir(parents=True)
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        deliver(feeds.flow_feed_stream)
+
+
 def test_a_live_stream_takes_new_files_and_finishes_its_batch_when_stopped(spark, tmp_path):
     data = write_tables(tmp_path / "in", measurement_log=[measurement(1, "A", 1)])
     settings, started = StreamSettings(interval="100 milliseconds"), Event()
-    job = StreamJob(spark, data, str(tmp_path / "out"), settings)
+    job = StreamJob("offsets", spark, data, str(tmp_path / "out"), settings)
     feed = job.feed("offsets", "log_offset bigint")
 
     def write_batch(batch, version):

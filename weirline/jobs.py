@@ -49,6 +49,7 @@ BATCH_JOBS = (
     balances.flow_balance_deduplicated,
     balances.balance_by_type,
     balances.balance_daily_snapshots,
+    balances.balance_latest,
     balances.enriched_balance,
     balances.enriched_changelog,
     registry.registry_latest,

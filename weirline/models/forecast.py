@@ -114,8 +114,11 @@ def _recession(days: DataFrame) -> float:
     elapsed = (F.col("closing.at_us") - F.col("known.at_us")) / DAY_US
     risen = days.where((before > 0.2 * F.abs("base")) & (elapsed > 0))
     left = F.pow(F.greatest(after / before, F.lit(0.0)), 1 / elapsed)
-    (typical,) = risen.agg(F.percentile_approx(left, 0.5)).first()
-    return 1.0 if typical is None else min(1.0, round(typical, 2))
+    # Counting whole percents makes the median exact, and so the same in every run.
+    percent = F.least(left * 100, F.lit(100.0)).cast("int").alias("percent")
+    counts = risen.groupBy(percent).count()
+    (typical,) = counts.agg(F.percentile("percent", 0.5, F.col("count"))).first()
+    return 1.0 if typical is None else typical / 100
 
 
 def _wave(name: str, at_us: Column) -> Column:

@@ -1,19 +1,25 @@
 """Kinds of stations, told apart by the shape of their flow over the day."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.frames import materialize
+from weirline.frames import cached, materialize
 from weirline.functions.instants import DAY_US
 from weirline.functions.numbers import floor_div
 from weirline.operators.readings import flow_rows, median_readings
+from weirline.session import concurrently
 from weirline.sources import stored
 
 SLOTS = 6
 SHARES = [f"share_{slot}" for slot in range(SLOTS)]
 
+# One unlucky start can spend a cluster on a few odd stations, so the best of several is kept.
+STARTS = 3
+
 
 def flow_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
     """Group stations with k-means by how their flow is shared over the day, whatever its size."""
@@ -21,8 +27,11 @@ def flow_profile_clusters(spark: SparkSession, data_dir: str, clusters: int = 4)
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.array(SHARES)))
-    k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100, tol=1e-5, seed=1)
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    k_means = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100, tol=1e-5)
+    with cached(vectors):
+        fits = (partial(k_means.fit, vectors, {k_means.seed: seed}) for seed in range(STARTS))
+        best = min(concurrently(spark, *fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors).drop("features")
 
 
 def flow_profiles(history: DataFrame) -> DataFrame:

@@ -16,9 +16,12 @@ from weirline.session import shuffle_partitions
 MIN_SLICE_ROWS_SETTING = "spark.weirline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 
+# Slices are dealt to partitions by their hash, which is even only if each partition gets many.
+SLICES_PER_PARTITION = 16
+
 # These bound the number of cuts and the size of the sample, whatever the input's size.
 MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 48
+SAMPLES_PER_SLICE = 32
 
 Prepare = Callable[..., DataFrame]
 
@@ -46,7 +49,7 @@ class Slices:
         order: Sequence[str] = (),
         prepare: Prepare = lambda rows: rows,
     ) -> "Slices":
-        """Aim at slices of a quarter of a shuffle partition. A key is hot if it fills over two.
+        """Find the keys that would fill over two slices, and where to cut them.
 
         ``order`` names numeric columns without nulls. ``prepare`` derives them and the keys from
         the ``sources``; it runs on samples only, so that a log is not parsed just to measure it.
@@ -55,7 +58,7 @@ class Slices:
         rows = sum(source.count() for source in sources)
         slice_rows = max(
             int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-            rows // min(4 * shuffle_partitions(spark), MAX_SLICES),
+            rows // min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES),
         )
         partitions = min(shuffle_partitions(spark), rows // slice_rows + 1)
         if rows <= 2 * slice_rows:

@@ -1,4 +1,4 @@
-"""Flow balances from a stored measurement log."""
+"""Flow balances from stored logs."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from weirline.folders import output_folder
 from weirline.functions.instants import day_of
 from weirline.functions.json_text import may_hold_text
 from weirline.operators import balances, enrichment
-from weirline.operators.decoding import decode_measurements, flow_records
+from weirline.operators.decoding import decode_balances, decode_measurements, flow_records
 from weirline.operators.registry import current_positions, registry_records
 from weirline.sinks.tables import save
 from weirline.sources import stored
@@ -62,6 +62,11 @@ def balance_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return closing.select("code", "received_on", "day_records", *balances.published())
 
 
+def balance_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's published balance that arrived last, from the log of balance messages."""
+    return balances.latest_balances(decode_balances(stored.balance_log(spark, data_dir)))
+
+
 def enriched_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -31,6 +31,8 @@ SELECT DISTINCT code, received_at::DATE AS received_on,
 FROM keyed_flow WINDOW so_far AS (PARTITION BY code ORDER BY received_at::DATE)
 """
 
+BALANCE_LATEST = f"{RECORDS} FROM latest_balances"
+
 ENRICHED_BALANCE = f"""{RECORDS}
 SELECT code, count, measuring, date_measuring, lat, lon
 FROM flow_balances JOIN positions USING (code)

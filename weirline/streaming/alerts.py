@@ -28,7 +28,7 @@ def high_ph_alerts_stream(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Give each high-pH measurement its station's location, as registered when the job starts."""
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("high_ph_alerts", spark, data_dir, output_dir, settings)
     feed = job.feed("alerts", ALERTS)
     positions = current_positions(job.whole_log(schemas.REGISTRY_LOG))
 
@@ -58,7 +58,7 @@ def high_ph_sessions_stream(
     A silence longer than the gap ends a session. A late record can bridge two sessions, and the
     merged one then replaces its pieces, which Spark's ``session_window`` cannot report.
     """
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("high_ph_sessions", spark, data_dir, output_dir, settings)
     table = job.table("sessions", SESSIONS, "code", "started_at")
 
     def write_batch(alerts: DataFrame, version: int) -> None:
@@ -90,7 +90,7 @@ def silent_stations_stream(
     Any message counts as a sign of life. "Now" is the time of the latest message in the log, so a
     replay gives the same list as a live run.
     """
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("silent_stations", spark, data_dir, output_dir, settings)
     heard, silent = job.table("last_heard", HEARD, "code"), job.feed("silent_stations", SILENT)
 
     def write_batch(changes: DataFrame, version: int) -> None:

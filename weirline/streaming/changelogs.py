@@ -40,7 +40,7 @@ def flow_balance_changelog_stream(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Publish a station's updated balance, as keyed JSON, after every single flow measurement."""
-    job = StreamJob(spark, data_dir, output_dir, settings, ordered_batches=3)
+    job = StreamJob("balance_changelog", spark, data_dir, output_dir, settings, ordered_batches=3)
     changelog = job.feed("balance_changelog", schemas.RECORD)
     closing = job.table("balances", schemas.BALANCE, "code")
 
@@ -78,7 +78,7 @@ def enriched_updates_stream(
     The records of one batch take effect in order of their time, and batches in order of delivery.
     So the intermediate messages depend on the batching, but a station's last one does not.
     """
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("enriched_updates", spark, data_dir, output_dir, settings)
     messages = job.feed("enriched_updates", ENRICHED_UPDATES)
     states = job.table("station_states", STATION_STATES, "code")
 

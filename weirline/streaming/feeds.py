@@ -20,7 +20,7 @@ def flow_feed_stream(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Forward every flow measurement to its own feed, with key and payload as they came."""
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("flow_feed", spark, data_dir, output_dir, settings)
     return _forward(job, "flow_feed", schemas.FLOW, is_flow())
 
 
@@ -31,7 +31,7 @@ def high_ph_feed_stream(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Forward every pH measurement above 7 to its own feed, with key and payload as they came."""
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("high_ph_feed", spark, data_dir, output_dir, settings)
     return _forward(job, "high_ph_feed", schemas.PH, is_high_ph())
 
 
@@ -46,7 +46,7 @@ def measurement_dedup_stream(
     Copies have the same key and exactly the same text. The state holds a SHA-256 digest per
     message instead of its text, and never expires.
     """
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("measurement_dedup", spark, data_dir, output_dir, settings)
     feed = job.feed("distinct_messages", schemas.RECORD)
     # The key's length tells a null key from an empty one, and where the payload begins.
     key_length = F.nvl(F.octet_length("record_key"), F.lit(-1))

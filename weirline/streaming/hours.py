@@ -34,7 +34,7 @@ def flow_hourly_stream(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Keep each station's hourly flow figures current. A late record revises its hour."""
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("flow_hourly", spark, data_dir, output_dir, settings)
     table = job.table("flow_hours", FLOW_HOURS, *HOUR)
     hours = _add_up_hours(_as_hours(flow_records(job.log(schemas.MEASUREMENT_LOG))))
     job.run(hours, table.upsert, "update")
@@ -51,7 +51,7 @@ def high_ph_flow_hours_stream(
 
     Both feeds meet in one aggregate per station and hour, so no two records are ever paired.
     """
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("high_ph_flow_hours", spark, data_dir, output_dir, settings)
     table = job.table("alert_hours", ALERT_HOURS, *HOUR)
     decoded = decode_labelled(job.log(schemas.MEASUREMENT_LOG), schemas.FLOW, schemas.PH)
     either = decoded.where((is_flow() | is_high_ph()) & F.col("epoch_ms").isNotNull())
@@ -84,7 +84,7 @@ def flow_hourly_closing_stream(
     hours are carried from batch to batch. A watermark would bound the state too, but it drops
     records silently; here those that come too late, or too early, go to the feed ``diverted``.
     """
-    job = StreamJob(spark, data_dir, output_dir, settings, ordered_batches=1)
+    job = StreamJob("flow_hourly_closing", spark, data_dir, output_dir, settings, ordered_batches=1)
     closed_hours = job.feed("closed_hours", FLOW_HOURS)
     open_hours = job.feed("open_hours", FLOW_HOURS)
     diverted = job.feed("diverted", f"{schemas.LOG}, reason string")

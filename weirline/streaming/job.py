@@ -71,22 +71,25 @@ class StreamJob:
     """One streaming query, with its checkpoint and outputs in one folder.
 
     A job whose result depends on arrival order gives ``ordered_batches``. Stored logs are then
-    replayed in at least that many batches, unless a single batch is asked for and holds them whole.
+    replayed by offset in at least that many batches; a log that makes just one is read in place.
     """
 
     def __init__(
         self,
+        name: str,
         spark: SparkSession,
         data_dir: str,
         output_dir: str | None,
         settings: StreamSettings | None,
         ordered_batches: int = 0,
     ):
+        self.name = name
         self.spark = spark
         self.data_dir = data_dir
         self.folder = output_folder(spark, output_dir)
         self.settings = settings or StreamSettings()
         self.quarantine = self.feed("quarantine", schemas.QUARANTINE)
+        self._checkpoint = self.folder / "checkpoint"
         self._ordered_batches = self.settings.replay_batches or ordered_batches
         self._replays: list[Iterator[None]] = []
 
@@ -104,7 +107,7 @@ class StreamJob:
         inbox = self.folder / "inbox" / name
         batches = self._replay_batches(name)
         # The checkpoint lists the files that were read, so a job goes on from where it began.
-        is_replayed = inbox.exists() if (self.folder / "checkpoint").exists() else batches > 1
+        is_replayed = inbox.exists() if self._checkpoint.exists() else batches > 1
         if not is_replayed:
             return stored.stream_log(spark, self.data_dir, name, settings.max_batch_bytes)
         if settings.is_live:
@@ -136,7 +139,8 @@ class StreamJob:
         """
         sink = self.settings.sink
         if sink and not publish:
-            raise ValueError("this job keeps a table and has no messages to publish")
+            raise ValueError(f"{self.name} keeps a table and has no messages to publish")
+        self._claim_folder()
 
         def write_and_publish(batch: DataFrame, version: int) -> None:
             write_batch(batch, version)
@@ -147,7 +151,7 @@ class StreamJob:
         writer = (
             stream.writeStream.outputMode(mode)
             .foreachBatch(write_and_publish)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .option("checkpointLocation", self._checkpoint.path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
         deliveries = zip_longest(*self._replays) if self._replays else [None]
@@ -171,6 +175,16 @@ class StreamJob:
 
         self.run(stack(changes, unusable), write_batch, "update")
 
+    def _claim_folder(self) -> None:
+        """Refuse a folder in which batches would wrongly count as done."""
+        owners = self.folder.values("stream")
+        if owners and owners != [self.name]:
+            raise ValueError(f"{self.folder.path} belongs to the stream {owners[0]}")
+        if owners and not self._checkpoint.exists():
+            raise ValueError(f"{self.folder.path} has lost its checkpoint")
+        self._checkpoint.create()
+        (self.folder / f"stream={self.name}").create()
+
     def _replay_batches(self, name: str) -> int:
         if self.settings.is_live or not self._ordered_batches:
             return 1

@@ -47,7 +47,7 @@ def run_station_app(
 ) -> StationApp:
     """Apply both logs batch by batch, from their start or from where the last rebuild ended."""
     app = StationApp.current(output_folder(spark, output_dir))
-    job = StreamJob(spark, data_dir, app.folder.path, settings)
+    job = StreamJob("station_app", spark, data_dir, app.folder.path, settings)
     logs = job.logs(*INPUT_LOGS)
     if app.rebuilt_to.versions():
         if job.settings.source:

@@ -1,7 +1,10 @@
 """What the station application finally reports, in DuckDB SQL."""
 
+from weirline.plans import balances_sql
 from weirline.plans.records_sql import RECORDS
 
+ENRICHED_BALANCES = balances_sql.ENRICHED_BALANCE
+
 STAGE_TOTALS = f"""{RECORDS}
 SELECT (SELECT count(*) FROM measurement_log) AS measurements_read,
     (SELECT count(*) FROM flow) AS flow_records,

@@ -21,7 +21,7 @@ def flow_balance_stream(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Keep each station's flow balance current. No measurement is too late to count."""
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("flow_balance", spark, data_dir, output_dir, settings)
     table = job.table("balances", schemas.BALANCE, "code")
     logs = job.logs(schemas.MEASUREMENT_LOG)
     balances = current_balances(flow_records(logs[schemas.MEASUREMENT_LOG]))
@@ -36,7 +36,7 @@ def registry_table_stream(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Keep each station's latest position. A smaller offset that is delivered later never wins."""
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("registry_table", spark, data_dir, output_dir, settings)
     table = job.table("registry", schemas.REGISTRY, "code")
     logs = job.logs(schemas.REGISTRY_LOG)
     positions = registry_rows(current_positions(logs[schemas.REGISTRY_LOG]))
@@ -51,7 +51,7 @@ def balance_table_stream(
     settings: StreamSettings | None = None,
 ) -> DataFrame:
     """Keep each station's latest published balance, from the stream of balance messages."""
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("balance_table", spark, data_dir, output_dir, settings)
     table = job.table("balances", f"{schemas.BALANCE}, log_offset bigint", "code")
     logs = job.logs(schemas.BALANCE_LOG)
     balances = latest_balances(decode_balances(logs[schemas.BALANCE_LOG]))
@@ -69,7 +69,7 @@ def balance_registry_join_stream(
 
     A station appears once it has both, and is upserted again whenever either of them changes.
     """
-    job = StreamJob(spark, data_dir, output_dir, settings)
+    job = StreamJob("balance_registry_join", spark, data_dir, output_dir, settings)
     table = job.table("enriched", schemas.ENRICHED, "code")
     logs = job.logs(schemas.BALANCE_LOG, schemas.REGISTRY_LOG)
     enriched = enrich_latest(

@@ -1,8 +1,13 @@
-"""What the tables of published balances finally hold, in DuckDB SQL."""
+"""What the tables finally hold, in DuckDB SQL. Most equal the result of a batch job."""
 
+from weirline.plans import balances_sql, registry_sql
 from weirline.plans.records_sql import RECORDS
 
-LATEST_BALANCES = f"{RECORDS} FROM latest_balances"
+FLOW_BALANCES = balances_sql.FLOW_BALANCE
+
+LATEST_POSITIONS = registry_sql.REGISTRY_LATEST
+
+LATEST_BALANCES = balances_sql.BALANCE_LATEST
 
 LOCATED_LATEST_BALANCES = f"""{RECORDS}
 SELECT code, count, measuring, date_measuring, lat, lon
