@@ -22,6 +22,8 @@ _SLICE = "_slice"
 
 @dataclass
 class _Frames:
+    """The window frames that folds use, over the rows of a slice or over the slices of a key."""
+
     keys: Sequence[str]
     order: Sequence[str]
 
@@ -50,7 +52,14 @@ class _Frames:
 
 @dataclass(frozen=True)
 class Fold:
-    """A value per row, in the steps that let it be computed slice by slice."""
+    """A value per row, in the steps that let it be computed slice by slice.
+
+    Attributes:
+        within_slice: The value as if the row's slice were the whole series.
+        summary: An aggregate that stands for a slice, given the rows' position in the order.
+        from_other_slices: What a slice gets from the summaries of the key's other slices.
+        combine: The true value, from the ``within_slice`` one and that ``from_other_slices``.
+    """
 
     within_slice: Callable[[_Frames], Column]
     summary: Callable[[Column], Column]

@@ -105,16 +105,15 @@ class StreamJob:
         if settings.source:
             return as_log(settings.source.stream(spark, name))
         inbox = self.folder / "inbox" / name
-        batches = self._replay_batches(name)
-        # The checkpoint lists the files that were read, so a job goes on from where it began.
-        is_replayed = inbox.exists() if self._checkpoint.exists() else batches > 1
+        # The checkpoint lists the files that were read, so a job goes on as it began.
+        is_replayed = inbox.exists() if self._checkpoint.exists() else self._needs_replay(name)
         if not is_replayed:
             return stored.stream_log(spark, self.data_dir, name, settings.max_batch_bytes)
         if settings.is_live:
             raise ValueError(f"{self.folder.path} holds a replay, which cannot go on live")
         inbox.create()
         log = stored.read_log(spark, self.data_dir, name)
-        self._replays.append(replay_in_order(log, inbox, batches))
+        self._replays.append(replay_in_order(log, inbox, self._replay_batches(name)))
         return stored.stream_files(inbox)
 
     def logs(self, *names: str) -> dict[str, DataFrame]:
@@ -185,9 +184,11 @@ class StreamJob:
         self._checkpoint.create()
         (self.folder / f"stream={self.name}").create()
 
+    def _needs_replay(self, name: str) -> bool:
+        wants_order = self._ordered_batches > 0 and not self.settings.is_live
+        return wants_order and self._replay_batches(name) > 1
+
     def _replay_batches(self, name: str) -> int:
-        if self.settings.is_live or not self._ordered_batches:
-            return 1
         size = stored.stored_bytes(self.spark, self.data_dir, name)
         return max(self._ordered_batches, math.ceil(size / self.settings.max_batch_bytes))
 
