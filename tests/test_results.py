@@ -1,23 +1,32 @@
-"""Every job against its SQL statement."""
+"""Every job against its SQL statement: on the samples, on dirty tables and on empty ones."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql
-
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+from weirline.operators.skew import MIN_SLICE_ROWS_SETTING
 
 
-@every_job
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "dirty_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons, run side by side because small jobs leave most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(job):
+        session = spark.newSession()
+        if request.param == "dirty_dir":
+            session.conf.set(MIN_SLICE_ROWS_SETTING, "5")
+        assert_matches_sql(job(session, data_dir), STATEMENTS[job], data_dir)
 
-@every_job
-def test_on_dirty_tables_with_a_hot_station(spark, dirty_dir, tiny_slices, job):
-    assert_matches_sql(job(spark, dirty_dir), STATEMENTS[job], dirty_dir)
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_result_matches_its_sql(comparisons, job):
+    comparisons[job].result()

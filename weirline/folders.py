@@ -14,6 +14,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weirline.session import is_local
+
 
 class Folder:
     """A path, with the few file-system calls that the sinks need."""
@@ -97,7 +99,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="weirline-"))
         path = context.getCheckpointDir()

@@ -20,6 +20,10 @@ def build_session(name: str = "weirline", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

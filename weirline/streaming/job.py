@@ -14,7 +14,7 @@ from weirline import schemas
 from weirline.folders import output_folder
 from weirline.frames import cached, stack
 from weirline.operators.decoding import accepted, rejected
-from weirline.session import defaults
+from weirline.session import defaults, is_local
 from weirline.sinks.broker import TopicSink
 from weirline.sinks.tables import Feed, KeyedTable
 from weirline.sources import stored
@@ -157,7 +157,7 @@ class StreamJob:
         for _ in deliveries:
             if self.settings.stop.is_set():
                 break
-            with defaults(self.spark, STATE_SETTINGS):
+            with defaults(self.spark, _state_settings(self.spark)):
                 query = writer.start()
             try:
                 self._await(query)
@@ -203,6 +203,14 @@ class StreamJob:
                 return
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    if not is_local(spark):
+        return STATE_SETTINGS
+    # Every batch commits every partition's store, and Spark's 200 are too many for one machine.
+    cores = spark.sparkContext.defaultParallelism
+    return STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)}
+
+
 def _last_finished_batch(query: StreamingQuery) -> str | None:
     progress = query.lastProgress
     return progress.timestamp if progress else None
