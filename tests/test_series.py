@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from bisect import bisect_right
 from itertools import groupby
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from weirline.operators import series
 from weirline.operators.series import Series
-from weirline.operators.skew import Slices, blocked_join, lookup_join
+from weirline.operators.skew import Slices, blocked_join, lookup_join, with_range_number
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -40,12 +41,19 @@ def known(fold, values):
 
 
 def test_slices_are_small_and_follow_the_order(table):
-    slices = Slices.find(table, keys=["key"], order=["time"])
-    assert max(row[-1] for row in rows(table.groupBy("key", slices.number()).count())) < 200
-    numbers = [n for _, n in rows(table.where("key = 'hot'").select("time", slices.number()))]
+    sliced = Slices.find(table, keys=["key"], order=["time"]).assign(table, "slice")
+    assert max(row[-1] for row in rows(sliced.groupBy("key", "slice").count())) < 200
+    numbers = [n for _, n in rows(sliced.where("key = 'hot'").select("time", "slice"))]
     assert numbers == sorted(numbers)
 
 
+@pytest.mark.parametrize("size", [0, 1, 7, 8, 40_000])
+def test_range_numbers_are_those_of_a_bisection(spark, size):
+    bounds = sorted(random.Random(size).choices(range(1, 99), k=size))
+    numbered = with_range_number(spark.range(100), "number", F.col("id"), bounds)
+    assert rows(numbered) == [(value, bisect_right(bounds, value)) for value in range(100)]
+
+
 def test_folds_carry_over_between_slices(table, events):
     value = F.col("value")
     scanned = Series.over(table, keys=["key"], order=["time"]).scan(

@@ -55,13 +55,3 @@ def wrap_int32(total: Column) -> Column:
 def floor_div(number: Column, divisor: int) -> Column:
     """The floor of the exact quotient, also below zero."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
-
-
-def bisect(ascending: Column, size: int, value: Column) -> Column:
-    """How many of the ``size`` elements of a sorted array are at most the value."""
-
-    def leap_if_past(passed: Column, leap: Column) -> Column:
-        return F.when(F.get(ascending, passed + leap - 1) <= value, passed + leap).otherwise(passed)
-
-    leaps = [2**bit for bit in reversed(range(max(size, 1).bit_length()))]
-    return F.aggregate(F.lit(leaps), F.lit(0), leap_if_past)

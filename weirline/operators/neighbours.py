@@ -51,11 +51,11 @@ def _delegates(stations: DataFrame, count: int, reach_m: float) -> DataFrame:
         {"block": geo.coarser(fine_cell, geo.AXIS_BITS), "curve": geo.z_order(fine_cell)}
     )
     slices = Slices.find(placed, keys=["block"], order=["curve"])
-    along_curve = Window.partitionBy("block", slices.number()).orderBy("curve")
+    along_curve = Window.partitionBy("block", "slice").orderBy("curve")
     chords = F.array_sort(F.transform("nearby", lambda other: geo.chord_between(point, other)))
     radius = F.least(F.get(chords, count - 1) + _SLACK_M, F.lit(reach_m))
     return materialize(
-        first_rows(placed, count, ["point"], "code")
+        slices.assign(first_rows(placed, count, ["point"], "code"), "slice")
         .withColumn("nearby", F.collect_list(point).over(along_curve.rowsBetween(-count, count)))
         .select("code", point, F.when(F.col("place") == 1, radius).alias("radius"))
         .withColumn("level", F.floor(F.log(4.0, reach_m / F.col("radius"))).cast("int"))

@@ -135,7 +135,7 @@ class Series:
 
     def __init__(self, rows: DataFrame, slices: Slices, is_shuffled: bool = False):
         if slices.has_hot_keys and _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, slices.number())
+            rows = slices.assign(rows, _SLICE)
         self._rows = rows
         self._slices = slices
         self._is_shuffled = is_shuffled

@@ -8,9 +8,8 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
-from weirline.functions.numbers import bisect
 from weirline.session import shuffle_partitions
 
 MIN_SLICE_ROWS_SETTING = "spark.weirline.minSliceRows"
@@ -39,7 +38,6 @@ class Slices:
     order: Sequence[str]
     partitions: int
     cuts: Sequence[Row] = ()
-    cut_type: StructType | None = None
 
     @classmethod
     def find(
@@ -71,7 +69,7 @@ class Slices:
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         is_cut = (F.count("*").over(whole) > 2 * step) & (F.row_number().over(in_order) % step == 0)
         cuts = sample.withColumn("is_cut", is_cut).where("is_cut").drop("is_cut")
-        return cls(keys, order, partitions, sorted(cuts.collect()), cuts.schema)
+        return cls(keys, order, partitions, sorted(cuts.collect()))
 
     @property
     def has_hot_keys(self) -> bool:
@@ -92,14 +90,10 @@ class Slices:
         lookup = F.from_json(F.lit(json.dumps(sizes)), "map<string, int>")
         return F.when(self.is_hot(), lookup[F.xxhash64(*self.keys).cast("string")]).otherwise(1)
 
-    def number(self) -> Column:
-        """The row's slice: it grows with the order within a hot key and is 0 for other keys."""
-        if not self.has_hot_keys:
-            return F.lit(0)
-        text = json.dumps([cut.asDict() for cut in self.cuts])
-        cuts = F.from_json(F.lit(text), ArrayType(self.cut_type))
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice. It grows with the order in a hot key, and is fixed in any other."""
         position = F.struct(*_position(self.keys, self.order))
-        return F.when(self.is_hot(), bisect(cuts, len(self.cuts), position)).otherwise(0)
+        return with_range_number(rows, name, position, [cut.asDict() for cut in self.cuts])
 
     def _cuts_per_key(self) -> Counter:
         return Counter(cut[0] for cut in self.cuts)
@@ -110,6 +104,20 @@ def _position(keys: Sequence[str], order: Sequence[str]) -> list[Column]:
     return [F.xxhash64(*keys).alias("key"), *places]
 
 
+def with_range_number(rows: DataFrame, name: str, value: Column, bounds: Sequence) -> DataFrame:
+    """Add how many of the ascending ``bounds`` are at most the value.
+
+    This is a binary search with one projection per step, so that Spark compiles it.
+    """
+    rows = rows.withColumns({"_value": value, name: F.lit(0)})
+    array_type, number = ArrayType(rows.schema["_value"].dataType), F.col(name)
+    for bit in reversed(range(len(bounds).bit_length())):
+        middles = F.from_json(F.lit(json.dumps(bounds[2**bit - 1 :: 2 ** (bit + 1)])), array_type)
+        is_past = F.get(middles, number) <= F.col("_value")
+        rows = rows.withColumn(name, 2 * number + F.when(is_past, 1).otherwise(0))
+    return rows.drop("_value")
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, slices: Slices, spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from weirline import schemas
 from weirline.folders import Folder
-from weirline.functions.numbers import bisect
+from weirline.operators.skew import with_range_number
 from weirline.sinks.tables import Feed
 
 
@@ -24,9 +24,9 @@ def replay_in_order(log: DataFrame, inbox: Folder, batches: int) -> Iterator[Non
         log = log.where(offset > delivered.read_latest().agg(F.max(offset)).first()[0])
     shares = [part / batches for part in range(batches)]
     starts = log.agg(F.percentile_approx(offset, shares, 20 * batches)).first()[0] or []
-    part = bisect(F.lit(starts[1:]).cast("array<bigint>"), batches - 1, offset)
+    numbered = with_range_number(log, "part", offset, starts[1:])
     with inbox.staging() as staged:
-        log.withColumn("part", part).write.partitionBy("part").parquet(staged.path)
+        numbered.write.partitionBy("part").parquet(staged.path)
         parts = staged.numbers("part")
         for version, number in enumerate(parts, start=first_version):
             (staged / f"part={number}").move_to(inbox / f"version={version}")
