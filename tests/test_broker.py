@@ -6,6 +6,7 @@ from tests.support import NOON, at, measurement, registration, rows, write_table
 from weirline.plans.topics import republish_topics
 from weirline.sinks.broker import TopicSink
 from weirline.sources.broker import TopicSource, as_log
+from weirline.streaming.changelogs import enriched_updates_stream
 from weirline.streaming.job import StreamSettings
 from weirline.streaming.station_app import station_app_stream
 
@@ -83,3 +84,25 @@ def test_the_application_sends_a_stations_newest_balance_last(spark, tmp_path, m
         [("balance_changelog", 3)],
         [("enriched_messages", 3)],
     ]
+
+
+def test_enriched_updates_go_from_topics_to_a_topic(spark, tmp_path, monkeypatch):
+    logs = {
+        "measurement_log": [measurement(n, "A", 1, received=f"2024-04-0{n}") for n in (2, 3)],
+        "registry_log": [registration(n, "A", str(n), "0", f"2024-04-0{n * n}") for n in (1, 2)],
+    }
+    for name, records in logs.items():
+        topic_of(spark, records).write.parquet(str(tmp_path / name))
+
+    def stream(_, spark, name):
+        return spark.readStream.schema(TOPIC).parquet(str(tmp_path / name))
+
+    monkeypatch.setattr(TopicSource, "stream", stream)
+    sends = record_sends(monkeypatch)
+    settings = StreamSettings(source=TopicSource("host:1"), sink=TopicSink("host:1"))
+    enriched_updates_stream(spark, "unused", settings=settings)
+    messages = [[json.loads(text) for *_, text in sent] for sent in sends]
+    assert [[(m["count"], m["location"]["lat"]) for m in sent] for sent in messages] == [
+        [(1, "1"), (2, "1")],
+        [(2, "2")],
+    ]

@@ -1,8 +1,10 @@
+"""The command line."""
+
 import signal
 
 import pytest
 
-from tests.support import NOON, measurement, rows, write_tables
+from tests.support import NOON, at, measurement, rows, write_tables
 from weirline import cli
 
 
@@ -39,6 +41,14 @@ def test_a_stream_shows_its_result_and_listens_for_signals(run, handlers, capsys
     assert set(handlers) == {signal.SIGINT, signal.SIGTERM}
 
 
+def test_a_jobs_parameters_are_options(spark, run, tmp_path):
+    history = [(day, "A", at(f"2020-01-0{day}"), "Q", 1.0) for day in (1, 2)]
+    write_tables(tmp_path / "in", measurement_history=history)
+    assert run("faulty_reading_classifier", "--cutoff", "2020-01-02") == 0
+    saved = spark.read.parquet(str(tmp_path / "out" / "faulty_reading_classifier"))
+    assert rows(saved.select("reading_id")) == [(2,)]
+
+
 def test_a_failure_is_an_exit_code(run):
     assert run("record_quarantine") == 0
     assert run("record_quarantine", "--strict") == 1

@@ -2,6 +2,7 @@
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from threading import Event
 
 import pytest
@@ -114,6 +115,13 @@ def test_a_stream_quarantines_each_record_once(spark, with_a_crash, tmp_path, di
     assert rows(written) == rows(expected)
 
 
+def test_a_batch_that_is_computed_twice_counts_once(with_a_crash, dirty_dir, monkeypatch):
+    # As after the loss of every executor, the second write finds no cached rows.
+    monkeypatch.setattr("weirline.streaming.job.cached", nullcontext)
+    job = tables.flow_balance_stream
+    assert_matches_sql(with_a_crash(job, LOGS), STATEMENTS[job], dirty_dir)
+
+
 def test_a_batch_that_broke_off_between_outputs_is_completed(
     spark, deliver, tmp_path, monkeypatch, rebuilt
 ):

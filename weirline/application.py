@@ -13,20 +13,16 @@ from weirline import schemas
 from weirline.folders import Folder
 from weirline.frames import cached, one_row, stack
 from weirline.operators.balances import (
-    TALLY,
     arrival_slices,
     balance_changelog,
     published,
     resume_tallies,
+    tally_sums,
+    with_tallies,
 )
 from weirline.operators.decoding import is_accepted_from, is_flow, is_high_ph
 from weirline.operators.encoding import encode_balances, encode_enriched
-from weirline.operators.enrichment import (
-    enriched_states,
-    is_measurement,
-    station_states,
-    station_updates,
-)
+from weirline.operators.enrichment import enriched_states, station_states
 from weirline.operators.registry import position, registry_records, registry_rows
 from weirline.session import concurrently
 from weirline.sinks.broker import TopicSink
@@ -83,7 +79,7 @@ class StationApp:
         concurrently(
             self.folder.spark,
             lambda: self._append_changelog(flow, version),
-            lambda: self._update_tables(station_updates(flow, registry), version),
+            lambda: self._update_tables(flow, registry, version),
             lambda: self._report(passed.get, version),
         )
 
@@ -103,14 +99,18 @@ class StationApp:
         changelog = balance_changelog(flow, arrival_slices(flow), opening)
         self.balance_changelog.append(encode_balances(changelog, "log_offset"), version)
 
-    def _update_tables(self, updates: DataFrame, version: int) -> None:
-        touched = updates.select("code")
+    def _update_tables(self, flow: DataFrame, registry: DataFrame, version: int) -> None:
+        changes = stack(
+            with_tallies(flow).groupBy("code").agg(*tally_sums(), F.lit(True).alias("measured")),
+            registry.select("code", position().alias("position"), F.lit(True).alias("registered")),
+        )
+        touched = changes.select("code")
         balances = resume_tallies(self.balances.read(version - 1, touched))
         positions = self.registry.read(version - 1, touched).withColumn("position", position())
         states = station_states(
-            stack(updates.select("code", "side", "position", *TALLY), balances, positions),
-            F.bool_or(is_measurement()).alias("measured"),
-            F.bool_or(~is_measurement()).alias("registered"),
+            stack(changes, balances, positions),
+            F.bool_or("measured").alias("measured"),
+            F.bool_or("registered").alias("registered"),
         )
         with cached(states):
             measured = states.where("measured").select("code", *published())

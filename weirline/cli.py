@@ -5,6 +5,8 @@ import inspect
 import logging
 import signal
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,11 +39,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if not _takes(options.job, "output_dir"):
-        folder = Folder(spark, options.output) / options.job.__name__
-        return save(options.job(spark, options.input), folder)
-    switches = {"strict": options.strict} if _takes(options.job, "strict") else {}
-    return options.job(spark, options.input, options.output, **switches)
+    run = partial(options.job, spark, options.input, **_chosen_parameters(options))
+    if "output_dir" in inspect.signature(options.job).parameters:
+        return run(options.output)
+    return save(run(), Folder(spark, options.output) / options.job.__name__)
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -55,7 +56,8 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
     for request in (signal.SIGINT, signal.SIGTERM):
         signal.signal(request, lambda *_: settings.stop.set())
-    return options.job(spark, options.input, options.output, settings)
+    parameters = _chosen_parameters(options)
+    return options.job(spark, options.input, options.output, settings, **parameters)
 
 
 def _run_on_topics(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = text.partition("\n")[0].replace("%", "%%")
         added = commands.add_parser(job.__name__, help=summary, description=text)
         added.set_defaults(job=job, run=run, show=0)
+        _add_parameters(added, job)
         _add_pairs(added, "--conf", "a Spark setting")
         return added
 
@@ -86,8 +89,6 @@ def _parser() -> argparse.ArgumentParser:
         batch = command(job, _run_batch)
         batch.add_argument("--input", required=True, help="the folder of the Parquet tables")
         _add_output(batch)
-        if _takes(job, "strict"):
-            batch.add_argument("--strict", action="store_true", help="fail at an unusable record")
     on_topics = command(republish_topics, _run_on_topics)
     on_topics.add_argument("--broker", metavar="SERVERS", required=True)
     _add_topic_options(on_topics)
@@ -123,5 +124,21 @@ def _add_pairs(command: argparse.ArgumentParser, flag: str, purpose: str) -> Non
     )
 
 
-def _takes(job: Callable, parameter: str) -> bool:
-    return parameter in inspect.signature(job).parameters
+def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
+    for name, default in _parameters(job).items():
+        flag = "--" + name.replace("_", "-")
+        if default is False:
+            command.add_argument(flag, action="store_true")
+        else:
+            parse = date.fromisoformat if isinstance(default, date) else type(default)
+            command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
+
+
+def _chosen_parameters(options: argparse.Namespace) -> dict[str, object]:
+    return {name: getattr(options, name) for name in _parameters(options.job)}
+
+
+def _parameters(job: Callable) -> dict[str, object]:
+    """The job's own parameters, such as a distance or a cutoff, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if p.default not in (p.empty, None)}

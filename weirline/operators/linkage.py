@@ -22,8 +22,8 @@ LISTED_SPOTS = 32
 SMALLEST_BOX_M = 1e-7
 
 # The side of the first tiles, and its growth from pass to pass, in bits of a cell index.
-FIRST_TILE_BITS = 8
-TILE_GROWTH_BITS = 3
+FIRST_TILE_BITS = 5
+TILE_GROWTH_BITS = 4
 
 _BLOCK_CELLS = 8
 
@@ -31,6 +31,7 @@ _BLOCK_CELLS = 8
 def chain_clusters(stations: DataFrame, reach_m: float, group: Sequence[str] = ()) -> DataFrame:
     """Add to each station the least ``cluster_code`` of its cluster, and the ``cluster_size``."""
     chord = geo.chord_for(reach_m)
+    # A cell's diagonal is just short of the reach.
     side = chord / math.sqrt(3) * (1 - 1e-9)
     if 2 * geo.EARTH_RADIUS_M / side >= 2**geo.AXIS_BITS:
         raise ValueError(f"a reach of {reach_m} m is too short for the grid")
@@ -138,10 +139,13 @@ def _label_components(
 
 
 def _roots_per_tile(links: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each linked ``node`` with its ``root``, the least node that it reaches within its tile."""
+
     def least_connected(tile: pa.Table) -> pa.Table:
         nodes, ends = np.unique(np.concatenate([tile["a"], tile["b"]]), return_inverse=True)
         (a, b), root = np.split(ends, 2), np.arange(len(nodes))
         while (root[a] != root[b]).any():
+            # Hook each root to the least root next to it, then shorten the chains that this made.
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
@@ -153,5 +157,6 @@ def _roots_per_tile(links: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, name: str, roots: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Replace the nodes in one column by their roots."""
     merged = rows.join(roots.toDF(*group, name, "_root"), [*group, name], "left")
     return merged.withColumn(name, F.coalesce("_root", name)).drop("_root")

@@ -42,7 +42,7 @@ def flow_balance_changelog_stream(
     """Publish a station's updated balance, as keyed JSON, after every single flow measurement.
 
     A live log is taken to arrive in order. The files of a stored one need not be, so it is replayed
-    by offset, and a stop loses at most a third of the work.
+    in several consecutive ranges of offsets.
     """
     job = StreamJob("balance_changelog", spark, data_dir, output_dir, settings, ordered_batches=3)
     changelog = job.feed("balance_changelog", schemas.RECORD)
