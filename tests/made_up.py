@@ -105,7 +105,8 @@ def _payload(chance: random.Random, fields: dict) -> str | None:
         f"[{text}]",
         f" {text}\n",
         text.replace('"', "'"),
-        text.replace('"Q"', r'"Q"').replace('"code"', r'"code"'),
+        text.replace('"Q"', r'"\u0051"').replace('"pH"', r'"p\u0048"'),
+        text.replace('"code"', r'"c\u006fde"'),
         json.dumps(dict(reversed(fields.items())), indent=1),
         json.dumps({name: value for name, value in fields.items() if chance.random() < 0.7}),
         json.dumps({"inner": {"code": "X", "type_measuring": "Q"}, "tags": [1, "}"]} | fields),

@@ -23,7 +23,7 @@ SEEDS = [
     '{"code":"A","date_measuring":"2024-02-28T10:00:00.5Z","type_measuring":"Q","measuring":1.50}',
     '{"type_measuring": "pH", "measuring": "7.5", "code": 0.00012, "date_measuring": null}',
     '{"code":1E400,"type_measuring":-0,"measuring":-1e-2,"ok":true,"date_measuring":12}',
-    r'{"code":"é\n\"}","type_measuring":"Q","in":{"code":"B","a":[1,{}]}}',
+    r'{"code":"\u00e9\n\"}","type_measuring":"\u0051","in":{"code":"B","a":[1,{}]}}',
     '{"note":"code","x code":"y","code":": ","_check":"z","measuring":"null","":""}',
     '{"date_measuring":"2023-04-30T23:59:59Z","type_measuring":"Q","measuring":"9","b":1}',
     " {\t} ",
@@ -49,7 +49,7 @@ def strict_object(text: str) -> dict | None:
 def mutants() -> list[str]:
     chance = random.Random(7)
     pieces = [*"{}[]\",:\\'.-+eE0139 \t\n\r\x00\x0c\x1f\x7f/éN", "", "", "NaN", "null", "{}", "},{"]
-    texts = [*SEEDS, "", "[]", "1", '"x"', "{}]", "{},{}", "﻿{}", '{},{"_check":"1"}]']
+    texts = [*SEEDS, "", "[]", "1", '"x"', "{}]", "{},{}", "\ufeff{}", '{},{"_check":"1"}]']
     while len(texts) < 20_000:
         text = chance.choice(SEEDS)
         for _ in range(chance.choice([1, 1, 2, 3])):

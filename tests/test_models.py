@@ -49,9 +49,9 @@ def test_forecasts_are_whole_and_never_look_ahead(spark, dirty_dir, tmp_path, ti
 
 def test_fault_scores_rank_held_out_faults_first(spark, history_dir):
     scores = faulty_reading_classifier(spark, history_dir).toPandas()
-    judged = scores.merge(run_sql(faults_sql.FINAL_VERDICTS, history_dir).to_pandas())
-    faults, sound = judged.faulty.sum(), (~judged.faulty).sum()
-    wins = judged.fault_score.rank()[judged.faulty].sum() - faults * (faults + 1) / 2
+    labelled = scores.merge(run_sql(faults_sql.FINAL_VERDICTS, history_dir).to_pandas())
+    faults, sound = labelled.faulty.sum(), (~labelled.faulty).sum()
+    wins = labelled.fault_score.rank()[labelled.faulty].sum() - faults * (faults + 1) / 2
     assert wins / (faults * sound) > 0.88
 
 

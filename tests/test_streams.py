@@ -150,6 +150,12 @@ def test_a_rebuild_replaces_earlier_runs_and_the_stream_goes_on(spark, deliver,
     assert outputs(spark, tmp_path / "out") == rebuilt
 
 
+def test_a_second_rebuild_leaves_the_same_outputs(spark, dirty_dir, tmp_path, rebuilt):
+    for _ in range(2):
+        station_app_rebuild(spark, dirty_dir, str(tmp_path))
+    assert outputs(spark, tmp_path) == rebuilt
+
+
 def test_the_application_starts_on_logs_without_any_file(spark, tmp_path):
     for name in schemas.LOGS:
         (tmp_path / f"{name}.parquet").mkdir()

@@ -38,7 +38,11 @@ logger = logging.getLogger(__name__)
 
 
 class StationApp:
-    """One generation of the application's outputs."""
+    """One generation of the application's outputs.
+
+    Two of them serve the application itself: ``registry_feed`` holds the usable registry records,
+    and ``rebuilt_to`` the last offset of each log that the generation's rebuild covered.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder

@@ -5,7 +5,7 @@ value, and it rewrites numbers, so that a longitude ``0.00012`` would come back
 The few messages to which either could apply are parsed a second, more careful time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,19 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.frames import evaluate_once
+from weirline.functions.json_patterns import ends_at_first_brace, may_hold_number, quote_numbers
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Tokens of RFC 8259. All loops are possessive, so matching takes linear time and no stack.
-_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-_VALUE_END = r"(?=\s*+[,\]}])"
-_NUMBER_MEMBER = r":\s*+[-0-9]"
-
-# A string without escapes, or a number without an exponent.
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*"'
-PLAIN_VALUE = rf"{_PLAIN_STRING}|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
-
 # What the parser makes of -0, of a number with a fraction or exponent, and of one beyond a double.
 _REWRITTEN_NUMBER = r'\A(?:0\z|-?[0-9]++\.|"?-?Infinity)'
 
@@ -41,8 +32,8 @@ def with_text_fields(
     payload, first, second = F.col("payload"), F.col("_first"), F.col("_second")
     starts_well = first.isNotNull() & first["_check"].isNull()
     is_rewritten = _may_be_rewritten(payload, first, names, numeric)
-    in_doubt = starts_well & (is_rewritten | ~_ends_at_first_brace(payload))
-    exact = F.when(is_rewritten, _quote_numbers(payload)).otherwise(payload)
+    in_doubt = starts_well & (is_rewritten | ~ends_at_first_brace(payload))
+    exact = F.when(is_rewritten, quote_numbers(payload)).otherwise(payload)
     parsed = messages.withColumn("_first", _parse_first_value(payload, names)).withColumn(
         "_second", F.when(in_doubt, _parse_sealed(exact, _seal(payload), names))
     )
@@ -55,33 +46,6 @@ def with_text_fields(
     )
 
 
-def may_hold_text(payload: Column, texts: Sequence[str]) -> Column:
-    """A cheap test that no payload with one of these alphanumeric string values can fail."""
-    return reduce(or_, map(payload.contains, [*(f'"{text}"' for text in texts), "\\u"]))
-
-
-def is_plain_object(payload: Column, required: Mapping[str, str]) -> Column:
-    """A cheap test that only well-formed payloads pass: flat objects of plain values.
-
-    They must have every ``required`` field, with a value that matches the pattern given for it.
-    """
-    # Each required field sets an empty group, and matching an unset group again fails.
-    members = [f'"{name}": ?(?:{value})()' for name, value in required.items()]
-    all_seen = "".join(rf"\{group}" for group in range(1, len(required) + 1))
-    members.append(f'(?!"(?:{"|".join(required)})"){_PLAIN_STRING}: ?(?:{PLAIN_VALUE})')
-    return payload.rlike(rf'\A\{{(?:(?:{"|".join(members)})(?:, ?(?=")|(?=\}})))++\}}\z{all_seen}')
-
-
-def shape_of(payload: Column) -> Column:
-    """The payload with every string value as ``"0"`` and every number as ``0``.
-
-    The shape is valid JSON exactly if the payload is, and a whole log has few distinct shapes.
-    """
-    skipped = rf'(?:[^"\-0-9]++|"{_STRING_BODY}"\s*+:)*+'
-    value = rf'(?:(?<quote>"){_STRING_BODY}"|{_NUMBER}){_VALUE_END}'
-    return F.regexp_replace(payload, rf"\G(?<kept>{skipped}){value}", "${kept}${quote}0${quote}")
-
-
 def json_kind(value: Column) -> Column:
     """The JSON type of a variant."""
     start = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
@@ -107,17 +71,7 @@ def _may_be_rewritten(
         # Comparing bytes spares the pattern for names, which sort above ":", and for instants.
         return (text < ":") & ~text.contains(":") & text.rlike(_REWRITTEN_NUMBER)
 
-    return reduce(or_, map(is_suspect, names), F.lit(False)) & payload.rlike(_NUMBER_MEMBER)
-
-
-def _quote_numbers(payload: Column) -> Column:
-    skipped = rf'(?:[^"\-0-9]++|"{_STRING_BODY}")*+'
-    return F.regexp_replace(payload, rf"\G({skipped})({_NUMBER}){_VALUE_END}", '$1"$2"')
-
-
-def _ends_at_first_brace(payload: Column) -> Column:
-    body = F.substring(payload.cast("binary"), 1, F.octet_length(payload) - 1).cast("string")
-    return payload.endswith("}") & ~body.contains("}")
+    return reduce(or_, map(is_suspect, names), F.lit(False)) & may_hold_number(payload)
 
 
 def _parse_first_value(payload: Column, names: Sequence[str]) -> Column:

@@ -12,12 +12,8 @@ from pyspark.sql import functions as F
 from weirline import schemas
 from weirline.frames import evaluate_once, stack
 from weirline.functions.instants import PLAIN_INSTANT, parse_epoch_ms
-from weirline.functions.json_text import (
-    PLAIN_VALUE,
-    is_plain_object,
-    may_hold_text,
-    with_text_fields,
-)
+from weirline.functions.json_patterns import PLAIN_VALUE, is_plain_object, may_hold_text
+from weirline.functions.json_text import with_text_fields
 from weirline.functions.numbers import cut_if_fitting, decimal_value
 
 _BALANCE_NUMBERS = ("count", "measuring")
@@ -35,13 +31,13 @@ def decode_measurements(log: DataFrame, *other_fields: str) -> DataFrame:
         .when(label.isin(schemas.FLOW, schemas.PH) & measuring.isNull(), "missing_measuring")
         .when((label == schemas.FLOW) & F.col("epoch_ms").isNull(), "bad_date")
     )
-    return _judged(typed, schemas.MEASUREMENT_LOG, reason)
+    return _with_reason(typed, schemas.MEASUREMENT_LOG, reason)
 
 
 def decode_registry(log: DataFrame) -> DataFrame:
     """Coordinates stay unchecked text: a bad position is still the station's position."""
     reason = unreadable().when(F.col("code").isNull(), "missing_code")
-    return _judged(with_text_fields(log, schemas.REGISTRY_FIELDS), schemas.REGISTRY_LOG, reason)
+    return _with_reason(with_text_fields(log, schemas.REGISTRY_FIELDS), schemas.REGISTRY_LOG, reason)
 
 
 def decode_balances(log: DataFrame) -> DataFrame:
@@ -51,26 +47,27 @@ def decode_balances(log: DataFrame) -> DataFrame:
         .when(F.col("code").isNull(), "missing_code")
         .when(~F.col("numbers_fit"), "bad_number")
     )
-    return _judged(_with_balance_fields(log, schemas.BALANCE_FIELDS), schemas.BALANCE_LOG, reason)
+    return _with_reason(_with_balance_fields(log), schemas.BALANCE_LOG, reason)
 
 
 def decode_enriched(messages: DataFrame) -> DataFrame:
     """Unlike the inputs, enriched messages have a closed format: an unknown field rejects one."""
-    nested = F.from_json("payload", "location map<string, string>, _corrupt_record string")
+    options = {"columnNameOfCorruptRecord": "misshapen"}
+    nested = F.from_json("payload", "location map<string, string>, misshapen string", options)
     structure = F.struct(F.json_object_keys("payload").alias("names"), nested.alias("nested"))
-    fields = _with_balance_fields(messages, schemas.BALANCE_FIELDS)
+    fields = _with_balance_fields(messages)
     fields = evaluate_once(fields, "_structure", structure)
     members = F.col("_structure.nested.location")
     reason = (
         unreadable()
-        .when(F.col("_structure.nested._corrupt_record").isNotNull(), "malformed")
+        .when(F.col("_structure.nested.misshapen").isNotNull(), "malformed")
         .when(_has_other(F.col("_structure.names"), schemas.ENRICHED_FIELDS), "unknown_field")
         .when(_has_other(F.map_keys(members), schemas.LOCATION_FIELDS), "unknown_field")
         .when(~F.col("numbers_fit"), "bad_number")
     )
     location = F.struct(*(members[name].alias(name) for name in schemas.LOCATION_FIELDS))
     located = fields.withColumn("location", F.when(members.isNotNull(), location))
-    return _judged(located, "enriched_messages", reason).drop("_structure")
+    return _with_reason(located, "enriched_messages", reason).drop("_structure")
 
 
 def decode_logs(logs: dict[str, DataFrame]) -> DataFrame:
@@ -163,12 +160,12 @@ def unreadable() -> Column:
     return F.when(F.col("payload").isNull(), "null_payload").when(~F.col("is_object"), "malformed")
 
 
-def _judged(fields: DataFrame, source_log: str, reason: Column) -> DataFrame:
+def _with_reason(fields: DataFrame, source_log: str, reason: Column) -> DataFrame:
     return fields.withColumns({"source_log": F.lit(source_log), "reason": reason})
 
 
-def _with_balance_fields(messages: DataFrame, names: Sequence[str]) -> DataFrame:
-    fields = with_text_fields(messages, names, numeric=_BALANCE_NUMBERS)
+def _with_balance_fields(messages: DataFrame) -> DataFrame:
+    fields = with_text_fields(messages, schemas.BALANCE_FIELDS, numeric=_BALANCE_NUMBERS)
     values = F.struct(*(decimal_value(F.col(name)).alias(name) for name in _BALANCE_NUMBERS))
     cut = {name: cut_if_fitting(F.col("_values")[name]) for name in _BALANCE_NUMBERS}
     count_fits, sum_fits = (F.col(name).isNull() | cut[name].isNotNull() for name in cut)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from weirline import schemas
 from weirline.frames import stack
 from weirline.functions.instants import HOUR_MS
-from weirline.functions.json_text import json_kind, shape_of, with_text_fields
+from weirline.functions.json_patterns import shape_of
+from weirline.functions.json_text import json_kind, with_text_fields
 from weirline.functions.numbers import fits_int32, wrap_int32
 from weirline.operators import decoding
 from weirline.operators.balances import arrival_slices, flow_value, with_tallies

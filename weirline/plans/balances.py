@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from weirline import schemas
 from weirline.folders import output_folder
 from weirline.functions.instants import day_of
-from weirline.functions.json_text import may_hold_text
+from weirline.functions.json_patterns import may_hold_text
 from weirline.operators import balances, enrichment
 from weirline.operators.decoding import decode_balances, decode_measurements, flow_records
 from weirline.operators.registry import current_positions, registry_records

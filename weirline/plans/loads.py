@@ -126,9 +126,9 @@ def typed_measurements(log: DataFrame) -> DataFrame:
     reason = decoding.unreadable()
     for column, complaint in needed.items():
         reason = reason.when(F.col(column).isNull(), complaint)
-    judged = decoding.decode_measurements(log).withColumn("reason", reason)
+    checked = decoding.decode_measurements(log).withColumn("reason", reason)
     lands = F.col("reason").isNull()
-    return decoding.drop_accepted_payloads(judged).select(
+    return decoding.drop_accepted_payloads(checked).select(
         F.when(lands, day_of_ms(F.col("epoch_ms"))).alias("measured_on"),
         "log_offset",
         F.col("record_key").alias("code"),

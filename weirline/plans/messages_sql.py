@@ -27,7 +27,7 @@ SELECT log_offset,
 FROM balance_records
 """
 
-RECORD_QUARANTINE = f"""{RECORDS}, judged AS (
+RECORD_QUARANTINE = f"""{RECORDS}, checked AS (
     SELECT 'measurement_log' AS source_log, log_offset, record_key, payload, is_object,
         CASE WHEN type_measuring IN ('Q', 'pH') AND measuring IS NULL THEN 'missing_measuring'
             WHEN type_measuring = 'Q' AND ms IS NULL THEN 'bad_date' END AS fault
@@ -44,7 +44,7 @@ RECORD_QUARANTINE = f"""{RECORDS}, judged AS (
 SELECT source_log, log_offset, record_key, payload,
     CASE WHEN payload IS NULL THEN 'null_payload' WHEN is_object THEN fault ELSE 'malformed'
     END AS reason
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 """
 
 MEASUREMENT_SPLIT = f"""{RECORDS}

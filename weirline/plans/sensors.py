@@ -94,8 +94,8 @@ def measurement_outliers(spark: SparkSession, data_dir: str, min_readings: int =
     """Spikes and drop-outs: readings far from their own sensor's median."""
     readings = with_centre_and_spread(sensor_series(stored.measurement_history(spark, data_dir)))
     spread = F.col("spread")
-    is_judged = (F.col("centre_of") >= min_readings) & (spread > 0)
-    return readings.rows.where(is_judged & (F.col("deviation") > OUTLIER_SPREADS * spread)).select(
+    has_norm = (F.col("centre_of") >= min_readings) & (spread > 0)
+    return readings.rows.where(has_norm & (F.col("deviation") > OUTLIER_SPREADS * spread)).select(
         "reading_id",
         *SENSOR,
         F.timestamp_micros("at_us").alias("date_measuring"),

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With these two, a micro-batch reuses the code that was compiled for the ones before it.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -99,8 +99,8 @@ def flow_hourly_closing_stream(
     def write_batch(flow: DataFrame, version: int) -> None:
         is_late = is_closed(version - 1) | (closes_ms <= received_ms)
         reason = F.when(is_late, "late").when(received_ms < start_ms - grace_ms, "early")
-        judged = flow.withColumn("reason", reason)
-        with cached(drop_accepted_payloads(judged)) as records:
+        checked = flow.withColumn("reason", reason)
+        with cached(drop_accepted_payloads(checked)) as records:
             past = records.where(F.col("received_at") <= F.current_timestamp())
             times = stack(past.select(received_ms.alias("now_ms")), clock.read_latest(version))
             concurrently(
