@@ -37,7 +37,8 @@ def decode_measurements(log: DataFrame, *other_fields: str) -> DataFrame:
 def decode_registry(log: DataFrame) -> DataFrame:
     """Coordinates stay unchecked text: a bad position is still the station's position."""
     reason = unreadable().when(F.col("code").isNull(), "missing_code")
-    return _with_reason(with_text_fields(log, schemas.REGISTRY_FIELDS), schemas.REGISTRY_LOG, reason)
+    fields = with_text_fields(log, schemas.REGISTRY_FIELDS)
+    return _with_reason(fields, schemas.REGISTRY_LOG, reason)
 
 
 def decode_balances(log: DataFrame) -> DataFrame:
