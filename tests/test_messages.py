@@ -112,8 +112,10 @@ def test_long_texts_are_read_to_their_end(spark):
     notes = ["x" * 500_000, '\\"' * 200_000, {str(n): n + 0.5 for n in range(50_000)}]
     payloads = [json.dumps({"note": note, "code": "A"}) for note in notes]
     payloads.append(json.dumps(notes[-1] | {"code": "A"}))
+    for note in ("[" * 5_000 + "]" * 5_000, "0." + "3" * 5_000):
+        payloads.append(f'{{"note":{note},"code":"A"}}')
     parsed = with_text_fields(spark.createDataFrame(zip(payloads), "payload string"), ["code"])
-    assert rows(parsed.select("code")) == [("A",)] * 4
+    assert rows(parsed.select("code")) == [("A",)] * 6
 
 
 def apply(spark, function, texts) -> dict:

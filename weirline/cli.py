@@ -103,7 +103,12 @@ def _add_output(command: argparse.ArgumentParser) -> None:
 def _add_stream_options(command: argparse.ArgumentParser) -> None:
     add = command.add_argument
     add("--interval", help='keep running, with a batch at this interval, such as "30 seconds"')
-    add("--max-batch-bytes", type=int, default=StreamSettings.max_batch_bytes, metavar="BYTES")
+    add(
+        "--max-batch-bytes",
+        type=int,
+        default=StreamSettings.max_batch_bytes,
+        help="about the most that one batch reads of a stored log",
+    )
     add("--replay-batches", type=int, default=0, help="replay stored logs in so many offset ranges")
     add("--to-broker", metavar="SERVERS", help="also publish the job's messages to topics")
     _add_topic_options(command)

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from weirline.frames import evaluate_once
 from weirline.functions.json_patterns import ends_at_first_brace, may_hold_number, quote_numbers
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # By default, 1,000 levels or digits anywhere in a message would make it malformed.
+    "maxNestingDepth": "100000",
+    "maxNumLen": "100000",
+}
 
 # What the parser makes of -0, of a number with a fraction or exponent, and of one beyond a double.
 _REWRITTEN_NUMBER = r'\A(?:0\z|-?[0-9]++\.|"?-?Infinity)'
