@@ -3,6 +3,7 @@
 import json
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
+from functools import partial
 from threading import Event
 
 import pytest
@@ -164,6 +165,15 @@ def test_the_application_starts_on_logs_without_any_file(spark, tmp_path):
     assert rows(station_app.stage_metrics_stream(spark, data, output)) == [(0,) * 7]
 
 
+def test_a_strict_application_stops_at_an_unusable_record(deliver):
+    job = station_app.station_app_stream
+    log = [measurement(1, "A", 5), measurement(2, "A", 5, date="yesterday")]
+    registry = [registration(1, "A", "1", "2")]
+    with pytest.raises(Exception, match="measurement_log at offset 2: bad_date"):
+        deliver(partial(job, strict=True), measurement_log=log, registry_log=registry)
+    assert rows(deliver(job).select("code", "count")) == [("A", 1)]
+
+
 def test_either_side_republishes_the_enriched_balance(spark, deliver, tmp_path):
     job = station_app.station_app_stream
     deliver(job, measurement_log=[measurement(1, "A", 5)])

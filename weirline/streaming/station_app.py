@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirline.application import INPUT_LOGS, StationApp
 from weirline.folders import output_folder
-from weirline.operators.decoding import decode_logs
+from weirline.operators.decoding import decode_logs, strictly
 from weirline.operators.enrichment import flatten_location
 from weirline.streaming.job import StreamJob, StreamSettings
 
@@ -15,12 +15,15 @@ def station_app_stream(
     data_dir: str,
     output_dir: str | None = None,
     settings: StreamSettings | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the application: both feeds, running flow balances, and balances with their location.
 
-    Returns each station's last published enriched balance.
+    Returns each station's last published enriched balance. If ``strict``, an unusable record is not
+    quarantined but fails the stream, before anything of its batch is written.
     """
-    return flatten_location(run_station_app(spark, data_dir, output_dir, settings).enriched.read())
+    app = run_station_app(spark, data_dir, output_dir, settings, strict)
+    return flatten_location(app.enriched.read())
 
 
 def stage_metrics_stream(
@@ -44,6 +47,7 @@ def run_station_app(
     data_dir: str,
     output_dir: str | None = None,
     settings: StreamSettings | None = None,
+    strict: bool = False,
 ) -> StationApp:
     """Apply both logs batch by batch, from their start or from where the last rebuild ended."""
     app = StationApp.current(output_folder(spark, output_dir))
@@ -55,9 +59,10 @@ def run_station_app(
         for name, last_offset in app.rebuilt_to.read().dropna().collect():
             logs[name] = logs[name].where(F.col("log_offset") > last_offset)
 
+    records = decode_logs(logs)
     # Version 0 belongs to the rebuild.
     job.run(
-        decode_logs(logs),
+        strictly(records) if strict else records,
         lambda decoded, batch: app.apply(decoded, version=batch + 1),
         publish=lambda sink, batch: app.publish(sink, version=batch + 1),
     )
