@@ -174,14 +174,14 @@ def _measure(crowded: DataFrame, sets: DataFrame, region_rows: int) -> DataFrame
 
 
 def _cells(measured: DataFrame, shingling: Shingling, bit: int) -> DataFrame:
-    """Every member in the cell of its nearest pivot, and as a visitor of later cells nearby."""
+    """Every member in the cell of its nearest pivot, and as a visitor of earlier cells nearby."""
     nearest = F.array_min("distances")
     home = F.array_position("distances", nearest) - 1
     in_window = F.col("distance") <= nearest + 2 * shingling.radius + SLACK
     mark = F.when(F.col("cell") == home, 0).otherwise(1 << bit)
     return (
         measured.select("*", F.posexplode("distances").alias("cell", "distance"))
-        .where((F.col("cell") >= home) & in_window)
+        .where((F.col("cell") <= home) & in_window)
         .withColumn("mask", F.col("mask").bitwiseOR(mark))
         .drop("distances", "distance")
     )

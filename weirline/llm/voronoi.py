@@ -61,10 +61,11 @@ class RegionJoin:
         if len(rows) < 2:
             return
         # A set within the radius of a member of another cell is at most twice the radius further
-        # from that cell's pivot than from its own. It is enough to visit the later cells.
+        # from that cell's pivot than from its own. It is enough to visit the earlier cells, so
+        # sets that are equally far from all pivots stay in the first.
         home, cells = distances.argmin(axis=1, keepdims=True), np.arange(PIVOTS)
         window = distances.min(axis=1, keepdims=True) + 2 * self.shingling.radius + SLACK
-        is_present = (cells >= home) & (distances <= window)
+        is_present = (cells <= home) & (distances <= window)
         if bit <= _LAST_BIT and (is_present.sum(axis=0) ** 2).sum() <= USEFUL_SPLIT * len(rows) ** 2:
             for cell, chosen in enumerate(is_present.T):
                 marked = masks | (home[:, 0] != cell).astype(np.int64) << bit
