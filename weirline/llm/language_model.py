@@ -176,5 +176,5 @@ def _learn_weights(counted: DataFrame, order: int, tokens: int, types: int) -> n
     estimates = np.stack([sizes / (types + 1), unigrams / max(tokens, 1), *higher], 1)
     # An estimate whose context was never seen is no distribution, so it gets no weight.
     context_lengths = -(-np.arange((order - 1) * _BUCKETS_PER_CONTEXT + 1) // _BUCKETS_PER_CONTEXT)
-    is_allowed = np.arange(order + 1) <= context_lengths[:, None] + 1
+    is_allowed = np.arange(order + 1) <= context_lengths[:, None] + (tokens > 0)
     return fit_mixture(cells // _POWERS**order, estimates / sizes[:, None], sizes, is_allowed)
