@@ -24,7 +24,6 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_FEATURES = 3_000_000
 DIMENSIONS = 1 << 18
 
-_PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 10
 _EM_ROUNDS = 200
 _TRAINING_ROUNDS = 60
 _LEARNING_RATE, _MOMENTUM, _PENALTY = 2.0, 0.9, 1e-4
@@ -79,12 +78,12 @@ class Labeller:
 
 
 def _is_plain(text: Measures) -> np.ndarray:
-    return (text.words >= 10) & (text.symbols < 0.05) & (text.repeated_phrases < 0.2)
+    is_varied = (text.repeated_phrases < 0.3) & (text.doubled < 0.3)
+    return (text.words > 0) & (text.symbols < 0.05) & is_varied
 
 
 LABELLERS = {
-    "few_words": Labeller(-1, lambda text: text.words < 10),
-    "few_characters": Labeller(-1, lambda text: text.words * text.length < 35),
+    "few_words": Labeller(-1, lambda text: text.words < 5),
     "symbols": Labeller(-1, lambda text: text.symbols > 0.15),
     "letterless_words": Labeller(-1, lambda text: text.letterless > 0.33),
     "punctuation": Labeller(-1, lambda text: text.non_letters > 1.8),
@@ -100,6 +99,24 @@ LABELLERS = {
 }
 
 
+@dataclass(frozen=True)
+class LabelModel:
+    """The ``shares`` of bad and of good documents, and the ``rates`` of votes on either kind."""
+
+    shares: np.ndarray
+    rates: np.ndarray
+
+    def posteriors(self, voted: np.ndarray) -> np.ndarray:
+        """The probability of good quality, if labellers err independently. Silence tells too."""
+        fits = np.log(self.shares) + voted @ np.log(self.rates.T) + ~voted @ np.log1p(-self.rates.T)
+        return _logistic(fits[:, 1] - fits[:, 0])
+
+    def accuracies(self, votes: np.ndarray) -> np.ndarray:
+        """How often each labeller is right when it votes."""
+        bad, good = self.shares[:, None] * self.rates
+        return np.where(votes > 0, good, bad) / (bad + good)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The scorer's ``weights``, and the ``accuracies`` that were estimated for the labellers."""
@@ -137,7 +154,7 @@ def fit_quality(
     their hashed words beyond ``max_training_features``.
     """
     texts = keyed(texts_of(docs))
-    signs = np.array([labeller.vote for labeller in labellers.values()])
+    votes = np.array([labeller.vote for labeller in labellers.values()])
     flags = 1 << np.arange(len(labellers))
 
     def vote(batch: pa.RecordBatch) -> dict:
@@ -145,21 +162,19 @@ def fit_quality(
         voters = flags @ np.stack([rule.condition(measures) for rule in labellers.values()])
         return {"key": batch["key"], "words": measures.words, "voters": voters}
 
-    def votes_of(voters: np.ndarray) -> np.ndarray:
-        return (voters[:, None] & flags > 0) * signs
+    def who_voted(voters: pa.Array) -> np.ndarray:
+        return voters.to_numpy()[:, None] & flags > 0
 
     ballots = materialize(map_slices(texts, vote, "key long, words long, voters long"))
     patterns = ballots.groupBy("voters").count().toArrow().sort_by("voters")
-    accuracies = estimate_accuracies(
-        votes_of(patterns["voters"].to_numpy()), patterns["count"].to_numpy()
-    )
+    teacher = fit_label_model(who_voted(patterns["voters"]), patterns["count"].to_numpy(), votes)
 
     def example(batch: pa.RecordBatch) -> dict:
         row, feature, value = _features(Words.split(batch["text"]))
         order, bounds = np.argsort(row, kind="stable"), ragged.bounds_of(np.bincount(row))
         return {
             "key": batch["key"],
-            "label": posteriors(votes_of(batch["voters"].to_numpy()), accuracies),
+            "label": teacher.posteriors(who_voted(batch["voters"])),
             "features": ragged.to_lists(feature[order].astype(np.int32), bounds),
             "values": ragged.to_lists(value[order].astype(np.float32), bounds),
         }
@@ -168,23 +183,21 @@ def fit_quality(
     schema = "key long, label double, features array<int>, values array<float>"
     examples = map_slices(texts.join(F.broadcast(sample), "key"), example, schema)
     weights = _train(examples.toArrow().sort_by("key"))
-    return QualityModel(weights, dict(zip(labellers, accuracies.tolist())))
-
+    return QualityModel(weights, dict(zip(labellers, teacher.accuracies(votes).tolist())))
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeller is right, from the ``counts`` of rows of ``votes`` (+1, -1 or 0)."""
-    accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
-    for _ in range(_EM_ROUNDS):
-        good = posteriors(votes, accuracies)[:, None]
-        right = counts @ ((votes > 0) * good + (votes < 0) * (1 - good))
-        cast = counts @ np.abs(votes)
-        accuracies = (right + _PRIOR_VOTES * _PRIOR_ACCURACY) / (cast + _PRIOR_VOTES)
-    return accuracies
 
+def fit_label_model(voted: np.ndarray, counts: np.ndarray, votes: np.ndarray) -> LabelModel:
+    """Expectation-maximisation after Dawid and Skene, starting from the majority.
 
-def posteriors(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
-    """The probability of good quality, from even odds, if labellers err independently."""
-    return _logistic(votes @ np.log(accuracies / (1 - accuracies)))
+    A row of ``voted`` says which labellers cast their ``votes`` on ``counts`` documents.
+    """
+    good = _logistic(2.0 * (voted @ votes))
+    for _ in range(_EM_ROUNDS):
+        members = np.stack([1 - good, good]) * counts
+        totals = members.sum(axis=1) + 2
+        model = LabelModel(totals / totals.sum(), (members @ voted + 1) / totals[:, None])
+        good = model.posteriors(voted)
+    return model
 
 
 def _sample(ballots: DataFrame, max_rows: int, max_features: int) -> DataFrame:
