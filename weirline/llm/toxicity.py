@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.frames import materialize
@@ -238,12 +238,19 @@ def _log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(lexicon: Lexicon, scans: DataFrame) -> ToxicityModel:
-    """Fit the tail of clean texts' segments, and then the labels' odds to the surprises."""
-    weight, total = F.col("weight"), F.aggregate("scores", F.lit(0.0), lambda a, b: a + b)
-    sums = (F.sum(weight * value) for value in (F.col("words"), F.size("scores"), total))
-    words, segments, score = (value or 0 for value in scans.where("not toxic").agg(*sums).first())
-    # One imaginary segment of score 1 gives the decay of exact log-odds where none was seen.
-    model = ToxicityModel(lexicon, (segments + 1) / (words + 1), (segments + 1) / (score + 1))
+    """Fit the tail of clean texts' segments, and then the labels' odds to the surprises.
+
+    The tail is a shifted exponential, fitted by its moments. Exact log-odds would have a decay of
+    1, and no segment far above the logarithm of all words, so such segments betray wrong labels.
+    """
+    clean, weight, score = scans.where("not toxic"), F.col("weight"), F.col("score")
+    words = (clean.agg(F.sum(weight * F.col("words"))).first()[0] or 0) + 1
+    chance = clean.select(weight, F.explode("scores").alias("score")).where(score < math.log(words))
+    moments = chance.agg(*(F.sum(weight * score**power) for power in range(3))).first()
+    segments, total, squares = (moment or 0 for moment in moments)
+    mean = total / segments if segments else 1
+    scale = math.sqrt(max(1, (squares - mean * total) / (segments + 1)))
+    model = ToxicityModel(lexicon, (segments + 1) / words * math.exp(mean / scale - 1), 1 / scale)
 
     def surprises(batch: pa.RecordBatch) -> dict:
         values = map(model.surprise, batch["scores"].to_pylist(), batch["words"].to_pylist())
