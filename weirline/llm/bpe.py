@@ -1,12 +1,11 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
 Merging is the costly part of BPE, and a corpus repeats its words. So every distinct word is encoded
-once, and its ids are joined back to the places where it stands. The frequent words, which would be
-hot keys, are a bounded broadcast; the rare ones are joined by a shuffle.
+once, and its ids are joined back to the positions where it stands. The frequent words, which would
+be hot keys, are a bounded broadcast. For the others, blocks of documents send their distinct words
+to hash buckets, which encode them and reply in the order asked.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,20 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weirline.llm import ragged
-from weirline.llm.rows import keyed, map_slices, most_frequent, share_library, texts_of
+from weirline.llm.rows import keyed, map_slices, most_frequent, texts_of
 from weirline.llm.vocabulary import Vocabulary, split_words
+from weirline.llm.words import hash_strings
 
-# These bound the broadcast. They decide where a word is looked up, never what its ids are.
-MAX_FREQUENT_WORDS = 1 << 19
-MAX_FREQUENT_WORD_BYTES = 32
+# These choose and bound the broadcast. They decide where a word is looked up, never its ids.
+MAX_FREQUENT_WORDS = 1 << 18
+_FREQUENT_WORD_BYTES = 32
+_SAMPLE_BYTES = 160 << 20
 
-_TEXT_SLICE_BYTES = 8 << 20
-_RANK_SLICE_BYTES = 1 << 20
-_PIECES_PER_SLICE = 1 << 19
+BLOCK_BYTES = 8 << 20
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, max_frequent_words: int = MAX_FREQUENT_WORDS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    max_frequent_words: int = MAX_FREQUENT_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row, and ``id_bytes`` as little-endian 32-bit numbers.
 
@@ -36,126 +38,125 @@ def encode(
     or empty text has none. Repeated rows and null ids are kept.
     """
     texts = keyed(texts_of(docs))
-    frequent = word_table(_frequent_words(texts, max_frequent_words), vocabulary).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    table = docs.sparkSession.sparkContext.broadcast(
-        {name: frequent[name].combine_chunks() for name in ("word", "ids")}
+    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
+    block_count = size // block_bytes + 1
+    sample = texts.sample(min(1.0, _SAMPLE_BYTES / size), seed=1)
+    frequent = docs.sparkSession.sparkContext.broadcast(
+        _frequent_words(sample, vocabulary, max_frequent_words)
     )
 
     def locate(batch: pa.RecordBatch) -> dict:
-        """Every word's rank among the frequent ones, or 0 and a place in the rare list."""
-        words = split_words(batch["text"])
-        ranks = pc.index_in(words.distinct, table.value["word"]).fill_null(-1).to_numpy() + 1
-        ranks = ranks[words.index]
-        rare = words.distinct.take(words.index[ranks == 0])
-        return {
-            "key": batch["key"],
-            "doc_id": batch["doc_id"],
-            "ranks": ragged.pack(ranks, words.bounds),
-            "rare": ragged.to_lists(rare, ragged.bounds_of(ranks == 0)[words.bounds]),
-        }
-
-    def splice(batch: pa.RecordBatch) -> dict:
-        ranks, bounds = ragged.unpack(batch["ranks"])
-        known = table.value["ids"]
-        rare = batch["rare_ids"].flatten().cast(known.type)
-        ranks[ranks == 0] = len(known) + 1 + np.arange(len(rare))
+        """Every word's rank among the frequent ones. The others get 0 and are spelled out."""
+        words, bounds = split_words(batch["text"])
+        ranks = pc.index_in(words, frequent.value["word"]).fill_null(-1).to_numpy() + 1
+        rare = np.flatnonzero(ranks == 0)
+        spelled = _spell(words.take(rare), np.searchsorted(rare, bounds))
+        return {"key": batch["key"], "doc_id": batch["doc_id"], "ranks": ragged.pack(ranks, bounds), **spelled}
+
+    def ask(block: pa.Table) -> pa.Table:
+        words, buckets, _ = _rare_words(block, block_count)
+        buckets, bounds = ragged.runs(buckets)
+        sender = pa.repeat(block["block"][0], len(buckets))
+        return pa.table({"block": sender, "bucket": buckets, **_spell(words, bounds)})
+
+    def reply(requests: pa.Table) -> pa.Table:
+        words, bounds = _read_spelled(requests)
+        words = pc.dictionary_encode(words)
+        ids, id_bounds = ragged.from_lists(vocabulary.encode(words.dictionary).take(words.indices))
+        packed = ragged.pack(ids.to_numpy(), id_bounds[bounds]), ragged.pack(np.diff(id_bounds), bounds)
+        return pa.table([requests["block"], requests["bucket"], *packed], ["block", "bucket", "ids", "counts"])
+
+    def splice(block: pa.Table, replies: pa.Table) -> pa.Table:
+        replies, known = replies.sort_by("bucket"), frequent.value["ids"]
+        rare_ids, counts = (ragged.unpack(replies[name])[0] for name in ("ids", "counts"))
+        rare = ragged.to_lists(rare_ids, ragged.bounds_of(counts)).cast(known.type)
+        ranks, bounds = ragged.unpack(block["ranks"])
+        ranks[ranks == 0] = len(known) + 1 + _rare_words(block, block_count)[2]
         ids, word_bounds = ragged.from_lists(pa.concat_arrays([known, rare]).take(ranks - 1))
-        return {
-            "doc_id": batch["doc_id"],
-            "ids": ragged.to_lists(ids, word_bounds[bounds]),
-            "id_bytes": ragged.to_binary(ids.to_numpy().astype("<u4"), word_bounds[bounds]),
-        }
-
-    schema = "key long, doc_id long, ranks binary, rare array<string>"
-    located = map_slices(texts, locate, schema, slice_bytes=_TEXT_SLICE_BYTES).repartition("key")
-    # An Arrow task reads all columns, so this branch shares the shuffle above with the last one.
-    places = map_slices(located, _rare_places, "key long, place int, word string", "ranks")
-    rare_ids = (
-        places.join(word_table(places.select("word").distinct(), vocabulary), "word")
-        .repartition("key")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("rare_ids"))
-    )
-    return map_slices(
-        located.join(rare_ids, "key", "left"),
-        splice,
-        "doc_id long, ids array<int>, id_bytes binary",
-        "ranks",
-        _RANK_SLICE_BYTES,
+        return pa.table(
+            {
+                "doc_id": block["doc_id"],
+                "ids": ragged.to_lists(ids, word_bounds[bounds]),
+                "id_bytes": ragged.to_binary(ids.to_numpy().astype("<u4"), word_bounds[bounds]),
+            }
+        )
+
+    spelled = "letters binary, lengths binary"
+    schema = f"key long, doc_id long, ranks binary, {spelled}"
+    located = map_slices(texts, locate, schema, slice_bytes=BLOCK_BYTES)
+    blocks = located.withColumn("block", F.pmod(F.xxhash64("key"), block_count)).groupBy("block")
+    replies = (
+        blocks.applyInArrow(ask, f"block long, bucket long, {spelled}")
+        .groupBy("bucket")
+        .applyInArrow(reply, "block long, bucket long, ids binary, counts binary")
     )
-
-
-def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``ids`` of every ``word``."""
-
-    @F.arrow_udf("array<int>")
-    def ids_of(batch: pa.Array) -> pa.Array:
-        return vocabulary.encode(batch)
-
-    share_library(words.sparkSession)
-    return words.withColumn("ids", ids_of("word"))
+    schema = "doc_id long, ids array<int>, id_bytes binary"
+    return blocks.cogroup(replies.groupBy("block")).applyInArrow(splice, schema)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace the column ``ids`` by the ``text`` that it stands for, special tokens included.
 
     Null and unknown ids are skipped, and no ids give the empty text. All other columns are kept.
-    The pieces are as many as the vocabulary has, so they are broadcast and nothing is shuffled.
+    The table of pieces is no larger than the vocabulary, so it is broadcast, and tasks join their
+    ids to it a whole batch at a time.
     """
-    spark, others = rows.sparkSession, rows.drop("ids", "text")
-    tokens = rows.select(
-        F.struct(others["*"]).alias("row"), F.posexplode_outer("ids").alias("place", "id")
-    )
-    is_first = F.coalesce("place", F.lit(0)) == 0
-    # A broadcast join streams its left side, so each row's pieces stay together and in order.
-    pieces = tokens.join(F.broadcast(spark.createDataFrame(vocabulary.pieces())), "id", "left")
-    pieces = pieces.select(F.when(is_first, F.array("row")).alias("head"), "piece")
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_rows(batches):
-            starts = np.flatnonzero(batch["head"].is_valid())
-            bounds = ragged.bounds_of(np.asarray(batch["piece"].is_valid()))[[*starts, -1]]
-            lists = ragged.to_lists(batch["piece"].drop_null(), bounds)
-            texts = vocabulary.finish(pc.binary_join(lists, vocabulary.separator))
-            yield pa.record_batch({"row": batch["head"].flatten(), "text": texts})
-
-    share_library(spark)
+    table = rows.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+
+    def join(batch: pa.RecordBatch) -> dict:
+        ids, bounds = ragged.from_lists(batch["ids"])
+        matches = pc.index_in(ids, table.value["id"])
+        bounds = ragged.bounds_of(np.asarray(matches.is_valid()))[bounds]
+        pieces = ragged.to_lists(table.value["piece"].take(matches.drop_null()), bounds)
+        return {"row": batch["row"], "text": vocabulary.join_pieces(pieces)}
+
+    others = rows.drop("ids", "text")
     schema = StructType([StructField("row", others.schema), StructField("text", StringType())])
-    return pieces.mapInArrow(gather, schema).select("row.*", "text")
+    rows = rows.select(F.struct(others["*"]).alias("row"), F.col("ids").cast("array<int>"))
+    return map_slices(rows, join, schema, "ids").select("row.*", "text")
 
 
-def _frequent_words(texts: DataFrame, limit: int) -> DataFrame:
-    """The most frequent of the words that some slice of the corpus holds more than once."""
+def _frequent_words(sample: DataFrame, vocabulary: Vocabulary, limit: int) -> dict[str, pa.Array]:
+    """The most frequent ``word``s that a slice of the sample repeats, in order, with ``ids``."""
 
     def repeated(batch: pa.RecordBatch) -> dict:
-        words = split_words(batch["text"])
-        counts = np.bincount(words.index, minlength=len(words.distinct))
-        is_short = pc.binary_length(words.distinct).to_numpy() <= MAX_FREQUENT_WORD_BYTES
-        chosen = np.flatnonzero(is_short & (counts > 1))
-        return {"word": words.distinct.take(chosen), "count": counts[chosen]}
-
-    counts = map_slices(
-        texts.select("text"), repeated, "word string, count long", slice_bytes=_TEXT_SLICE_BYTES
-    )
-    return most_frequent(counts.groupBy("word").agg(F.sum("count").alias("count")), limit)
-
-
-def _rare_places(batch: pa.RecordBatch) -> dict:
-    words, bounds = ragged.from_lists(batch["rare"])
-    keys = batch["key"].take(ragged.row_numbers(bounds))
-    return {"key": keys, "place": ragged.places(bounds).astype(np.int32), "word": words}
-
-
-def _whole_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches of pieces so that each begins at a ``head`` and ends before one."""
-    held, size = [], 0
-    for batch in batches:
-        if size >= _PIECES_PER_SLICE and batch["head"].null_count < len(batch):
-            start = pc.index(batch["head"].is_valid(), True).as_py()
-            yield pa.concat_batches([*held, batch[:start]])
-            held, size, batch = [], 0, batch[start:]
-        held.append(batch)
-        size += len(batch)
-    if size:
-        yield pa.concat_batches(held)
+        words, counts = pc.value_counts(split_words(batch["text"])[0]).flatten()
+        is_short = pc.binary_length(words).to_numpy() <= _FREQUENT_WORD_BYTES
+        chosen = np.flatnonzero(is_short & (counts.to_numpy() > 1))
+        return {"word": words.take(chosen), "count": counts.take(chosen)}
+
+    def with_ids(batch: pa.RecordBatch) -> dict:
+        return {"word": batch["word"], "count": batch["count"], "ids": vocabulary.encode(batch["word"])}
+
+    schema = "word string, count long"
+    counts = map_slices(sample.select("text"), repeated, schema, slice_bytes=BLOCK_BYTES)
+    words = most_frequent(counts.groupBy("word").agg(F.sum("count").alias("count")), limit)
+    table = map_slices(words, with_ids, f"{schema}, ids array<int>", "word").toArrow()
+    table = table.sort_by([("count", "descending"), ("word", "ascending")])
+    return {name: table[name].combine_chunks() for name in ("word", "ids")}
+
+
+def _rare_words(block: pa.Table, bucket_count: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """A block's distinct rare words, their buckets, and which of them stands at each position.
+
+    The order does not depend on that of the rows, so it is the same when a task runs again.
+    """
+    words = pc.dictionary_encode(_read_spelled(block)[0])
+    hashes = hash_strings(words.dictionary) >> 32
+    by_hash = [("hash", "ascending"), ("word", "ascending")]
+    order = pc.sort_indices(pa.record_batch({"hash": hashes, "word": words.dictionary}), by_hash)
+    buckets = (hashes[order] * bucket_count >> 32).astype(np.int64)
+    return words.dictionary.take(order), buckets, np.argsort(order)[words.indices]
+
+
+def _spell(words: pa.Array, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Rows of words as their joined ``letters`` and their ``lengths``, which shuffle compactly."""
+    letters, offsets = ragged.from_binary(words)
+    lengths = ragged.pack(np.diff(offsets), bounds)
+    return {"letters": ragged.to_binary(letters, offsets[bounds]), "lengths": lengths}
+
+
+def _read_spelled(rows: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    lengths, bounds = ragged.unpack(rows["lengths"])
+    words = ragged.to_binary(ragged.from_binary(rows["letters"])[0], ragged.bounds_of(lengths))
+    return words.view(pa.string()), bounds

@@ -26,16 +26,16 @@ _RANKS_PER_PAGE = 32
 
 
 def cut_pieces(encoded: DataFrame, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """End every document (``doc_id``, ``ids``) with ``end_id``, and cut those that cannot fit.
+    """End every document (``doc_id``, ``id_bytes``) with ``end_id``, and cut those too long.
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, and its
     ``id_bytes`` as little-endian 32-bit numbers. Without ids, a document is just its end.
     """
 
     def cut(batch: pa.RecordBatch) -> dict:
-        ids, bounds = ragged.from_lists(batch["ids"])
-        ids = np.insert(ids.to_numpy().astype("<u4"), bounds[1:], end_id)
-        lengths = np.diff(bounds) + 1
+        data, offsets = ragged.from_binary(batch["id_bytes"])
+        ids = np.insert(data.view("<u4"), offsets[1:] // 4, end_id)
+        lengths = np.diff(offsets) // 4 + 1
         pieces = ragged.bounds_of(-(-lengths // capacity))
         document, piece = ragged.row_numbers(pieces), ragged.places(pieces)
         length = np.minimum(lengths[document] - piece * capacity, capacity)
@@ -48,7 +48,8 @@ def cut_pieces(encoded: DataFrame, end_id: int, capacity: int = CAPACITY) -> Dat
         }
 
     schema = "doc_id long, piece int, start long, length long, id_bytes binary"
-    return map_slices(encoded.select(F.col("doc_id").cast("long"), "ids"), cut, schema, "ids")
+    documents = encoded.select(F.col("doc_id").cast("long"), "id_bytes")
+    return map_slices(documents, cut, schema, "id_bytes")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirline.frames import materialize
 from weirline.session import is_local
@@ -69,7 +70,7 @@ def share_library(spark: SparkSession) -> None:
 def map_slices(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], dict],
-    schema: str,
+    schema: str | StructType,
     sized_by: str = "text",
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:

@@ -8,10 +8,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from weirline.llm import ragged
-from weirline.llm.words import Words
 
 _SPACES = b" \t\n\v\f\r"
 _MARKS = b".,!?;:#$%&*"
@@ -49,9 +49,8 @@ class Vocabulary:
             raise ValueError(f"{file} has the unsupported decoder {decoder['type']}")
         added = vocabulary.tokenizer.get_added_tokens_decoder().values()
         probe = pa.array([_PROBE + "".join(f"a {token.content} b" for token in added)])
-        words = split_words(probe)
-        by_word = vocabulary.encode(words.distinct).take(words.index)
-        if by_word.flatten() != vocabulary.encode(probe).flatten():
+        words, _ = split_words(probe)
+        if vocabulary.encode(words).flatten() != vocabulary.encode(probe).flatten():
             raise ValueError(f"{file} has tokens that reach across words")
         return vocabulary
 
@@ -59,11 +58,6 @@ class Vocabulary:
     def tokenizer(self) -> Tokenizer:
         return _load(self.definition)
 
-    @property
-    def separator(self) -> str:
-        """What stands between pieces in a decoded text."""
-        return "" if self.tokenizer.decoder else " "
-
     def encode(self, words: pa.Array) -> pa.ListArray:
         texts, ids = words.to_numpy(zero_copy_only=False).tolist(), []
         for start in range(0, len(texts), _WORDS_PER_CALL):
@@ -71,35 +65,39 @@ class Vocabulary:
             ids += [e.ids for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    def pieces(self) -> pa.Table:
+    def pieces(self) -> pa.RecordBatch:
         """Every ``id`` with its ``piece``, special tokens included."""
         ids = self.tokenizer.get_vocab(with_added_tokens=True)
-        return pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)})
+        return pa.record_batch({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)})
 
-    def finish(self, joined_pieces: pa.Array) -> pa.Array:
-        """Turn byte-level pieces back into characters, if the tokenizer asks for that."""
+    def join_pieces(self, pieces: pa.ListArray) -> pa.Array:
+        """Every list of pieces as text: through the tokenizer's decoder, or else with spaces."""
         decoder = self.tokenizer.decoder
         if not decoder:
-            return joined_pieces
-        return pa.array([decoder.decode([text]) for text in joined_pieces.to_pylist()], pa.string())
+            return pc.binary_join(pieces, " ")
+        joined = pc.binary_join(pieces, "").to_pylist()
+        return pa.array([decoder.decode([text]) for text in joined], pa.string())
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts where a BPE pre-tokenizer is sure to cut: before spaces and punctuation marks.
 
-    A word keeps the white space before it, so the words of a text add up to the text.
+    Returns the words and the bounds of the texts. A word keeps the white space before it, so the
+    words of a text add up to the text.
     """
     data, offsets = ragged.from_binary(texts)
-    cuts = np.flatnonzero(_ALLOWS[data[:-1]] & _BREAKS[data[1:]]) + 1
+    allows, breaks = (np.frombuffer(data.tobytes().translate(t), np.uint8) for t in (_ALLOWS, _BREAKS))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = allows[:-1] & breaks[1:]
     # Of the characters beyond ASCII, only Latin-1 letters are known to be letters.
-    last, before = data[cuts - 1], data[cuts - 2]
+    doubtful = np.flatnonzero(is_cut[1:] & (data > 127)) + 1
+    last, before = data[doubtful - 1], data[doubtful - 2]
     is_letter = (before == 0xC3) & (last != 0x97) & (last != 0xB7)
-    ends_word = (_BREAKS[data[cuts]] == _SPACE) & ~np.isin(before, _WIDE_SPACE_BYTES)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[cuts[(last < 128) | is_letter | ends_word]] = is_cut[offsets] = True
+    ends_word = (breaks[doubtful] == _SPACE) & ~np.isin(before, _WIDE_SPACE_BYTES)
+    is_cut[doubtful] = is_letter | ends_word
+    is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = ragged.to_binary(data, cuts).view(pa.string())
-    return Words.from_lists(ragged.to_lists(words, np.searchsorted(cuts, offsets)))
+    return ragged.to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
 @lru_cache(maxsize=2)
