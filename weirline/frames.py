@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from weirline.folders import scratch_folder
 from weirline.session import defaults
 
+# With a writer open per folder, tasks need not sort their rows by folder.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def stack(*parts: DataFrame) -> DataFrame:
     """The union by column name, with nulls for missing columns."""
@@ -51,8 +54,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Cut the lineage with a table in the shared folder, which outlives any executor."""
-    table = scratch_folder(rows.sparkSession) / "rows"
-    rows.write.parquet(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
+    spark = rows.sparkSession
+    table = scratch_folder(spark) / "rows"
+    with defaults(spark, UNSORTED_WRITES if partition_by else {}):
+        rows.write.partitionBy(*partition_by).parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.path)

@@ -40,7 +40,8 @@ def sensor_series(history: DataFrame, labels: Sequence[str] = ()) -> Series:
     """Each sensor's readings, once each, in order of time and then of loading."""
     prepare = partial(usable_rows, labels=labels)
     order = ["at_us", "reading_id"]
-    return Series.over(history, keys=SENSOR, order=order, prepare=prepare).distinct()
+    series = Series.over(history, keys=SENSOR, order=order, prepare=prepare, is_costly=True)
+    return series.distinct()
 
 
 def with_centre_and_spread(readings: Series) -> Series:

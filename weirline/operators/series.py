@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from weirline.frames import materialize
 from weirline.operators.skew import Prepare, Slices
 
-_SLICE = "_slice"
+_SLICE, _HOT = "_slice", "_is_hot"
 
 
 @dataclass
@@ -135,11 +135,23 @@ class Series:
 
     def __init__(self, rows: DataFrame, slices: Slices, is_shuffled: bool = False):
         if slices.has_hot_keys and _SLICE not in rows.columns:
-            rows = slices.assign(rows, _SLICE)
+            rows = slices.assign(rows, _SLICE).withColumn(_HOT, slices.is_hot())
         self._rows = rows
         self._slices = slices
         self._is_shuffled = is_shuffled
-        self._group = [*slices.keys, _SLICE] if slices.has_hot_keys else list(slices.keys)
+        self._group = [*slices.keys, _SLICE, _HOT] if slices.has_hot_keys else list(slices.keys)
+
+    @classmethod
+    def of(cls, rows: DataFrame, slices: Slices, is_costly: bool = False) -> "Series":
+        """The series in ``rows``.
+
+        Every scan reads the rows of hot keys once more for their summaries. Where that
+        ``is_costly``, the rows are stored first, those of hot keys in a folder of their own.
+        """
+        series = cls(rows, slices)
+        if is_costly and slices.has_hot_keys:
+            return cls(materialize(series._rows, _HOT), slices)
+        return series
 
     @classmethod
     def over(
@@ -148,14 +160,15 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         prepare: Prepare = lambda rows: rows,
+        is_costly: bool = False,
     ) -> "Series":
         """The series in ``prepare(*sources)``."""
         slices = Slices.find(*sources, keys=keys, order=order, prepare=prepare)
-        return cls(prepare(*sources), slices)
+        return cls.of(prepare(*sources), slices, is_costly)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
+        return self._rows.drop(_SLICE, _HOT)
 
     def with_columns(self, **columns: Column) -> "Series":
         return Series(self._rows.withColumns(columns), self._slices, self._is_shuffled)
@@ -212,7 +225,7 @@ class Series:
         middle = F.when(F.col("_place") == _half(F.col(size)), F.col(value))
         rows = self._shuffled().withColumns(ranks).withColumn(name, F.max(middle).over(whole))
         if self._slices.has_hot_keys:
-            hot = self._rows.where(self._slices.is_hot() & F.col(value).isNotNull())
+            hot = self._rows.where(F.col(_HOT) & F.col(value).isNotNull())
             rows = self._attach(rows, materialize(_medians_by_count(hot, keys, value)), keys)
             rows = rows.withColumns(
                 {name: F.coalesce(f"_hot_{value}", name), size: F.coalesce("_hot_size", size)}
@@ -250,7 +263,7 @@ class Series:
         order = self._slices.order
         position = F.struct(*order) if len(order) > 1 else F.col(order[0])
         summaries = (
-            self._rows.where(self._slices.is_hot())
+            self._rows.where(F.col(_HOT))
             .groupBy(self._group)
             .agg(*(fold.summary(position).alias(name) for name, fold in folds.items()))
         )

@@ -75,7 +75,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages: silences of over an hour and over three times the sensor's median interval."""
     history = stored.measurement_history(spark, data_dir)
     gaps = (
-        Series.over(history, keys=SENSOR, order=["at_us"], prepare=usable_rows)
+        Series.over(history, keys=SENSOR, order=["at_us"], prepare=usable_rows, is_costly=True)
         .merge_ties(F.count("*").alias("rows"))
         .scan(next_us=following(F.col("at_us")))
         .with_columns(gap_us=F.col("next_us") - F.col("at_us"))
