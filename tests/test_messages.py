@@ -184,6 +184,14 @@ def test_enriched_messages_lose_nothing_and_foreign_ones_are_rejected(spark, tmp
     assert dict(rows(quarantine.select("payload", "reason"))) == foreign
 
 
+def test_numeric_coordinates_come_back_as_written(spark):
+    deep = "[" * 1200 + "]" * 1200
+    payloads = ['{"code":"A","location":{"lat":0.00012,"lon":43.10}}', f'{{"code":"B","note":{deep}}}']
+    messages = spark.createDataFrame([(1, None, payload) for payload in payloads], schemas.RECORD)
+    decoded = decoding.decode_enriched(messages).select("code", "location.*", "reason")
+    assert rows(decoded) == [("A", "0.00012", "43.10", None), ("B", None, None, "unknown_field")]
+
+
 def test_strict_mode_names_the_unusable_record(spark, tmp_path):
     data = write_tables(tmp_path, measurement_log=[measurement(1, "A", 1)])
     assert rows(record_quarantine(spark, data, strict=True)) == []

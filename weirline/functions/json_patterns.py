@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # Tokens of RFC 8259. All loops are possessive, so matching takes linear time and no stack.
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+STRING = f'"{_STRING_BODY}"'
 _VALUE_END = r"(?=\s*+[,\]}])"
 
 # A string without escapes, or a number without an exponent.

@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline.frames import evaluate_once
-from weirline.functions.json_patterns import ends_at_first_brace, may_hold_number, quote_numbers
+from weirline.functions.json_patterns import (
+    STRING,
+    ends_at_first_brace,
+    may_hold_number,
+    quote_numbers,
+)
 
 STRICT_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -26,6 +31,9 @@ STRICT_OPTIONS = {
 # What the parser makes of -0, of a number with a fraction or exponent, and of one beyond a double.
 _REWRITTEN_NUMBER = r'\A(?:0\z|-?[0-9]++\.|"?-?Infinity)'
 
+# JSON types by the character with which their values start. All others are numbers.
+_KINDS = {'"': "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
+
 
 def with_text_fields(
     messages: DataFrame, names: Sequence[str], numeric: Sequence[str] = ()
@@ -52,17 +60,32 @@ def with_text_fields(
     )
 
 
-def json_kind(value: Column) -> Column:
-    """The JSON type of a variant."""
-    start = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
-    return (
-        F.when(start == '"', "string")
-        .when(start == "{", "object")
-        .when(start == "[", "array")
-        .when(start == "n", "null")
-        .when(start.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+def top_level_fields(text: Column) -> Column:
+    """The ``field_name`` and ``json_kind`` of each field of an object that is well-formed.
+
+    This counts brackets, since Spark's parser cannot return values that are deeply nested.
+    """
+    # A token is a bracket, a string, or a field's name with the start of its value.
+    pattern = rf"{STRING}(?:\s*+:\s*+(?:{STRING}|.))?|[\[\]{{}}]"
+
+    def step(state: Column, token: Column) -> Column:
+        depth, fields, last = state["depth"], state["fields"], F.right(token, F.lit(1))
+        deeper = last.isin("{", "[").cast("int") - last.isin("}", "]").cast("int")
+        is_field = (depth == 1) & token.startswith('"')
+        fields = F.when(is_field, F.array_append(fields, token)).otherwise(fields)
+        return F.struct((depth + deeper).alias("depth"), fields.alias("fields"))
+
+    def describe(token: Column) -> Column:
+        quoted = F.concat(F.lit("["), F.regexp_substr(token, F.lit(STRING)), F.lit("]"))
+        kinds = (F.when(token.endswith(start), kind) for start, kind in _KINDS.items())
+        return F.struct(
+            F.from_json(quoted, "array<string>")[0].alias("field_name"),
+            F.coalesce(*kinds, F.lit("number")).alias("json_kind"),
+        )
+
+    outside = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("fields"))
+    tokens = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.transform(F.aggregate(tokens, outside, step)["fields"], describe)
 
 
 def _may_be_rewritten(

@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from weirline import schemas
 from weirline.frames import evaluate_once, stack
 from weirline.functions.instants import PLAIN_INSTANT, parse_epoch_ms
-from weirline.functions.json_patterns import PLAIN_VALUE, is_plain_object, may_hold_text
-from weirline.functions.json_text import with_text_fields
+from weirline.functions.json_patterns import (
+    PLAIN_VALUE,
+    is_plain_object,
+    may_hold_text,
+    quote_numbers,
+)
+from weirline.functions.json_text import STRICT_OPTIONS, with_text_fields
 from weirline.functions.numbers import cut_if_fitting, decimal_value
 
 _BALANCE_NUMBERS = ("count", "measuring")
@@ -53,9 +58,12 @@ def decode_balances(log: DataFrame) -> DataFrame:
 
 def decode_enriched(messages: DataFrame) -> DataFrame:
     """Unlike the inputs, enriched messages have a closed format: an unknown field rejects one."""
-    options = {"columnNameOfCorruptRecord": "misshapen"}
-    nested = F.from_json("payload", "location map<string, string>, misshapen string", options)
-    structure = F.struct(F.json_object_keys("payload").alias("names"), nested.alias("nested"))
+    options = STRICT_OPTIONS | {"columnNameOfCorruptRecord": "misshapen"}
+    exact = quote_numbers(F.col("payload"))
+    nested = F.from_json(exact, "location map<string, string>, misshapen string", options)
+    # Spark gives no names beside a very deep value, which none of the known fields has.
+    names = F.coalesce(F.json_object_keys("payload"), F.array(F.lit("too deep")))
+    structure = F.struct(names.alias("names"), nested.alias("nested"))
     fields = _with_balance_fields(messages)
     fields = evaluate_once(fields, "_structure", structure)
     members = F.col("_structure.nested.location")
@@ -102,14 +110,17 @@ def decode_labelled(log: DataFrame, *labels: str) -> DataFrame:
 
 
 def worth_decoding(log: DataFrame, *labels: str) -> DataFrame:
-    """A measurement log without most of the records that are usable but have none of the labels.
+    return log.where(is_worth_decoding(*labels))
+
+
+def is_worth_decoding(*labels: str) -> Column:
+    """False for most of the measurements that are usable but have none of the labels.
 
     Recognising a plainly usable message costs half as much as parsing it.
     """
     payload = F.col("payload")
     required = {"date_measuring": f'"{PLAIN_INSTANT}"', "measuring": PLAIN_VALUE}
-    may_be_wanted = may_hold_text(payload, labels)
-    return log.where(payload.isNull() | may_be_wanted | ~is_plain_object(payload, required))
+    return payload.isNull() | may_hold_text(payload, labels) | ~is_plain_object(payload, required)
 
 
 def flow_records(log: DataFrame) -> DataFrame:

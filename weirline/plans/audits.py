@@ -7,7 +7,7 @@ from weirline import schemas
 from weirline.frames import stack
 from weirline.functions.instants import HOUR_MS
 from weirline.functions.json_patterns import shape_of
-from weirline.functions.json_text import json_kind, with_text_fields
+from weirline.functions.json_text import top_level_fields, with_text_fields
 from weirline.functions.numbers import fits_int32, wrap_int32
 from weirline.operators import decoding
 from weirline.operators.balances import arrival_slices, flow_value, with_tallies
@@ -52,11 +52,12 @@ def balance_log_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each station's published count advances one by one, or repeats, rewinds and skips."""
 
     def counted(log: DataFrame) -> DataFrame:
-        return decoding.accepted(decoding.decode_balances(log)).where(F.col("count").isNotNull())
+        usable = decoding.accepted(decoding.decode_balances(log))
+        return usable.select("code", "log_offset", "count").dropna()
 
     log = stored.balance_log(spark, data_dir)
-    messages = Series.over(log, keys=["code"], order=["log_offset"], prepare=counted)
-    steps = messages.scan(count_before=previous(F.col("count"))).rows
+    counts = Series.over(log, keys=["code"], order=["log_offset"], prepare=counted, is_costly=True)
+    steps = counts.scan(count_before=previous(F.col("count"))).rows
     rise = F.col("count").cast("bigint") - F.col("count_before")
     return steps.groupBy("code").agg(
         F.count("*").alias("records"),
@@ -118,12 +119,11 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("log_offset").alias("last_offset"),
         )
     )
-    members = F.explode(F.from_json("payload", "map<string, variant>"))
     return (
         with_text_fields(shapes, [])
         .where("is_object")
-        .select("*", members.alias("field_name", "value"))
-        .groupBy("source_log", "field_name", json_kind(F.col("value")).alias("json_kind"))
+        .select("*", F.inline(top_level_fields(F.col("payload"))))
+        .groupBy("source_log", "field_name", "json_kind")
         .agg(
             F.sum("records").alias("records"),
             F.min("first_offset").alias("first_offset"),
@@ -137,7 +137,9 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     log = stored.measurement_log(spark, data_dir)
     measured_ms = F.col("epoch_ms")
     timed = decoding.by_record_key(decoding.decode_measurements(log)).where(measured_ms.isNotNull())
-    arrivals = Series(timed, arrival_slices(log)).scan(latest_ms=running_max(measured_ms)).rows
+    timed = timed.select("code", "log_offset", measured_ms, "received_at")
+    series = Series.of(timed, arrival_slices(log), is_costly=True)
+    arrivals = series.scan(latest_ms=running_max(measured_ms)).rows
     behind = F.col("latest_ms") - measured_ms
     delay = F.unix_millis("received_at") - measured_ms
     return arrivals.groupBy("code").agg(
