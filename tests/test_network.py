@@ -6,6 +6,7 @@ import random
 import pytest
 
 from tests.support import assert_matches_sql, measurement, registration, rows, write_tables
+from weirline.operators import linkage
 from weirline.plans import network, network_sql
 
 DEGREE_M = 6_371_000 * math.pi / 180
@@ -56,7 +57,10 @@ def test_a_chain_around_the_globe_is_one_cluster(spark, tmp_path):
 
 
 @pytest.mark.parametrize("bridge_m, sizes", [(4999.9, [1001]), (5000.1, [500, 501])])
-def test_one_close_pair_links_two_crowds(spark, tmp_path, bridge_m, sizes):
+@pytest.mark.parametrize("finest_m", [linkage.SMALLEST_BOX_M, 1000])
+def test_one_close_pair_links_two_crowds(spark, tmp_path, monkeypatch, bridge_m, sizes, finest_m):
+    monkeypatch.setattr(linkage, "SMALLEST_BOX_M", finest_m)
+
     def place(along_m: float, across_m: float) -> tuple[float, float]:
         scale = math.sqrt(2) * DEGREE_M
         return (along_m + across_m) / scale, (along_m - across_m) / scale

@@ -62,7 +62,15 @@ def _cell_links(stations: DataFrame, chord: float, side: float, group: Sequence[
         finer = _boxes(spots.join(nodes, nodes.columns, "semi"), side, group)
         found, doubtful = _compare(_parts_of(unsettled, finer, group), chord, group)
         links = links.union(found.distinct())
-    return links
+    if side > SMALLEST_BOX_M:
+        return links
+    # The grid can get no finer, so the spots of the boxes that are still in doubt are compared.
+    placed = spots.select(*group, "node", geo.cell_of(F.col("point"), side), "point")
+    for end in "ab":
+        on = [*group, end, f"cell_{end}"]
+        doubtful = doubtful.join(placed.toDF(*on, f"spot_{end}"), on)
+    close = doubtful.where(geo.chord_between(F.col("spot_a"), F.col("spot_b")) <= chord)
+    return links.union(close.select(links.columns).distinct())
 
 
 def _compare(pairs: DataFrame, chord: float, group: Sequence[str]) -> tuple[DataFrame, DataFrame]:
