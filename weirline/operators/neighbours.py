@@ -1,6 +1,6 @@
 """Exact neighbour searches on the globe. Stations are rows with a ``code`` and a ``point``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirline.frames import first_rows, materialize
@@ -12,14 +12,18 @@ _SLACK_M = 0.002
 
 
 def pairs_within(stations: DataFrame, reach_m: float) -> DataFrame:
-    """The pairs ``code_a`` < ``code_b`` that are at most ``reach_m`` apart."""
+    """The pairs ``code_a`` < ``code_b`` at most ``reach_m`` apart, with all columns of both."""
     side, point = 4 * reach_m, F.col("point")
-    around = F.explode(geo.cells_around(point, reach_m, side))
-    a = stations.select("code", "point", around).toDF("code_a", "point_a", "cell")
-    b = stations.select("code", "point", geo.cell_of(point, side)).toDF("code_b", "point_b", "cell")
+
+    def in_cells(end: str, cell: Column) -> DataFrame:
+        columns = (F.col(name).alias(f"{name}_{end}") for name in stations.columns)
+        return stations.select(*columns, cell.alias("cell"))
+
+    a = in_cells("a", F.explode(geo.cells_around(point, reach_m, side)))
+    b = in_cells("b", geo.cell_of(point, side))
     is_near = geo.distance_between(F.col("point_a"), F.col("point_b")) <= reach_m
     pairs = blocked_join(a, b, "cell", ids=("code_a", "code_b"))
-    return pairs.where((F.col("code_a") < F.col("code_b")) & is_near).select("code_a", "code_b")
+    return pairs.where((F.col("code_a") < F.col("code_b")) & is_near)
 
 
 def nearest_others(stations: DataFrame, count: int, reach_m: float) -> DataFrame:

@@ -1,9 +1,9 @@
 """The stations as a network on the map: grids, neighbours, clusters and alert areas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirline.frames import materialize
+from weirline.frames import evaluate_once, materialize
 from weirline.functions.instants import day_of_ms, day_of_us
 from weirline.functions.numbers import wrap_int32
 from weirline.operators.balances import tally_sums, with_tallies
@@ -66,24 +66,41 @@ def neighbour_flow_correlation(
     """
     # Rounding must not make the mean of equal values differ from day to day.
     mean = F.least(F.greatest(F.avg("measuring"), F.min("measuring")), F.max("measuring"))
-    days = materialize(
+    daily_flows = F.map_from_entries(F.collect_list(F.struct("day", "flow")))
+    stations = materialize(
         flow_rows(stored.measurement_history(spark, data_dir))
         .distinct()
         .groupBy("code", day_of_us(F.col("at_us")).alias("day"))
         .agg(mean.alias("flow"))
+        .groupBy("code")
+        .agg(daily_flows.alias("flows"))
+        .where(F.size("flows") >= min_days)
+        .join(located_stations(stored.registry_log(spark, data_dir)), "code")
+        .select("code", "point", "flows")
     )
-    regular = days.groupBy("code").count().where(F.col("count") >= min_days)
-    stations = located_stations(stored.registry_log(spark, data_dir)).join(regular, "code", "semi")
-    a, b = F.col("flow_a"), F.col("flow_b")
-    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
-    return (
-        pairs_within(materialize(stations), reach_m)
-        .join(days.toDF("code_a", "day", "flow_a"), "code_a")
-        .join(days.toDF("code_b", "day", "flow_b"), ["code_b", "day"])
-        .groupBy("code_a", "code_b")
-        .agg(
-            F.count("*").alias("common_days"),
-            F.when((F.min(a) < F.max(a)) & (F.min(b) < F.max(b)), pearson).alias("correlation"),
-        )
-        .where(F.col("common_days") >= min_days)
+    # Each station brings its days along, so a pair is settled where it is made, without a shuffle.
+    zipped = F.map_zip_with("flows_a", "flows_b", lambda _, a, b: F.struct(a.alias("a"), b.alias("b")))
+    common = F.filter(F.map_values(zipped), lambda day: day.a.isNotNull() & day.b.isNotNull())
+    days = F.col("days")
+    pairs = evaluate_once(pairs_within(stations, reach_m), "days", common)
+    pairs = pairs.where(F.size(days) >= max(min_days, 1))
+    pairs = evaluate_once(pairs, "means", F.array(*(_sum(days[end]) / F.size(days) for end in "ab")))
+
+    def deviations(end: int) -> Column:
+        return F.transform(days["ab"[end]], lambda flow: flow - F.col("means")[end])
+
+    def product(one: int, other: int) -> Column:
+        return _sum(F.zip_with(deviations(one), deviations(other), lambda a, b: a * b))
+
+    varies_a, varies_b = (F.array_min(days[end]) < F.array_max(days[end]) for end in "ab")
+    pearson = F.try_divide(product(0, 1), F.sqrt(product(0, 0)) * F.sqrt(product(1, 1)))
+    return pairs.select(
+        "code_a",
+        "code_b",
+        F.size(days).cast("bigint").alias("common_days"),
+        F.when(varies_a & varies_b, pearson).alias("correlation"),
     )
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
