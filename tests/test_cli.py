@@ -1,22 +1,17 @@
 """The command line."""
 
+import os
 import signal
 
 import pytest
 
 from tests.support import NOON, at, measurement, rows, write_tables
 from weirline import cli
+from weirline.sinks.tables import KeyedTable
 
 
 @pytest.fixture
-def handlers(monkeypatch) -> dict:
-    installed = {}
-    monkeypatch.setattr(signal, "signal", installed.__setitem__)
-    return installed
-
-
-@pytest.fixture
-def run(spark, tmp_path, monkeypatch, handlers):
+def run(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     log = [measurement(1, "A", 2.5), measurement(2, "A", None)]
     data = write_tables(tmp_path / "in", measurement_log=log)
@@ -35,10 +30,18 @@ def test_a_report_is_saved_under_its_name(spark, run, tmp_path):
     assert rows(saved) == [("A", 1, 2, NOON)]
 
 
-def test_a_stream_shows_its_result_and_listens_for_signals(run, handlers, capsys):
-    assert run("flow_balance_stream", "--show", "5") == 0
+@pytest.mark.parametrize("number", [signal.SIGINT, signal.SIGTERM])
+def test_a_live_stream_finishes_its_batch_on_a_signal(run, monkeypatch, capsys, number):
+    upsert, earlier_handler = KeyedTable.upsert, signal.getsignal(number)
+
+    def signal_then_upsert(*arguments):
+        os.kill(os.getpid(), number)
+        upsert(*arguments)
+
+    monkeypatch.setattr(KeyedTable, "upsert", signal_then_upsert)
+    assert run("flow_balance_stream", "--interval", "100 milliseconds", "--show", "5") == 0
     assert NOON in capsys.readouterr().out
-    assert set(handlers) == {signal.SIGINT, signal.SIGTERM}
+    assert signal.getsignal(number) is earlier_handler
 
 
 def test_a_jobs_parameters_are_options(spark, run, tmp_path):

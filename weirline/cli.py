@@ -4,9 +4,11 @@ import argparse
 import inspect
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,10 +56,21 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         source=TopicSource(options.from_broker, *broker) if options.from_broker else None,
         sink=TopicSink(options.to_broker, *broker) if options.to_broker else None,
     )
-    for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, lambda *_: settings.stop.set())
     parameters = _chosen_parameters(options)
-    return options.job(spark, options.input, options.output, settings, **parameters)
+    with _stopping_on_request(settings.stop):
+        return options.job(spark, options.input, options.output, settings, **parameters)
+
+
+@contextmanager
+def _stopping_on_request(stop: Event) -> Iterator[None]:
+    """For a while, SIGINT and SIGTERM set the event instead of ending the process."""
+    requests = (signal.SIGINT, signal.SIGTERM)
+    earlier = {request: signal.signal(request, lambda *_: stop.set()) for request in requests}
+    try:
+        yield
+    finally:
+        for request, handler in earlier.items():
+            signal.signal(request, handler)
 
 
 def _run_on_topics(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,7 +122,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
         default=StreamSettings.max_batch_bytes,
         help="about the most that one batch reads of a stored log",
     )
-    add("--replay-batches", type=int, default=0, help="replay stored logs in so many offset ranges")
+    add("--replay-batches", type=int, default=0, help="replay stored logs in so many ranges")
     add("--to-broker", metavar="SERVERS", help="also publish the job's messages to topics")
     _add_topic_options(command)
 
