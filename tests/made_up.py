@@ -39,6 +39,7 @@ def dirty_network(seed: int = 1) -> dict[str, list[tuple]]:
             (n, chance.randrange(len(history)), chance.choice([True, False, False, None]), START)
             for n in range(400)
         ],
+        "broker_records": _dump(chance),
     }
 
 
@@ -78,6 +79,23 @@ def _balance(chance, code, received) -> dict:
     }
 
 
+def _enriched(chance, code, received) -> dict:
+    odd = [None, "", "here", 5, [], {}, {"lat": 43.5, "lon": None}, {"lat": "1", "alt": None}]
+    location = _mostly(chance, {"lat": str(chance.randrange(9)), "lon": "-3"}, odd)
+    return _balance(chance, code, received) | {"location": location}
+
+
+def _dump(chance: random.Random) -> list[tuple]:
+    """Topics of three partitions, in which offsets can tie."""
+    topics = {"measurements": _measurement, "registry": _registration, "enriched": _enriched}
+    records = [
+        (topic, chance.randrange(3), offset // 9, *message)
+        for topic, fields_of in topics.items()
+        for offset, *message in _log(chance, 500, fields_of, hours=(0, 100))
+    ]
+    return [(number, *record) for number, record in enumerate(records)]
+
+
 def _log(chance: random.Random, size: int, fields_of, hours: tuple[int, int]) -> list[tuple]:
     records = []
     for offset in chance.sample(range(-50, 5 * size), size):

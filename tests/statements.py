@@ -20,6 +20,8 @@ from weirline.plans import (
     registry_sql,
     sensors,
     sensors_sql,
+    topics,
+    topics_sql,
 )
 from weirline.streaming import (
     alerts,
@@ -84,6 +86,8 @@ STATEMENTS = {
     sensors.measurement_outliers: sensors_sql.MEASUREMENT_OUTLIERS,
     sensors.reporting_gaps: sensors_sql.REPORTING_GAPS,
     sensors.stuck_sensors: sensors_sql.STUCK_SENSORS,
+    topics.enriched_daily_increments: topics_sql.ENRICHED_DAILY_INCREMENTS,
+    topics.topic_partition_audit: topics_sql.TOPIC_PARTITION_AUDIT,
     alerts.high_ph_alerts_stream: alerts_sql.HIGH_PH_ALERTS,
     alerts.high_ph_sessions_stream: alerts_sql.HIGH_PH_SESSIONS,
     alerts.silent_stations_stream: alerts_sql.SILENT_STATIONS,

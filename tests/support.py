@@ -29,6 +29,15 @@ TABLES = dict.fromkeys(schemas.LOGS, _LOG) | {
     schemas.READING_REVIEWS: pa.schema(
         dict(review_id=pa.int64(), reading_id=pa.int64(), faulty=pa.bool_(), reviewed_at=_TIME)
     ),
+    schemas.BROKER_RECORDS: pa.schema(
+        [
+            ("record_id", pa.int64()),
+            ("topic", pa.string()),
+            ("partition_id", pa.int32()),
+            ("partition_offset", pa.int64()),
+            *list(_LOG)[1:],
+        ]
+    ),
 }
 NOON = "2024-04-01T12:00:00Z"
 

@@ -2,46 +2,101 @@
 
 import json
 
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
 from tests.support import NOON, at, measurement, registration, rows, write_tables
 from weirline.plans.topics import republish_topics
-from weirline.sinks.broker import TopicSink
+from weirline.sinks.broker import Outbound, TopicSink
 from weirline.sources.broker import TopicSource, as_log
 from weirline.streaming.changelogs import enriched_updates_stream
 from weirline.streaming.job import StreamSettings
 from weirline.streaming.station_app import station_app_stream
+from weirline.streaming.tables import balance_registry_join_stream, registry_table_stream
 
 TOPIC = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-
-
-def topic_of(spark, records):
-    shaped = [(key and key.encode(), text.encode(), 0, n, time) for n, key, text, time in records]
+SOURCE, SINK = TopicSource("host:1"), TopicSink("host:1")
+
+# A's newer position has the smaller offset, in another partition. B's was sent with an old time.
+PARTITIONED_REGISTRY = (
+    [registration(900, "A", "January", "0", "2024-01-01")],
+    [
+        registration(5, "A", "April", "0", "2024-04-01"),
+        registration(6, "B", "first", "0", "2024-04-02"),
+        registration(7, "B", "backdated", "0", "2024-02-01"),
+    ],
+)
+
+
+def topic_of(spark, *partitions):
+    shaped = [
+        (key and key.encode(), text.encode(), partition, offset, time)
+        for partition, records in enumerate(partitions)
+        for offset, key, text, time in records
+    ]
     return spark.createDataFrame(shaped, TOPIC)
 
 
-def record_sends(monkeypatch) -> list[list[tuple]]:
+@pytest.fixture
+def sends(monkeypatch) -> list[list]:
+    """The records of every send, each task's in the order in which it would write them."""
     sends = []
 
     def send(sink, records):
-        sends.append(rows(records.select("topic", "key", "value")))
+        sends.append(records.withColumn("task", F.spark_partition_id()).collect())
 
     monkeypatch.setattr(TopicSink, "send", send)
     return sends
 
 
-def test_connector_options():
-    source = TopicSource("host:1", {"registry_log": "stations"}, {"maxOffsetsPerTrigger": "5"})
+@pytest.fixture
+def produce(spark, tmp_path, monkeypatch):
+    """Add records to a topic that streams read from files."""
+
+    def stream(_, spark, name):
+        return spark.readStream.schema(TOPIC).parquet(str(tmp_path / name))
+
+    def produce(name, *partitions):
+        topic_of(spark, *partitions).write.mode("append").parquet(str(tmp_path / name))
+
+    monkeypatch.setattr(TopicSource, "stream", stream)
+    return produce
+
+
+def messages(sends, topic) -> list[dict]:
+    return [json.loads(row.value) for sent in sends for row in sent if row.topic == topic]
+
+
+def located_counts(sends, topic="enriched_messages") -> list[tuple]:
+    return [(m["code"], m["count"], m["location"]["lat"]) for m in messages(sends, topic)]
+
+
+def test_reader_options():
+    source = TopicSource("host:1", {"registry_log": "stations"}, {"minPartitions": "5"})
     assert source.reader_options("registry_log") == {
         "kafka.bootstrap.servers": "host:1",
         "subscribe": "stations",
         "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": "5",
+        "minPartitions": "5",
     }
-    assert TopicSink("host:1").writer_options() == {
+    assert "maxOffsetsPerTrigger" in source.reader_options("measurement_log")
+
+
+def test_the_producer_settings_reach_the_writer(spark, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(DataFrameWriter, "format", lambda w, name: seen.update(format=name) or w)
+    monkeypatch.setattr(DataFrameWriter, "options", lambda w, **options: seen.update(options) or w)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda w: seen.update(saved=True))
+    SINK.publish(Outbound("feed", spark.sql("SELECT 'A' AS record_key, '{}' AS payload")))
+    assert seen == {
+        "format": "kafka",
         "kafka.bootstrap.servers": "host:1",
         "kafka.acks": "all",
         "kafka.retries": "3",
         "kafka.linger.ms": "1",
         "kafka.enable.idempotence": "true",
+        "saved": True,
     }
 
 
@@ -53,56 +108,78 @@ def test_offsets_are_unique_and_keep_each_partitions_order(spark):
     assert [record[1:] for record in log] == [(None, f"é{n}", at(NOON)) for n in range(4)]
 
 
-def test_topics_are_republished(spark, monkeypatch):
-    logs = {
-        "measurement_log": [measurement(1, "A", 2.5), measurement(2, None, 8, "pH")],
-        "registry_log": [registration(1, "A", "1", None)],
-        "balance_log": [(1, "A", '{"code":"A","count":9}', at(NOON))],
+def test_a_hot_key_is_sent_in_consecutive_waves(spark, sends):
+    key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 11 > 0 THEN string(id % 11) END AS record_key"
+    shuffled = spark.range(3000).orderBy(F.hash("id"))
+    shuffled = shuffled.selectExpr("id AS log_offset", key, "string(id) AS payload")
+    TopicSink("host:1", wave_rows=250).publish(Outbound("feed", shuffled, ["log_offset"]))
+    assert len(sends) == 4 and sum(map(len, sends)) == 3000
+    for key in (b"hot", b"7"):
+        waves = [[row for row in sent if row.key == key] for sent in sends]
+        assert all(len({row.task for row in wave}) == 1 and len(wave) < 270 for wave in waves)
+        numbers = [int(row.value) for wave in waves for row in wave]
+        assert numbers == sorted(numbers)
+
+
+def test_topics_are_republished(spark, monkeypatch, sends):
+    flow = [measurement(n, "A", 2.5) for n in (3, 1, 2)]
+    old = [(n, code, f'{{"code":"{code}","count":9}}', at(NOON)) for n, code in enumerate("AB")]
+    topics = {
+        "measurement_log": [[*flow, measurement(4, None, 8, "pH")]],
+        "registry_log": PARTITIONED_REGISTRY,
+        "balance_log": [old],
     }
-    monkeypatch.setattr(TopicSource, "read", lambda _, spark, name: topic_of(spark, logs[name]))
-    sends = record_sends(monkeypatch)
-    republish_topics(spark, TopicSource("host:1"), TopicSink("host:1", {"flow_feed": "flow"}))
-    balance = f'{{"code":"A","count":1,"measuring":2,"date_measuring":"{NOON}"}}'
-    assert sends[0] == [
-        ("balance_changelog", b"A", balance.encode()),
-        ("enriched_messages", b"A", b'{"code":"A","count":9,"location":{"lat":"1","lon":null}}'),
-        ("flow", b"A", logs["measurement_log"][0][2].encode()),
-        ("high_ph_feed", None, logs["measurement_log"][1][2].encode()),
+    monkeypatch.setattr(TopicSource, "read", lambda _, spark, name: topic_of(spark, *topics[name]))
+    republish_topics(spark, SOURCE, TopicSink("host:1", {"flow_feed": "flow"}))
+    assert messages(sends, "flow") == [json.loads(record[2]) for record in flow]
+    assert [message["measuring"] for message in messages(sends, "high_ph_feed")] == [8]
+    assert messages(sends, "balance_changelog") == [
+        {"code": "A", "count": n, "measuring": 2 * n, "date_measuring": NOON} for n in (1, 2, 3)
     ]
-
-
-def test_the_application_sends_a_stations_newest_balance_last(spark, tmp_path, monkeypatch):
-    log = [measurement(n, "A", 1) for n in range(3)]
-    registry = [registration(1, "A", "1", "1")]
-    data = write_tables(tmp_path, measurement_log=log, registry_log=registry)
-    sends = record_sends(monkeypatch)
-    station_app_stream(spark, data, settings=StreamSettings(sink=TopicSink("host:1")))
-    counts = [[(topic, json.loads(text).get("count")) for topic, _, text in sent] for sent in sends]
-    assert [sent for sent in counts if sent] == [
-        [("flow_feed", None)] * 3,
-        [("balance_changelog", 1), ("balance_changelog", 2)],
-        [("balance_changelog", 3)],
-        [("enriched_messages", 3)],
+    assert located_counts(sends) == [*(("A", n, "April") for n in (1, 2, 3)), ("B", 9, "backdated")]
+
+
+def test_a_stream_lets_the_newer_position_win_across_partitions(spark, tmp_path, produce):
+    def positions():
+        settings = StreamSettings(source=SOURCE)
+        table = registry_table_stream(spark, "unused", str(tmp_path / "out"), settings)
+        return rows(table.select("code", "latitude"))
+
+    produce("registry_log", *PARTITIONED_REGISTRY)
+    assert positions() == [("A", "April"), ("B", "backdated")]
+    produce("registry_log", [], [], [registration(0, "A", "May", "0", "2024-05-01")])
+    assert positions() == [("A", "May"), ("B", "backdated")]
+
+
+@pytest.mark.parametrize("every_change, counts", [(False, [30]), (True, range(1, 31))])
+def test_the_application_sends_a_stations_messages_in_order(
+    spark, tmp_path, sends, every_change, counts
+):
+    log = [measurement(n * 7 % 30, "A", 1) for n in range(30)]
+    write_tables(tmp_path, measurement_log=log[:15], registry_log=[registration(1, "A", "1", "1")])
+    data = write_tables(tmp_path, measurement_log=log[15:])
+    station_app_stream(spark, data, settings=StreamSettings(sink=SINK), every_change=every_change)
+    assert [m["count"] for m in messages(sends, "balance_changelog")] == list(range(1, 31))
+    assert located_counts(sends) == [("A", count, "1") for count in counts]
+
+
+def test_the_join_of_balances_and_registry_is_published(spark, tmp_path, sends):
+    def deliver(**logs):
+        data, settings = write_tables(tmp_path / "in", **logs), StreamSettings(sink=SINK)
+        balance_registry_join_stream(spark, data, str(tmp_path / "out"), settings)
+
+    deliver(balance_log=[(1, None, '{"code":"A","count":9}', at(NOON))])
+    deliver(registry_log=[registration(1, "A", "1", None), registration(2, "B", "2", None)])
+    deliver(balance_log=[(2, None, '{"code":"A","count":10}', at(NOON))])
+    assert [(row.key, row.value) for sent in sends for row in sent] == [
+        (b"A", b'{"code":"A","count":%d,"location":{"lat":"1","lon":null}}' % n) for n in (9, 10)
     ]
 
 
-def test_enriched_updates_go_from_topics_to_a_topic(spark, tmp_path, monkeypatch):
-    logs = {
-        "measurement_log": [measurement(n, "A", 1, received=f"2024-04-0{n}") for n in (2, 3)],
-        "registry_log": [registration(n, "A", str(n), "0", f"2024-04-0{n * n}") for n in (1, 2)],
-    }
-    for name, records in logs.items():
-        topic_of(spark, records).write.parquet(str(tmp_path / name))
-
-    def stream(_, spark, name):
-        return spark.readStream.schema(TOPIC).parquet(str(tmp_path / name))
-
-    monkeypatch.setattr(TopicSource, "stream", stream)
-    sends = record_sends(monkeypatch)
-    settings = StreamSettings(source=TopicSource("host:1"), sink=TopicSink("host:1"))
-    enriched_updates_stream(spark, "unused", settings=settings)
-    messages = [[json.loads(text) for *_, text in sent] for sent in sends]
-    assert [[(m["count"], m["location"]["lat"]) for m in sent] for sent in messages] == [
-        [(1, "1"), (2, "1")],
-        [(2, "2")],
-    ]
+def test_enriched_updates_go_from_topics_to_a_topic(spark, produce, sends):
+    produce("measurement_log", [measurement(n, "A", 1, received=f"2024-04-0{n}") for n in (2, 3)])
+    moves = [registration(9 - n, "A", str(n), "0", f"2024-04-0{n * n}") for n in (1, 2)]
+    produce("registry_log", moves[:1], moves[1:])
+    enriched_updates_stream(spark, "unused", settings=StreamSettings(source=SOURCE, sink=SINK))
+    wanted = [("A", 1, "1"), ("A", 2, "1"), ("A", 2, "2")]
+    assert located_counts(sends, "enriched_updates") == wanted

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.made_up import dirty_network
-from tests.support import assert_matches_sql, rows, write_tables
+from tests.support import assert_matches_sql, measurement, rows, write_tables
 from weirline import schemas
 from weirline.folders import Folder
 from weirline.plans import loads, loads_sql, registry_sql
@@ -22,11 +22,24 @@ def load(spark, tmp_path):
     return load
 
 
-def test_balances_merge_each_measurement_once(load, dirty_dir):
-    log = sorted(MEASUREMENTS)
-    load(loads.balance_merge, measurement_log=log[:40], balance_log=NETWORK["balance_log"])
-    load(loads.balance_merge, measurement_log=log[40:])
-    assert_matches_sql(load(loads.balance_merge), loads_sql.BALANCE_MERGE, dirty_dir)
+def test_balances_merge_each_measurement_once(load, dirty_dir, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    job = loads.balance_merge
+    load(job, measurement_log=MEASUREMENTS[:700], balance_log=NETWORK["balance_log"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(KeyedTable, "upsert", crash)
+        load(job, measurement_log=MEASUREMENTS[700:900])
+    load(job, measurement_log=MEASUREMENTS[900:])
+    assert_matches_sql(load(job), loads_sql.BALANCE_MERGE, dirty_dir)
+
+
+def test_a_later_load_may_hold_smaller_offsets(load):
+    load(loads.balance_merge, measurement_log=[measurement(10, "A", 1), measurement(30, "A", 1)])
+    later = [measurement(20, "B", 5), measurement(25, "A", 100)]
+    for merged in (load(loads.balance_merge, measurement_log=later), load(loads.balance_merge)):
+        assert rows(merged.select("code", "count", "measuring")) == [("A", 3, 102), ("B", 1, 5)]
 
 
 def test_registry_loads_can_be_applied_again(spark, load, tmp_path, dirty_dir):

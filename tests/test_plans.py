@@ -2,8 +2,11 @@
 
 import re
 
+import pytest
+
 from tests.support import plan_of
-from weirline.plans import balances, history, sketches
+from weirline.frames import materialize
+from weirline.plans import audits, balances, history, network, sketches
 
 
 def test_a_balance_takes_one_parse_and_one_combined_shuffle(spark, sample_dir):
@@ -17,7 +20,7 @@ def test_a_balance_takes_one_parse_and_one_combined_shuffle(spark, sample_dir):
 
 def test_a_hot_station_is_shuffled_by_slice(spark, dirty_dir, tiny_slices):
     plan = plan_of(balances.flow_balance_changelog(spark, dirty_dir))
-    assert re.search(r"windowspecdefinition\(code#\d+, _slice#\d+, log_offset", plan)
+    assert re.search(r"windowspecdefinition\(code#\d+, _slice#\d+, _is_hot#\d+, log_offset", plan)
 
 
 def test_without_hot_stations_a_series_is_a_plain_window(spark, sample_dir):
@@ -33,3 +36,32 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
 def test_counting_stations_reads_no_payload(spark, sample_dir):
     plan = plan_of(sketches.busiest_stations_approx(spark, sample_dir))
     assert "ReadSchema: struct<record_key:string>" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [balances.flow_balance_changelog, balances.enriched_changelog, audits.late_arrivals]
+)
+def test_with_a_hot_station_measurements_are_still_parsed_once(
+    spark, dirty_dir, tiny_slices, monkeypatch, job
+):
+    plans = []
+
+    def note_plan(rows, *partition_by):
+        plans.append(plan_of(rows))
+        return materialize(rows, *partition_by)
+
+    monkeypatch.setattr("weirline.operators.series.materialize", note_plan)
+    rest = plan_of(job(spark, dirty_dir))
+    assert [plan.count("record_key:string,payload:string") for plan in plans] == [1]
+    assert "payload" not in rest
+    assert re.search(r"PartitionFilters: \[isnotnull\(_is_hot", rest)
+
+
+def test_copies_are_found_without_shuffling_payloads(spark, sample_dir):
+    plan = plan_of(balances.flow_balance_deduplicated(spark, sample_dir))
+    assert "payload" not in plan.rpartition("HashAggregate")[0]
+
+
+def test_neighbours_are_correlated_where_they_are_paired(spark, sample_dir):
+    plan = plan_of(network.neighbour_flow_correlation(spark, sample_dir))
+    assert "Exchange" not in plan.partition("Join")[0]

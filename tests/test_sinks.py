@@ -30,7 +30,7 @@ def test_rows_go_to_the_first_feed_that_wants_them(spark, tmp_path):
 
 
 def test_a_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_path):
-    table = KeyedTable(Folder(spark, tmp_path), "id bigint, seen int", ["id"], snapshot_every=3)
+    table = KeyedTable(Folder(spark, tmp_path), "id bigint, seen int", ["id"], compact_every=3)
     expected = [{}]
     for version in range(8):
         keys = range(version % 4, version % 4 + 3)
@@ -38,9 +38,32 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_
         table.upsert(spark.range(keys.start, keys.stop).withColumns(columns), version)
         after = expected[-1] | dict.fromkeys(keys, version)
         expected.append({key: seen for key, seen in after.items() if key != keys[0]})
-    assert [dict(rows(table.read(version))) for version in range(-1, 8)] == expected
+        assert [dict(rows(table.read(n))) for n in (version - 1, version)] == expected[-2:]
     assert dict(rows(table.read(matching=spark.range(5, 9)))) == {5: 7}
-    assert [path.rpartition("=")[2] for path in table.superseded()] == ["0", "1"]
+
+
+def test_small_batches_on_a_large_table_cost_the_same_for_ever(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("weirline.sinks.tables.BUCKET_BYTES", 50_000)
+    table = KeyedTable(Folder(spark, tmp_path), "id bigint, seen int", ["id"], compact_every=4)
+    table.upsert(spark.range(200_000).withColumn("seen", F.hash("id")), 0)
+    files_read, folders = [], []
+    for version in range(1, 40):
+        key = spark.range(version, version + 1, 1, 1)
+        table.upsert(key.withColumns({"seen": F.lit(0), "deleted": F.col("id") % 2 == 0}), version)
+        files_read.append(len(table.read(version, key).inputFiles()))
+        folders.append(len(list(tmp_path.glob("*/version=*"))))
+    assert max(files_read[4:]) <= 5 < 20 < len(table.read().inputFiles())
+    assert max(folders) <= 10
+    assert rows(table.read(matching=spark.range(1, 40))) == [(n, 0) for n in range(1, 40, 2)]
+    assert table.read().count() == 200_000 - 19
+
+
+def test_folders_of_an_earlier_run_are_listed_but_not_removed(spark, tmp_path):
+    for versions in (range(2), range(2, 6)):
+        table = KeyedTable(Folder(spark, tmp_path), "id bigint", ["id"], compact_every=3)
+        for version in versions:
+            table.upsert(spark.range(3), version)
+    assert table.superseded() == [str(tmp_path / "changes" / f"version={n}") for n in range(2)]
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):

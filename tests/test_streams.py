@@ -14,6 +14,7 @@ from tests.support import assert_matches_sql, at, measurement, registration, row
 from weirline import schemas
 from weirline.application import StationApp
 from weirline.folders import Folder
+from weirline.plans.balances import flow_balance_changelog
 from weirline.plans.messages import record_quarantine
 from weirline.plans.rebuild import station_app_rebuild
 from weirline.sinks.broker import TopicSink
@@ -118,7 +119,7 @@ def test_a_stream_quarantines_each_record_once(spark, with_a_crash, tmp_path, di
 
 def test_a_batch_that_is_computed_twice_counts_once(with_a_crash, dirty_dir, monkeypatch):
     # As after the loss of every executor, the second write finds no cached rows.
-    monkeypatch.setattr("weirline.streaming.job.cached", nullcontext)
+    monkeypatch.setattr("weirline.streaming.tables.cached", nullcontext)
     job = tables.flow_balance_stream
     assert_matches_sql(with_a_crash(job, LOGS), STATEMENTS[job], dirty_dir)
 
@@ -151,6 +152,18 @@ def test_a_rebuild_replaces_earlier_runs_and_the_stream_goes_on(spark, deliver,
     assert outputs(spark, tmp_path / "out") == rebuilt
 
 
+def test_the_stream_takes_all_that_a_rebuild_did_not_cover(spark, deliver, tmp_path, rebuilt):
+    data = write_tables(tmp_path / "in", **{name: log[::2] for name, log in LOGS.items()})
+    station_app_rebuild(spark, data, str(tmp_path / "out"))
+    deliver(station_app.station_app_stream, **{name: log[1::2] for name, log in LOGS.items()})
+
+    def without_intermediate_balances(written):
+        return written | {"balance_changelog": [row[:2] for row in written["balance_changelog"]]}
+
+    continued = outputs(spark, tmp_path / "out")
+    assert without_intermediate_balances(continued) == without_intermediate_balances(rebuilt)
+
+
 def test_a_second_rebuild_leaves_the_same_outputs(spark, dirty_dir, tmp_path, rebuilt):
     for _ in range(2):
         station_app_rebuild(spark, dirty_dir, str(tmp_path))
@@ -223,29 +236,113 @@ def test_a_silent_station_is_cleared_when_it_is_heard(deliver):
 
 
 def test_hours_close_once_and_later_records_are_diverted(spark, with_a_crash, tmp_path):
-    def flow(offset, measured, received, day="2024-04-01"):
-        times = f"2024-04-01T{measured}:00Z", f"{day}T{received}"
-        return measurement(offset, "A", offset, "Q", *times)
+    def flow(offset, code, measured, received=None, day="2024-04-01"):
+        times = f"{day}T{measured}:00Z", f"{day}T{received or measured}"
+        return measurement(offset, code, offset, "Q", *times)
 
     log = [
-        flow(1, "00:10", "00:10"),
-        flow(2, "00:20", "02:59"),
-        flow(3, "03:00", "03:00"),
-        flow(4, "03:30", "03:30", day="2999-01-01"),
-        flow(5, "00:30", "00:30"),
-        flow(6, "03:40", "03:40"),
-        flow(7, "06:00", "06:00"),
-        flow(8, "23:00", "05:00"),
+        flow(1, "A", "00:10"),
+        flow(2, "B", "00:20"),
+        flow(3, "wrong clock", "00:30", day="2025-04-01"),
+        flow(4, "A", "00:40", "02:59"),
+        flow(5, "A", "00:50", "03:00"),
+        flow(6, "A", "00:55"),
+        flow(7, "B", "03:00"),
+        flow(8, "A", "00:59"),
+        flow(9, "A", "23:00", "03:10"),
+        flow(10, "A", "01:00"),
     ]
-    closed = with_a_crash(hours.flow_hourly_closing_stream, {"measurement_log": log})
-    assert rows(closed) == [
-        ("A", at("2024-04-01T00:00"), 2, 3, 2.0),
-        ("A", at("2024-04-01T03:00"), 2, 9, 6.0),
+    job = partial(hours.flow_hourly_closing_stream, quorum_stations=2)
+    assert rows(with_a_crash(job, {"measurement_log": log})) == [
+        ("A", at("2024-04-01T00:00"), 3, 11, 6.0),
+        ("B", at("2024-04-01T00:00"), 1, 2, 2.0),
     ]
-    diverted = spark.read.parquet(str(tmp_path / "out" / "diverted"))
-    assert dict(rows(diverted.select("log_offset", "reason"))) == {4: "late", 5: "late", 8: "early"}
+    diverted = spark.read.parquet(str(tmp_path / "out" / "diverted")).select("log_offset", "reason")
+    assert rows(diverted) == [(3, "early"), (5, "late"), (8, "late"), (9, "early")]
     state = spark.read.parquet(str(tmp_path / "out" / "open_hours" / "version=1"))
-    assert rows(state.select("hour_start")) == [(at("2024-04-01T06:00"),)]
+    assert rows(state.select("code", "total")) == [("A", 10), ("B", 7)]
+
+
+def test_a_live_watch_sweeps_for_silent_stations_only_now_and_then(deliver, monkeypatch):
+    monkeypatch.setattr(StreamSettings, "is_live", True)
+
+    def silent_after(offset, code, time, **logs):
+        log = [(offset, code, None, at(f"2024-04-{time}"))]
+        silent = deliver(alerts.silent_stations_stream, measurement_log=log, **logs)
+        return "".join(code for code, *_ in rows(silent))
+
+    registry = [registration(n, code, "1", "1") for n, code in enumerate("ABC")]
+    assert silent_after(1, "A", "01T00:00", registry_log=registry) == "BC"
+    assert silent_after(2, "B", "02T00:00") == "C"
+    assert silent_after(3, "C", "02T00:09") == ""
+    assert silent_after(4, "C", "02T00:10") == "A"
+
+
+@pytest.mark.parametrize(
+    "job, written",
+    [
+        (
+            partial(station_app.station_app_stream, every_change=True),
+            ["generation=0/balance_changelog", "generation=0/enriched_updates"],
+        ),
+        (changelogs.enriched_updates_stream, ["enriched_updates", "quarantine"]),
+        (hours.flow_hourly_closing_stream, ["diverted"]),
+    ],
+    ids=["application", "enriched updates", "closing hours"],
+)
+def test_the_size_of_batches_changes_nothing(spark, tmp_path, job, written):
+    for part in range(3):
+        data = write_tables(tmp_path / "in", **{name: log[part::3] for name, log in LOGS.items()})
+    size = Folder(spark, f"{data}/measurement_log.parquet").size()
+
+    def run(name, settings):
+        result = rows(job(spark, data, str(tmp_path / name), settings))
+        feeds = [spark.read.parquet(str(tmp_path / name / feed)) for feed in written]
+        batches = feeds[0].select("version").distinct().count()
+        return batches, [result, *(rows(feed.drop("version")) for feed in feeds)]
+
+    one, whole = run("whole", StreamSettings())
+    several, in_parts = run("in_parts", StreamSettings(max_batch_bytes=size // 3 + 1))
+    assert (one, several) == (1, 3)
+    assert in_parts == whole and all(whole)
+
+
+@pytest.mark.parametrize("beginning", ["rebuild", "replay"])
+def test_a_later_file_may_hold_smaller_offsets(spark, deliver, tmp_path, beginning):
+    first = [measurement(10, "A", 1), measurement(30, "A", 1)]
+    data = write_tables(tmp_path / "in", measurement_log=first)
+    if beginning == "rebuild":
+        station_app_rebuild(spark, data, str(tmp_path / "out"))
+        (tmp_path / "in" / "measurement_log.parquet" / "part-0.parquet").touch()
+    else:
+        deliver(station_app.station_app_stream, StreamSettings(replay_batches=2))
+    later = [measurement(20, "B", 5), measurement(25, "A", 100)]
+    for logs in ({"measurement_log": later}, {}):
+        deliver(station_app.station_app_stream, **logs)
+        balances = StationApp.current(Folder(spark, tmp_path / "out")).balances.read()
+        assert [row[:3] for row in rows(balances)] == [("A", 3, 102), ("B", 1, 5)]
+
+
+def test_a_replay_counts_every_record_and_keeps_no_copy(deliver, tmp_path, spark, dirty_dir):
+    job, log = changelogs.flow_balance_changelog_stream, LOGS["measurement_log"]
+    deliver(job, measurement_log=log[:700])
+    published = deliver(job, measurement_log=log[700:])
+    wanted = flow_balance_changelog(spark, dirty_dir)
+    for columns in (["log_offset"], ["code", "count"]):
+        assert rows(published.select(columns)) == rows(wanted.select(columns))
+    assert not list((tmp_path / "out" / "inbox").glob("*/waiting/*"))
+
+
+def test_each_batch_reports_its_enriched_messages(spark, deliver, tmp_path):
+    job = partial(station_app.station_app_stream, every_change=True)
+    deliver(job, measurement_log=[measurement(1, "A", 5)])
+    flow = [measurement(n, code, 5) for n, code in enumerate("AAB", start=2)]
+    deliver(job, measurement_log=flow, registry_log=[registration(7, "A", "1", "1")])
+    app = StationApp.current(Folder(spark, tmp_path / "out"))
+    counts = app.stage_counts.read_versions([1, 2]).select("version", "enriched_records")
+    assert rows(counts) == [(1, 0), (2, 3)]
+    updates = app.enriched_updates.read().select("flow_records", "side", "log_offset")
+    assert rows(updates) == [(1, "registry", 7), (2, "flow", 2), (3, "flow", 3)]
 
 
 def test_a_stream_refuses_a_folder_or_settings_that_do_not_fit(deliver, tmp_path):

@@ -5,6 +5,8 @@ batch. They share this code, so their results cannot drift apart.
 """
 
 import logging
+from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from weirline import schemas
 from weirline.folders import Folder
 from weirline.frames import cached, one_row, stack
+from weirline.operators import enrichment
 from weirline.operators.balances import (
     arrival_slices,
     balance_changelog,
@@ -22,17 +25,19 @@ from weirline.operators.balances import (
 )
 from weirline.operators.decoding import is_accepted_from, is_flow, is_high_ph
 from weirline.operators.encoding import encode_balances, encode_enriched
-from weirline.operators.enrichment import enriched_states, station_states
 from weirline.operators.registry import position, registry_records, registry_rows
+from weirline.operators.skew import Slices
 from weirline.session import concurrently
-from weirline.sinks.broker import TopicSink
+from weirline.sinks.broker import Outbound
 from weirline.sinks.tables import Feed, KeyedTable, route
 
 INPUT_LOGS = (schemas.MEASUREMENT_LOG, schemas.REGISTRY_LOG)
 STAGE_COUNTS = (
     "measurements_read bigint, flow_records bigint, high_ph_records bigint, "
-    "unkeyed_flow_records bigint, registry_read bigint, registry_accepted bigint"
+    "unkeyed_flow_records bigint, registry_read bigint, registry_accepted bigint, "
+    "enriched_records bigint"
 )
+COVERED = "source_log string, file_id bigint, log_offset bigint"
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +46,8 @@ class StationApp:
     """One generation of the application's outputs.
 
     Two of them serve the application itself: ``registry_feed`` holds the usable registry records,
-    and ``rebuilt_to`` the last offset of each log that the generation's rebuild covered.
+    and ``rebuilt_from`` the file and offset of every record that the generation's rebuild covered.
+    ``enriched_updates`` is written only on request.
     """
 
     def __init__(self, folder: Folder):
@@ -52,23 +58,25 @@ class StationApp:
         self.quarantine = Feed(folder / "quarantine", schemas.QUARANTINE)
         self.balance_changelog = Feed(folder / "balance_changelog", schemas.RECORD)
         self.enriched_messages = Feed(folder / "enriched_messages", schemas.MESSAGE)
+        self.enriched_updates = Feed(folder / "enriched_updates", schemas.ENRICHED_UPDATE)
         self.balances = KeyedTable(folder / "balances", schemas.BALANCE, ["code"])
         self.registry = KeyedTable(folder / "registry", schemas.REGISTRY, ["code"])
         self.enriched = KeyedTable(folder / "enriched", schemas.ENRICHED, ["code"])
         self.stage_counts = Feed(folder / "stage_counts", STAGE_COUNTS)
-        self.rebuilt_to = Feed(folder / "rebuilt_to", "source_log string, log_offset bigint")
+        self.rebuilt_from = Feed(folder / "rebuilt_from", COVERED)
 
     @classmethod
     def current(cls, root: Folder) -> "StationApp":
         """The generation that readers and the stream use: the one of the last finished rebuild."""
         return cls(root / f"generation={max(root.numbers('generation'), default=0)}")
 
-    def apply(self, decoded: DataFrame, version: int) -> None:
+    def apply(self, decoded: DataFrame, version: int, every_change: bool = False) -> None:
         """Write what a batch of decoded records changes, as this version of every output.
 
         The batch is parsed once, on its way into the feeds; the later steps read typed columns
         from there. They go on from the version before, so a batch that stopped half-way can be
-        applied again.
+        applied again. With ``every_change``, each record also gives an enriched message of its
+        own: first the batch's registry records, then its flow, both in order of arrival.
         """
         routes = {
             self.quarantine: F.col("reason").isNotNull(),
@@ -80,45 +88,63 @@ class StationApp:
         route(decoded.observe(passed, *_stage_counts()), routes, version)
         flow = self.flow_feed.read_version(version)
         registry = registry_records(self.registry_feed.read_version(version))
-        concurrently(
-            self.folder.spark,
-            lambda: self._append_changelog(flow, version),
-            lambda: self._update_tables(flow, registry, version),
-            lambda: self._report(passed.get, version),
-        )
-
-    def publish(self, sink: TopicSink, version: int) -> None:
-        """Send one version's messages to the broker."""
-        sink.publish(self.flow_feed, version)
-        sink.publish(self.high_ph_feed, version)
-        sink.publish_changelog(self.balance_changelog, version)
-        sink.publish(self.enriched_messages, version)
-
-    def _report(self, counts: dict[str, int], version: int) -> None:
+        steps = [self._update_tables, self._append_changelog]
+        steps += [self._append_updates] if every_change else []
+        opening = self._opening(flow, registry, version)
+        with cached(opening) if version else nullcontext():
+            run = (partial(step, flow, registry, opening, version) for step in steps)
+            concurrently(self.folder.spark, *run)
+        enriched = self.enriched_updates if every_change else self.enriched_messages
+        counts = passed.get | {"enriched_records": enriched.read_version(version).count()}
         logger.info("version %d: %s", version, counts)
         self.stage_counts.append(one_row(self.folder.spark, **counts), version)
 
-    def _append_changelog(self, flow: DataFrame, version: int) -> None:
-        opening = self.balances.read(version - 1, flow.select(F.col("record_key").alias("code")))
+    def outbound(self, version: int) -> list[Outbound]:
+        """One version's messages for the broker, with every change if that was written."""
+        enriched = Outbound.of(self.enriched_messages, version)
+        if (self.enriched_updates.folder / f"version={version}").exists():
+            updates = self.enriched_updates.read_version(version)
+            enriched = Outbound(enriched.name, updates, enrichment.PROGRESS)
+        per_record = (self.flow_feed, self.high_ph_feed, self.balance_changelog)
+        return [*(Outbound.of(feed, version, "log_offset") for feed in per_record), enriched]
+
+    def _opening(self, flow: DataFrame, registry: DataFrame, version: int) -> DataFrame:
+        """The tallies and positions that the batch's stations had before it."""
+        touched = stack(flow.select(F.col("record_key").alias("code")), registry.select("code"))
+        positions = self.registry.read(version - 1, touched).withColumn("position", position())
+        tallies = resume_tallies(self.balances.read(version - 1, touched))
+        return enrichment.station_states(stack(tallies, positions))
+
+    def _append_changelog(
+        self, flow: DataFrame, registry: DataFrame, opening: DataFrame, version: int
+    ) -> None:
         changelog = balance_changelog(flow, arrival_slices(flow), opening)
         self.balance_changelog.append(encode_balances(changelog, "log_offset"), version)
 
-    def _update_tables(self, flow: DataFrame, registry: DataFrame, version: int) -> None:
+    def _append_updates(
+        self, flow: DataFrame, registry: DataFrame, opening: DataFrame, version: int
+    ) -> None:
+        updates = enrichment.station_updates(flow, registry)
+        slices = Slices.find(updates, keys=["code"], order=["side", "log_offset"])
+        steps = enrichment.enriched_after_each(updates, slices, opening)
+        messages = encode_enriched(steps, "side", "log_offset", *enrichment.PROGRESS)
+        self.enriched_updates.append(messages, version)
+
+    def _update_tables(
+        self, flow: DataFrame, registry: DataFrame, opening: DataFrame, version: int
+    ) -> None:
         changes = stack(
             with_tallies(flow).groupBy("code").agg(*tally_sums(), F.lit(True).alias("measured")),
             registry.select("code", position().alias("position"), F.lit(True).alias("registered")),
         )
-        touched = changes.select("code")
-        balances = resume_tallies(self.balances.read(version - 1, touched))
-        positions = self.registry.read(version - 1, touched).withColumn("position", position())
-        states = station_states(
-            stack(changes, balances, positions),
+        states = enrichment.station_states(
+            stack(changes, opening),
             F.bool_or("measured").alias("measured"),
             F.bool_or("registered").alias("registered"),
         )
         with cached(states):
             measured = states.where("measured").select("code", *published())
-            enriched = enriched_states(states)
+            enriched = enrichment.enriched_states(states)
             concurrently(
                 self.folder.spark,
                 lambda: self.balances.upsert(measured, version),

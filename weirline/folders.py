@@ -71,19 +71,12 @@ class Folder:
         try:
             yield fresh
         finally:
-            system, path = fresh._located
-            system.delete(path, True)
-
-    def publish(self, name: str, rows: DataFrame) -> None:
-        """Write rows as the subfolder ``name``. If it is already there, the first write stands.
-
-        The rows are computed in either case, because a stateful stream commits its state only
-        when its batch is consumed.
-        """
-        with self.staging() as staged:
-            rows.write.parquet(staged.path)
-            if not (self / name).exists():
-                staged.move_to(self / name)
+            fresh.remove()
+
+    def remove(self) -> None:
+        """Remove a folder that this run has made."""
+        system, path = self._located
+        system.delete(path, True)
 
     @cached_property
     def _located(self):

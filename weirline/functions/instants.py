@@ -42,6 +42,16 @@ def instant_text(epoch_ms: Column) -> Column:
     )
 
 
+def precise_instant_text(epoch_us: Column) -> Column:
+    """Write microseconds as an instant, with the fewest of zero, three or six fraction digits."""
+    micros = F.lpad(F.pmod(epoch_us, F.lit(SECOND_US)).cast("string"), 6, "0")
+    second = F.rtrim(instant_text(1000 * floor_div(epoch_us, SECOND_US)), F.lit("Z"))
+    with_micros = F.concat(second, F.lit("."), micros, F.lit("Z"))
+    return F.when(epoch_us % 1000 != 0, with_micros).otherwise(
+        instant_text(floor_div(epoch_us, 1000))
+    )
+
+
 def day_from_number(days_since_epoch: Column) -> Column:
     return F.date_from_unix_date(days_since_epoch.cast("int"))
 

@@ -3,6 +3,7 @@
 from weirline.models import faults, forecast, profiles, rating_curves
 from weirline.plans import (
     audits,
+    backfill,
     balances,
     history,
     loads,
@@ -12,6 +13,7 @@ from weirline.plans import (
     registry,
     sensors,
     sketches,
+    topics,
 )
 from weirline.streaming import alerts, changelogs, feeds, hours, station_app, tables
 
@@ -59,6 +61,10 @@ BATCH_JOBS = (
     loads.balance_merge,
     loads.registry_merge,
     loads.measurement_landing,
+    backfill.history_backfill,
+    topics.topic_dump_replay,
+    topics.topic_partition_audit,
+    topics.enriched_daily_increments,
     audits.join_coverage,
     audits.balance_precision_audit,
     audits.balance_log_continuity,

@@ -24,10 +24,15 @@ def flow_value() -> Column:
     return F.coalesce("value", F.lit(0.0))
 
 
+def tally() -> dict[str, Column]:
+    """A decoded measurement as a tally. Values are cut before they are added."""
+    parts = (F.lit(1).cast("bigint"), cut_and_clamp(flow_value()).cast("bigint"), F.col("epoch_ms"))
+    return dict(zip(TALLY, parts))
+
+
 def with_tallies(measurements: DataFrame) -> DataFrame:
-    """Keyed decoded measurements, each as a tally. Values are cut before they are added."""
-    tally = (F.lit(1).cast("bigint"), cut_and_clamp(flow_value()).cast("bigint"), F.col("epoch_ms"))
-    return by_record_key(measurements).withColumns(dict(zip(TALLY, tally)))
+    """Keyed decoded measurements, each as a tally."""
+    return by_record_key(measurements).withColumns(tally())
 
 
 def resume_tallies(balances: DataFrame, *kept: str) -> DataFrame:
@@ -80,14 +85,17 @@ def arrival_slices(log: DataFrame) -> Slices:
 
 
 def balance_changelog(
-    flow: DataFrame, slices: Slices, opening: DataFrame | None = None
+    flow: DataFrame, slices: Slices, opening: DataFrame | None = None, is_costly: bool = False
 ) -> DataFrame:
-    """A station's balance after each of its flow records, going on from ``opening`` balances."""
+    """A station's balance after each of its flow records, going on from ``opening`` tallies.
+
+    If reading ``flow`` ``is_costly``, as it is when messages are parsed, it is read only once.
+    """
     tallies = with_tallies(flow).select("code", "log_offset", *TALLY)
     if opening is not None:
         first = {"log_offset": F.lit(INT64_MIN), "is_opening": F.lit(True)}
-        tallies = stack(tallies, resume_tallies(opening).withColumns(first))
-    running = Series(tallies, slices).scan(**running_tallies()).rows
+        tallies = stack(tallies, opening.select("code", *TALLY).withColumns(first))
+    running = Series.of(tallies, slices, is_costly).scan(**running_tallies()).rows
     if opening is not None:
         running = running.where(F.col("is_opening").isNull())
     return running.select("log_offset", "code", *published("_so_far"))

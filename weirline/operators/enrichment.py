@@ -7,7 +7,6 @@ from weirline import schemas
 from weirline.frames import stack
 from weirline.functions.numbers import INT64_MIN
 from weirline.operators.balances import TALLY, published, running_tallies, tally_sums, with_tallies
-from weirline.operators.decoding import accepted
 from weirline.operators.registry import coordinates, position, registry_records
 from weirline.operators.series import Series, running_max
 from weirline.operators.skew import Slices
@@ -16,6 +15,8 @@ from weirline.operators.skew import Slices
 UPDATE_ORDER = ("received_us", "side", "log_offset")
 _OPENING, _REGISTRY, _MEASUREMENT = range(3)
 
+PROGRESS = ("flow_records", "registry_offset")
+
 
 def location(name: str = "position") -> Column:
     return F.struct(*coordinates(name)).alias("location")
@@ -26,23 +27,6 @@ def enrich(balances: DataFrame, positions: DataFrame) -> DataFrame:
     return balances.join(positions, "code").select(*schemas.BALANCE_FIELDS, location())
 
 
-def enrich_latest(decoded_balances: DataFrame, registry: DataFrame) -> DataFrame:
-    """Join each station's last balance message to its last registry record.
-
-    Spark cannot join two changing aggregates on a stream. One aggregate over both sides can, and it
-    emits a station whenever either side changes.
-    """
-    message = F.struct("log_offset", *schemas.BALANCE_FIELDS[1:]).alias("balance")
-    sides = stack(
-        accepted(decoded_balances).select("code", message),
-        registry.select("code", position().alias("position")),
-    )
-    latest = sides.groupBy("code").agg(
-        F.max("balance").alias("balance"), F.max("position").alias("position")
-    )
-    return latest.dropna().select("code", "balance.*", location()).drop("log_offset")
-
-
 def flatten_location(enriched: DataFrame) -> DataFrame:
     return enriched.select("*", "location.*").drop("location")
 
@@ -90,20 +74,20 @@ def enriched_states(states: DataFrame, *kept: Column | str, suffix: str = "") ->
 
 
 def enriched_after_each(
-    updates: DataFrame, slices: Slices, opening: DataFrame | None = None
+    updates: DataFrame, slices: Slices, opening: DataFrame | None = None, is_costly: bool = False
 ) -> DataFrame:
     """The enriched balance after every update, going on from ``opening`` station states.
 
-    ``side`` and ``log_offset`` name the update. ``progress`` orders the states of a station.
+    ``side`` and ``log_offset`` name the update. The columns of ``PROGRESS`` order a station's
+    states. If reading the updates ``is_costly``, they are read only once.
     """
     if opening is not None:
         first = dict(zip(UPDATE_ORDER, map(F.lit, (INT64_MIN, _OPENING, INT64_MIN))))
         updates = stack(updates, opening.withColumns(first))
     folds = running_tallies() | {"position_so_far": running_max(F.col("position"))}
-    states = Series(updates, slices).scan(**folds).rows.where(F.col("side") != _OPENING)
+    states = Series.of(updates, slices, is_costly).scan(**folds).rows
+    states = states.where(F.col("side") != _OPENING)
     side = F.when(is_measurement(), "flow").otherwise("registry").alias("side")
-    progress = F.struct(
-        F.col("records_so_far").alias("flow_records"),
-        F.col("position_so_far.log_offset").alias("registry_offset"),
-    )
-    return enriched_states(states, side, "log_offset", progress.alias("progress"), suffix="_so_far")
+    reached = (F.col("records_so_far"), F.col("position_so_far.log_offset"))
+    progress = (column.alias(name) for column, name in zip(reached, PROGRESS))
+    return enriched_states(states, side, "log_offset", *progress, suffix="_so_far")

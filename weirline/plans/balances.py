@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirline import schemas
 from weirline.folders import output_folder
 from weirline.functions.instants import day_of
-from weirline.functions.json_patterns import may_hold_text
 from weirline.operators import balances, enrichment
 from weirline.operators.decoding import decode_balances, decode_measurements, flow_records
 from weirline.operators.registry import current_positions, registry_records
@@ -29,13 +27,13 @@ def balance_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_balance_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow balances that count a message only once, however often it was sent.
 
-    Copies have the same key and exactly the same text. They are merged before they are parsed.
+    Copies have the same key and exactly the same text, of which only a SHA-256 digest is shuffled.
     """
-    log = stored.measurement_log(spark, data_dir)
-    likely = log.where(may_hold_text(F.col("payload"), [schemas.FLOW]))
-    messages = likely.groupBy("record_key", "payload").agg((F.count("*") - 1).alias("repeats"))
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
     return (
-        balances.with_tallies(flow_records(messages))
+        balances.with_tallies(flow_records(stored.measurement_log(spark, data_dir)))
+        .groupBy("code", digest, *balances.TALLY)
+        .agg((F.count("*") - 1).alias("repeats"))
         .groupBy("code")
         .agg(*balances.tally_sums(), F.sum("repeats").alias("repeats_removed"))
         .select("code", *balances.published(), "repeats_removed")
@@ -45,7 +43,8 @@ def flow_balance_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_balance_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance that a station had after each of its flow measurements, in arrival order."""
     log = stored.measurement_log(spark, data_dir)
-    return balances.balance_changelog(flow_records(log), balances.arrival_slices(log))
+    slices = balances.arrival_slices(log)
+    return balances.balance_changelog(flow_records(log), slices, is_costly=True)
 
 
 def balance_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +80,6 @@ def enriched_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both logs by time, giving the enriched balance after every change on either side."""
     log, registry = stored.measurement_log(spark, data_dir), stored.registry_log(spark, data_dir)
     updates = enrichment.station_updates(flow_records(log), registry_records(registry))
-    changelog = enrichment.enriched_after_each(updates, enrichment.update_slices(log, registry))
-    return enrichment.flatten_location(changelog.drop("progress"))
+    slices = enrichment.update_slices(log, registry)
+    changelog = enrichment.enriched_after_each(updates, slices, is_costly=True)
+    return enrichment.flatten_location(changelog.drop(*enrichment.PROGRESS))

@@ -8,49 +8,51 @@ from weirline.folders import output_folder
 from weirline.frames import stack
 from weirline.functions.instants import day_of, day_of_ms
 from weirline.operators import balances, decoding, registry
+from weirline.operators.offsets import unseen
 from weirline.session import concurrently
 from weirline.sinks.landing import LandingTable
-from weirline.sinks.tables import KeyedTable, save
+from weirline.sinks.tables import Feed, KeyedTable, save
 from weirline.sources import stored
 
-MERGED_BALANCE = f"{schemas.BALANCE}, outcome string, merged_to bigint"
+MERGED_BALANCE = f"{schemas.BALANCE}, outcome string"
+LOADED_TALLIES = "log_offset bigint, code string, records bigint, total bigint, latest_ms bigint"
 
 
 def balance_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Open a balance table from the published balances, and merge new flow measurements into it.
 
-    ``outcome`` compares with the opening: a station is "inserted", "updated" or "kept".
+    ``outcome`` compares with the opening: a station is "inserted", "updated" or "kept". Every
+    offset is merged once, in whatever order loads come, and those merged before are not parsed.
     """
-    table = KeyedTable(output_folder(spark, output_dir) / "balances", MERGED_BALANCE, ["code"])
+    folder = output_folder(spark, output_dir)
+    table = KeyedTable(folder / "balances", MERGED_BALANCE, ["code"])
     if table.next_version() == 0:
         messages = decoding.decode_balances(stored.balance_log(spark, data_dir))
         opening = balances.resume_tallies(balances.latest_balances(messages))
-        untouched = (F.lit("kept").alias("outcome"), F.lit(None).cast("bigint").alias("merged_to"))
-        table.upsert(opening.select("code", *balances.published(), *untouched), version=0)
-    merge_flow(table, stored.measurement_log(spark, data_dir))
-    return table.read().drop("merged_to")
-
-
-def merge_flow(table: KeyedTable, log: DataFrame) -> None:
-    """Add the flow records that arrived after the last one merged. Older ones are not parsed."""
-    version = table.next_version()
-    if version > 1:
-        (merged_to,) = table.read().agg(F.max("merged_to")).first()
-        if merged_to is not None:
-            log = log.where(F.col("log_offset") > merged_to)
-    before = balances.resume_tallies(table.read(), "outcome")
-    sums = (
-        stack(balances.with_tallies(decoding.flow_records(log)), before)
-        .groupBy("code")
-        .agg(
-            *balances.tally_sums(),
-            F.bool_or(F.col("outcome") != "inserted").alias("was_opened"),
-            F.max("log_offset").alias("merged_to"),
-        )
-    )
-    outcome = F.when(F.col("was_opened"), "updated").otherwise("inserted").alias("outcome")
-    changed = sums.where(F.col("merged_to").isNotNull())
-    table.upsert(changed.select("code", *balances.published(), outcome, "merged_to"), version)
+        untouched = F.lit("kept").alias("outcome")
+        table.upsert(opening.select("code", *balances.published(), untouched), version=0)
+
+    # A load is noted before it is merged, so one that broke off in between is merged next time.
+    loads = Feed(folder / "loads", LOADED_TALLIES)
+    log, last_load = stored.measurement_log(spark, data_dir), max(loads.versions(), default=0)
+    loads.append(_as_load(unseen(log, loads.read()) if last_load else log), last_load + 1)
+    for version in range(table.next_version(), last_load + 2):
+        _merge_tallies(table, loads.read_version(version).dropna(subset="code"), version)
+    return table.read()
+
+
+def _as_load(log: DataFrame) -> DataFrame:
+    """The offset of every record, and the summed tallies of every station."""
+    tallies = balances.with_tallies(decoding.flow_records(log))
+    return stack(log.select("log_offset"), tallies.groupBy("code").agg(*balances.tally_sums()))
+
+
+def _merge_tallies(table: KeyedTable, tallies: DataFrame, version: int) -> None:
+    before = balances.resume_tallies(table.read(version - 1, tallies.select("code")), "outcome")
+    was_opened = F.bool_or(F.col("outcome") != "inserted")
+    outcome = F.when(was_opened, "updated").otherwise("inserted").alias("outcome")
+    sums = stack(tallies, before).groupBy("code").agg(*balances.tally_sums(), outcome)
+    table.upsert(sums.select("code", *balances.published(), "outcome"), version)
 
 
 def registry_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,18 +17,20 @@ def station_app_rebuild(
     """Rebuild every output from the start of both logs, and count what each of them holds.
 
     The outputs form a new generation, which replaces all earlier state and outputs in one step
-    when it is complete. A stream that is started afterwards goes on where the rebuild ended.
+    when it is complete. A stream that is started afterwards takes all other records.
     """
     root = output_folder(spark, output_dir)
     logs = {name: stored.read_log(spark, data_dir, name) for name in INPUT_LOGS}
-    last_offset = F.max("log_offset").alias("log_offset")
-    ends = (log.select(F.lit(name).alias("source_log"), last_offset) for name, log in logs.items())
+    covered = (
+        log.select(F.lit(name).alias("source_log"), stored.file_id().alias("file_id"), "log_offset")
+        for name, log in logs.items()
+    )
     with root.staging() as staged:
         fresh = StationApp(staged)
         concurrently(
             spark,
             lambda: fresh.apply(decode_logs(logs), version=0),
-            lambda: fresh.rebuilt_to.append(stack(*ends), version=0),
+            lambda: fresh.rebuilt_from.append(stack(*covered), version=0),
         )
         staged.move_to(root / f"generation={max(root.numbers('generation'), default=-1) + 1}")
     return output_sizes(StationApp.current(root))

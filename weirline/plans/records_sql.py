@@ -4,7 +4,7 @@ _INSTANT = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?Z"
 _DECIMAL = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
 # DuckDB's parser also takes trailing commas, NaN and Infinity, so look for those outside strings.
-_IS_OBJECT = r"""coalesce(
+IS_OBJECT = r"""coalesce(
     json_valid(payload) AND regexp_matches(payload, '^\s*\{') AND NOT regexp_matches(
         regexp_replace(payload, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf'), false)"""
 
@@ -41,7 +41,7 @@ def balance(count: str = "count(*)", total: str = "sum(cut)", latest: str = "max
 def _messages(log: str, *fields: str) -> str:
     return f"""
     SELECT log_offset, record_key, payload, make_timestamp(epoch_us(received_at)) AS received_at,
-        {_IS_OBJECT} AS is_object, CASE WHEN is_object THEN payload END AS object,
+        {IS_OBJECT} AS is_object, CASE WHEN is_object THEN payload END AS object,
         {", ".join(f"object ->> '{name}' AS {name}" for name in fields)}
     FROM {log}"""
 

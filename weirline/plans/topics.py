@@ -1,37 +1,136 @@
-"""The application's work as one batch run from broker topics to broker topics."""
+"""Jobs on a broker's topics, live or as a dump: the application as one run, and two reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from weirline import schemas
-from weirline.frames import stack
+from weirline.application import INPUT_LOGS, StationApp
+from weirline.folders import Folder, output_folder, scratch_folder
+from weirline.frames import materialize, stack
+from weirline.functions.instants import day_of
+from weirline.functions.numbers import wrap_int32
 from weirline.operators import decoding
-from weirline.operators.balances import current_balances, latest_balances
-from weirline.operators.encoding import encode_balances, encode_enriched
-from weirline.operators.enrichment import enrich
-from weirline.operators.registry import current_positions
-from weirline.sinks.broker import TopicSink
-from weirline.sources.broker import TopicSource, as_log
+from weirline.operators.balances import latest_balances
+from weirline.operators.broker_order import BROKER_ORDER, PARTITION, number_in_order, with_turns
+from weirline.operators.encoding import encode_enriched
+from weirline.operators.enrichment import enrich, flatten_location
+from weirline.operators.registry import position
+from weirline.operators.series import Series, previous, running_max
+from weirline.sinks.broker import Outbound, TopicSink
+from weirline.sinks.tables import save
+from weirline.sources import stored
+from weirline.sources.broker import TopicSource, as_records
 
 
 def republish_topics(spark: SparkSession, source: TopicSource, sink: TopicSink) -> None:
     """Read the three logs from the start of their topics, and fill the output topics anew."""
-    topics = {name: source.read(spark, name) for name in schemas.LOGS}
-    sink.send(outbound_records(topics, sink))
+    topics = {name: as_records(source.read(spark, name), name) for name in schemas.LOGS}
+    for output in outbound_messages(topics, scratch_folder(spark)):
+        sink.publish(output)
 
 
-def outbound_records(topics: dict[str, DataFrame], sink: TopicSink) -> DataFrame:
-    """From the broker's records of each log to the records for its producer.
+def topic_dump_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the application on a dump of its topics, and write the messages that it would publish."""
+    dump = stored.broker_records(spark, data_dir)
+    topics = {log: dump.where(F.col("topic") == topic) for log, topic in schemas.LOG_TOPICS.items()}
+    return write_outbox(topics, output_folder(spark, output_dir) / "outbox")
 
-    These are both feeds, each station's current balance, and the latest published balance of each
-    registered station with its location.
+
+def write_outbox(topics: dict[str, DataFrame], folder: Folder) -> DataFrame:
+    """Write every outbound message with its ``topic``, and the ``log_offset`` that caused it."""
+    outputs = outbound_messages(topics, scratch_folder(folder.spark))
+    messages = stack(*(out.messages.withColumn("topic", F.lit(out.name)) for out in outputs))
+    return save(messages.select("topic", "record_key", "payload", "log_offset"), folder)
+
+
+def outbound_messages(topics: dict[str, DataFrame], work: Folder) -> list[Outbound]:
+    """From the broker's records of each log to both feeds, the balances and the enriched balances.
+
+    Every keyed flow record gives one balance, and that balance with its location if the station is
+    registered. A station without flow gets the last balance that an earlier run published.
     """
-    measurements, registry, balances = (as_log(topics[name]) for name in schemas.LOGS)
-    flow = decoding.flow_records(measurements)
-    published = latest_balances(decoding.decode_balances(balances))
-    outputs = {
-        "flow_feed": flow,
-        "high_ph_feed": decoding.high_ph_records(measurements),
-        "balance_changelog": encode_balances(current_balances(flow)),
-        "enriched_messages": encode_enriched(enrich(published, current_positions(registry))),
-    }
-    return stack(*(sink.records(name, messages) for name, messages in outputs.items()))
+    logs = {}
+    for name, records in topics.items():
+        turns = materialize(with_turns(records))
+        logs[name] = number_in_order(turns).select("log_offset", "record_key", "payload", "received_at")
+    app = StationApp(work)
+    app.apply(decoding.decode_logs({name: logs[name] for name in INPUT_LOGS}), 0, every_change=True)
+
+    earlier = latest_balances(decoding.decode_balances(logs[schemas.BALANCE_LOG]))
+    resting = earlier.join(app.balances.read(), "code", "anti")
+    located = enrich(resting, app.registry.read().select("code", position().alias("position")))
+    return [*app.outbound(0), Outbound(app.enriched_messages.name, encode_enriched(located))]
+
+
+def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's load and disorder, and how many of its keys also lie in other partitions.
+
+    Balances are in order only while a key stays in one partition. A key's home is the partition
+    with most of its records; its records elsewhere are strays. A record is behind if one with a
+    smaller offset in its partition has a later time.
+    """
+    dump = stored.broker_records(spark, data_dir)
+    per_key = dump.groupBy(*PARTITION, "record_key").agg(
+        F.count("*").alias("records"), F.sum(F.octet_length("payload")).alias("bytes")
+    )
+    # A key has one row per partition here, however busy it is.
+    of_key = Window.partitionBy("topic", "record_key")
+    home = F.first("partition_id").over(of_key.orderBy(F.desc("records"), "partition_id"))
+    is_keyed, records = F.col("record_key").isNotNull(), F.col("records")
+    is_stray = is_keyed & (F.col("partition_id") != F.col("home"))
+    load = (
+        per_key.withColumns({"home": home, "partitions": F.count("*").over(of_key)})
+        .groupBy(*PARTITION)
+        .agg(
+            F.sum(records).alias("records"),
+            F.sum(F.when(is_keyed, 0).otherwise(records)).alias("unkeyed_records"),
+            F.zeroifnull(F.sum("bytes")).alias("payload_bytes"),
+            F.count_if(is_keyed).alias("distinct_keys"),
+            F.count_if(is_keyed & (F.col("partitions") > 1)).alias("split_keys"),
+            F.sum(F.when(is_stray, records).otherwise(0)).alias("stray_records"),
+        )
+    )
+    # Times rise among records of one offset, so none of them can be behind another.
+    time = F.unix_micros("received_at").alias("at_us")
+    order = ["partition_offset", "at_us", "record_id"]
+    times = dump.select(*PARTITION, "partition_offset", time, "record_id")
+    times = Series.over(times, keys=PARTITION, order=order).scan(latest=running_max(F.col("at_us")))
+    behind = F.count_if(F.col("at_us") < F.col("latest")).alias("behind_records")
+    return load.join(times.rows.groupBy(*PARTITION).agg(behind), list(PARTITION))
+
+
+def enriched_daily_increments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the running balances of the enriched topic into located amounts per station and day.
+
+    Messages count once, in broker order. One whose count rose adds its rise and the change of its
+    sum; any other, such as that of a restarted run, adds nothing. Unusable ones are quarantined.
+    """
+    folder = output_folder(spark, output_dir)
+    topic = stored.broker_records(spark, data_dir).where(F.col("topic") == schemas.ENRICHED_TOPIC)
+    needed = {"code": "missing_code", "count": "bad_number", "measuring": "bad_number"}
+    reason = F.coalesce("reason", *(F.when(F.isnull(name), why) for name, why in needed.items()))
+    checked = {"reason": reason, "digest": F.unhex(F.sha2("payload", 256))}
+    decoded = decoding.drop_accepted_payloads(decoding.decode_enriched(topic).withColumns(checked))
+    fields = ("code", "count", "measuring", "location")
+    decoded = materialize(decoded.select(*topic.columns, *checked, *fields))
+    save(decoded.dropna(subset="reason").select(*topic.columns, "reason"), folder / "quarantine")
+
+    # Unusable records still move their partition's time on.
+    messages = decoding.accepted(with_turns(decoded.drop("record_key", "payload")))
+    first_copy = F.min(F.struct(*BROKER_ORDER, "received_at", *fields)).alias("first")
+    messages = materialize(messages.groupBy("digest").agg(first_copy).select("first.*"))
+
+    numbers = F.struct("count", "measuring")
+    steps = Series.over(messages, keys=["code"], order=BROKER_ORDER).scan(before=previous(numbers))
+    rise, change = (F.col(n).cast("bigint") - F.col("before")[n] for n in ("count", "measuring"))
+    days = steps.rows.groupBy("code", day_of("received_at").alias("received_on")).agg(
+        F.count("*").alias("messages"),
+        F.sum(F.when(rise > 0, rise).otherwise(0)).alias("added_count"),
+        F.sum(F.when(rise > 0, wrap_int32(change)).otherwise(0)).alias("added_measuring"),
+        F.max_by("location", F.struct(*BROKER_ORDER)).alias("location"),
+    )
+    return flatten_location(save(days, folder / "daily_increments"))

@@ -6,6 +6,11 @@ BALANCE_LOG = "balance_log"
 LOGS = (MEASUREMENT_LOG, REGISTRY_LOG, BALANCE_LOG)
 MEASUREMENT_HISTORY = "measurement_history"
 READING_REVIEWS = "reading_reviews"
+BROKER_RECORDS = "broker_records"
+
+# The topics in a dump of the broker.
+LOG_TOPICS = {MEASUREMENT_LOG: "measurements", REGISTRY_LOG: "registry", BALANCE_LOG: "balances"}
+ENRICHED_TOPIC = "enriched"
 
 # Labels that stations put on their measurements. They compare exactly: "Ph" is not "pH".
 FLOW = "Q"
@@ -39,6 +44,10 @@ HISTORY = (
     "measuring double"
 )
 REVIEWS = "review_id bigint, reading_id bigint, faulty boolean, reviewed_at timestamp"
+DUMP = (
+    "record_id bigint, topic string, partition_id int, partition_offset bigint, "
+    "record_key string, payload string, received_at timestamp"
+)
 
 # Outputs.
 MESSAGE = "record_key string, payload string"
@@ -47,3 +56,4 @@ QUARANTINE = f"source_log string, {RECORD}, reason string"
 BALANCE = "code string, count int, measuring int, date_measuring string"
 REGISTRY = "code string, latitude string, longitude string, log_offset bigint"
 ENRICHED = f"{BALANCE}, location struct<lat: string, lon: string>"
+ENRICHED_UPDATE = f"side string, {RECORD}, flow_records bigint, registry_offset bigint"

@@ -1,11 +1,14 @@
 """Keyed messages into Kafka topics. This needs Spark's ``spark-sql-kafka-0-10`` package."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirline.folders import shared_folder
+from weirline.operators.skew import with_range_number
 from weirline.sinks.tables import Feed
 
 # Producer settings: full acknowledgement, three retries, 1 ms linger and idempotent writes.
@@ -17,6 +20,19 @@ PRODUCER_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class Outbound:
+    """The ``messages`` of an output. Those of one key are in the order of the numeric ``order``."""
+
+    name: str
+    messages: DataFrame
+    order: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, feed: Feed, version: int, *order: str) -> "Outbound":
+        return cls(feed.name, feed.read_version(version), order)
+
+
 @dataclass(frozen=True)
 class TopicSink:
     """An output goes to the topic of its own name, unless ``topics`` gives another.
@@ -27,16 +43,13 @@ class TopicSink:
     servers: str
     topics: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    wave_rows: int = 5_000_000
 
     def writer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **PRODUCER_OPTIONS, **self.options}
 
     def records(self, name: str, messages: DataFrame) -> DataFrame:
-        """Messages as rows for Spark's Kafka sink.
-
-        Many tasks send a busy station's messages at once, so those of one batch arrive in no
-        fixed order. Messages that have a ``log_offset`` carry it in a header of that name.
-        """
+        """Messages as rows for Spark's Kafka sink, with any ``log_offset`` as a header."""
         columns = [
             F.lit(self.topics.get(name, name)).alias("topic"),
             F.col("record_key").cast("binary").alias("key"),
@@ -51,12 +64,33 @@ class TopicSink:
     def send(self, records: DataFrame) -> None:
         records.write.format("kafka").options(**self.writer_options()).save()
 
-    def publish(self, feed: Feed, version: int) -> None:
-        self.send(self.records(feed.name, feed.read_version(version)))
+    def publish(self, output: Outbound) -> None:
+        """Send every key's messages in their order.
+
+        One task sends a key at a time. A key with more than ``wave_rows`` messages is sent in
+        consecutive waves, so that no task has to sort, or after a failure repeat, all of it.
+        """
+        if not output.order:
+            self.send(self.records(output.name, output.messages))
+            return
+        # Messages without a key have no order to keep, so they are spread over all tasks.
+        spread = F.when(F.col("record_key").isNull(), F.col(output.order[0]))
+        for wave in self._waves(output.messages, output.order[0]):
+            ordered = wave.repartition("record_key", spread).sortWithinPartitions(*output.order)
+            self.send(self.records(output.name, ordered))
 
-    def publish_changelog(self, feed: Feed, version: int, order: str = "log_offset") -> None:
-        """Send each key's newest message last, which is the one that a compacted topic keeps."""
-        messages = feed.read_version(version)
-        newest = messages.groupBy("record_key").agg(F.max(order).alias(order))
-        for how in ("anti", "semi"):
-            self.send(self.records(feed.name, messages.join(newest, newest.columns, how)))
+    def _waves(self, messages: DataFrame, place: str) -> Iterator[DataFrame]:
+        sizes = messages.dropna(subset="record_key").groupBy("record_key").count()
+        size, busiest = sizes.agg(F.max("count"), F.max_by("record_key", "count")).first()
+        waves = math.ceil((size or 0) / self.wave_rows)
+        if waves < 2:
+            yield messages
+            return
+        cuts = F.percentile_approx(place, [n / waves for n in range(1, waves)], 100 * waves)
+        (starts,) = messages.where(F.col("record_key") == busiest).agg(cuts).first()
+        with shared_folder(messages.sparkSession).staging() as staged:
+            numbered = with_range_number(messages, "wave", F.col(place), starts)
+            numbered.write.partitionBy("wave").parquet(staged.path)
+            for number in staged.numbers("wave"):
+                reader = messages.sparkSession.read.schema(messages.schema)
+                yield reader.parquet((staged / f"wave={number}").path)

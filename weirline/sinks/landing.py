@@ -3,10 +3,11 @@
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from weirline import schemas
 from weirline.folders import Folder
+from weirline.frames import stack
+from weirline.operators.offsets import unseen
 
 LANDED = (
     "log_offset bigint, code string, type_measuring string, measured_at timestamp, value double, "
@@ -34,10 +35,7 @@ class LandingTable:
         """The records of a load that are neither landed nor in quarantine yet."""
         if not self._landed.exists():
             return log
-        first, last = log.agg(F.min("log_offset"), F.max("log_offset")).first()
-        seen = self.read().select("log_offset").union(self.read_quarantine().select("log_offset"))
-        # With the load's range, Parquet's statistics skip the files of all other loads.
-        return log.join(seen.where(F.col("log_offset").between(first, last)), "log_offset", "anti")
+        return unseen(log, stack(self.read(), self.read_quarantine()))
 
     def add(self, rows: DataFrame) -> None:
         """Add rows to their day, beside its earlier rows. Rows without a day go to quarantine."""

@@ -4,7 +4,7 @@ Every write is a numbered version, such as the number of a micro-batch, and writ
 changes nothing. Each output has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirline.folders import Folder
+from weirline.frames import UNSORTED_WRITES, stack
 from weirline.session import defaults
 
+# Replaced versions stay this long, for readers that are under way and for a repeated batch.
+KEPT_VERSIONS = 16
+
+BUCKET_BYTES = 64 * 2**20
+MAX_BUCKETS = 4096
+
 
 class Feed:
     """Plain Parquet with one ``version=N`` folder per write."""
@@ -22,6 +29,7 @@ class Feed:
         self.folder = folder
         self.name = folder.path.rpartition("/")[2]
         self.schema = schema
+        self._written: set[int] = set()
 
     @cached_property
     def fields(self) -> StructType:
@@ -32,7 +40,32 @@ class Feed:
         return self.fields.names
 
     def append(self, rows: DataFrame, version: int) -> None:
-        self.folder.publish(f"version={version}", rows.to(self.fields))
+        """Write a version. If it is already there, the first write stands.
+
+        The rows are computed in either case, because a stateful stream commits its state only
+        when its batch is consumed.
+        """
+        with self.folder.staging() as staged:
+            rows.to(self.fields).write.parquet(staged.path)
+            self.adopt(staged, version)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Write a version that replaces those before it, and expire the one that is long gone."""
+        self.append(rows, version)
+        self.expire([version - KEPT_VERSIONS])
+
+    def adopt(self, written: Folder, version: int) -> None:
+        """Make a finished folder a version, unless that is already there."""
+        target = self.folder / f"version={version}"
+        if not target.exists():
+            written.move_to(target)
+            self._written.add(version)
+
+    def expire(self, versions: Iterable[int]) -> None:
+        """Remove those of the versions that this run wrote. What others wrote is never removed."""
+        for version in self._written.intersection(versions):
+            (self.folder / f"version={version}").remove()
+            self._written.remove(version)
 
     def versions(self) -> list[int]:
         return self.folder.numbers("version")
@@ -52,10 +85,13 @@ class Feed:
     def read_version(self, version: int) -> DataFrame:
         return self.read_versions([version]).drop("version")
 
-    def read_latest(self, before: int | None = None) -> DataFrame:
+    def read_latest(self) -> DataFrame:
         """The last version alone, for outputs in which each version replaces the one before."""
-        versions = [number for number in self.versions() if before is None or number < before]
-        return self.read_versions(versions[-1:]).drop("version")
+        return self.read_versions(self.versions()[-1:]).drop("version")
+
+    def read_previous(self, version: int) -> DataFrame:
+        """What the batch before this one wrote, or nothing before the first."""
+        return self.read_versions([version - 1] if version else []).drop("version")
 
     def _read(self, paths: list[str]) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.schema}, version bigint")
@@ -80,29 +116,62 @@ def route(rows: DataFrame, routes: dict[Feed, Column], version: int) -> None:
     choice = F.coalesce(*(F.when(test, place) for place, test in enumerate(routes.values())))
     routed = rows.select(*columns, choice.alias("route")).where(F.col("route").isNotNull())
     with next(iter(routes)).folder.staging() as staged:
-        # With a writer open per feed, tasks need not sort their rows by feed.
-        with defaults(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "8"}):
+        with defaults(rows.sparkSession, UNSORTED_WRITES):
             routed.write.partitionBy("route").parquet(staged.path)
         for place, feed in enumerate(routes):
-            part, target = staged / f"route={place}", feed.folder / f"version={version}"
-            if not target.exists():
-                part.create()
-                part.move_to(target)
+            part = staged / f"route={place}"
+            part.create()
+            feed.adopt(part, version)
+
+
+class _BucketedFeed(Feed):
+    """A feed whose versions have one folder per bucket of a key, so that lookups read few files."""
+
+    def __init__(self, folder: Folder, schema: str, key: str):
+        super().__init__(folder, schema)
+        self._key = key
+
+    def append_buckets(self, rows: DataFrame, version: int, size: int) -> None:
+        buckets = min(size // BUCKET_BYTES + 1, MAX_BUCKETS)
+        layout = {"buckets": F.lit(buckets), "bucket": self._bucket(buckets)}
+        rows = rows.to(self.fields).withColumns(layout).hint("rebalance", "bucket")
+        with self.folder.staging() as staged:
+            rows.write.partitionBy(*layout).parquet(staged.path)
+            self.adopt(staged, version)
+
+    def read_buckets(self, version: int, keys: DataFrame | None) -> DataFrame:
+        """The buckets of a version that can hold the ``keys``, or all, with the ``version``."""
+        folder, paths = self.folder / f"version={version}", []
+        for buckets in folder.numbers("buckets"):
+            home = folder / f"buckets={buckets}"
+            paths = [home]
+            if keys is not None and buckets > 1:
+                touched = keys.select(self._bucket(buckets)).distinct().collect()
+                paths = filter(Folder.exists, (home / f"bucket={row[0]}" for row in touched))
+        reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(path.path for path in paths)).withColumn("version", F.lit(version))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._key), buckets)
 
 
 class KeyedTable:
     """One current row per key.
 
     An upsert stores only the rows that changed, and readers lay the changes over the last snapshot.
-    Every ``snapshot_every`` upserts a new snapshot is taken if the changes have grown to a quarter
-    of the old one, so the cost of writing follows the changes and not the size of the table.
+    Every ``compact_every`` upserts, the changes are merged into one folder, or into a new snapshot
+    if they have grown to a quarter of the old one. So writing costs what the changes do, and
+    reading takes a bounded number of folders however long the table has lived.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self, folder: Folder, schema: str, keys: Sequence[str], compact_every: int = KEPT_VERSIONS
+    ):
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._changes = Feed(folder / "changes", f"{schema}, deleted boolean")
-        self._snapshots = Feed(folder / "snapshots", schema)
+        self.compact_every = compact_every
+        self._snapshots = _BucketedFeed(folder / "snapshots", schema, keys[0])
+        self._merged = _BucketedFeed(folder / "merged", f"{schema}, deleted boolean", keys[0])
+        self._changes = Feed(folder / "changes", self._merged.schema)
 
     @property
     def columns(self) -> list[str]:
@@ -113,54 +182,77 @@ class KeyedTable:
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         self._changes.append(rows, version)
-        if self._needs_snapshot(version):
-            self._snapshots.append(self.read(version), version)
+        if (version + 1) % self.compact_every == 0:
+            self._compact(version)
+            for part, versions in self._superseded().items():
+                part.expire(versions)
 
     def next_version(self) -> int:
-        return max(self._changes.versions() + self._snapshots.versions(), default=-1) + 1
+        return max(self._changes.versions(), default=-1) + 1
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as of a version, by default the latest.
+        """The table as of a recent version, by default the latest.
 
-        ``matching`` holds some of the key columns and narrows the result to its values, before
-        the current rows are looked for.
+        ``matching`` holds the first key column and maybe others. It narrows the result to its
+        values, and what is read to their buckets.
         """
-        snapshot, changes = self._live_versions(version)
-        layers = self._changes.read_versions(changes)
-        if not snapshot and not changes:
-            return layers.drop("version", "deleted").limit(0)
-        if snapshot:
-            base = self._snapshots.read_versions(snapshot).withColumn("deleted", F.lit(False))
-            layers = layers.unionByName(base)
-        if matching is not None:
-            layers = layers.join(matching.distinct(), matching.columns, "left_semi")
-        if len(snapshot + changes) > 1:
-            values = [name for name in self.columns if name not in self.keys]
-            newest = F.max_by(F.struct(*values, "deleted"), "version").alias("row")
-            layers = layers.groupBy(self.keys).agg(newest).select(*self.keys, "row.*")
-        return layers.where(~F.col("deleted")).select(self.columns)
+        rows = self._overlay(*self._live_versions(version), matching)
+        return rows.where(~F.col("deleted")).select(self.columns)
 
     def superseded(self) -> list[str]:
-        """Folders that neither readers nor a restarted job need, for a retention job to expire."""
-        snapshots = self._snapshots.versions()
-        return [
-            (part.folder / f"version={number}").path
-            for part in (self._changes, self._snapshots)
-            for number in part.versions()
-            if len(snapshots) > 1 and number < snapshots[-2]
-        ]
-
-    def _needs_snapshot(self, version: int) -> bool:
-        if (version + 1) % self.snapshot_every:
-            return False
-        snapshot, changes = self._live_versions(version)
-        return 4 * self._changes.size(changes) >= self._snapshots.size(snapshot)
-
-    def _live_versions(self, version: int | None) -> tuple[list[int], list[int]]:
-        """The last snapshot up to a version, if there is one, and the changes after it."""
-
-        def known(part: Feed) -> list[int]:
-            return [number for number in part.versions() if version is None or number <= version]
-
-        snapshot = known(self._snapshots)[-1:]
-        return snapshot, [n for n in known(self._changes) if not snapshot or n > snapshot[0]]
+        """Folders of earlier runs that nobody needs any more, for a retention job to expire."""
+        parts = self._superseded().items()
+        return [(part.folder / f"version={n}").path for part, versions in parts for n in versions]
+
+    def _overlay(
+        self, snapshot: list[int], merged: list[int], changes: list[int], matching: DataFrame | None
+    ) -> DataFrame:
+        """The newest row of each key in some folders, even if that is a deletion."""
+        rows = stack(
+            self._changes.read_versions(changes),
+            *(self._merged.read_buckets(number, matching) for number in merged),
+            *(self._snapshots.read_buckets(number, matching) for number in snapshot),
+        ).withColumn("deleted", F.coalesce("deleted", F.lit(False)))
+        layers = len(snapshot + merged + changes)
+        if not layers:
+            return rows.limit(0)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if layers == 1:
+            return rows
+        values = [name for name in self.columns if name not in self.keys]
+        newest = F.max_by(F.struct(*values, "deleted"), "version").alias("row")
+        return rows.groupBy(self.keys).agg(newest).select(*self.keys, "row.*")
+
+    def _compact(self, version: int) -> None:
+        snapshot, merged, changes = self._live_versions(version)
+        if not changes:
+            return
+        size = self._snapshots.size(snapshot)
+        growth = self._merged.size(merged) + self._changes.size(changes)
+        if 4 * growth >= size:
+            self._snapshots.append_buckets(self.read(version), version, size + growth)
+        else:
+            self._merged.append_buckets(self._overlay([], merged, changes, None), version, growth)
+
+    def _superseded(self) -> dict[Feed, list[int]]:
+        """What the table has not needed since the last compaction but one."""
+        compactions = sorted(self._snapshots.versions() + self._merged.versions())
+        if len(compactions) < 2:
+            return {}
+        parts = (self._snapshots, self._merged, self._changes)
+        return {
+            part: [n for n in part.versions() if n <= compactions[-2] and n not in needed]
+            for part, needed in zip(parts, self._live_versions(compactions[-2]))
+        }
+
+    def _live_versions(self, version: int | None) -> tuple[list[int], list[int], list[int]]:
+        """Up to a version: the last snapshot, the last merge after it, and the changes since."""
+
+        def known(part: Feed, after: list[int]) -> list[int]:
+            later = (n for n in part.versions() if n > max(after, default=-1))
+            return [n for n in later if version is None or n <= version]
+
+        snapshot = known(self._snapshots, [])[-1:]
+        merged = known(self._merged, snapshot)[-1:]
+        return snapshot, merged, known(self._changes, snapshot + merged)

@@ -3,10 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_PARTITIONS = 2**16
+from weirline import schemas
+from weirline.frames import stack
+from weirline.operators.broker_order import number_in_order, with_turns
+
+PARTITION_BITS = 16
+BATCH_BITS = 36
 
 
 @dataclass(frozen=True)
@@ -21,11 +26,14 @@ class TopicSource:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self, log_name: str) -> dict[str, str]:
+        # Only records of one batch can be put in order across partitions, so the small logs in
+        # which the latest record wins are read as far as they go.
+        is_paced = log_name == schemas.MEASUREMENT_LOG
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topics.get(log_name, log_name),
             "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": "20000000",
+            **({"maxOffsetsPerTrigger": "20000000"} if is_paced else {}),
             **self.options,
         }
 
@@ -39,12 +47,42 @@ class TopicSource:
 def as_log(topic: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as log records.
 
-    Kafka orders records only within a partition. ``log_offset`` keeps that order and is unique in
-    the topic, so a station's records are in order as long as they are sent under one key.
+    ``log_offset`` is unique in the topic and keeps the order within each partition, but says
+    nothing across partitions.
     """
     return topic.select(
-        (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("log_offset"),
+        (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("log_offset"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("received_at"),
     )
+
+
+def as_records(topic: DataFrame, name: str) -> DataFrame:
+    """Rows of Spark's Kafka source as those of a dump."""
+    return _with_places(as_log(topic), F.lit(name)).drop("log_offset")
+
+
+def reorder_batch(decoded: DataFrame, batch: int) -> DataFrame:
+    """Number a batch's usable registry and balance records in broker order, after earlier batches.
+
+    Their keys need not be the station, so one station's records may lie in several partitions.
+    """
+    is_measurement = F.col("source_log") == schemas.MEASUREMENT_LOG
+    others = _with_places(decoded.where(~is_measurement), F.col("source_log"))
+    numbered = number_in_order(with_turns(others), batch << BATCH_BITS)
+    # A quarantined record keeps the offset by which it can be found in its topic.
+    offset = F.when(F.col("reason").isNull(), F.col("log_offset")).otherwise(F.col("record_id"))
+    renumbered = numbered.withColumn("log_offset", offset).select(decoded.columns)
+    return stack(decoded.where(is_measurement), renumbered)
+
+
+def _with_places(log: DataFrame, topic: Column) -> DataFrame:
+    return log.withColumns(
+        {
+            "record_id": F.col("log_offset"),
+            "topic": topic,
+            "partition_id": F.pmod("log_offset", 2**PARTITION_BITS).cast("int"),
+            "partition_offset": F.shiftright("log_offset", PARTITION_BITS),
+        }
+    )

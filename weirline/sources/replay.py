@@ -1,35 +1,94 @@
-"""Feed a stored log, whose files are in no order, to a stream that needs it in arrival order."""
+"""Feed stored logs, whose files are in no order, to a stream that needs them in order."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirline import schemas
 from weirline.folders import Folder
+from weirline.frames import stack
+from weirline.operators.offsets import unseen
 from weirline.operators.skew import with_range_number
 from weirline.sinks.tables import Feed
 
+_UNWANTED = -1
 
-def replay_in_order(log: DataFrame, inbox: Folder, batches: int) -> Iterator[None]:
-    """Copy a log into ``inbox`` in consecutive offset ranges, pausing after each of them.
 
-    The ranges are about equal in size. Records that an earlier replay delivered are left out, and
-    there is always at least one pause, so that the reader can finish what it had begun.
+@dataclass(frozen=True)
+class Order:
+    """The order in which a job needs its logs.
+
+    Attributes:
+        batches: The fewest batches to deliver a stored log in.
+        by_time: Cut all logs at the same times. Otherwise the first log is cut by its offsets, and
+            the others come whole with its first range.
+        is_wanted: Of the first log, copy only the records that pass this test.
+    """
+
+    batches: int = 1
+    by_time: bool = False
+    is_wanted: Callable[[], Column] = lambda: F.lit(True)
+
+
+class Inbox:
+    """The ranges of one log that wait for the stream, and the offsets of those that it took."""
+
+    def __init__(self, folder: Folder):
+        self.waiting = Feed(folder / "waiting", schemas.LOG)
+        self._taken = Feed(folder / "taken", "log_offset bigint")
+        self._next = max(self.waiting.versions() + self._taken.versions(), default=-1) + 1
+
+    def undelivered(self, log: DataFrame) -> DataFrame:
+        return unseen(log, stack(self.waiting.read(), self._taken.read())) if self._next else log
+
+    def put(self, part: Folder, is_wanted: bool) -> int:
+        version, self._next = self._next, self._next + 1
+        (self.waiting if is_wanted else self._taken).adopt(part, version)
+        return version
+
+    def retire(self, version: int) -> None:
+        """Keep just the offsets of a range that the stream has committed."""
+        self._taken.append(self.waiting.read_version(version), version)
+        self.waiting.expire([version])
+
+
+def replay_in_order(logs: dict[Inbox, DataFrame], order: Order, batches: int) -> Iterator[None]:
+    """Copy logs into their inboxes in consecutive ranges of about equal size, pausing after each.
+
+    The reader must have committed all that waits before it goes on. Records that an earlier replay
+    delivered are left out, and there is always a pause, so that the reader can finish what it began.
     """
-    delivered = Feed(inbox, schemas.LOG)
-    first_version = max(delivered.versions(), default=-1) + 1
-    offset = F.col("log_offset")
-    if first_version:
-        log = log.where(offset > delivered.read_latest().agg(F.max(offset)).first()[0])
+    logs = {inbox: inbox.undelivered(log) for inbox, log in logs.items()}
+    leading = next(iter(logs.values()))
+    place = F.unix_micros("received_at") if order.by_time else F.col("log_offset")
     shares = [part / batches for part in range(batches)]
-    starts = log.agg(F.percentile_approx(offset, shares, 20 * batches)).first()[0] or []
-    numbered = with_range_number(log, "part", offset, starts[1:])
-    with inbox.staging() as staged:
-        numbered.write.partitionBy("part").parquet(staged.path)
-        parts = staged.numbers("part")
-        for version, number in enumerate(parts, start=first_version):
-            (staged / f"part={number}").move_to(inbox / f"version={version}")
-            yield
-    if not parts:
-        yield
+    starts = leading.agg(F.percentile_approx(place, shares, 20 * batches)).first()[0] or []
+
+    with ExitStack() as cleanup:
+        staged = {}
+        for inbox, log in logs.items():
+            is_cut = order.by_time or log is leading
+            parts = with_range_number(log, "part", place, starts[1:] if is_cut else [])
+            if log is leading:
+                parts = _hollow_out(parts, order.is_wanted())
+            staged[inbox] = cleanup.enter_context(inbox.waiting.folder.staging())
+            parts.write.partitionBy("part").parquet(staged[inbox].path)
+
+        numbers = {number for folder in staged.values() for number in folder.numbers("part")}
+        for number in sorted(numbers | {0}):
+            parts = {inbox: folder / f"part={number}" for inbox, folder in staged.items()}
+            is_wanted = number != _UNWANTED
+            put = {box: box.put(part, is_wanted) for box, part in parts.items() if part.exists()}
+            if is_wanted:
+                yield
+                for inbox, version in put.items():
+                    inbox.retire(version)
+
+
+def _hollow_out(parts: DataFrame, is_wanted: Column) -> DataFrame:
+    """Move the records that are not wanted to a part of their own, without their payloads."""
+    parts = parts.withColumn("part", F.when(is_wanted, F.col("part")).otherwise(_UNWANTED))
+    return parts.withColumn("payload", F.when(F.col("part") != _UNWANTED, F.col("payload")))

@@ -1,22 +1,27 @@
 """Logs and tables stored as Parquet. A table is ``<data_dir>/<name>.parquet``, a file or folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirline import schemas
 from weirline.folders import Folder
 
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read(spark, data_dir, name, schemas.LOG)
 
 
-def stream_log(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
-    """Follow a log from its earliest file on. A batch has at least one file, however large."""
+def stream_log(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
+    """Follow a log from its earliest file on, with options of Spark's file source."""
     table = _table(spark, data_dir, name)
     if table.is_file():
         # The file source takes a folder or a pattern, so name the one file by a pattern.
         table = Folder(spark, data_dir) / f"{{{name}}}.parquet"
-    return stream_files(table, maxBytesPerTrigger=max_batch_bytes)
+    return stream_files(table, **options)
 
 
 def stream_files(folder: Folder, **options: object) -> DataFrame:
@@ -25,6 +30,17 @@ def stream_files(folder: Folder, **options: object) -> DataFrame:
     return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(folder.path)
 
 
+def file_id() -> Column:
+    """Names the file, as it is now, from which a row of a log was read."""
+    return F.expr(_FILE_ID)
+
+
+def without_files(log: DataFrame, file_ids: Sequence[int]) -> DataFrame:
+    """A log without some of its files, which are then not even opened."""
+    listed = ", ".join(f"{number}L" for number in file_ids)
+    return log.where(f"{_FILE_ID} NOT IN ({listed})") if file_ids else log
+
+
 def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return _table(spark, data_dir, name).size()
 
@@ -49,6 +65,10 @@ def reading_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, schemas.READING_REVIEWS, schemas.REVIEWS)
 
 
+def broker_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir, schemas.BROKER_RECORDS, schemas.DUMP)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> Folder:
     return Folder(spark, data_dir) / f"{name}.parquet"
 

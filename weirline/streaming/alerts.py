@@ -1,10 +1,10 @@
 """Streams that tell operators about high pH and about silent stations."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirline import schemas
-from weirline.frames import cached, stack
+from weirline.frames import cached, one_row, stack
 from weirline.functions.instants import DAY_US, HOUR_MS, SECOND_US
 from weirline.functions.numbers import floor_div
 from weirline.operators.decoding import by_record_key, high_ph_records
@@ -18,7 +18,7 @@ ALERTS = (
 )
 SESSIONS = "code string, started_at timestamp, ended_at timestamp, records bigint, peak double"
 HEARD = "code string, last_heard_at timestamp, registered boolean"
-SILENT = "code string, last_heard_at timestamp, silent_seconds bigint"
+SILENT = "code string, last_heard_at timestamp"
 
 
 def high_ph_alerts_stream(
@@ -84,23 +84,34 @@ def silent_stations_stream(
     output_dir: str | None = None,
     settings: StreamSettings | None = None,
     patience_us: int = DAY_US,
+    sweep_us: int = 600 * SECOND_US,
 ) -> DataFrame:
-    """Keep a list of the registered stations that have sent nothing for more than a day.
+    """Keep a table of the registered stations that have sent nothing for more than a day.
 
-    Any message counts as a sign of life. "Now" is the time of the latest message in the log, so a
-    replay gives the same list as a live run.
+    Any message counts as a sign of life, and clears its station at once. "Now" is the time of the
+    latest message in the log. Finding those that fell silent takes a look at all stations, so a
+    live stream does that only each time "now" has moved on by ``sweep_us``.
     """
     job = StreamJob("silent_stations", spark, data_dir, output_dir, settings)
-    heard, silent = job.table("last_heard", HEARD, "code"), job.feed("silent_stations", SILENT)
-
-    def write_batch(changes: DataFrame, version: int) -> None:
-        heard.upsert(changes, version)
-        stations = heard.read(version)
-        now_us = stations.agg(F.unix_micros(F.max("last_heard_at"))).scalar()
-        silence = now_us - F.unix_micros("last_heard_at")
-        is_silent = F.col("registered") & (silence.isNull() | (silence > patience_us))
-        seconds = F.call_function("div", silence, F.lit(SECOND_US))
-        silent.append(stations.where(is_silent).withColumn("silent_seconds", seconds), version)
+    heard, silent = job.table("last_heard", HEARD, "code"), job.table("silent", SILENT, "code")
+    clock = job.feed("clock", "now_us bigint, swept_us bigint")
+    heard_us = F.unix_micros("last_heard_at")
+
+    def is_silent(now_us: int | None) -> Column:
+        is_overdue = F.lit(False) if now_us is None else heard_us < now_us - patience_us
+        return heard_us.isNull() | is_overdue
+
+    def write_batch(batch: DataFrame, version: int) -> None:
+        before_us, swept_us = clock.read_previous(version).first() or (None, None)
+        with cached(batch) as changed:
+            heard.upsert(changed, version)
+            (now_us,) = changed.agg(F.greatest(F.max(heard_us), F.lit(before_us))).first()
+            if not job.settings.is_live or swept_us is None or now_us >= swept_us + sweep_us:
+                fell_silent = heard.read(version).where(is_silent(now_us) & ~is_silent(swept_us))
+                changed, swept_us = stack(changed, fell_silent).distinct(), now_us
+            registered = changed.where("registered")
+            silent.upsert(registered.withColumn("deleted", ~is_silent(now_us)), version)
+        clock.replace(one_row(spark, now_us=now_us, swept_us=swept_us), version)
 
     # Messages without a key form one group, which no station matches but which moves the clock.
     signs = stack(
@@ -111,7 +122,8 @@ def silent_stations_stream(
         F.max("received_at").alias("last_heard_at"), F.bool_or("registered").alias("registered")
     )
     job.run(stations, write_batch, "update")
-    return silent.read_latest()
+    now_us = clock.read_latest().select("now_us").scalar()
+    return silent.read().withColumn("silent_seconds", floor_div(now_us - heard_us, SECOND_US))
 
 
 def _changed_sessions(new: DataFrame, known: DataFrame, gap_ms: int) -> DataFrame:

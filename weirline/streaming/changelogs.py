@@ -4,6 +4,8 @@ Spark's keyed state would pass all of a station's records through one task. Here
 slice by slice, going on from a table of each station's state after the batch before.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,21 +18,21 @@ from weirline.operators.decoding import (
     drop_accepted_payloads,
     is_accepted_from,
     is_flow,
+    is_worth_decoding,
     rejected,
     worth_decoding,
 )
 from weirline.operators.encoding import encode_balances, encode_enriched, read_back
 from weirline.operators.skew import Slices
 from weirline.session import concurrently
+from weirline.sinks.broker import Outbound
+from weirline.sources.replay import Order
 from weirline.streaming.job import StreamJob, StreamSettings
 
 STATION_STATES = (
     "code string, records bigint, total bigint, latest_ms bigint, "
     "position struct<log_offset: bigint, latitude: string, longitude: string>"
 )
-ENRICHED_UPDATES = (
-    f"side string, {schemas.RECORD}, progress struct<flow_records: bigint, registry_offset: bigint>"
-)
 
 
 def flow_balance_changelog_stream(
@@ -42,9 +44,11 @@ def flow_balance_changelog_stream(
     """Publish a station's updated balance, as keyed JSON, after every single flow measurement.
 
     A live log is taken to arrive in order. The files of a stored one need not be, so it is replayed
-    in several consecutive ranges of offsets.
+    in several consecutive ranges of offsets. A record that is added after greater offsets were
+    published counts from then on.
     """
-    job = StreamJob("balance_changelog", spark, data_dir, output_dir, settings, ordered_batches=3)
+    order = Order(batches=3, is_wanted=partial(is_worth_decoding, schemas.FLOW))
+    job = StreamJob("balance_changelog", spark, data_dir, output_dir, settings, order)
     changelog = job.feed("balance_changelog", schemas.RECORD)
     closing = job.table("balances", schemas.BALANCE, "code")
 
@@ -52,9 +56,9 @@ def flow_balance_changelog_stream(
         with cached(batch):
             flow = batch.where(is_flow())
             tallies = balances.with_tallies(flow).select("code", *balances.TALLY)
-            opening = closing.read(version - 1, tallies.select("code"))
+            opening = balances.resume_tallies(closing.read(version - 1, tallies.select("code")))
             steps = balances.balance_changelog(flow, balances.arrival_slices(flow), opening)
-            after = balances.add_up(stack(tallies, balances.resume_tallies(opening)))
+            after = balances.add_up(stack(tallies, opening))
             concurrently(
                 spark,
                 lambda: changelog.append(encode_balances(steps, "log_offset"), version),
@@ -66,7 +70,7 @@ def flow_balance_changelog_stream(
     job.run(
         _updates_and_rejects(decoded).drop("received_at"),
         write_batch,
-        publish=lambda sink, version: sink.publish_changelog(changelog, version),
+        outbound=lambda version: [Outbound.of(changelog, version, "log_offset")],
     )
     return read_back(changelog.read(), schemas.BALANCE, "log_offset")
 
@@ -79,11 +83,12 @@ def enriched_updates_stream(
 ) -> DataFrame:
     """Publish a station's enriched balance after every flow measurement and registry record.
 
-    The records of one batch take effect in order of their time, and batches in order of delivery.
-    So the intermediate messages depend on the batching, but a station's last one does not.
+    All records that are there take effect in order of their time, however many batches they make.
+    Records that are added later take effect after them.
     """
-    job = StreamJob("enriched_updates", spark, data_dir, output_dir, settings)
-    messages = job.feed("enriched_updates", ENRICHED_UPDATES)
+    order = Order(by_time=True, is_wanted=partial(is_worth_decoding, schemas.FLOW))
+    job = StreamJob("enriched_updates", spark, data_dir, output_dir, settings, order)
+    messages = job.feed("enriched_updates", schemas.ENRICHED_UPDATE)
     states = job.table("station_states", STATION_STATES, "code")
 
     def write_batch(batch: DataFrame, version: int) -> None:
@@ -93,7 +98,7 @@ def enriched_updates_stream(
             opening = states.read(version - 1, updates.select("code"))
             slices = Slices.find(updates, keys=["code"], order=enrichment.UPDATE_ORDER)
             steps = enrichment.enriched_after_each(updates, slices, opening)
-            encoded = encode_enriched(steps, "side", "log_offset", "progress")
+            encoded = encode_enriched(steps, "side", "log_offset", *enrichment.PROGRESS)
             concurrently(
                 spark,
                 lambda: messages.append(encoded, version),
@@ -108,7 +113,7 @@ def enriched_updates_stream(
     job.run(
         _updates_and_rejects(decoded),
         write_batch,
-        publish=lambda sink, version: sink.publish_changelog(messages, version, "progress"),
+        outbound=lambda version: [Outbound.of(messages, version, *enrichment.PROGRESS)],
     )
     published = read_back(messages.read(), schemas.ENRICHED, "side", "log_offset")
     return enrichment.flatten_location(published)

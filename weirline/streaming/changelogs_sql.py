@@ -4,5 +4,4 @@ from weirline.plans import balances_sql
 
 BALANCE_CHANGELOG = balances_sql.FLOW_BALANCE_CHANGELOG
 
-# For logs that are read in one batch.
 ENRICHED_UPDATES = balances_sql.ENRICHED_CHANGELOG

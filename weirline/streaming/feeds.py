@@ -1,15 +1,15 @@
 """Streams that pass measurement messages on untouched."""
 
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline import schemas
+from weirline.frames import stack
 from weirline.operators.decoding import decode_measurements, is_flow, is_high_ph, worth_decoding
-from weirline.sinks.tables import route
+from weirline.sinks.broker import Outbound
+from weirline.sinks.tables import Feed, route
 from weirline.streaming.job import StreamJob, StreamSettings
 
 
@@ -56,8 +56,17 @@ def measurement_dedup_stream(
         .where(F.col("payload").isNotNull())
         .select(*feed.columns, F.unhex(F.sha2(message, 256)).alias("digest"))
     )
-    first_copies = _thin_out_copies(digests).dropDuplicates(["digest"])
-    job.run(first_copies, feed.append, publish=lambda sink, version: sink.publish(feed, version))
+    # Dropping duplicates on a stream has no partial step, and would send a flood of one message to
+    # one task. Counting has one: a message is new if all its copies so far are in this batch.
+    totals = digests.groupBy("digest").agg(F.count("*").alias("copies_so_far"))
+
+    def write_batch(batch: DataFrame, version: int) -> None:
+        record = F.when(F.col("log_offset").isNotNull(), F.struct(*feed.columns))
+        is_new = F.count("log_offset") == F.max("copies_so_far")
+        messages = batch.groupBy("digest").agg(F.min(record).alias("first"), is_new.alias("is_new"))
+        feed.append(messages.where("is_new").select("first.*"), version)
+
+    job.run(stack(digests, totals), write_batch, "update", outbound=partial(_in_order, feed))
     return feed.read().select("record_key", "payload", "log_offset")
 
 
@@ -69,19 +78,9 @@ def _forward(job: StreamJob, name: str, label: str, is_wanted: Column) -> DataFr
         route(decode_measurements(worth_decoding(batch, label)), routes, version)
 
     log = job.log(schemas.MEASUREMENT_LOG).select(feed.columns)
-    job.run(log, write_batch, publish=lambda sink, version: sink.publish(feed, version))
+    job.run(log, write_batch, outbound=partial(_in_order, feed))
     return feed.read()
 
 
-def _thin_out_copies(messages: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together, before they are shuffled.
-
-    On a stream ``dropDuplicates`` has no partial step, so a flood of one message would otherwise
-    all go to one task.
-    """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["digest"].unique(), value_set=batch["digest"]))
-
-    return messages.mapInArrow(first_copies, messages.schema)
+def _in_order(feed: Feed, version: int) -> list[Outbound]:
+    return [Outbound.of(feed, version, "log_offset")]

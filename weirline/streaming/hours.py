@@ -1,22 +1,18 @@
 """Streams of figures per station and UTC hour of measuring."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline import schemas
 from weirline.frames import cached, stack
-from weirline.functions.instants import HOUR_MS, hour_start
+from weirline.functions.instants import DAY_MS, HOUR_MS, hour_start
+from weirline.functions.json_patterns import may_hold_text
 from weirline.operators.balances import flow_value, with_tallies
-from weirline.operators.decoding import (
-    accepted,
-    decode_labelled,
-    drop_accepted_payloads,
-    flow_records,
-    is_flow,
-    is_high_ph,
-)
+from weirline.operators.decoding import accepted, decode_labelled, flow_records, is_flow, is_high_ph
 from weirline.session import concurrently
-from weirline.sinks.tables import route
+from weirline.sinks.tables import KEPT_VERSIONS, route
+from weirline.sources.replay import Order
+from weirline.streaming.clock import QuorumClock
 from weirline.streaming.job import StreamJob, StreamSettings
 
 HOUR = ("code", "hour_start")
@@ -77,39 +73,42 @@ def flow_hourly_closing_stream(
     output_dir: str | None = None,
     settings: StreamSettings | None = None,
     grace_ms: int = 2 * HOUR_MS,
+    horizon_ms: int = 7 * DAY_MS,
+    quorum_stations: int = 3,
+    quorum_percent: int = 5,
 ) -> DataFrame:
     """Publish each station-hour of flow once, when the grace period after its end has passed.
 
-    The stream's clock is the latest ``received_at`` so far that is not in the future. Only the open
-    hours are carried from batch to batch. A watermark would bound the state too, but it drops
-    records silently; here those that come too late, or too early, go to the feed ``diverted``.
+    The stream's clock reaches an hour when a quorum of stations has sent in it, and only the open
+    hours are carried from batch to batch. A watermark would bound the state too, but any one sender
+    can move it, and it drops records silently. Here they go to the feed ``diverted``: as "late" if
+    the clock or their own time has passed the closing, and as "early" if their hour lies more than
+    the grace period after their own time, or beyond the horizon of the clock.
     """
-    job = StreamJob("flow_hourly_closing", spark, data_dir, output_dir, settings, ordered_batches=1)
+    order = Order(is_wanted=lambda: may_hold_text(F.col("payload"), [schemas.FLOW]))
+    job = StreamJob("flow_hourly_closing", spark, data_dir, output_dir, settings, order)
     closed_hours = job.feed("closed_hours", FLOW_HOURS)
     open_hours = job.feed("open_hours", FLOW_HOURS)
     diverted = job.feed("diverted", f"{schemas.LOG}, reason string")
-    clock = job.feed("clock", "now_ms bigint")
-    received_ms, start_ms = F.unix_millis("received_at"), F.unix_millis("hour_start")
-    closes_ms = start_ms + HOUR_MS + grace_ms
+    clock = QuorumClock(job, quorum_stations, quorum_percent)
 
-    def is_closed(version: int) -> Column:
-        now = clock.read_version(version).first() if version >= 0 else None
-        return F.lit(False) if now is None or now.now_ms is None else closes_ms <= now.now_ms
+    received_ms, start_ms = F.unix_millis("received_at"), F.unix_millis("hour_start")
+    closes_ms, clock_ms = start_ms + HOUR_MS + grace_ms, F.col("clock_ms")
+    reason = F.when(closes_ms <= F.greatest(received_ms, clock_ms), "late")
+    reason = reason.when(start_ms > F.least(received_ms + grace_ms, clock_ms + horizon_ms), "early")
 
     def write_batch(flow: DataFrame, version: int) -> None:
-        is_late = is_closed(version - 1) | (closes_ms <= received_ms)
-        reason = F.when(is_late, "late").when(received_ms < start_ms - grace_ms, "early")
-        checked = flow.withColumn("reason", reason)
-        with cached(drop_accepted_payloads(checked)) as records:
-            past = records.where(F.col("received_at") <= F.current_timestamp())
-            times = stack(past.select(received_ms.alias("now_ms")), clock.read_latest(version))
+        with cached(flow):
+            ticks = clock.advance(flow, version)
+            records = ticks.read_off(flow).withColumn("reason", reason)
+            hours = _add_up_hours(stack(accepted(records), open_hours.read_previous(version)))
+            routes = {closed_hours: closes_ms <= ticks.times_ms[-1], open_hours: F.lit(True)}
             concurrently(
                 spark,
-                lambda: clock.append(times.agg(F.max("now_ms").alias("now_ms")), version),
-                lambda: diverted.append(records.where(F.col("reason").isNotNull()), version),
+                lambda: diverted.append(records.dropna(subset="reason"), version),
+                lambda: route(hours, routes, version),
             )
-            hours = _add_up_hours(stack(accepted(records), open_hours.read_latest(version)))
-            route(hours, {closed_hours: is_closed(version), open_hours: F.lit(True)}, version)
+        open_hours.expire([version - KEPT_VERSIONS])
 
     flow = _as_hours(flow_records(job.log(schemas.MEASUREMENT_LOG)))
     job.run(flow.select(*closed_hours.columns, *diverted.columns), write_batch)

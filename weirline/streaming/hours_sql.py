@@ -19,11 +19,20 @@ SELECT alert_hours.*, records AS flow_records, total AS flow_total
 FROM alert_hours JOIN ({_FLOW_HOURS} GROUP BY ALL) USING (code, hour_start)
 """
 
-# For a log that is read in one batch, with a grace period of two hours.
-CLOSED_FLOW_HOURS = f"""{RECORDS} {_FLOW_HOURS}
-WHERE received_at >= {_HOUR_START} - INTERVAL 2 HOUR
-    AND received_at < {_HOUR_START} + INTERVAL 3 HOUR
-    AND {_HOUR_START} + INTERVAL 3 HOUR <= (
-        SELECT max(received_at) FROM keyed_flow WHERE epoch_us(received_at) <= epoch_us(now()))
+CLOSED_FLOW_HOURS = f"""{RECORDS}, votes AS (
+    SELECT code, date_trunc('hour', received_at) AS hour, min(log_offset) AS log_offset,
+        min(log_offset) = min(min(log_offset)) OVER (PARTITION BY code) AS is_debut
+    FROM keyed_flow GROUP BY code, hour
+), ticks AS (
+    SELECT log_offset, hour FROM votes
+    QUALIFY 100 * count(*) OVER (PARTITION BY hour ORDER BY log_offset)
+        >= greatest(300, 5 * count(*) FILTER (is_debut) OVER (ORDER BY log_offset))
+), clocks AS (
+    SELECT log_offset, max(hour) OVER (ORDER BY log_offset) AS clock
+    FROM keyed_flow LEFT JOIN ticks USING (log_offset)
+) {_FLOW_HOURS} JOIN clocks USING (log_offset)
+WHERE {_HOUR_START} + INTERVAL 3 HOUR > greatest(received_at, clock)
+    AND {_HOUR_START} <= least(received_at + INTERVAL 2 HOUR, clock + INTERVAL 7 DAY)
+    AND {_HOUR_START} + INTERVAL 3 HOUR <= (SELECT max(hour) FROM ticks)
 GROUP BY ALL
 """

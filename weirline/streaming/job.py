@@ -2,24 +2,24 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
+from contextlib import closing, nullcontext
 from dataclasses import dataclass, field
-from itertools import zip_longest
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirline import schemas
 from weirline.folders import output_folder
-from weirline.frames import cached, stack
-from weirline.operators.decoding import accepted, rejected
+from weirline.frames import cached
+from weirline.operators.broker_order import number_in_order, with_turns
 from weirline.session import defaults, is_local
-from weirline.sinks.broker import TopicSink
+from weirline.sinks.broker import Outbound, TopicSink
 from weirline.sinks.tables import Feed, KeyedTable
 from weirline.sources import stored
-from weirline.sources.broker import TopicSource, as_log
-from weirline.sources.replay import replay_in_order
+from weirline.sources.broker import TopicSource, as_log, as_records, reorder_batch
+from weirline.sources.replay import Inbox, Order, replay_in_order
 
 # State lives on the executors' disks, not in their heaps, and a batch uploads only its changes.
 STATE_SETTINGS = {
@@ -32,7 +32,6 @@ STATE_SETTINGS = {
 POLL_SECONDS = 0.25
 
 WriteBatch = Callable[[DataFrame, int], None]
-PublishBatch = Callable[[TopicSink, int], None]
 
 logger = logging.getLogger(__name__)
 
@@ -44,9 +43,10 @@ class StreamSettings:
     Attributes:
         interval: Keep following the logs, with a batch at this interval, such as "30 seconds".
         stop: Set this event to end the stream after the batch that is under way.
-        max_batch_bytes: About the most that one batch reads of a stored log.
-        replay_batches: Deliver the stored logs in order of their offsets, in at least this many
-            batches, however their files are arranged.
+        max_batch_bytes: About the most that one batch reads of a stored log. It changes no
+            table and no output per record.
+        replay_batches: Deliver the stored logs in the job's order, in at least this many batches,
+            however their files are arranged.
         source: Read the logs from these broker topics instead of from files.
         sink: Also publish the messages that the job writes to these broker topics.
     """
@@ -70,8 +70,9 @@ class StreamSettings:
 class StreamJob:
     """One streaming query, with its checkpoint and outputs in one folder.
 
-    A job whose result depends on arrival order gives ``ordered_batches``. Stored logs are then
-    replayed by offset in at least that many batches; a log that makes just one is read in place.
+    A job whose result depends on arrival order gives its ``order``. It never gets a part of the
+    stored files: logs are either replayed in consecutive ranges of that order, or read in place
+    with all that is there in one batch.
     """
 
     def __init__(
@@ -81,7 +82,7 @@ class StreamJob:
         data_dir: str,
         output_dir: str | None,
         settings: StreamSettings | None,
-        ordered_batches: int = 0,
+        order: Order | None = None,
     ):
         self.name = name
         self.spark = spark
@@ -90,8 +91,9 @@ class StreamJob:
         self.settings = settings or StreamSettings()
         self.quarantine = self.feed("quarantine", schemas.QUARANTINE)
         self._checkpoint = self.folder / "checkpoint"
-        self._ordered_batches = self.settings.replay_batches or ordered_batches
-        self._replays: list[Iterator[None]] = []
+        self._order = order or (Order() if self.settings.replay_batches else None)
+        self._log_names: list[str] = []
+        self._replayed: dict[Inbox, DataFrame] = {}
 
     def feed(self, name: str, schema: str) -> Feed:
         return Feed(self.folder / name, schema)
@@ -99,22 +101,26 @@ class StreamJob:
     def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.folder / name, schema, keys)
 
-    def log(self, name: str) -> DataFrame:
-        """One of the logs as a stream, from its earliest record on."""
+    def log(self, name: str, skipped_files: Sequence[int] = ()) -> DataFrame:
+        """One of the logs as a stream, from its earliest record on. Ask for the largest first."""
         spark, settings = self.spark, self.settings
+        self._log_names.append(name)
         if settings.source:
             return as_log(settings.source.stream(spark, name))
-        inbox = self.folder / "inbox" / name
+        inboxes = self.folder / "inbox"
         # The checkpoint lists the files that were read, so a job goes on as it began.
-        is_replayed = inbox.exists() if self._checkpoint.exists() else self._needs_replay(name)
+        is_replayed = inboxes.exists() if self._checkpoint.exists() else self._needs_replay()
         if not is_replayed:
-            return stored.stream_log(spark, self.data_dir, name, settings.max_batch_bytes)
+            pace = {} if self._order else {"maxBytesPerTrigger": settings.max_batch_bytes}
+            log = stored.stream_log(spark, self.data_dir, name, **pace)
+            return stored.without_files(log, skipped_files)
         if settings.is_live:
             raise ValueError(f"{self.folder.path} holds a replay, which cannot go on live")
-        inbox.create()
+        inbox = Inbox(inboxes / name)
+        inbox.waiting.folder.create()
         log = stored.read_log(spark, self.data_dir, name)
-        self._replays.append(replay_in_order(log, inbox, self._replay_batches(name)))
-        return stored.stream_files(inbox)
+        self._replayed[inbox] = stored.without_files(log, skipped_files)
+        return stored.stream_files(inbox.waiting.folder)
 
     def logs(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.log(name) for name in names}
@@ -122,7 +128,8 @@ class StreamJob:
     def whole_log(self, name: str) -> DataFrame:
         """One of the logs as it is now, not as a stream."""
         if self.settings.source:
-            return as_log(self.settings.source.read(self.spark, name))
+            records = as_records(self.settings.source.read(self.spark, name), name)
+            return number_in_order(with_turns(records))
         return stored.read_log(self.spark, self.data_dir, name)
 
     def run(
@@ -130,21 +137,25 @@ class StreamJob:
         stream: DataFrame,
         write_batch: WriteBatch,
         mode: str = "append",
-        publish: PublishBatch | None = None,
+        outbound: Callable[[int], list[Outbound]] | None = None,
     ) -> None:
         """Hand every micro-batch and its number to ``write_batch``. A failure is raised.
 
-        If the settings have a sink, ``publish`` then sends the messages of that batch to it.
+        If the settings have a sink, the ``outbound`` messages of that batch are then sent to it.
+        Decoded registry and balance records from a broker are first put in the broker's order.
         """
         sink = self.settings.sink
-        if sink and not publish:
+        if sink and not outbound:
             raise ValueError(f"{self.name} keeps a table and has no messages to publish")
         self._claim_folder()
+        mixes_partitions = self.settings.source and self._log_names != [schemas.MEASUREMENT_LOG]
+        is_reordered = mixes_partitions and "source_log" in stream.columns
 
         def write_and_publish(batch: DataFrame, version: int) -> None:
-            write_batch(batch, version)
-            if sink:
-                publish(sink, version)
+            with cached(batch) if is_reordered else nullcontext():
+                write_batch(reorder_batch(batch, version) if is_reordered else batch, version)
+            for output in outbound(version) if sink else ():
+                sink.publish(output)
 
         interval = self.settings.interval
         writer = (
@@ -153,26 +164,25 @@ class StreamJob:
             .option("checkpointLocation", self._checkpoint.path)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        deliveries = zip_longest(*self._replays) if self._replays else [None]
-        for _ in deliveries:
-            if self.settings.stop.is_set():
-                break
-            with defaults(self.spark, _state_settings(self.spark)):
-                query = writer.start()
-            try:
-                self._await(query)
-            finally:
-                query.stop()
-
-    def upsert(self, table: KeyedTable, changes: DataFrame, unusable: DataFrame) -> None:
-        """Upsert the changed rows of a streaming aggregate, and quarantine unusable records."""
-
-        def write_batch(batch: DataFrame, version: int) -> None:
-            with cached(batch):
-                table.upsert(accepted(batch), version)
-                self.quarantine.append(rejected(batch), version)
-
-        self.run(stack(changes, unusable), write_batch, "update")
+        if not self._replayed:
+            self._run_query(writer)
+            return
+        replay = replay_in_order(self._replayed, self._order or Order(), self._replay_batches())
+        with closing(replay):
+            for _ in replay:
+                self._run_query(writer)
+                if self.settings.stop.is_set():
+                    break
+
+    def _run_query(self, writer: DataStreamWriter) -> None:
+        if self.settings.stop.is_set():
+            return
+        with defaults(self.spark, _state_settings(self.spark)):
+            query = writer.start()
+        try:
+            self._await(query)
+        finally:
+            query.stop()
 
     def _claim_folder(self) -> None:
         """Refuse a folder in which batches would wrongly count as done."""
@@ -184,13 +194,13 @@ class StreamJob:
         self._checkpoint.create()
         (self.folder / f"stream={self.name}").create()
 
-    def _needs_replay(self, name: str) -> bool:
-        wants_order = self._ordered_batches > 0 and not self.settings.is_live
-        return wants_order and self._replay_batches(name) > 1
+    def _needs_replay(self) -> bool:
+        return bool(self._order) and not self.settings.is_live and self._replay_batches() > 1
 
-    def _replay_batches(self, name: str) -> int:
-        size = stored.stored_bytes(self.spark, self.data_dir, name)
-        return max(self._ordered_batches, math.ceil(size / self.settings.max_batch_bytes))
+    def _replay_batches(self) -> int:
+        size = stored.stored_bytes(self.spark, self.data_dir, self._log_names[0])
+        fewest = self.settings.replay_batches or (self._order or Order()).batches
+        return max(fewest, math.ceil(size / self.settings.max_batch_bytes))
 
     def _await(self, query: StreamingQuery) -> None:
         while not self.settings.stop.is_set():

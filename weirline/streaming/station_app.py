@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from weirline.application import INPUT_LOGS, StationApp
 from weirline.folders import output_folder
+from weirline.frames import cached, stack
 from weirline.operators.decoding import decode_logs, strictly
 from weirline.operators.enrichment import flatten_location
+from weirline.operators.offsets import unseen
+from weirline.sources.replay import Order
 from weirline.streaming.job import StreamJob, StreamSettings
 
 
@@ -16,13 +19,15 @@ def station_app_stream(
     output_dir: str | None = None,
     settings: StreamSettings | None = None,
     strict: bool = False,
+    every_change: bool = False,
 ) -> DataFrame:
     """Run the application: both feeds, running flow balances, and balances with their location.
 
     Returns each station's last published enriched balance. If ``strict``, an unusable record is not
-    quarantined but fails the stream, before anything of its batch is written.
+    quarantined but fails the stream, before anything of its batch is written. An enriched message
+    is published per station and batch, or with ``every_change`` per record of either log.
     """
-    app = run_station_app(spark, data_dir, output_dir, settings, strict)
+    app = run_station_app(spark, data_dir, output_dir, settings, strict, every_change)
     return flatten_location(app.enriched.read())
 
 
@@ -37,9 +42,11 @@ def stage_metrics_stream(
     Every batch logs its own counts, and stores them in the feed ``stage_counts``.
     """
     app = run_station_app(spark, data_dir, output_dir, settings)
-    totals = (F.zeroifnull(F.sum(stage)).alias(stage) for stage in app.stage_counts.columns)
+    # How many enriched messages there are depends on the batches; how many stations does not.
+    counts = app.stage_counts.read().drop("enriched_records")
+    totals = (F.zeroifnull(F.sum(stage)).alias(stage) for stage in counts.columns)
     stations = app.enriched.read().agg(F.count("*")).scalar()
-    return app.stage_counts.read().agg(*totals).withColumn("enriched_stations", stations)
+    return counts.agg(*totals).withColumn("enriched_stations", stations)
 
 
 def run_station_app(
@@ -48,22 +55,30 @@ def run_station_app(
     output_dir: str | None = None,
     settings: StreamSettings | None = None,
     strict: bool = False,
+    every_change: bool = False,
 ) -> StationApp:
-    """Apply both logs batch by batch, from their start or from where the last rebuild ended."""
+    """Apply both logs batch by batch, except for the records that the last rebuild covered."""
     app = StationApp.current(output_folder(spark, output_dir))
-    job = StreamJob("station_app", spark, data_dir, app.folder.path, settings)
-    logs = job.logs(*INPUT_LOGS)
-    if app.rebuilt_to.versions():
+    job = StreamJob("station_app", spark, data_dir, app.folder.path, settings, Order())
+    is_rebuilt, covered, files = bool(app.rebuilt_from.versions()), app.rebuilt_from.read(), {}
+    if is_rebuilt:
         if job.settings.source:
             raise ValueError("a rebuild from stored logs cannot be continued from broker topics")
-        for name, last_offset in app.rebuilt_to.read().dropna().collect():
-            logs[name] = logs[name].where(F.col("log_offset") > last_offset)
+        files = dict(covered.groupBy("source_log").agg(F.collect_set("file_id")).collect())
+
+    def apply(decoded: DataFrame, batch: int) -> None:
+        # Version 0 belongs to the rebuild.
+        app.apply(strictly(decoded) if strict else decoded, batch + 1, every_change)
+
+    def apply_unseen(decoded: DataFrame, batch: int) -> None:
+        """Covered records can come again in files that were moved or rewritten since."""
+        with cached(decoded):
+            logs = [F.col("source_log") == name for name in INPUT_LOGS]
+            apply(stack(*(unseen(decoded.where(log), covered.where(log)) for log in logs)), batch)
 
-    records = decode_logs(logs)
-    # Version 0 belongs to the rebuild.
     job.run(
-        strictly(records) if strict else records,
-        lambda decoded, batch: app.apply(decoded, version=batch + 1),
-        publish=lambda sink, batch: app.publish(sink, version=batch + 1),
+        decode_logs({name: job.log(name, files.get(name, ())) for name in INPUT_LOGS}),
+        apply_unseen if is_rebuilt else apply,
+        outbound=lambda batch: app.outbound(batch + 1),
     )
     return app

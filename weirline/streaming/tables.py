@@ -1,17 +1,29 @@
 """Streams that keep one current row per station.
 
-Each is a single keyed aggregate in Spark's state store. Its parts commute, so tasks combine a busy
-station's records before the shuffle, and delivery order plays no part.
+A batch is read and decoded once. Its aggregates commute, so tasks combine a busy station's records
+before the shuffle, and delivery order plays no part. The table itself is the stream's state.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weirline import schemas
-from weirline.operators.balances import current_balances, latest_balances
-from weirline.operators.decoding import decode_balances, flow_records, unusable_records
-from weirline.operators.enrichment import enrich_latest, flatten_location
-from weirline.operators.registry import current_positions, registry_records, registry_rows
-from weirline.streaming.job import StreamJob, StreamSettings
+from weirline.frames import cached, stack
+from weirline.operators import balances, decoding
+from weirline.operators.encoding import encode_enriched
+from weirline.operators.enrichment import flatten_location, location
+from weirline.operators.registry import position, registry_rows
+from weirline.session import concurrently
+from weirline.sinks.broker import Outbound
+from weirline.streaming.job import StreamJob, StreamSettings, WriteBatch
+
+BOTH_SIDES = (
+    "code string, "
+    "balance struct<log_offset: bigint, count: int, measuring: int, date_measuring: string>, "
+    "position struct<log_offset: bigint, latitude: string, longitude: string>"
+)
 
 
 def flow_balance_stream(
@@ -23,9 +35,17 @@ def flow_balance_stream(
     """Keep each station's flow balance current. No measurement is too late to count."""
     job = StreamJob("flow_balance", spark, data_dir, output_dir, settings)
     table = job.table("balances", schemas.BALANCE, "code")
-    logs = job.logs(schemas.MEASUREMENT_LOG)
-    balances = current_balances(flow_records(logs[schemas.MEASUREMENT_LOG]))
-    job.upsert(table, balances, unusable_records(logs))
+    write_batch = _merging(
+        job,
+        balances.tally(),
+        balances.tally_sums(),
+        read=lambda version, codes: balances.resume_tallies(table.read(version, codes)),
+        write=lambda sums, version: table.upsert(sums.select("code", *balances.published()), version),
+    )
+    log = decoding.worth_decoding(job.log(schemas.MEASUREMENT_LOG), schemas.FLOW)
+    code = F.when(decoding.is_flow(), F.col("record_key"))
+    decoded = decoding.decode_measurements(log).withColumn("code", code)
+    job.run(_needed(decoded, "value", "epoch_ms"), write_batch)
     return table.read()
 
 
@@ -38,9 +58,16 @@ def registry_table_stream(
     """Keep each station's latest position. A smaller offset that is delivered later never wins."""
     job = StreamJob("registry_table", spark, data_dir, output_dir, settings)
     table = job.table("registry", schemas.REGISTRY, "code")
-    logs = job.logs(schemas.REGISTRY_LOG)
-    positions = registry_rows(current_positions(logs[schemas.REGISTRY_LOG]))
-    job.upsert(table, positions, unusable_records(logs))
+    state = {"position": position()}
+    write_batch = _merging(
+        job,
+        state,
+        _latest(state),
+        read=lambda version, codes: table.read(version, codes).withColumns(state),
+        write=lambda positions, version: table.upsert(registry_rows(positions), version),
+    )
+    decoded = decoding.decode_registry(job.log(schemas.REGISTRY_LOG))
+    job.run(_needed(decoded, "received_at", "latitude", "longitude"), write_batch)
     return table.read()
 
 
@@ -53,9 +80,16 @@ def balance_table_stream(
     """Keep each station's latest published balance, from the stream of balance messages."""
     job = StreamJob("balance_table", spark, data_dir, output_dir, settings)
     table = job.table("balances", f"{schemas.BALANCE}, log_offset bigint", "code")
-    logs = job.logs(schemas.BALANCE_LOG)
-    balances = latest_balances(decode_balances(logs[schemas.BALANCE_LOG]))
-    job.upsert(table, balances, unusable_records(logs))
+    state = {"balance": _balance()}
+    write_batch = _merging(
+        job,
+        state,
+        _latest(state),
+        read=lambda version, codes: table.read(version, codes).withColumns(state),
+        write=lambda latest, version: table.upsert(latest.select("code", "balance.*"), version),
+    )
+    decoded = decoding.decode_balances(job.log(schemas.BALANCE_LOG))
+    job.run(_needed(decoded, "received_at", *schemas.BALANCE_FIELDS[1:]), write_batch)
     return table.read()
 
 
@@ -67,13 +101,73 @@ def balance_registry_join_stream(
 ) -> DataFrame:
     """Keep each station's latest published balance joined to its latest position.
 
-    A station appears once it has both, and is upserted again whenever either of them changes.
+    A station appears once it has both. It is upserted again, and written as a keyed JSON message,
+    whenever either of them changes.
     """
     job = StreamJob("balance_registry_join", spark, data_dir, output_dir, settings)
+    sides = job.table("sides", BOTH_SIDES, "code")
     table = job.table("enriched", schemas.ENRICHED, "code")
-    logs = job.logs(schemas.BALANCE_LOG, schemas.REGISTRY_LOG)
-    enriched = enrich_latest(
-        decode_balances(logs[schemas.BALANCE_LOG]), registry_records(logs[schemas.REGISTRY_LOG])
+    messages = job.feed("enriched_messages", schemas.MESSAGE)
+
+    def write(stations: DataFrame, version: int) -> None:
+        with cached(stations):
+            enriched = stations.dropna().select("code", "balance.*", location())
+            concurrently(
+                spark,
+                lambda: sides.upsert(stations, version),
+                lambda: table.upsert(enriched, version),
+                lambda: messages.append(encode_enriched(enriched), version),
+            )
+
+    state = {
+        "balance": F.when(F.col("source_log") == schemas.BALANCE_LOG, _balance()),
+        "position": F.when(F.col("source_log") == schemas.REGISTRY_LOG, position()),
+    }
+    decoded = decoding.decode_logs(job.logs(schemas.BALANCE_LOG, schemas.REGISTRY_LOG))
+    job.run(
+        _needed(decoded, "received_at", "latitude", "longitude", *schemas.BALANCE_FIELDS[1:]),
+        _merging(job, state, _latest(state), sides.read, write),
+        outbound=lambda version: [Outbound.of(messages, version)],
     )
-    job.upsert(table, enriched, unusable_records(logs))
     return flatten_location(table.read())
+
+
+def _merging(
+    job: StreamJob,
+    state: dict[str, Column],
+    merge: list[Column],
+    read: Callable[[int, DataFrame], DataFrame],
+    write: WriteBatch,
+) -> WriteBatch:
+    """Merge each record's ``state`` into what ``read`` gives for its station, and ``write`` that.
+
+    Unusable records pass through the same aggregation as groups of their own, to the quarantine.
+    """
+    reject = F.when(F.col("reason").isNotNull(), F.struct(*job.quarantine.columns)).alias("reject")
+
+    def write_batch(batch: DataFrame, version: int) -> None:
+        with cached(batch.withColumns(state).groupBy("code", reject).agg(*merge)) as combined:
+            changes = combined.where(F.col("reject").isNull())
+            merged = stack(changes, read(version - 1, changes.select("code"))).groupBy("code")
+            rejects = combined.dropna(subset="reject").select("reject.*")
+            concurrently(
+                job.spark,
+                lambda: write(merged.agg(*merge), version),
+                lambda: job.quarantine.append(rejects, version),
+            )
+
+    return write_batch
+
+
+def _needed(decoded: DataFrame, *fields: str) -> DataFrame:
+    rows = decoded.where(F.col("code").isNotNull() | F.col("reason").isNotNull())
+    quarantined = decoding.rejected(decoded).columns
+    return decoding.drop_accepted_payloads(rows).select(*quarantined, "code", *fields)
+
+
+def _balance() -> Column:
+    return F.struct("log_offset", *schemas.BALANCE_FIELDS[1:])
+
+
+def _latest(state: dict[str, Column]) -> list[Column]:
+    return [F.max(name).alias(name) for name in state]
