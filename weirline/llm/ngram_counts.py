@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm import ragged
-from weirline.llm.rows import share_library
+from weirline.llm.rows import map_slices
 from weirline.llm.words import Words, extend_hashes
 
 BLOCK_BYTES = 4 << 20
@@ -77,15 +77,17 @@ def with_counts(
     def finish(rows: pa.Table, replies: pa.Table) -> pa.Table:
         block = _read_block(rows, bits)
         replies = replies.sort_by([("order", "ascending"), ("bucket", "ascending")])
-        totals, _ = ragged.unpack(replies["totals"])
+        totals, _ = ragged.unpack(ragged.decompress(replies["totals"]))
         firsts = ragged.bounds_of([len(distinct) for distinct in block.distinct])
         counts = np.stack([totals[first:][index] for first, index in zip(firsts, block.index)])
         return use(block, Counts(counts, pc.sum(replies["types"]).as_py()))
 
-    share_library(docs.sparkSession)
-    blocks = docs.select(
-        "doc_id", "text", "is_training", F.pmod(F.xxhash64("key"), block_count).alias("block")
-    ).groupBy("block")
+    def compress(batch: pa.RecordBatch) -> dict:
+        columns = {name: batch[name] for name in ("key", "doc_id", "is_training")}
+        return columns | {"text": ragged.compress(pc.ascii_lower(batch["text"]))}
+
+    packed = map_slices(docs, compress, "key long, doc_id long, is_training boolean, text binary")
+    blocks = packed.withColumn("block", F.pmod(F.xxhash64("key"), block_count)).groupBy("block")
     replies = (
         blocks.applyInArrow(ask, "order long, bucket long, ngrams binary, counts binary, block long")
         .groupBy("order", "bucket")
@@ -95,7 +97,7 @@ def with_counts(
 
 
 def _read_block(rows: pa.Table, bits: list[int]) -> Block:
-    words = Words.split(pc.ascii_lower(rows["text"].combine_chunks()))
+    words = Words.split(ragged.decompress(rows["text"]).view(pa.string()))
     tokens = np.insert(words.hashes(), words.bounds[1:], _END)
     bounds = words.bounds + np.arange(len(words.bounds))
     distinct, index, ngrams = [], [], tokens
@@ -120,7 +122,7 @@ def _requests(block: Block, order: int, bits: int, bucket_count: int) -> pa.Tabl
             "order": np.full(len(buckets), order),
             "bucket": buckets.astype(np.int64),
             "ngrams": ragged.pack_ascending(ngrams, bounds),
-            "counts": ragged.pack(counts, bounds),
+            "counts": ragged.compress(ragged.pack(counts, bounds)),
         }
     )
 
@@ -128,9 +130,9 @@ def _requests(block: Block, order: int, bits: int, bucket_count: int) -> pa.Tabl
 def _reply(requests: pa.Table) -> pa.Table:
     ngrams, bounds = ragged.unpack_ascending(requests["ngrams"])
     _, index = np.unique(ngrams, return_inverse=True)
-    totals = np.bincount(index, ragged.unpack(requests["counts"])[0])
+    totals = np.bincount(index, ragged.unpack(ragged.decompress(requests["counts"]))[0])
     types = np.zeros(len(requests), np.int64)
     types[0] = np.count_nonzero(totals) if requests["order"][0].as_py() == 0 else 0
     replies = requests.select(["order", "bucket", "block"])
-    replies = replies.append_column("totals", ragged.pack(totals[index], bounds))
+    replies = replies.append_column("totals", ragged.compress(ragged.pack(totals[index], bounds)))
     return replies.append_column("types", pa.array(types))

@@ -5,8 +5,10 @@ Shuffling such rows packed costs a few bytes per number, where a Spark row per n
 
 import numpy as np
 import pyarrow as pa
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 _VARINT_LIMITS = np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
+_WORTH_COMPRESSING = 128
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -111,5 +113,25 @@ def unpack_ascending(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np
     return totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds)), bounds
 
 
+def compress(column: pa.Array) -> pa.BinaryArray:
+    """Entropy-code the longer rows, which Spark's shuffle codec does not. Nulls become empty."""
+    zstd = ZstdCompressor(level=1)
+    rows = (
+        b"z" + zstd.compress(row) if len(row) > _WORTH_COMPRESSING else b"-" + row
+        for row in _byte_strings(column)
+    )
+    return pa.array(rows, pa.binary())
+
+
+def decompress(column: pa.Array | pa.ChunkedArray) -> pa.BinaryArray:
+    zstd = ZstdDecompressor()
+    rows = (zstd.decompress(row[1:]) if row[:1] == b"z" else row[1:] for row in _byte_strings(column))
+    return pa.array(rows, pa.binary())
+
+
+def _byte_strings(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _contiguous(column).cast(pa.binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+
+
 def _contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
