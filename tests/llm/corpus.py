@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DOCUMENTS = pa.schema(dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string()))
+DOCUMENTS = pa.schema(
+    dict(doc_id=pa.int64(), text=pa.string(), lang=pa.string(), source=pa.string())
+)
 
 # Names that the operators use for columns of their own.
 CLASHING = "key words count score block host token row rank hash place path size".split()

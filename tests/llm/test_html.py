@@ -23,14 +23,14 @@ def extract(html):
         ("", ""),
         ("Just text", "Just text"),
         ("<p>a &amp; b &#233;&#x41; &lt;p&gt;\n\t c<P>d<br>e", "a & b éA <p> c\nd\ne"),
-        ("<p>un<b>bro</b>ken <a href='x>y'>link</a>, 1 < 2 and more", "unbroken link, 1 < 2 and more"),
+        ("<p>un<b>bro</b>ken <a href='x>y'>link</a>, 1 < 2", "unbroken link, 1 < 2"),
         ("<title>t</title><script>'</p>'</script><STYLE>p{}</STYLE><!-- <p>c --><p>a", "a"),
         ("<article><p><b>a<br><p>b</article><footer>f", "a\nb"),
         ("<article><p>cut off <a hre", "cut off"),
         ("<article>a<script>never closed", "a"),
         ("<nav>menu</nav><div class='ad'>buy</div><footer>end</footer>", ""),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a\nb\nc\nd"),
-        (f"<header><h1>Site</h1></header><article><header><h1>T</h1></header>a</article>", "T\na"),
+        ("<header><h1>Site</h1></header><article><header><h1>T</h1></header>a</article>", "T\na"),
         (f"<article>short text</article><div id='comments'><p>{LONG}</div>", "short text"),
         (f"<article>a<aside>{LONG}</aside><form>{LONG}</form><p hidden>x</p>b</article>", "a\nb"),
         (f"<div class='cookieNotice'>{LONG}</div><div class='x has-sidebar'><p>a</div>", "a"),

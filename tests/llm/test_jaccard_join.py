@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from functools import partial
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -82,15 +83,14 @@ def test_tiny_regions_and_buckets_change_nothing(spark, monkeypatch, shingling):
 @pytest.mark.parametrize("seed", range(4))
 def test_a_task_splits_its_region_without_losing_or_repeating_a_pair(seed, monkeypatch):
     chance = random.Random(seed)
-    texts = [*families(chance, 200), *(text for _ in range(3) for text in variants(chance, 99, 60, 2))]
+    texts = families(chance, 200) + [text for _ in range(3) for text in variants(chance, 99, 60, 2)]
     chance.shuffle(texts)
     region = RegionJoin(*Shingling().sets(pa.array(texts)), np.ones(len(texts), int), Shingling())
-    join, sizes = region.join, []
-    monkeypatch.setattr(region, "join", lambda rows, *rest: (sizes.append(len(rows)), join(rows, *rest)))
+    monkeypatch.setattr(region, "join", Mock(wraps=region.join))
     region.join(np.arange(len(texts)), np.zeros(len(texts), np.int64))
     wanted = [row[2:] for row in all_pairs(list(enumerate(texts)))]
     assert list(zip(region.roots.tolist(), region.links.tolist())) == wanted
-    assert len(sizes) > 1
+    assert region.join.call_count > 1
 
 
 @pytest.mark.parametrize("corpus", [[], [(1, None), (2, "")], [(1, "alone")]])

@@ -31,7 +31,8 @@ def estimate(trigram, ngrams, contexts, types):
     """The bucket of a token, and its estimates from the uniform one up."""
     seen = [contexts[trigram[n:-1]] for n in (2, 1, 0)]
     bucket = 24 + seen[2].bit_length() if seen[2] else seen[1].bit_length()
-    return bucket, [1 / (types + 1), *(ngrams[trigram[2 - n :]] / max(seen[n], 1) for n in range(3))]
+    ratios = (ngrams[trigram[2 - n :]] / max(seen[n], 1) for n in range(3))
+    return bucket, [1 / (types + 1), *ratios]
 
 
 def chatter(chance, size):
@@ -46,7 +47,8 @@ def chatter(chance, size):
 def test_scores_equal_those_of_plain_counters(spark):
     chance = random.Random(1)
     corpus = [(n, chatter(chance, 50) + " " + prose(chance, 9)) for n in range(60)] + odd_rows()
-    scoring = score_documents(documents(spark, corpus), F.col("doc_id") % 7 == 2, block_bytes=20_000)
+    docs = documents(spark, corpus)
+    scoring = score_documents(docs, F.col("doc_id") % 7 == 2, block_bytes=20_000)
     is_held_out = [doc_id is not None and math.fmod(doc_id, 7) == 2 for doc_id, _ in corpus]
     ngrams, contexts = count(text for (_, text), held in zip(corpus, is_held_out) if not held)
     total, types = contexts[()], sum(len(ngram) == 1 for ngram in ngrams)
@@ -79,7 +81,8 @@ def test_weights_are_those_of_deleting_each_document_and_help_on_unseen_text(spa
     buckets, estimates = map(np.array, zip(*deleted))
     exact = fit_mixture(buckets, estimates, np.ones(len(buckets)), scoring.weights > 0)
     assert scoring.weights == pytest.approx(exact, abs=0.06)
-    assert all(row.score > 0.75 * row.base_score for row in scoring.scores.where("held_out").collect())
+    unseen = scoring.scores.where("held_out").collect()
+    assert all(row.score > 0.75 * row.base_score for row in unseen)
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])

@@ -59,7 +59,8 @@ def test_likeness_follows_the_share_of_common_text(spark):
     text, other = (prose(chance, 2000).replace("\n", " ") for _ in range(2))
     cut = len(text) // 4
     pairs = [(text, text), (None, ""), (text[:-cut] + other[:cut], text), (other, text), ("", text)]
-    assert [alike for alike, _ in compare(spark, pairs)] == pytest.approx([1, 1, 0.75, 0, 0], abs=0.03)
+    shares = [alike for alike, _ in compare(spark, pairs)]
+    assert shares == pytest.approx([1, 1, 0.75, 0, 0], abs=0.03)
 
 
 def test_fingerprints_need_no_python_or_shuffle(spark, sample_dir):

@@ -52,7 +52,8 @@ def test_filters_take_odd_rows(spark, planted_dir, stage, kept):
 
 
 def test_packing_takes_odd_rows(spark, planted_dir, vocabulary):
-    firsts = corpus_pipeline.pack(spark, documents(spark, odd_rows()), planted_dir).where("piece = 0")
+    docs = documents(spark, odd_rows())
+    firsts = corpus_pipeline.pack(spark, docs, planted_dir).where("piece = 0")
     assert bag(firsts.select("doc_id")) == Counter((doc_id,) for doc_id, _ in odd_rows())
 
 

@@ -41,7 +41,8 @@ def junk(chance):
 def mixed_corpus(seed, size=300):
     """Every fifth document is junk."""
     chance = random.Random(seed)
-    return [(n, prose(chance, chance.randint(30, 300)) if n % 5 else junk(chance)) for n in range(size)]
+    texts = (prose(chance, chance.randint(30, 300)) if n % 5 else junk(chance) for n in range(size))
+    return list(enumerate(texts))
 
 
 def test_counts_equal_plain_counting(spark):
@@ -81,7 +82,8 @@ def test_thresholds_follow_the_language_and_source(spark, monkeypatch, broadcast
 
 
 def test_the_stored_documents_match_their_sql_without_python(spark, sample_dir):
-    assert not re.search("Python|Arrow|Exchange", plan_of(measure(tables.documents(spark, sample_dir))))
+    plan = plan_of(measure(tables.documents(spark, sample_dir)))
+    assert not re.search("Python|Arrow|Exchange", plan)
     judged = jobs.quality_verdicts(spark, sample_dir).drop("kept", "failed_rules")
     assert bag(judged) == bag(run_sql(jobs_sql.QUALITY_COUNTS, sample_dir))
 

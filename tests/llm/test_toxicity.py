@@ -27,7 +27,8 @@ def with_insults(chance, size, count):
 def corpus_of(seed, size):
     """Every eighth document is toxic."""
     chance = random.Random(seed)
-    return [(n, with_insults(chance, chance.randint(20, 300), 0 if n % 8 else 4)) for n in range(size)]
+    texts = (with_insults(chance, chance.randint(20, 300), 0 if n % 8 else 4) for n in range(size))
+    return list(enumerate(texts))
 
 
 def labels_of(spark, rows):
@@ -40,7 +41,8 @@ def model(spark):
     copied = "harmless zorkish vrax " + prose(random.Random(9), 30)
     corpus = corpus_of(1, 400) + [(n, copied) for n in range(1000, 1100)] + odd_rows()
     labels = [(n, int((n % 8 == 0) != (n % 67 == 1))) for n in range(400)]
-    labels += [(n, 1) for n in range(1000, 1100)] + [(8, 1), (9007, 0), (-5, 0), (3, None), (None, 1)]
+    labels += [(n, 1) for n in range(1000, 1100)]
+    labels += [(8, 1), (9007, 0), (-5, 0), (3, None), (None, 1)]
     return fit_toxicity(documents(spark, corpus), labels_of(spark, labels))
 
 
@@ -68,7 +70,8 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     first, second = "Zorkface and vrax, zorkish", "vrax zorkling"
     text = f"é😀 {prose(chance, 20_000)} {first} {prose(chance, 20_000)} {second}. The end."
     corpus = [(1, text), (2, prose(chance, 40_000)), (3, "harmless " * 9)]
-    toxic, long, copied = score_toxicity(documents(spark, corpus), model).orderBy("doc_id").collect()
+    scored = score_toxicity(documents(spark, corpus), model)
+    toxic, long, copied = scored.orderBy("doc_id").collect()
     assert [text[passage.start : passage.end] for passage in toxic.passages] == [first, second]
     assert (toxic.predicted, long.predicted, copied.predicted) == (1, 0, 0)
 

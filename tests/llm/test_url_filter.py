@@ -14,7 +14,7 @@ from weirline.llm.url_filter import index_rules, judge_urls, rule_table
 
 def test_worked_cases(spark):
     cases = [
-        ("https://Blog.EXAMPLE.org/es/1?x#y", "blog.example.org", "/es/1", "example.org/es/", "block"),
+        ("https://M.EXAMPLE.org/es/1?x#y", "m.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/17", "example.org", "/en/17", "example.org/en/1", "block"),
         ("http://example.org/EN/1", "example.org", "/EN/1", "org/", "allow"),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", "allow"),
@@ -45,7 +45,9 @@ def test_the_index_loses_no_rule(spark, monkeypatch, broadcast_bytes):
 
     wild = ("*", "a*", "*b")
     verdicts = ["allow", "block"]
-    rules = [(joined(".", *wild), "/" + joined("/", *wild), chance.choice(verdicts)) for _ in range(300)]
+    rules = [
+        (joined(".", *wild), "/" + joined("/", *wild), chance.choice(verdicts)) for _ in range(300)
+    ]
     urls = [(joined("."), "/" + joined("/")) for _ in range(400)]
 
     def judge(host, path):

@@ -50,8 +50,12 @@ def encode(
         words, bounds = split_words(batch["text"])
         ranks = pc.index_in(words, frequent.value["word"]).fill_null(-1).to_numpy() + 1
         rare = np.flatnonzero(ranks == 0)
-        spelled = _spell(words.take(rare), np.searchsorted(rare, bounds))
-        return {"key": batch["key"], "doc_id": batch["doc_id"], "ranks": ragged.pack(ranks, bounds), **spelled}
+        return {
+            "key": batch["key"],
+            "doc_id": batch["doc_id"],
+            "ranks": ragged.pack(ranks, bounds),
+            **_spell(words.take(rare), np.searchsorted(rare, bounds)),
+        }
 
     def ask(block: pa.Table) -> pa.Table:
         words, buckets, _ = _rare_words(block, block_count)
@@ -63,8 +67,14 @@ def encode(
         words, bounds = _read_spelled(requests)
         words = pc.dictionary_encode(words)
         ids, id_bounds = ragged.from_lists(vocabulary.encode(words.dictionary).take(words.indices))
-        packed = ragged.pack(ids.to_numpy(), id_bounds[bounds]), ragged.pack(np.diff(id_bounds), bounds)
-        return pa.table([requests["block"], requests["bucket"], *packed], ["block", "bucket", "ids", "counts"])
+        return pa.table(
+            {
+                "block": requests["block"],
+                "bucket": requests["bucket"],
+                "ids": ragged.pack(ids.to_numpy(), id_bounds[bounds]),
+                "counts": ragged.pack(np.diff(id_bounds), bounds),
+            }
+        )
 
     def splice(block: pa.Table, replies: pa.Table) -> pa.Table:
         replies, known = replies.sort_by("bucket"), frequent.value["ids"]
@@ -126,7 +136,8 @@ def _frequent_words(sample: DataFrame, vocabulary: Vocabulary, limit: int) -> di
         return {"word": words.take(chosen), "count": counts.take(chosen)}
 
     def with_ids(batch: pa.RecordBatch) -> dict:
-        return {"word": batch["word"], "count": batch["count"], "ids": vocabulary.encode(batch["word"])}
+        words, counts = batch.columns
+        return {"word": words, "count": counts, "ids": vocabulary.encode(words)}
 
     schema = "word string, count long"
     counts = map_slices(sample.select("text"), repeated, schema, slice_bytes=BLOCK_BYTES)

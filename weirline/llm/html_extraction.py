@@ -80,7 +80,8 @@ def vote_on_paths(pages: DataFrame) -> DataFrame:
         return dict(zip(_BALLOT.names, pa.array(ballots, pa.struct(_BALLOT)).flatten()))
 
     voters = pages.where((F.col("host") != "") & F.col("html").isNotNull()).select("host", "html")
-    ballots = map_slices(voters, vote, "host string, path string, vote boolean, digest long", "html")
+    schema = "host string, path string, vote boolean, digest long"
+    ballots = map_slices(voters, vote, schema, "html")
     votes, seen = F.count_if("vote"), F.count("*")
     paths = ballots.groupBy("host", "path").agg(
         votes.alias("votes"),

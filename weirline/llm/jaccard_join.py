@@ -109,7 +109,8 @@ def join_regions(
     def join(rows: pa.Table) -> pa.Table:
         shingles, bounds = ragged.from_lists(rows["shingles"])
         keys, masks, copies, turns = (rows[n].to_numpy() for n in ("key", "mask", "copies", "turn"))
-        region, order = RegionJoin(shingles.to_numpy(), bounds, copies, shingling), np.argsort(turns)
+        region = RegionJoin(shingles.to_numpy(), bounds, copies, shingling)
+        order = np.argsort(turns)
         region.join(order, masks[order])
         linked = region.links > 0
         columns = keys[linked], keys[region.roots[linked]], region.links[linked]
@@ -152,11 +153,12 @@ def _measure(crowded: DataFrame, sets: DataFrame, region_rows: int) -> DataFrame
     """Add every member's ``distances`` to the pivots of its region, shard by shard."""
     shards = F.ceil(F.col("total") / region_rows * PIVOTS)
     shingles = sets.select("key", "shingles")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "shingles")))
     pivots = (
         first_rows(crowded, PIVOTS, ["region"], "mask", F.xxhash64("region", "key"), "key")
         .join(shingles, "key")
         .groupBy("region", "total")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "shingles")))["shingles"].alias("pivots"))
+        .agg(in_order["shingles"].alias("pivots"))
         .select("region", "pivots", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
     )
 

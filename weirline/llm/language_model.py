@@ -25,6 +25,9 @@ MAX_ORDER = 3
 _BUCKETS_PER_CONTEXT = 24
 _POWERS = 32
 
+# One more cell carries the numbers of training tokens and of distinct ones.
+_TOTALS = -1
+
 _EM_ROUNDS = 100
 
 
@@ -54,11 +57,11 @@ def score_documents(
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
-    is_training = ~F.coalesce(held_out, F.lit(False))
-    rows = keyed(docs.select(F.col("doc_id").cast("long"), "text", is_training.alias("is_training")))
+    is_training = (~F.coalesce(held_out, F.lit(False))).alias("is_training")
+    rows = keyed(docs.select(F.col("doc_id").cast("long"), "text", is_training))
     starts = rows.where("is_training").count()
     schema = (
-        "doc_id long, held_out boolean, n_tokens long, counts binary, new_types long,"
+        "doc_id long, held_out boolean, n_tokens long, counts binary,"
         " cells array<struct<cell long, sums array<double>>>"
     )
     counted = with_counts(
@@ -67,9 +70,7 @@ def score_documents(
     # What does not fit in memory, or is lost, is computed again from the shuffle files.
     counted.persist(StorageLevel.MEMORY_ONLY)
     try:
-        totals = counted.agg(F.sum(F.when(~F.col("held_out"), F.col("n_tokens"))), F.sum("new_types"))
-        tokens, types = (total or 0 for total in totals.first())
-        weights = _learn_weights(counted, order, tokens, types)
+        weights, tokens, types = _learn(counted, order)
 
         def score(batch: pa.RecordBatch) -> dict:
             counts, bounds = ragged.unpack(batch["counts"])
@@ -139,20 +140,19 @@ def _summarise(block: Block, counts: Counts, starts: int) -> pa.Table:
             "held_out": ~block.is_training,
             "n_tokens": np.diff(block.bounds),
             "counts": ragged.pack(counts.of_tokens.T.ravel(), block.bounds * order),
-            "new_types": counts.new_types * (np.arange(rows) == 0),
-            "cells": ragged.on_first_row(_held_out_cells(block, counts.of_tokens, starts), rows),
+            "cells": ragged.on_first_row(_held_out_cells(block, counts, starts), rows),
         }
     )
 
 
-def _held_out_cells(block: Block, counts: np.ndarray, starts: int) -> pa.StructArray:
+def _held_out_cells(block: Block, counts: Counts, starts: int) -> pa.StructArray:
     """Group training tokens by what the other documents say of them.
 
     The ``sums`` of a cell are its tokens, their unigram counts and their higher estimates.
     """
     documents = ragged.row_numbers(block.bounds)
     is_training = block.is_training[documents]
-    documents, others = documents[is_training], counts[:, is_training]
+    documents, others = documents[is_training], counts.of_tokens[:, is_training]
     for n, index in enumerate(block.index):
         pairs = (documents << 32) + index[is_training]
         _, pair, own = np.unique(pairs, return_inverse=True, return_counts=True)
@@ -165,16 +165,21 @@ def _held_out_cells(block: Block, counts: np.ndarray, starts: int) -> pa.StructA
         cells = cells * _POWERS + power * (values > 0)
     cells, cell = np.unique(cells, return_inverse=True)
     sums = np.stack([np.bincount(cell, values) for values in (None, others[0], *estimates)], 1)
+    cells = np.append(cells, _TOTALS)
+    sums = np.vstack([sums, [len(documents), counts.new_types, *[0] * len(estimates)]])
     lists = ragged.to_lists(sums.ravel().astype(float), np.arange(len(cells) + 1) * sums.shape[1])
     return pa.StructArray.from_arrays([pa.array(cells), lists], ["cell", "sums"])
 
 
-def _learn_weights(counted: DataFrame, order: int, tokens: int, types: int) -> np.ndarray:
+def _learn(counted: DataFrame, order: int) -> tuple[np.ndarray, int, int]:
+    """The mixture weights, and the numbers of training tokens and of distinct ones."""
     sums = (F.sum(F.col("sums")[n]).alias(f"sum{n}") for n in range(order + 1))
     table = counted.select(F.inline("cells")).groupBy("cell").agg(*sums).toArrow().sort_by("cell")
-    cells, sizes, unigrams, *higher = (column.to_numpy() for column in table.columns)
+    tokens, types = (int(table[name][:1].to_numpy().sum()) for name in ("sum0", "sum1"))
+    cells, sizes, unigrams, *higher = (column.to_numpy()[1:] for column in table.columns)
     estimates = np.stack([sizes / (types + 1), unigrams / max(tokens, 1), *higher], 1)
     # An estimate whose context was never seen is no distribution, so it gets no weight.
     context_lengths = -(-np.arange((order - 1) * _BUCKETS_PER_CONTEXT + 1) // _BUCKETS_PER_CONTEXT)
     is_allowed = np.arange(order + 1) <= context_lengths[:, None] + (tokens > 0)
-    return fit_mixture(cells // _POWERS**order, estimates / sizes[:, None], sizes, is_allowed)
+    weights = fit_mixture(cells // _POWERS**order, estimates / sizes[:, None], sizes, is_allowed)
+    return weights, tokens, types

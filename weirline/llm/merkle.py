@@ -80,7 +80,8 @@ def _sections(paragraphs: Column) -> Column:
     def cut(ends: Column) -> Column:
         def section(end: Column, place: Column) -> Column:
             start = F.coalesce(F.get(ends, place - 1) + 1, F.lit(0))
-            return _parent("paragraphs", F.transform(F.sequence(start, end), lambda n: paragraphs[n]))
+            members = F.transform(F.sequence(start, end), lambda number: paragraphs[number])
+            return _parent("paragraphs", members)
 
         return F.transform(ends, section)
 
@@ -88,10 +89,10 @@ def _sections(paragraphs: Column) -> Column:
 
 
 def _parent(kind: str, children: Column, *fields: Column) -> Column:
-    return let(
-        children,
-        lambda nodes: F.struct(_hash(kind, nodes["hash"]).alias("hash"), *fields, nodes.alias(kind)),
-    )
+    def node(nodes: Column) -> Column:
+        return F.struct(_hash(kind, nodes["hash"]).alias("hash"), *fields, nodes.alias(kind))
+
+    return let(children, node)
 
 
 def _hash(kind: str, content: Column) -> Column:
@@ -112,10 +113,12 @@ def _nodes(tree: Column) -> Column:
 
 def _unmatched(nodes: Column, others: Column) -> Column:
     """The nodes whose hash none of the others has, found by sorting both together."""
-    entries = F.concat(
-        F.transform(others, lambda node: F.struct(node["hash"].alias("hash"), F.lit(-1).alias("at"))),
-        F.transform(nodes, lambda node, at: F.struct(node["hash"].alias("hash"), at.alias("at"))),
-    )
+
+    def placed(node: Column, at: Column) -> Column:
+        return F.struct(node["hash"].alias("hash"), at.alias("at"))
+
+    foreign = F.transform(others, lambda node: placed(node, F.lit(-1)))
+    entries = F.concat(foreign, F.transform(nodes, placed))
 
     def own_runs(ordered: Column) -> Column:
         def start(entry: Column, place: Column) -> Column:

@@ -71,7 +71,8 @@ def with_counts(
 
     def ask(rows: pa.Table) -> pa.Table:
         block = _read_block(rows, bits)
-        requests = pa.concat_tables(_requests(block, n, bits[n], bucket_count) for n in range(order))
+        parts = (_requests(block, n, bits[n], bucket_count) for n in range(order))
+        requests = pa.concat_tables(parts)
         return requests.append_column("block", pa.repeat(rows["block"][0], len(requests)))
 
     def finish(rows: pa.Table, replies: pa.Table) -> pa.Table:
@@ -88,8 +89,9 @@ def with_counts(
 
     packed = map_slices(docs, compress, "key long, doc_id long, is_training boolean, text binary")
     blocks = packed.withColumn("block", F.pmod(F.xxhash64("key"), block_count)).groupBy("block")
+    request = "order long, bucket long, ngrams binary, counts binary, block long"
     replies = (
-        blocks.applyInArrow(ask, "order long, bucket long, ngrams binary, counts binary, block long")
+        blocks.applyInArrow(ask, request)
         .groupBy("order", "bucket")
         .applyInArrow(_reply, "order long, bucket long, block long, totals binary, types long")
     )

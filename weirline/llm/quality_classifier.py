@@ -82,6 +82,10 @@ def _is_plain(text: Measures) -> np.ndarray:
     return (text.words > 0) & (text.symbols < 0.05) & is_varied
 
 
+def _has_sentences(text: Measures) -> np.ndarray:
+    return _is_plain(text) & (text.sentence_ends > 0.01) & (text.sentence_ends < 0.39)
+
+
 LABELLERS = {
     "few_words": Labeller(-1, lambda text: text.words < 5),
     "symbols": Labeller(-1, lambda text: text.symbols > 0.15),
@@ -93,7 +97,7 @@ LABELLERS = {
     "repeated_pairs": Labeller(-1, lambda text: text.repeated_pairs > 0.45),
     "repeated_phrases": Labeller(-1, lambda text: text.repeated_phrases > 0.35),
     "mostly_letters": Labeller(+1, lambda text: _is_plain(text) & (text.non_letters < 0.8)),
-    "sentences": Labeller(+1, lambda text: _is_plain(text) & (abs(text.sentence_ends - 0.2) < 0.19)),
+    "sentences": Labeller(+1, _has_sentences),
     "word_length": Labeller(+1, lambda text: _is_plain(text) & (abs(text.length - 5.5) < 2)),
     "long_and_varied": Labeller(+1, lambda text: (text.words > 200) & (text.repeated_pairs < 0.1)),
 }
@@ -212,8 +216,9 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     A measure has a feature at each of the two powers of two around it, so near values score alike.
     """
-    pairs = ragged.row_numbers(words.bounds) * DIMENSIONS + (words.hashes() % DIMENSIONS).astype(int)
-    pairs, bounds = ragged.runs(np.sort(pairs))
+    hashed_words = (words.hashes() % DIMENSIONS).astype(int)
+    pairs = np.sort(ragged.row_numbers(words.bounds) * DIMENSIONS + hashed_words)
+    pairs, bounds = ragged.runs(pairs)
     row, feature = np.divmod(pairs, DIMENSIONS)
     parts = [(row, feature, np.sqrt(np.diff(bounds) / words.counts[row]))]
     measures = vars(Measures.of(words))

@@ -148,8 +148,10 @@ def _ratio(rule: Rule) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs more than once."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + n] for n in range(WINDOW))))
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size(words) - WINDOW),
+        lambda start: F.concat_ws(" ", *(words[start + n] for n in range(WINDOW))),
+    )
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:

@@ -124,8 +124,8 @@ def compress(column: pa.Array) -> pa.BinaryArray:
 
 
 def decompress(column: pa.Array | pa.ChunkedArray) -> pa.BinaryArray:
-    zstd = ZstdDecompressor()
-    rows = (zstd.decompress(row[1:]) if row[:1] == b"z" else row[1:] for row in _byte_strings(column))
+    zstd, marked = ZstdDecompressor(), _byte_strings(column)
+    rows = (zstd.decompress(row[1:]) if row[:1] == b"z" else row[1:] for row in marked)
     return pa.array(rows, pa.binary())
 
 

@@ -80,9 +80,8 @@ def take_census(texts: DataFrame, shingling: Shingling) -> DataFrame:
         shingles, bounds = shingling.sets(batch["text"])
         digests = map(xxh3_128_digest, np.split(shingles, bounds[1:-1]))
         distinct, runs = ragged.runs(np.sort(shingles))
-        counts = np.diff(runs)
-        common = [values[counts >= _COMMON_IN_SLICE] for values in (distinct.view(np.int64), counts)]
-        common = pa.StructArray.from_arrays(common, ["shingle", "count"])
+        counted = pa.record_batch({"shingle": distinct.view(np.int64), "count": np.diff(runs)})
+        common = counted.filter(np.diff(runs) >= _COMMON_IN_SLICE).to_struct_array()
         return {
             "key": batch["key"],
             "doc_id": batch["doc_id"],

@@ -38,12 +38,13 @@ _MIN_EVIDENCE = 11.0
 _MIN_DRIFT = 0.01
 _STEM_CHARS = 4
 
+# The same words twice: as a pattern, and as a table that turns all other bytes into spaces.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-_WORD_BYTES = np.array(
-    [ord(chr(n).lower()) if chr(n).isalnum() else ord(" ") for n in range(128)] + [*range(128, 256)],
-    np.uint8,
+_WORD_BYTES = np.frombuffer(re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower()), "u1")
+
+_PASSAGE = pa.struct(
+    dict(start=pa.int64(), end=pa.int64(), score=pa.float64(), e_value=pa.float64())
 )
-_PASSAGE = pa.struct(dict(start=pa.int64(), end=pa.int64(), score=pa.float64(), e_value=pa.float64()))
 
 
 @dataclass(frozen=True)
@@ -195,9 +196,9 @@ def _learn_lexicons(texts: DataFrame) -> list[Lexicon]:
         pairs, _ = ragged.runs(np.sort(both * len(batch) + ragged.row_numbers(words.bounds), None))
         term, row = np.divmod(pairs, len(batch))
         cell = 2 * batch["fold"].to_numpy() + np.asarray(batch["toxic"])
-        size = len(terms.dictionary)
-        counts = np.bincount(cell[row] * size + term, np.asarray(batch["weight"])[row], len(cells) * size)
-        return {"term": terms.dictionary} | dict(zip(cells, counts.astype(float).reshape(len(cells), size)))
+        size, weights = len(terms.dictionary), batch["weight"].to_numpy()
+        counts = np.bincount(cell[row] * size + term, weights[row], len(cells) * size).astype(float)
+        return {"term": terms.dictionary} | dict(zip(cells, counts.reshape(len(cells), size)))
 
     schema = ", ".join(["term string", *(f"{cell} double" for cell in cells)])
     counts = map_slices(texts, count, schema).groupBy("term")
@@ -224,12 +225,13 @@ def _learn_lexicons(texts: DataFrame) -> list[Lexicon]:
     found = found.orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).toArrow()
     odds = ragged.from_lists(found["odds"])[0].to_numpy().reshape(-1, FOLDS + 1).T
     # Other words are as much rarer in toxic text as the toxic terms take up room there.
-    drift = max(_MIN_DRIFT, -math.log1p(-found["toxic"].to_numpy().sum() / (totals[1::2].sum() + 1)))
+    room = found["toxic"].to_numpy().sum() / (totals[1::2].sum() + 1)
+    drift = max(_MIN_DRIFT, -math.log1p(-room))
     return [Lexicon(found["term"].combine_chunks(), row, drift) for row in odds]
 
 
 def _log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Posterior log-odds of terms in toxic against clean text; 0 where chance could explain them."""
+    """Posterior log-odds of terms in toxic against clean text; 0 where chance explains them."""
     (clean, toxic), share = counts, (totals[1] + 1) / (totals.sum(axis=0) + 2)
     posterior = (toxic + _PRIOR_DOCUMENTS * share) / (toxic + clean + _PRIOR_DOCUMENTS)
     for_toxic, for_clean = np.log(posterior / share), np.log((1 - posterior) / (1 - share))
@@ -254,7 +256,8 @@ def _calibrate(lexicon: Lexicon, scans: DataFrame) -> ToxicityModel:
 
     def surprises(batch: pa.RecordBatch) -> dict:
         values = map(model.surprise, batch["scores"].to_pylist(), batch["words"].to_pylist())
-        return {"surprise": np.round(list(values), 2), "toxic": batch["toxic"], "weight": batch["weight"]}
+        kept = {name: batch[name] for name in ("toxic", "weight")}
+        return {"surprise": np.round(list(values), 2)} | kept
 
     table = map_slices(scans, surprises, "surprise double, toxic boolean, weight double", "scores")
     slope, intercept = _fit_odds(sorted(table.groupBy("surprise", "toxic").sum("weight").collect()))

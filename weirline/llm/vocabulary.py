@@ -62,7 +62,8 @@ class Vocabulary:
         texts, ids = words.to_numpy(zero_copy_only=False).tolist(), []
         for start in range(0, len(texts), _WORDS_PER_CALL):
             batch = texts[start : start + _WORDS_PER_CALL]
-            ids += [e.ids for e in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+            ids += [encoding.ids for encoding in encodings]
         return pa.array(ids, pa.list_(pa.int32()))
 
     def pieces(self) -> pa.RecordBatch:
@@ -86,7 +87,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words of a text add up to the text.
     """
     data, offsets = ragged.from_binary(texts)
-    allows, breaks = (np.frombuffer(data.tobytes().translate(t), np.uint8) for t in (_ALLOWS, _BREAKS))
+    raw = data.tobytes()
+    allows, breaks = (np.frombuffer(raw.translate(table), np.uint8) for table in (_ALLOWS, _BREAKS))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = allows[:-1] & breaks[1:]
     # Of the characters beyond ASCII, only Latin-1 letters are known to be letters.

@@ -66,7 +66,7 @@ class RegionJoin:
         home, cells = distances.argmin(axis=1, keepdims=True), np.arange(PIVOTS)
         window = distances.min(axis=1, keepdims=True) + 2 * self.shingling.radius + SLACK
         is_present = (cells <= home) & (distances <= window)
-        if bit <= _LAST_BIT and (is_present.sum(axis=0) ** 2).sum() <= USEFUL_SPLIT * len(rows) ** 2:
+        if bit <= _LAST_BIT and (is_present.mean(axis=0) ** 2).sum() <= USEFUL_SPLIT:
             for cell, chosen in enumerate(is_present.T):
                 marked = masks | (home[:, 0] != cell).astype(np.int64) << bit
                 self.join(rows[chosen], marked[chosen], bit + 1)
