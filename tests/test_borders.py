@@ -42,7 +42,8 @@ def run(spark, tmp_path):
 
 def test_daily_rollup(run):
     readings = flow_series((hour(0), 1), (hour(24) - TICK, 3), (hour(24), 9), (hour(1), math.inf))
-    assert run(history.measurement_daily_rollup, readings + flow_series((hour(0), 8), code="B")) == [
+    readings += flow_series((hour(0), 8), code="B")
+    assert run(history.measurement_daily_rollup, readings) == [
         (DAY, "Q", "A", 2, 1, 3, 2, 1.414),
         (DAY, "Q", "B", 1, 8, 8, 8, None),
         (DAY, "Q", None, 3, 1, 8, 4, 3.606),
@@ -54,7 +55,8 @@ def test_daily_rollup(run):
 def test_latest_readings(run):
     readings = flow_series((hour(2), 1), (hour(2), 2), (hour(1), 3))
     readings += [("A", hour(3), "Ph", 6.0), ("A", hour(9), "q", 5.0)]
-    assert run(history.station_latest_readings, readings) == [("A", 2, None, 6, *[None] * 5, hour(3))]
+    latest = run(history.station_latest_readings, readings)
+    assert latest == [("A", 2, None, 6, *[None] * 5, hour(3))]
 
 
 def test_top_flow_stations(run):
@@ -90,7 +92,8 @@ def test_moving_average_leaves_out_exactly_a_day_ago(run):
 
 
 def test_episodes_end_at_exactly_seven(run):
-    readings = flow_series((hour(0), 7.5), (hour(99), 9), (hour(99), 7), (hour(100), 7.01), label="pH")
+    points = (hour(0), 7.5), (hour(99), 9), (hour(99), 7), (hour(100), 7.01)
+    readings = flow_series(*points, label="pH")
     assert run(sensors.high_ph_episodes, readings) == [
         (0, "A", hour(0), hour(99), 2, 9, hour(99)),
         (3, "A", hour(100), hour(100), 1, 7.01, None),
@@ -98,7 +101,8 @@ def test_episodes_end_at_exactly_seven(run):
 
 
 def test_flow_may_be_exactly_six_hours_older_than_ph(run):
-    readings = flow_series((hour(0), 8), (hour(6), 8), (hour(6) + TICK, 8), (hour(1), 7), label="pH")
+    points = (hour(0), 8), (hour(6), 8), (hour(6) + TICK, 8), (hour(1), 7)
+    readings = flow_series(*points, label="pH")
     assert run(sensors.high_ph_flow_asof, readings + flow_series((hour(0), 2), (hour(0), 1))) == [
         (0, "A", hour(0), 8, 5, hour(0), 1),
         (1, "A", hour(6), 8, 5, hour(0), 1),
@@ -152,7 +156,8 @@ def test_continuity(run):
 
 
 def test_the_latest_balance_is_the_last_usable_one(run):
-    assert run(balances.balance_latest, balance_log=balance_log(9, 1, 2**31)) == [("A", 1, None, None, 1)]
+    log = balance_log(9, 1, 2**31)
+    assert run(balances.balance_latest, balance_log=log) == [("A", 1, None, None, 1)]
 
 
 def test_key_code_mismatch(run):
@@ -177,7 +182,8 @@ def test_label_census(run):
 
 @pytest.mark.parametrize("depth", [1, 1200, 20_000])
 def test_the_field_census_sees_past_a_deep_note(run, depth):
-    payload = f'{{"note":{"[" * depth}{"]" * depth},"a":"0","b":-1e3,"c":null,"d":true,"e":{{"x":1}}}}'
+    note = "[" * depth + "]" * depth
+    payload = f'{{"note":{note},"a":"0","b":-1e3,"c":null,"d":true,"e":{{"x":1}}}}'
     log = [(1, None, payload, at(NOON)), (2, None, payload[:-1], at(NOON))]
     kinds = dict(a="string", b="number", c="null", d="boolean", e="object", note="array")
     assert run(audits.payload_field_census, registry_log=log) == [
@@ -202,7 +208,8 @@ def test_registry_versions_compare_text(run):
 
 
 def test_location_check(run):
-    places = [("A", "1", "1"), ("A", None, "x"), ("B", "7,4", "999"), ("C", 90.001, 0), ("D", " -90 ", 180)]
+    places = [("A", "1", "1"), ("A", None, "x"), ("B", "7,4", "999")]
+    places += [("C", 90.001, 0), ("D", " -90 ", 180)]
     log = [registration(n, *place) for n, place in enumerate(places)]
     assert run(registry.registry_location_check, registry_log=log) == [
         ("A", "missing", None, None),
@@ -213,7 +220,7 @@ def test_location_check(run):
 
 
 def test_a_past_location_is_the_greatest_offset_received_by_then(run):
-    moves = [registration(n, "A", str(n), "0", f"2024-04-0{day}") for n, day in enumerate([3, 2, 5])]
+    moves = [registration(n, "A", str(n), "0", f"2024-04-0{day}") for n, day in enumerate("325")]
     log = [measurement(day, "A", 8, "pH", received=f"2024-04-0{day}") for day in (1, 4, 5)]
     assert run(registry.high_ph_location_asof, measurement_log=log, registry_log=moves) == [
         (1, "A", 8, None, None, None),
@@ -223,7 +230,7 @@ def test_a_past_location_is_the_greatest_offset_received_by_then(run):
 
 
 def test_balances_by_type(run):
-    log = [measurement(1, "A", -1.9, "T"), measurement(2, "A", "x", "T"), measurement(3, "A", None, "T")]
+    log = [measurement(n, "A", value, "T") for n, value in enumerate([-1.9, "x", None])]
     log.append(measurement(4, "A", 5, "t", "1969-12-31T23:59:59Z"))
     assert run(balances.balance_by_type, measurement_log=log) == [
         ("A", "T", 2, -1, NOON),
@@ -270,7 +277,11 @@ def test_nearest_stations_tie_by_code_and_end_at_ten_kilometres(run):
 
 def test_neighbours_need_seven_common_days(run):
     flows = {"A": [1, 2, 3, 4, 5, 6, 7], "B": [2, 1, 3, 4, 5, 7, 6], "C": [0.1] * 7}
-    readings = [(code, hour(24 * n), "Q", v * 1.0) for code in flows for n, v in enumerate(flows[code])]
+    readings = [
+        (code, hour(24 * day), "Q", float(flow))
+        for code in flows
+        for day, flow in enumerate(flows[code])
+    ]
     readings += [("D", hour(24 * n), "Q", float(n)) for n in range(1, 8)]
     stations = on_equator(A=0, B=4999, C=-2, D=0)
     assert run(network.neighbour_flow_correlation, readings, registry_log=stations) == [
@@ -281,7 +292,10 @@ def test_neighbours_need_seven_common_days(run):
 
 def test_an_area_needs_its_whole_chain_on_the_day(run):
     sent = [("A", 1), ("B", 1), ("C", 1), ("A", 2), ("C", 2)]
-    log = [measurement(n, c, 8, "pH", f"2024-04-0{day}T00:00:00Z") for n, (c, day) in enumerate(sent)]
+    log = [
+        measurement(n, code, 8, "pH", f"2024-04-0{day}T00:00:00Z")
+        for n, (code, day) in enumerate(sent)
+    ]
     stations = on_equator(A=0, B=9999, C=19_998)
     assert run(network.high_ph_areas, measurement_log=log, registry_log=stations) == [
         *((DAY, code, "A", 3) for code in "ABC"),
@@ -292,7 +306,10 @@ def test_an_area_needs_its_whole_chain_on_the_day(run):
 def hourly_log() -> list[tuple]:
     sent = [(-2.5, "Q", "00:59:59.9999"), ("x", "Q", "00:00:00"), (4.5, "Q", "01:00:00")]
     sent += [(7, "pH", "00:30:00"), (7.5, "pH", "01:59:59"), (9, "pH", "02:00:00")]
-    return [measurement(n, "A", v, label, f"2024-04-01T{t}Z") for n, (v, label, t) in enumerate(sent)]
+    return [
+        measurement(n, "A", value, label, f"2024-04-01T{time}Z")
+        for n, (value, label, time) in enumerate(sent)
+    ]
 
 
 def test_hourly_flow(run):

@@ -186,7 +186,8 @@ def test_enriched_messages_lose_nothing_and_foreign_ones_are_rejected(spark, tmp
 
 def test_numeric_coordinates_come_back_as_written(spark):
     deep = "[" * 1200 + "]" * 1200
-    payloads = ['{"code":"A","location":{"lat":0.00012,"lon":43.10}}', f'{{"code":"B","note":{deep}}}']
+    numeric = '{"code":"A","location":{"lat":0.00012,"lon":43.10}}'
+    payloads = [numeric, f'{{"code":"B","note":{deep}}}']
     messages = spark.createDataFrame([(1, None, payload) for payload in payloads], schemas.RECORD)
     decoded = decoding.decode_enriched(messages).select("code", "location.*", "reason")
     assert rows(decoded) == [("A", "0.00012", "43.10", None), ("B", None, None, "unknown_field")]

@@ -100,7 +100,8 @@ def test_the_backfill_writes_each_reading_once_for_the_application(spark, tmp_pa
     broken = (3, "A", at("2024-01-01"), "Q", math.nan)
     assert backfill(early, early, broken, (2, "A", at("2024-01-01T00:00:00.12"), "Q", 2.0)) == first
     assert backfill() == first
-    assert backfill(early, (1, "A", at("2024-01-02"), "Q", 4.0)) == [*first, (3, 1, "2024-01-02T00:00:00Z")]
+    extended = backfill(early, (1, "A", at("2024-01-02"), "Q", 4.0))
+    assert extended == [*first, (3, 1, "2024-01-02T00:00:00Z")]
     log = spark.read.parquet(str(tmp_path / "out" / "measurement_log.parquet"))
     assert [place for _, place in rows(log.select("log_offset", "place"))] == [1, 2, 3]
     assert rows(flow_balance(spark, str(tmp_path / "out"))) == [("A", 3, 7, "2024-01-02T00:00:00Z")]

@@ -79,21 +79,20 @@ def neighbour_flow_correlation(
         .select("code", "point", "flows")
     )
     # Each station brings its days along, so a pair is settled where it is made, without a shuffle.
-    zipped = F.map_zip_with("flows_a", "flows_b", lambda _, a, b: F.struct(a.alias("a"), b.alias("b")))
-    common = F.filter(F.map_values(zipped), lambda day: day.a.isNotNull() & day.b.isNotNull())
+    both = F.map_values(F.map_zip_with("flows_a", "flows_b", lambda _, a, b: F.array(a, b)))
+    common = F.filter(both, lambda day: day[0].isNotNull() & day[1].isNotNull())
     days = F.col("days")
+    flows_a, flows_b = F.transform(days, lambda day: day[0]), F.transform(days, lambda day: day[1])
+    means = F.array(_sum(flows_a) / F.size(days), _sum(flows_b) / F.size(days))
     pairs = evaluate_once(pairs_within(stations, reach_m), "days", common)
-    pairs = pairs.where(F.size(days) >= max(min_days, 1))
-    pairs = evaluate_once(pairs, "means", F.array(*(_sum(days[end]) / F.size(days) for end in "ab")))
+    pairs = evaluate_once(pairs.where(F.size(days) >= max(min_days, 1)), "means", means)
 
-    def deviations(end: int) -> Column:
-        return F.transform(days["ab"[end]], lambda flow: flow - F.col("means")[end])
+    def comoment(one: int, other: int) -> Column:
+        mean = F.col("means")
+        return _sum(F.transform(days, lambda d: (d[one] - mean[one]) * (d[other] - mean[other])))
 
-    def product(one: int, other: int) -> Column:
-        return _sum(F.zip_with(deviations(one), deviations(other), lambda a, b: a * b))
-
-    varies_a, varies_b = (F.array_min(days[end]) < F.array_max(days[end]) for end in "ab")
-    pearson = F.try_divide(product(0, 1), F.sqrt(product(0, 0)) * F.sqrt(product(1, 1)))
+    varies_a, varies_b = (F.array_min(flows) < F.array_max(flows) for flows in (flows_a, flows_b))
+    pearson = F.try_divide(comoment(0, 1), F.sqrt(comoment(0, 0)) * F.sqrt(comoment(1, 1)))
     return pairs.select(
         "code_a",
         "code_b",

@@ -53,8 +53,8 @@ def outbound_messages(topics: dict[str, DataFrame], work: Folder) -> list[Outbou
     """
     logs = {}
     for name, records in topics.items():
-        turns = materialize(with_turns(records))
-        logs[name] = number_in_order(turns).select("log_offset", "record_key", "payload", "received_at")
+        numbered = number_in_order(materialize(with_turns(records)))
+        logs[name] = numbered.select("log_offset", "record_key", "payload", "received_at")
     app = StationApp(work)
     app.apply(decoding.decode_logs({name: logs[name] for name in INPUT_LOGS}), 0, every_change=True)
 

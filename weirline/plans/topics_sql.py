@@ -43,9 +43,9 @@ WITH turns AS (
         TRY_CAST(trunc({decimal("(object ->> 'count')")}) AS INT)::BIGINT AS count,
         TRY_CAST(trunc({decimal("(object ->> 'measuring')")}) AS INT)::BIGINT AS measuring
     FROM turns
-    WHERE list_has_all(['code', 'count', 'measuring', 'date_measuring', 'location'], json_keys(object))
+    WHERE json_keys(object) <@ ['code', 'count', 'measuring', 'date_measuring', 'location']
         AND coalesce(json_type(object, '$.location'), 'NULL') IN ('NULL', 'OBJECT')
-        AND list_has_all(['lat', 'lon'], coalesce(json_keys(object, '$.location'), []))
+        AND coalesce(json_keys(object, '$.location'), []) <@ ['lat', 'lon']
 ), messages AS (
     FROM fields WHERE code IS NOT NULL AND count IS NOT NULL AND measuring IS NOT NULL
     QUALIFY place = min(place) OVER (PARTITION BY payload)

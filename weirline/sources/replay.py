@@ -59,7 +59,7 @@ def replay_in_order(logs: dict[Inbox, DataFrame], order: Order, batches: int) ->
     """Copy logs into their inboxes in consecutive ranges of about equal size, pausing after each.
 
     The reader must have committed all that waits before it goes on. Records that an earlier replay
-    delivered are left out, and there is always a pause, so that the reader can finish what it began.
+    delivered are left out. There is always a pause, so that the reader can finish what it began.
     """
     logs = {inbox: inbox.undelivered(log) for inbox, log in logs.items()}
     leading = next(iter(logs.values()))

@@ -35,12 +35,13 @@ def flow_balance_stream(
     """Keep each station's flow balance current. No measurement is too late to count."""
     job = StreamJob("flow_balance", spark, data_dir, output_dir, settings)
     table = job.table("balances", schemas.BALANCE, "code")
+    published = ["code", *balances.published()]
     write_batch = _merging(
         job,
         balances.tally(),
         balances.tally_sums(),
         read=lambda version, codes: balances.resume_tallies(table.read(version, codes)),
-        write=lambda sums, version: table.upsert(sums.select("code", *balances.published()), version),
+        write=lambda sums, version: table.upsert(sums.select(published), version),
     )
     log = decoding.worth_decoding(job.log(schemas.MEASUREMENT_LOG), schemas.FLOW)
     code = F.when(decoding.is_flow(), F.col("record_key"))
