@@ -24,9 +24,12 @@ from weirline.streaming.job import StreamSettings
 logger = logging.getLogger("weirline")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit code is 0 if it finished or was asked to stop, and 1 if it failed."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, only: Sequence[Callable] = ()) -> int:
+    """Run one job. The exit code is 0 if it finished or was asked to stop, and 1 if it failed.
+
+    ``only`` offers some batch jobs in place of those for stations.
+    """
+    options = _parser(only).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     spark = build_session(options.job.__name__, dict(options.conf))
@@ -78,7 +81,7 @@ def _run_on_topics(spark: SparkSession, options: argparse.Namespace) -> None:
     options.job(spark, TopicSource(*broker), TopicSink(*broker))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(only: Sequence[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weirline", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
 
@@ -91,20 +94,21 @@ def _parser() -> argparse.ArgumentParser:
         _add_pairs(added, "--conf", "a Spark setting")
         return added
 
-    for job in STREAM_JOBS:
+    for job in () if only else STREAM_JOBS:
         stream = command(job, _run_stream)
         source = stream.add_mutually_exclusive_group(required=True)
         source.add_argument("--input", help="the folder of the Parquet logs")
         source.add_argument("--from-broker", metavar="SERVERS", help="read the logs from topics")
         _add_output(stream)
         _add_stream_options(stream)
-    for job in BATCH_JOBS:
+    for job in only or BATCH_JOBS:
         batch = command(job, _run_batch)
         batch.add_argument("--input", required=True, help="the folder of the Parquet tables")
         _add_output(batch)
-    on_topics = command(republish_topics, _run_on_topics)
-    on_topics.add_argument("--broker", metavar="SERVERS", required=True)
-    _add_topic_options(on_topics)
+    if not only:
+        on_topics = command(republish_topics, _run_on_topics)
+        on_topics.add_argument("--broker", metavar="SERVERS", required=True)
+        _add_topic_options(on_topics)
     return parser
 
 
