@@ -14,7 +14,7 @@ LONG = "A long remark that goes on and on. " * 30
 
 
 def extract(html):
-    return extract_page(read_page(html))[0]
+    return extract_page(read_page(html), winners={})[0]
 
 
 @pytest.mark.parametrize(
@@ -37,6 +37,9 @@ def extract(html):
         ("<form><nav>menu</nav><div class='content'><p>in a form</div></form>", "in a form"),
         (f"<div><h1>T</h1><div>{LONG}</div><div><a href=x>more</a></div></div>", f"T\n{LONG[:-1]}"),
         ("<div class=part>one</div><div class=promo>x</div><div class=part>two</div>", "one\ntwo"),
+        (f"<div><div>{LONG[:174]}</div><div>{LONG}</div></div>", f"{LONG[:174]}\n{LONG[:-1]}"),
+        ("<ul><li><a href=/>Home</a></ul><h1>Flat</h1><p>Some text", "Flat\nSome text"),
+        ("<table><tr><td><a href=/>Home</a><td><p>One<p>Two, longer<td>Aside", "One\nTwo, longer"),
     ],
 )
 def test_single_pages(html, text):
@@ -69,6 +72,8 @@ def test_the_host_outvotes_a_misleading_page(spark, monkeypatch, broadcast_bytes
     assert extract(rows[0][2]) != rows[0][3]
     elsewhere = f"<div class='m n1'>aside</div><div class='z'>{LONG}</div>"
     rows += [(n, "http://other.example", elsewhere, LONG[:-1]) for n in range(10, 16)]
+    rare_template = f"<div class='m n1'>A short notice</div><article>{LONG}</article>"
+    rows += [(20, "https://site.example/odd", rare_template, LONG[:-1])]
     extracted = extract_main_text(pages(spark, [row[:3] for row in rows]))
     assert bag(extracted.select("page_id", "text")) == Counter((row[0], row[3]) for row in rows)
 

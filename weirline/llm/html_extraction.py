@@ -6,10 +6,10 @@ Spark counts the votes per host, and every page is extracted again with the path
 """
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
@@ -20,6 +20,9 @@ from weirline.llm.url_filter import host_of
 
 MIN_VOTES = 2
 
+# A page's own favourite must score this much better than its host's to be taken instead.
+_CONSENSUS_BONUS = 30
+
 # Pages that have none of their host's leading paths are extracted by their own scores.
 MAX_PATHS_PER_HOST = 32
 
@@ -27,7 +30,8 @@ MAX_PATHS_PER_HOST = 32
 MIN_FIXTURE_PAGES = 5
 
 # Text counts half for each container further up, so the tightest one around the prose wins.
-_DECAY = 0.5
+# A plain div around a single block is hardly more than a paragraph.
+_DECAY, _PARAGRAPH_DECAY = 0.5, 0.9
 _TITLE_BONUS = 1.5
 _FRAME_PENALTY = 0.01
 
@@ -46,13 +50,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host")
     )
     consensus = materialize(vote_on_paths(pages))
-    row_bytes = F.octet_length(F.concat_ws(" ", "host", "winners", "fixtures")) + 256
+    row_bytes = F.octet_length(F.concat_ws(" ", "host", F.map_keys("winners"), "fixtures")) + 1024
 
     def extract(batch: pa.RecordBatch) -> dict:
         columns = (batch[name].to_pylist() for name in ("html", "winners", "fixtures"))
         texts, paths = zip(
             *(
-                extract_page(read_page(html or ""), winners or (), fixtures or ())
+                extract_page(read_page(html or ""), dict(winners or ()), fixtures or ())
                 for html, winners, fixtures in zip(*columns)
             )
         )
@@ -69,7 +73,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def vote_on_paths(pages: DataFrame) -> DataFrame:
-    """Every ``host`` with its ``winners``, most votes first, and its unchanging ``fixtures``.
+    """Every ``host`` with the votes of its ``winners``, and its unchanging ``fixtures``.
 
     A path wins if at least half of the pages that have it vote for it.
     """
@@ -91,43 +95,40 @@ def vote_on_paths(pages: DataFrame) -> DataFrame:
     paths = first_rows(
         paths.where("wins or is_fixed"), MAX_PATHS_PER_HOST, ["host"], F.desc("votes"), "path"
     )
-
-    def listed(condition: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, F.struct("place", "path"))))["path"]
-
+    winner = F.when(F.col("wins"), F.struct("path", "votes"))
+    fixture = F.when(F.col("is_fixed"), F.col("path"))
     # Where even the articles never change, the pages are copies and say nothing of the template.
     articles_vary = F.bool_or(F.col("wins") & ~F.col("is_fixed"))
     return paths.groupBy("host").agg(
-        listed(F.col("wins")).alias("winners"),
-        F.when(articles_vary, listed(F.col("is_fixed"))).alias("fixtures"),
+        F.map_from_entries(F.collect_list(winner)).alias("winners"),
+        F.when(articles_vary, F.collect_list(fixture)).alias("fixtures"),
     )
 
 
 def extract_page(
-    page: Page, winners: Sequence[str] = (), fixtures: Collection[str] = ()
+    page: Page, winners: Mapping[str, int], fixtures: Collection[str] = ()
 ) -> tuple[str, str | None]:
-    """The text under the first of the winning paths that the page has, or else under its best."""
+    """The text and path of the best container, where the votes of a winning path weigh most."""
     for container in page.containers[1:]:
         if container.frame is not container:
             container.frame = container if container.path in fixtures else container.parent.frame
     scores = score_containers(page)
     if not scores:
         return "", None
-    present = {container.path for container in scores}
-    path = next((path for path in winners if path in present), max(scores, key=scores.get).path)
-    matches = [container for container in scores if container.path == path]
-    best = max(matches, key=scores.get)
+    bonus_per_vote = _CONSENSUS_BONUS / max(winners.values(), default=1)
+    best = max(scores, key=lambda c: scores[c] * (1 + bonus_per_vote * winners.get(c.path, 0)))
+    matches = [container for container in scores if container.path == best.path]
     # Siblings of one class continue the article. Without a class, they are anything.
-    chosen = matches if "." in path.rpartition("/")[2] else [best]
+    chosen = matches if "." in best.path.rpartition("/")[2] else [best]
     numbers = {number for container in chosen for number in _content(page, container)}
     numbers = sorted(numbers.union(_title_before(page, best, numbers)))
-    return "\n".join(page.blocks[number].text for number in numbers), path
+    return "\n".join(page.blocks[number].text for number in numbers), best.path
 
 
 def score_containers(page: Page) -> dict[Container, float]:
     """How much prose each container holds closely, weighted by what its markup hints.
 
-    Inside the frame, only containers that are marked as content are candidates.
+    Inside the frame, only containers with a title or marked as content are candidates.
     """
     prose, titled = Counter(), set()
     for block in page.blocks:
@@ -135,15 +136,21 @@ def score_containers(page: Page) -> dict[Container, float]:
         titled.update([block.container] * block.is_title)
     for container in reversed(page.containers[1:]):
         if container.frame is not container:
-            prose[container.parent] += _DECAY * prose[container]
+            is_paragraph = len(container.blocks) == 1 and container.path.endswith("/div")
+            decay = _PARAGRAPH_DECAY if is_paragraph else _DECAY
+            prose[container.parent] += decay * prose[container]
+
+    def is_candidate(container: Container) -> bool:
+        is_marked = container.hint > 1 or container in titled
+        return container.frame is None or (is_marked and container.frame is not container)
+
     return {
         container: prose[container]
         * container.hint
         * (_TITLE_BONUS if container in titled else 1)
         * (_FRAME_PENALTY if container.frame else 1)
         for container in page.containers
-        if prose[container] > 0
-        and (container.frame is None or (container.hint > 1 and container.frame is not container))
+        if prose[container] > 0 and is_candidate(container)
     }
 
 
@@ -166,7 +173,10 @@ def _content(page: Page, container: Container) -> list[int]:
         prose[block.container] += len(block.text) - 2 * block.link_chars
 
     def is_kept(block: Block) -> bool:
-        return block.container is container or block.is_title or prose[block.container] > 0
+        if block.container is not container:
+            return block.is_title or prose[block.container] > 0
+        # A page without any structure has its menus right beside its text.
+        return container.parent is not None or 2 * block.link_chars < len(block.text)
 
     return [number for number in own if is_kept(page.blocks[number])]
 

@@ -25,11 +25,12 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 
 # Words of classes, ids and roles that mark what is not the article, and what is.
 _FRAME_WORDS = set(
-    """ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus
-    foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation
+    newsletter notice overlay pager pagination popup promo rail recommended related replies reply
+    respond responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget widgets""".split()
 )
 _ARTICLE_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 
