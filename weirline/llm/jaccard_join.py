@@ -25,7 +25,7 @@ from weirline.llm.voronoi import FIRST_LOCAL_BIT, PIVOTS, SLACK, USEFUL_SPLIT, R
 REGION_ROWS = 1024
 _SHINGLES_PER_ROW = 1024
 
-# The mask of documents so close to one pivot that they are all linked with each other.
+# The mask of documents so close to their region's centre that they are all linked.
 _CORE = 1
 
 
@@ -150,16 +150,26 @@ def _first_regions(tokens: DataFrame) -> DataFrame:
 
 
 def _measure(crowded: DataFrame, sets: DataFrame, region_rows: int) -> DataFrame:
-    """Add every member's ``distances`` to the pivots of its region, shard by shard."""
+    """Add every member's ``distances`` to the pivots of its region, shard by shard.
+
+    ``off_centre`` is its distance to the set of shingles that most of the pivots have.
+    """
     shards = F.ceil(F.col("total") / region_rows * PIVOTS)
     shingles = sets.select("key", "shingles")
     in_order = F.sort_array(F.collect_list(F.struct("place", "shingles")))
+
+    def of_majority(ordered: Column) -> Column:
+        half = F.shiftright(F.size("pivots"), 1)
+        return F.array_distinct(F.filter(ordered, lambda one, at: one == F.get(ordered, at + half)))
+
     pivots = (
         first_rows(crowded, PIVOTS, ["region"], "mask", F.xxhash64("region", "key"), "key")
         .join(shingles, "key")
         .groupBy("region", "total")
         .agg(in_order["shingles"].alias("pivots"))
-        .select("region", "pivots", F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
+        .withColumn("centre", let(F.sort_array(F.flatten("pivots")), of_majority))
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .drop("total")
     )
 
     def distance(pivot: Column) -> Column:
@@ -171,7 +181,8 @@ def _measure(crowded: DataFrame, sets: DataFrame, region_rows: int) -> DataFrame
         shingles.join(broadcast_if_small(crowded, 256), "key")
         .join(pivots, ["region", "shard"])
         .withColumn("distances", F.transform("pivots", distance))
-        .drop("shard", "pivots", "shingles")
+        .withColumn("off_centre", distance(F.col("centre")))
+        .drop("shard", "pivots", "centre", "shingles")
     )
 
 
@@ -190,8 +201,8 @@ def _cells(measured: DataFrame, shingling: Shingling, bit: int) -> DataFrame:
 
 
 def _mark_cores(measured: DataFrame, shingling: Shingling) -> DataFrame:
-    """Members within half the radius of a pivot are within the radius of each other."""
-    is_core = (F.col("mask") == 0) & (F.col("distances")[0] <= shingling.radius / 2 - SLACK)
+    """Members within half the radius of one centre are within the radius of each other."""
+    is_core = (F.col("mask") == 0) & (F.col("off_centre") <= shingling.radius / 2 - SLACK)
     return measured.withColumn("mask", F.when(is_core, _CORE).otherwise(F.col("mask")))
 
 
