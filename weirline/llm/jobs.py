@@ -108,3 +108,17 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
 def _fold(folds: int) -> Column:
     """A split of the documents that any tool can reproduce from their ids."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+JOBS = (
+    url_verdicts,
+    page_texts,
+    quality_verdicts,
+    quality_scores,
+    language_model_scores,
+    toxicity_scores,
+    document_fingerprints,
+    near_duplicate_groups,
+    token_digests,
+    packed_sequences,
+)
