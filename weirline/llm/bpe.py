@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weirline.llm import ragged
-from weirline.llm.rows import keyed, map_slices, most_frequent, texts_of
+from weirline.llm.rows import keyed, map_slices, most_frequent, numbered_groups, texts_of
 from weirline.llm.vocabulary import Vocabulary, split_words
 from weirline.llm.words import hash_strings
 
@@ -23,7 +23,10 @@ MAX_FREQUENT_WORDS = 1 << 18
 _FREQUENT_WORD_BYTES = 32
 _SAMPLE_BYTES = 160 << 20
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+
+# Every slice builds a hash table of the frequent words, so slices should not be too small.
+_SLICE_BYTES = 8 << 20
 
 
 def encode(
@@ -93,15 +96,16 @@ def encode(
 
     spelled = "letters binary, lengths binary"
     schema = f"key long, doc_id long, ranks binary, {spelled}"
-    located = map_slices(texts, locate, schema, slice_bytes=BLOCK_BYTES)
-    blocks = located.withColumn("block", F.pmod(F.xxhash64("key"), block_count)).groupBy("block")
-    replies = (
-        blocks.applyInArrow(ask, f"block long, bucket long, {spelled}")
-        .groupBy("bucket")
-        .applyInArrow(reply, "block long, bucket long, ids binary, counts binary")
+    located = map_slices(texts, locate, schema, slice_bytes=_SLICE_BYTES)
+    located = located.withColumn("block", F.pmod(F.xxhash64("key"), block_count))
+    blocks = numbered_groups(located, "block", block_count)
+    requests = blocks.applyInArrow(ask, f"block int, bucket int, {spelled}")
+    replies = numbered_groups(requests, "bucket", block_count).applyInArrow(
+        reply, "block int, bucket int, ids binary, counts binary"
+    )
+    return blocks.cogroup(numbered_groups(replies, "block", block_count)).applyInArrow(
+        splice, "doc_id long, ids array<int>, id_bytes binary"
     )
-    schema = "doc_id long, ids array<int>, id_bytes binary"
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(splice, schema)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -140,7 +144,7 @@ def _frequent_words(sample: DataFrame, vocabulary: Vocabulary, limit: int) -> di
         return {"word": words, "count": counts, "ids": vocabulary.encode(words)}
 
     schema = "word string, count long"
-    counts = map_slices(sample.select("text"), repeated, schema, slice_bytes=BLOCK_BYTES)
+    counts = map_slices(sample.select("text"), repeated, schema, slice_bytes=_SLICE_BYTES)
     words = most_frequent(counts.groupBy("word").agg(F.sum("count").alias("count")), limit)
     table = map_slices(words, with_ids, f"{schema}, ids array<int>", "word").toArrow()
     table = table.sort_by([("count", "descending"), ("word", "ascending")])
@@ -156,7 +160,7 @@ def _rare_words(block: pa.Table, bucket_count: int) -> tuple[pa.Array, np.ndarra
     hashes = hash_strings(words.dictionary) >> 32
     by_hash = [("hash", "ascending"), ("word", "ascending")]
     order = pc.sort_indices(pa.record_batch({"hash": hashes, "word": words.dictionary}), by_hash)
-    buckets = (hashes[order] * bucket_count >> 32).astype(np.int64)
+    buckets = (hashes[order] * bucket_count >> 32).astype(np.int32)
     return words.dictionary.take(order), buckets, np.argsort(order)[words.indices]
 
 

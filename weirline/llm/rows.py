@@ -8,12 +8,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirline.frames import materialize
-from weirline.session import is_local
+from weirline.session import is_local, shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
 SLICE_BYTES = 4 << 20
@@ -67,6 +67,12 @@ def share_library(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and would all keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_slices(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], dict],
@@ -82,11 +88,22 @@ def map_slices(
             starts = np.flatnonzero(np.diff(run, prepend=-1))
             for start, end in zip(starts, [*starts[1:], len(batch)]):
                 yield pa.record_batch(function(batch[start:end]))
+        release_memory()
 
     share_library(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
+def numbered_groups(rows: DataFrame, column: str, count: int) -> GroupedData:
+    """Group by a number below ``count``, dealing the groups to tasks in turn.
+
+    Hashing would give some tasks several times their share of so few and so large groups.
+    """
+    partitions = min(count, shuffle_partitions(rows.sparkSession))
+    rows = rows.withColumn(column, F.col(column).cast("int"))
+    return rows.repartitionById(partitions, column).groupBy(column)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
