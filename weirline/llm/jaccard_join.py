@@ -83,13 +83,14 @@ def join_regions(
     members = materialize(members.join(sets.select("key", "copies", weight), "key"))
     tasks, cores = [], []
     for bit in range(1, FIRST_LOCAL_BIT):
-        crowds = members.groupBy("region").agg(F.sum("weight").alias("total"))
+        shards = F.ceil(F.count("*") * PIVOTS / region_rows).alias("shards")
+        crowds = members.groupBy("region").agg(F.sum("weight").alias("total"), shards)
         crowds = materialize(crowds.where(F.col("total") > region_rows))
         crowds = broadcast_if_small(crowds, 256)
         tasks.append(members.join(crowds, "region", "anti").select("region", "key", "mask"))
         if crowds.isEmpty():
             break
-        measured = materialize(_measure(members.join(crowds, "region"), sets, region_rows))
+        measured = materialize(_measure(members.join(crowds, "region"), sets))
         cells = _cells(measured, shingling, bit)
         sizes = cells.groupBy("region", "total", "cell").agg(F.sum("weight").alias("size"))
         pairs_left = F.sum((F.col("size") / F.col("total")) ** 2)
@@ -149,13 +150,12 @@ def _first_regions(tokens: DataFrame) -> DataFrame:
     return members(homes, "home", 0).union(members(visits, "host", 1 << FIRST_LOCAL_BIT - 1))
 
 
-def _measure(crowded: DataFrame, sets: DataFrame, region_rows: int) -> DataFrame:
+def _measure(crowded: DataFrame, sets: DataFrame) -> DataFrame:
     """Add every member's ``distances`` to the pivots of its region, shard by shard.
 
     ``off_centre`` is its distance to the set of shingles that most of the pivots have.
     """
-    shards = F.ceil(F.col("total") / region_rows * PIVOTS)
-    shingles = sets.select("key", "shingles")
+    shards, shingles = F.col("shards"), sets.select("key", "shingles")
     in_order = F.sort_array(F.collect_list(F.struct("place", "shingles")))
 
     def of_majority(ordered: Column) -> Column:
@@ -165,11 +165,11 @@ def _measure(crowded: DataFrame, sets: DataFrame, region_rows: int) -> DataFrame
     pivots = (
         first_rows(crowded, PIVOTS, ["region"], "mask", F.xxhash64("region", "key"), "key")
         .join(shingles, "key")
-        .groupBy("region", "total")
+        .groupBy("region", shards)
         .agg(in_order["shingles"].alias("pivots"))
         .withColumn("centre", let(F.sort_array(F.flatten("pivots")), of_majority))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        .drop("total")
+        .drop("shards")
     )
 
     def distance(pivot: Column) -> Column:
@@ -182,7 +182,7 @@ def _measure(crowded: DataFrame, sets: DataFrame, region_rows: int) -> DataFrame
         .join(pivots, ["region", "shard"])
         .withColumn("distances", F.transform("pivots", distance))
         .withColumn("off_centre", distance(F.col("centre")))
-        .drop("shard", "pivots", "centre", "shingles")
+        .drop("shard", "shards", "pivots", "centre", "shingles")
     )
 
 
@@ -214,8 +214,8 @@ def _core_links(cores: DataFrame) -> DataFrame:
 
 def _shard_pairs(dense: DataFrame, region_rows: int) -> DataFrame:
     """Cut regions into shards of one mask, and make a region of every two that have to meet."""
-    counts = dense.groupBy("region", "mask").agg(F.ceil(F.sum("weight") / region_rows).alias("n"))
-    counts = materialize(counts)
+    needed = F.least(F.ceil(F.sum("weight") / region_rows), F.count("*")).alias("n")
+    counts = materialize(dense.groupBy("region", "mask").agg(needed))
     shards = counts.select("region", "mask", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     shards = shards.toDF("region", "mask", "shard")
     own, other = F.concat_ws(".", "mask", "shard"), F.concat_ws(".", "other_mask", "other_shard")
