@@ -54,12 +54,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batch: pa.RecordBatch) -> dict:
         columns = (batch[name].to_pylist() for name in ("html", "winners", "fixtures"))
-        texts, paths = zip(
-            *(
-                extract_page(read_page(html or ""), dict(winners or ()), fixtures or ())
-                for html, winners, fixtures in zip(*columns)
-            )
+        found = (
+            extract_page(read_page(html or ""), dict(winners or ()), fixtures or ())
+            for html, winners, fixtures in zip(*columns)
         )
+        texts, paths = (pa.array(column, pa.string()) for column in zip(*found))
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "path": paths}
 
     extracted = map_slices(
