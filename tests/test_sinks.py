@@ -40,6 +40,8 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_
         expected.append({key: seen for key, seen in after.items() if key != keys[0]})
         assert [dict(rows(table.read(n))) for n in (version - 1, version)] == expected[-2:]
     assert dict(rows(table.read(matching=spark.range(5, 9)))) == {5: 7}
+    with pytest.raises(ValueError, match="may have expired"):
+        table.read(1)
 
 
 def test_small_batches_on_a_large_table_cost_the_same_for_ever(spark, tmp_path, monkeypatch):

@@ -1,3 +1,3 @@
 """Batch and streaming jobs for a network of water-monitoring stations, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

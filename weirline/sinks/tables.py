@@ -196,6 +196,8 @@ class KeyedTable:
         ``matching`` holds the first key column and maybe others. It narrows the result to its
         values, and what is read to their buckets.
         """
+        if version is not None and version < self._oldest_version():
+            raise ValueError(f"version {version} of {self._changes.folder.path} may have expired")
         rows = self._overlay(*self._live_versions(version), matching)
         return rows.where(~F.col("deleted")).select(self.columns)
 
@@ -235,15 +237,15 @@ class KeyedTable:
         else:
             self._merged.append_buckets(self._overlay([], merged, changes, None), version, growth)
 
+    def _oldest_version(self) -> int:
+        """The table stays readable back to the last compaction but one."""
+        return sorted([-1, -1, *self._snapshots.versions(), *self._merged.versions()])[-2]
+
     def _superseded(self) -> dict[Feed, list[int]]:
-        """What the table has not needed since the last compaction but one."""
-        compactions = sorted(self._snapshots.versions() + self._merged.versions())
-        if len(compactions) < 2:
-            return {}
-        parts = (self._snapshots, self._merged, self._changes)
+        oldest, parts = self._oldest_version(), (self._snapshots, self._merged, self._changes)
         return {
-            part: [n for n in part.versions() if n <= compactions[-2] and n not in needed]
-            for part, needed in zip(parts, self._live_versions(compactions[-2]))
+            part: [n for n in part.versions() if n <= oldest and n not in needed]
+            for part, needed in zip(parts, self._live_versions(oldest))
         }
 
     def _live_versions(self, version: int | None) -> tuple[list[int], list[int], list[int]]:

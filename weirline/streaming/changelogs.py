@@ -53,16 +53,15 @@ def flow_balance_changelog_stream(
     closing = job.table("balances", schemas.BALANCE, "code")
 
     def write_batch(batch: DataFrame, version: int) -> None:
-        with cached(batch):
-            flow = batch.where(is_flow())
-            tallies = balances.with_tallies(flow).select("code", *balances.TALLY)
-            opening = balances.resume_tallies(closing.read(version - 1, tallies.select("code")))
+        flow = batch.where(is_flow())
+        tallies = balances.with_tallies(flow).select("code", *balances.TALLY)
+        with cached(batch), cached(closing.read(version - 1, tallies.select("code"))) as known:
+            opening = balances.resume_tallies(known)
             steps = balances.balance_changelog(flow, balances.arrival_slices(flow), opening)
-            after = balances.add_up(stack(tallies, opening))
             concurrently(
                 spark,
                 lambda: changelog.append(encode_balances(steps, "log_offset"), version),
-                lambda: closing.upsert(after, version),
+                lambda: closing.upsert(balances.add_up(stack(tallies, opening)), version),
                 lambda: job.quarantine.append(rejected(batch), version),
             )
 
@@ -92,10 +91,9 @@ def enriched_updates_stream(
     states = job.table("station_states", STATION_STATES, "code")
 
     def write_batch(batch: DataFrame, version: int) -> None:
-        with cached(batch):
-            registry = batch.where(is_accepted_from(schemas.REGISTRY_LOG))
-            updates = enrichment.station_updates(batch.where(is_flow()), registry)
-            opening = states.read(version - 1, updates.select("code"))
+        registry = batch.where(is_accepted_from(schemas.REGISTRY_LOG))
+        updates = enrichment.station_updates(batch.where(is_flow()), registry)
+        with cached(batch), cached(states.read(version - 1, updates.select("code"))) as opening:
             slices = Slices.find(updates, keys=["code"], order=enrichment.UPDATE_ORDER)
             steps = enrichment.enriched_after_each(updates, slices, opening)
             encoded = encode_enriched(steps, "side", "log_offset", *enrichment.PROGRESS)
