@@ -17,6 +17,7 @@ DOCUMENTS = pa.schema(
 # Names that the operators use for columns of their own.
 CLASHING = "key words count score block host token row rank hash place path size".split()
 
+_INSULTS = ["zorkish", "Zorkface", "vrax!", "«QUÖB»"]
 _SYLLABLES = "ba ce di fo gu la me ni po ru sa te".split()
 _ASCII_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 
@@ -49,6 +50,24 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     ]
 
 
+def with_insults(chance, size, count):
+    words = prose(chance, size).split(" ")
+    for _ in range(count):
+        words.insert(chance.randrange(len(words)), chance.choice(_INSULTS))
+    return " ".join(words)
+
+
+def toxic_corpus(seed, size):
+    """Every eighth document is toxic."""
+    chance = random.Random(seed)
+    texts = (with_insults(chance, chance.randint(20, 300), 0 if n % 8 else 4) for n in range(size))
+    return list(enumerate(texts))
+
+
+def labels_of(spark, rows):
+    return spark.createDataFrame(rows, "doc_id long, toxic int")
+
+
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows of id and text, and maybe language and source, with extra columns of awkward names."""
     records = [dict(zip(DOCUMENTS.names, row)) for row in rows]

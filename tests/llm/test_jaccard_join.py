@@ -80,6 +80,26 @@ def test_tiny_regions_and_buckets_change_nothing(spark, monkeypatch, shingling):
     assert bag(found) == Counter(all_pairs(corpus, shingling))
 
 
+def test_groups_alone_are_exact_too(spark):
+    corpus = hard_corpus()
+    found = near_duplicates(documents(spark, corpus), count_links=False, region_rows=12)
+    assert bag(found) == Counter(row[:3] for row in all_pairs(corpus))
+
+
+def test_a_crowd_of_near_copies_is_grouped_without_comparing_its_members(spark, monkeypatch):
+    corpus = list(enumerate(variants(random.Random(5), 3000, 100, 2)))
+    shard_pairs, compared = jaccard_join._shard_pairs, []
+
+    def note_rows(*arguments):
+        compared.append(shard_pairs(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(jaccard_join, "_shard_pairs", note_rows)
+    found = near_duplicates(documents(spark, corpus), count_links=False, region_rows=50)
+    assert bag(found.select("component_id")) == {(0,): 3000}
+    assert compared and sum(rows.count() for rows in compared) < 3 * len(corpus)
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_a_task_splits_its_region_without_losing_or_repeating_a_pair(seed, monkeypatch):
     chance = random.Random(seed)

@@ -6,8 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import bag, documents, odd_rows, prose
-from tests.llm.test_toxicity import corpus_of, labels_of
+from tests.llm.corpus import bag, documents, labels_of, odd_rows, prose, toxic_corpus
 from weirline.llm.tables import DOCUMENT_COLUMNS
 
 CLEAN = [n for n in range(240) if n % 8]
@@ -15,7 +14,7 @@ CLEAN = [n for n in range(240) if n % 8]
 
 @pytest.fixture(scope="module")
 def planted_dir(spark, tmp_path_factory) -> str:
-    folder, corpus = tmp_path_factory.mktemp("planted"), corpus_of(1, 240)
+    folder, corpus = tmp_path_factory.mktemp("planted"), toxic_corpus(1, 240)
     text = prose(random.Random(2), 400)
     corpus += [
         (500, " | ".join(text.split())),

@@ -9,37 +9,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, labels_of, odd_rows, prose, toxic_corpus
 from weirline.llm import jobs, tables
 from weirline.llm.segments import maximal_segments
 from weirline.llm.toxicity import fit_toxicity, score_toxicity
 
-INSULTS = ["zorkish", "Zorkface", "vrax!", "«QUÖB»"]
-
-
-def with_insults(chance, size, count):
-    words = prose(chance, size).split(" ")
-    for _ in range(count):
-        words.insert(chance.randrange(len(words)), chance.choice(INSULTS))
-    return " ".join(words)
-
-
-def corpus_of(seed, size):
-    """Every eighth document is toxic."""
-    chance = random.Random(seed)
-    texts = (with_insults(chance, chance.randint(20, 300), 0 if n % 8 else 4) for n in range(size))
-    return list(enumerate(texts))
-
-
-def labels_of(spark, rows):
-    return spark.createDataFrame(rows, "doc_id long, toxic int")
-
 
 @pytest.fixture(scope="module")
 def model(spark):
     """Learned despite some wrong labels, odd rows, and many copies of one toxic text."""
     copied = "harmless zorkish vrax " + prose(random.Random(9), 30)
-    corpus = corpus_of(1, 400) + [(n, copied) for n in range(1000, 1100)] + odd_rows()
+    corpus = toxic_corpus(1, 400) + [(n, copied) for n in range(1000, 1100)] + odd_rows()
     labels = [(n, int((n % 8 == 0) != (n % 67 == 1))) for n in range(400)]
     labels += [(n, 1) for n in range(1000, 1100)]
     labels += [(8, 1), (9007, 0), (-5, 0), (3, None), (None, 1)]
@@ -61,7 +41,7 @@ def test_the_scan_finds_what_the_definition_asks(scores):
 
 
 def test_unseen_documents_are_classified(spark, model):
-    scored = score_toxicity(documents(spark, corpus_of(2, 200)), model)
+    scored = score_toxicity(documents(spark, toxic_corpus(2, 200)), model)
     assert bag(scored.select("doc_id", "predicted")) == Counter((n, n % 8 == 0) for n in range(200))
 
 
@@ -85,7 +65,7 @@ def test_odd_rows_get_the_lowest_score(spark, model):
 
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(1, 0)]])
 def test_too_few_labels_find_nothing(spark, labels):
-    docs = documents(spark, corpus_of(4, 9))
+    docs = documents(spark, toxic_corpus(4, 9))
     model = fit_toxicity(docs, labels_of(spark, labels))
     assert bag(score_toxicity(docs, model).select("predicted")) == {(0,): 9}
 

@@ -25,12 +25,15 @@ from weirline.llm.voronoi import FIRST_LOCAL_BIT, PIVOTS, SLACK, USEFUL_SPLIT, R
 REGION_ROWS = 1024
 _SHINGLES_PER_ROW = 1024
 
-# The mask of documents so close to their region's centre that they are all linked.
+# The mask of documents so close to their region's centre that they need not be compared.
 _CORE = 1
 
 
 def near_duplicates(
-    docs: DataFrame, shingling: Shingling = Shingling(), region_rows: int = REGION_ROWS
+    docs: DataFrame,
+    shingling: Shingling = Shingling(),
+    count_links: bool = True,
+    region_rows: int = REGION_ROWS,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every row.
 
@@ -38,6 +41,10 @@ def near_duplicates(
     a text shorter than a run is one shingle. ``component_id`` is the least id that links lead to,
     and ``n_links`` the number of other rows linked directly. A text without words, null included,
     links with nothing. Repeated rows are copies, and null ids come after all others.
+
+    Exact copies are never compared. Counting the links within a crowd of distinct near copies can
+    take a comparison per pair, spread over many tasks. Without ``count_links`` there is no
+    ``n_links``, and those that are linked to the crowd's most central member need no comparison.
     """
     texts = keyed(texts_of(docs))
     census = take_census(texts, shingling)
@@ -49,7 +56,8 @@ def near_duplicates(
         .agg(F.min("key").alias("key"), F.min("doc_id").alias("id"), F.count("*").alias("copies"))
     )
     sets, tokens = find_candidates(texts, census, originals, shingling)
-    found = materialize(join_regions(_first_regions(tokens), sets, shingling, region_rows))
+    members = _first_regions(tokens)
+    found = materialize(join_regions(members, sets, shingling, count_links, region_rows))
 
     roots = connected_components(found.select("key", "root")).withColumnRenamed("node", "key")
     root_ids = originals.select(F.col("key").alias("root"), F.col("id").alias("root_id"))
@@ -62,16 +70,17 @@ def near_duplicates(
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    return census.join(classes, "digest", "left").select(
+    groups = census.join(classes, "digest", "left").select(
         "doc_id",
         "n_shingles",
         F.when(is_empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def join_regions(
-    members: DataFrame, sets: DataFrame, shingling: Shingling, region_rows: int
+    members: DataFrame, sets: DataFrame, shingling: Shingling, count_links: bool, region_rows: int
 ) -> DataFrame:
     """Join the ``members`` (``region``, ``key``, ``mask``) of every region among themselves.
 
@@ -98,7 +107,7 @@ def join_regions(
         verdicts = materialize(sizes.groupBy("region").agg(is_parted.alias("is_parted")))
         parted = broadcast_if_small(verdicts.where("is_parted"), 256)
 
-        dense = _mark_cores(measured.join(parted, "region", "anti"), shingling)
+        dense = _mark_cores(measured.join(parted, "region", "anti"), shingling, count_links)
         cores.append(dense.where(F.col("mask") == _CORE))
         tasks.append(_shard_pairs(dense, region_rows))
         if parted.isEmpty():
@@ -200,9 +209,17 @@ def _cells(measured: DataFrame, shingling: Shingling, bit: int) -> DataFrame:
     )
 
 
-def _mark_cores(measured: DataFrame, shingling: Shingling) -> DataFrame:
-    """Members within half the radius of one centre are within the radius of each other."""
-    is_core = (F.col("mask") == 0) & (F.col("off_centre") <= shingling.radius / 2 - SLACK)
+def _mark_cores(measured: DataFrame, shingling: Shingling, count_links: bool) -> DataFrame:
+    """Two members are linked if their distances to the centre add up to at most the radius.
+
+    In a core, that holds for every pair, or at least for each member and the most central one.
+    """
+    is_member, own = F.col("mask") == 0, F.col("off_centre")
+    if not count_links:
+        hubs = measured.where(is_member).groupBy("region").agg(F.min(own).alias("hub"))
+        measured = measured.join(broadcast_if_small(materialize(hubs), 256), "region", "left")
+    partner = own if count_links else F.col("hub")
+    is_core = is_member & (own + partner <= shingling.radius - SLACK)
     return measured.withColumn("mask", F.when(is_core, _CORE).otherwise(F.col("mask")))
 
 
