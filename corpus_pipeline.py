@@ -32,7 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the least id, from every group of near copies. Empty texts all stay."""
-    return _without(docs, lambda rows: near_duplicates(rows).where("doc_id != component_id"))
+    is_copy = F.col("doc_id") != F.col("component_id")
+    return _without(docs, lambda rows: near_duplicates(rows, count_links=False).where(is_copy))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
