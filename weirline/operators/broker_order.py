@@ -7,6 +7,7 @@ along a partition, so sorting by turn merges the partitions without reordering a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirline.frames import materialize
 from weirline.operators.series import Series, running_max, running_sum
 
 PARTITION = ("topic", "partition_id")
@@ -29,3 +30,11 @@ def number_in_order(turns: DataFrame, first: int = 0) -> DataFrame:
     in_order = Series.over(turns, keys=["topic"], order=BROKER_ORDER)
     numbered = in_order.scan(_place=running_sum(F.lit(1))).rows
     return numbered.withColumn("log_offset", F.col("_place") + (first - 1)).drop("_place")
+
+
+def as_ordered_log(records: DataFrame) -> DataFrame:
+    """The stored records of one topic as a log. Messages are read and shuffled only once."""
+    places = records.select("record_id", *PARTITION, "partition_offset", "received_at")
+    offsets = number_in_order(materialize(with_turns(places))).select("record_id", "log_offset")
+    log = records.join(offsets, "record_id")
+    return log.select("log_offset", "record_key", "payload", "received_at")

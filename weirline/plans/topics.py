@@ -11,7 +11,7 @@ from weirline.functions.instants import day_of
 from weirline.functions.numbers import wrap_int32
 from weirline.operators import decoding
 from weirline.operators.balances import latest_balances
-from weirline.operators.broker_order import BROKER_ORDER, PARTITION, number_in_order, with_turns
+from weirline.operators.broker_order import BROKER_ORDER, PARTITION, as_ordered_log, with_turns
 from weirline.operators.encoding import encode_enriched
 from weirline.operators.enrichment import enrich, flatten_location
 from weirline.operators.registry import position
@@ -19,12 +19,12 @@ from weirline.operators.series import Series, previous, running_max
 from weirline.sinks.broker import Outbound, TopicSink
 from weirline.sinks.tables import save
 from weirline.sources import stored
-from weirline.sources.broker import TopicSource, as_records
+from weirline.sources.broker import TopicSource
 
 
 def republish_topics(spark: SparkSession, source: TopicSource, sink: TopicSink) -> None:
     """Read the three logs from the start of their topics, and fill the output topics anew."""
-    topics = {name: as_records(source.read(spark, name), name) for name in schemas.LOGS}
+    topics = {name: source.dump(spark, name) for name in schemas.LOGS}
     for output in outbound_messages(topics, scratch_folder(spark)):
         sink.publish(output)
 
@@ -51,10 +51,9 @@ def outbound_messages(topics: dict[str, DataFrame], work: Folder) -> list[Outbou
     Every keyed flow record gives one balance, and that balance with its location if the station is
     registered. A station without flow gets the last balance that an earlier run published.
     """
-    logs = {}
-    for name, records in topics.items():
-        numbered = number_in_order(materialize(with_turns(records)))
-        logs[name] = numbered.select("log_offset", "record_key", "payload", "received_at")
+    logs = {name: as_ordered_log(records) for name, records in topics.items()}
+    measurements = decoding.worth_decoding(logs[schemas.MEASUREMENT_LOG], schemas.FLOW, schemas.PH)
+    logs[schemas.MEASUREMENT_LOG] = measurements
     app = StationApp(work)
     app.apply(decoding.decode_logs({name: logs[name] for name in INPUT_LOGS}), 0, every_change=True)
 

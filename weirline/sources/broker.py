@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirline import schemas
-from weirline.frames import stack
+from weirline.frames import materialize, stack
 from weirline.operators.broker_order import number_in_order, with_turns
 
 PARTITION_BITS = 16
@@ -40,6 +40,11 @@ class TopicSource:
     def read(self, spark: SparkSession, log_name: str) -> DataFrame:
         return spark.read.format("kafka").options(**self.reader_options(log_name)).load()
 
+    def dump(self, spark: SparkSession, log_name: str) -> DataFrame:
+        """A stored copy of the topic as it is now, so that the broker is read once."""
+        records = _with_places(as_log(self.read(spark, log_name)), F.lit(log_name))
+        return materialize(records.drop("log_offset"))
+
     def stream(self, spark: SparkSession, log_name: str) -> DataFrame:
         return spark.readStream.format("kafka").options(**self.reader_options(log_name)).load()
 
@@ -58,11 +63,6 @@ def as_log(topic: DataFrame) -> DataFrame:
     )
 
 
-def as_records(topic: DataFrame, name: str) -> DataFrame:
-    """Rows of Spark's Kafka source as those of a dump."""
-    return _with_places(as_log(topic), F.lit(name)).drop("log_offset")
-
-
 def reorder_batch(decoded: DataFrame, batch: int) -> DataFrame:
     """Number a batch's usable registry and balance records in broker order, after earlier batches.
 

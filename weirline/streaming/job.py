@@ -13,12 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from weirline import schemas
 from weirline.folders import output_folder
 from weirline.frames import cached
-from weirline.operators.broker_order import number_in_order, with_turns
+from weirline.operators.broker_order import as_ordered_log
 from weirline.session import defaults, is_local
 from weirline.sinks.broker import Outbound, TopicSink
 from weirline.sinks.tables import Feed, KeyedTable
 from weirline.sources import stored
-from weirline.sources.broker import TopicSource, as_log, as_records, reorder_batch
+from weirline.sources.broker import TopicSource, as_log, reorder_batch
 from weirline.sources.replay import Inbox, Order, replay_in_order
 
 # State lives on the executors' disks, not in their heaps, and a batch uploads only its changes.
@@ -128,8 +128,7 @@ class StreamJob:
     def whole_log(self, name: str) -> DataFrame:
         """One of the logs as it is now, not as a stream."""
         if self.settings.source:
-            records = as_records(self.settings.source.read(self.spark, name), name)
-            return number_in_order(with_turns(records))
+            return as_ordered_log(self.settings.source.dump(self.spark, name))
         return stored.read_log(self.spark, self.data_dir, name)
 
     def run(
