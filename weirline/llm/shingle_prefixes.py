@@ -18,10 +18,10 @@ from xxhash import xxh3_128_digest
 
 from weirline.frames import materialize
 from weirline.llm import ragged
-from weirline.llm.rows import broadcast_if_small, map_slices, most_frequent
+from weirline.llm.rows import broadcast_if_small, map_slices, most_frequent, numbered_groups
 from weirline.llm.words import Words, shingle_sets
 
-SHINGLES_PER_BUCKET = 2_000_000
+SHINGLES_PER_BUCKET = 1_500_000
 
 # Shingles that this many documents of one slice share would be hot keys. The most frequent of them
 # are counted apart and broadcast.
@@ -210,17 +210,16 @@ def _rare_prefixes(
         }
         return pa.table(result).filter(needed > 0)
 
-    reports = (
-        map_slices(texts, post, "bucket long, owners binary, slots binary")
-        .groupBy("bucket")
-        .applyInArrow(count, "group long, owners binary, news binary")
+    postings = map_slices(texts, post, "bucket long, owners binary, slots binary")
+    reports = numbered_groups(postings, "bucket", 1 << bucket_bits).applyInArrow(
+        count, "group long, owners binary, news binary"
     )
-    documents = originals.where("n_shingles > 0").select(
+    documents = originals.select(
         "key", "n_shingles", "copies", F.pmod(F.pmod("key", _PRIME), groups).alias("group")
     )
     return (
-        documents.groupBy("group")
-        .cogroup(reports.groupBy("group"))
+        numbered_groups(documents, "group", groups)
+        .cogroup(numbered_groups(reports, "group", groups))
         .applyInArrow(choose, "key long, copies long, missing long, tokens array<long>")
     )
 
