@@ -30,7 +30,8 @@ def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
         stored.registry_log(spark, data_dir),
         keys=["code"],
         order=["log_offset"],
-        prepare=registry.registry_records,
+        prepare=lambda log: registry.registry_records(log).drop("record_key", "payload"),
+        is_costly=True,
     )
     versions = records.with_runs(F.struct("latitude", "longitude"), ahead=F.col("log_offset"))
     version_no = F.col("run_no").alias("version_no")
@@ -51,7 +52,7 @@ def high_ph_location_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     log, changes = stored.measurement_log(spark, data_dir), stored.registry_log(spark, data_dir)
     alerts = high_ph_records(log).withColumn("code", F.col("record_key"))
     merged = enrichment.interleave(alerts, registry.registry_records(changes), "value")
-    series = Series(merged, enrichment.update_slices(log, changes))
+    series = Series.of(merged, enrichment.update_slices(log, changes), is_costly=True)
     return (
         series.scan(then=running_max(F.col("position")))
         .rows.where(enrichment.is_measurement())
