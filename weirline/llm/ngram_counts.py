@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm import ragged
-from weirline.llm.rows import map_slices
+from weirline.llm.rows import map_slices, numbered_groups
 from weirline.llm.words import Words, extend_hashes
 
 BLOCK_BYTES = 4 << 20
@@ -77,7 +77,7 @@ def with_counts(
 
     def finish(rows: pa.Table, replies: pa.Table) -> pa.Table:
         block = _read_block(rows, bits)
-        replies = replies.sort_by([("order", "ascending"), ("bucket", "ascending")])
+        replies = replies.sort_by("bucket")
         totals, _ = ragged.unpack(ragged.decompress(replies["totals"]))
         firsts = ragged.bounds_of([len(distinct) for distinct in block.distinct])
         counts = np.stack([totals[first:][index] for first, index in zip(firsts, block.index)])
@@ -88,14 +88,15 @@ def with_counts(
         return columns | {"text": ragged.compress(pc.ascii_lower(batch["text"]))}
 
     packed = map_slices(docs, compress, "key long, doc_id long, is_training boolean, text binary")
-    blocks = packed.withColumn("block", F.pmod(F.xxhash64("key"), block_count)).groupBy("block")
-    request = "order long, bucket long, ngrams binary, counts binary, block long"
-    replies = (
-        blocks.applyInArrow(ask, request)
-        .groupBy("order", "bucket")
-        .applyInArrow(_reply, "order long, bucket long, block long, totals binary, types long")
+    packed = packed.withColumn("block", F.pmod(F.xxhash64("key"), block_count))
+    blocks = numbered_groups(packed, "block", block_count)
+    requests = blocks.applyInArrow(ask, "bucket int, ngrams binary, counts binary, block int")
+    replies = numbered_groups(requests, "bucket", order * bucket_count).applyInArrow(
+        lambda asked: _reply(asked, bucket_count),
+        "bucket int, block int, totals binary, types long",
     )
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(finish, schema)
+    replies = numbered_groups(replies, "block", block_count)
+    return blocks.cogroup(replies).applyInArrow(finish, schema)
 
 
 def _read_block(rows: pa.Table, bits: list[int]) -> Block:
@@ -115,26 +116,26 @@ def _read_block(rows: pa.Table, bits: list[int]) -> Block:
 
 
 def _requests(block: Block, order: int, bits: int, bucket_count: int) -> pa.Table:
+    """Every order has buckets of its own, those of single tokens first."""
     ngrams = block.distinct[order]
     is_counted = np.repeat(block.is_training, np.diff(block.bounds))
     counts = np.bincount(block.index[order][is_counted], minlength=len(ngrams))
     buckets, bounds = ragged.runs((ngrams >> (bits - 32)) * bucket_count >> 32)
     return pa.table(
         {
-            "order": np.full(len(buckets), order),
-            "bucket": buckets.astype(np.int64),
+            "bucket": (order * bucket_count + buckets).astype(np.int32),
             "ngrams": ragged.pack_ascending(ngrams, bounds),
             "counts": ragged.compress(ragged.pack(counts, bounds)),
         }
     )
 
 
-def _reply(requests: pa.Table) -> pa.Table:
+def _reply(requests: pa.Table, bucket_count: int) -> pa.Table:
     ngrams, bounds = ragged.unpack_ascending(requests["ngrams"])
     _, index = np.unique(ngrams, return_inverse=True)
     totals = np.bincount(index, ragged.unpack(ragged.decompress(requests["counts"]))[0])
     types = np.zeros(len(requests), np.int64)
-    types[0] = np.count_nonzero(totals) if requests["order"][0].as_py() == 0 else 0
-    replies = requests.select(["order", "bucket", "block"])
+    types[0] = np.count_nonzero(totals) if requests["bucket"][0].as_py() < bucket_count else 0
+    replies = requests.select(["bucket", "block"])
     replies = replies.append_column("totals", ragged.compress(ragged.pack(totals[index], bounds)))
     return replies.append_column("types", pa.array(types))
