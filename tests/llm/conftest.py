@@ -3,7 +3,9 @@ import os
 import pytest
 
 from weirline.llm.jobs import TOKENIZER_FILE
+from weirline.llm.rows import BLOCK_BYTES_SETTING
 from weirline.llm.vocabulary import Vocabulary
+from weirline.session import defaults
 
 
 @pytest.fixture(scope="session")
@@ -11,3 +13,10 @@ def vocabulary() -> Vocabulary:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no folder of tokenizers")
     return Vocabulary.read(TOKENIZER_FILE)
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """Make several blocks and buckets at test size."""
+    with defaults(spark, {BLOCK_BYTES_SETTING: "20000"}):
+        yield

@@ -38,11 +38,11 @@ def test_no_token_reaches_across_a_cut(either, texts):
 
 
 @pytest.mark.parametrize("frequent_words", [0, 50, 10**6])
-def test_ids_and_decoded_texts_equal_the_tokenizers(spark, either, frequent_words):
+def test_ids_and_decoded_texts_equal_the_tokenizers(spark, small_blocks, either, frequent_words):
     chance = random.Random(1)
     texts = [prose(chance, 50) + "".join(chance.sample(PARTS, 9)) for _ in range(40)]
     corpus = odd_rows() + list(enumerate(texts))
-    encoded = bpe.encode(documents(spark, corpus), either, frequent_words, block_bytes=50_000)
+    encoded = bpe.encode(documents(spark, corpus), either, frequent_words)
     assert bag(bpe.decode(encoded, either)) == Counter(
         (doc_id, *round_trip(either, text)) for doc_id, text in corpus
     )

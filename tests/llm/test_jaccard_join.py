@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from functools import partial
 from itertools import combinations
 from unittest.mock import Mock
 
@@ -13,7 +12,7 @@ import pytest
 from tests.llm.corpus import bag, documents, lower_words_of, odd_rows, prose, run_sql
 from weirline.llm import jaccard_join, jobs, jobs_sql
 from weirline.llm.jaccard_join import near_duplicates
-from weirline.llm.shingle_prefixes import Shingling, find_candidates
+from weirline.llm.shingle_prefixes import Shingling
 from weirline.llm.voronoi import RegionJoin
 
 
@@ -71,9 +70,8 @@ def test_groups_and_link_counts_are_exact(spark):
 
 
 @pytest.mark.parametrize("shingling", [Shingling(), Shingling(width=2, percent=60)])
-def test_tiny_regions_and_buckets_change_nothing(spark, monkeypatch, shingling):
-    small_buckets = partial(find_candidates, shingles_per_bucket=5000)
-    monkeypatch.setattr(jaccard_join, "find_candidates", small_buckets)
+def test_tiny_regions_and_buckets_change_nothing(spark, small_blocks, monkeypatch, shingling):
+    monkeypatch.setattr("weirline.llm.rows.BROADCAST_BYTES", 0)
     monkeypatch.setattr("weirline.llm.shingle_prefixes.MAX_COMMON_SHINGLES", 200)
     corpus = [(7 * n - 900, text) for n, text in hard_corpus()]
     found = near_duplicates(documents(spark, corpus), shingling, region_rows=12)

@@ -44,11 +44,10 @@ def chatter(chance, size):
     return " ".join(f"W{number}" for number in numbers)
 
 
-def test_scores_equal_those_of_plain_counters(spark):
+def test_scores_equal_those_of_plain_counters(spark, small_blocks):
     chance = random.Random(1)
     corpus = [(n, chatter(chance, 50) + " " + prose(chance, 9)) for n in range(60)] + odd_rows()
-    docs = documents(spark, corpus)
-    scoring = score_documents(docs, F.col("doc_id") % 7 == 2, block_bytes=20_000)
+    scoring = score_documents(documents(spark, corpus), F.col("doc_id") % 7 == 2)
     is_held_out = [doc_id is not None and math.fmod(doc_id, 7) == 2 for doc_id, _ in corpus]
     ngrams, contexts = count(text for (_, text), held in zip(corpus, is_held_out) if not held)
     total, types = contexts[()], sum(len(ngram) == 1 for ngram in ngrams)

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from weirline.llm import ragged
-from weirline.llm.rows import keyed, map_slices, most_frequent, numbered_groups, texts_of
+from weirline.llm.rows import (
+    block_bytes,
+    keyed,
+    map_slices,
+    most_frequent,
+    numbered_groups,
+    text_bytes,
+    texts_of,
+)
 from weirline.llm.vocabulary import Vocabulary, split_words
 from weirline.llm.words import hash_strings
 
@@ -23,17 +31,12 @@ MAX_FREQUENT_WORDS = 1 << 18
 _FREQUENT_WORD_BYTES = 32
 _SAMPLE_BYTES = 160 << 20
 
-BLOCK_BYTES = 4 << 20
-
 # Every slice builds a hash table of the frequent words, so slices should not be too small.
 _SLICE_BYTES = 8 << 20
 
 
 def encode(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    max_frequent_words: int = MAX_FREQUENT_WORDS,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, vocabulary: Vocabulary, max_frequent_words: int = MAX_FREQUENT_WORDS
 ) -> DataFrame:
     """``doc_id`` and token ``ids`` of every row, and ``id_bytes`` as little-endian 32-bit numbers.
 
@@ -41,8 +44,8 @@ def encode(
     or empty text has none. Repeated rows and null ids are kept.
     """
     texts = keyed(texts_of(docs))
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 1
-    block_count = size // block_bytes + 1
+    size = text_bytes(texts)
+    block_count = size // block_bytes(docs.sparkSession) + 1
     sample = texts.sample(min(1.0, _SAMPLE_BYTES / size), seed=1)
     frequent = docs.sparkSession.sparkContext.broadcast(
         _frequent_words(sample, vocabulary, max_frequent_words)

@@ -7,6 +7,7 @@ document is deleted from the counts in turn.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from weirline.frames import materialize
 from weirline.llm import ragged
-from weirline.llm.ngram_counts import BLOCK_BYTES, Block, Counts, with_counts
+from weirline.llm.ngram_counts import Block, Counts, with_counts
 from weirline.llm.rows import keyed, map_slices
 
 # The held-out table has a cell per bucket and power of two of each estimate, so the order and
@@ -44,9 +45,7 @@ class Scoring:
     train_types: int
 
 
-def score_documents(
-    docs: DataFrame, held_out: Column, order: int = 3, block_bytes: int = BLOCK_BYTES
-) -> Scoring:
+def score_documents(docs: DataFrame, held_out: Column, order: int = 3) -> Scoring:
     """Learn from the documents that are not ``held_out``, and score all of them.
 
     Tokens are the words of a text with A-Z in lower case, and one end; a null or empty text is
@@ -64,9 +63,7 @@ def score_documents(
         "doc_id long, held_out boolean, n_tokens long, counts binary,"
         " cells array<struct<cell long, sums array<double>>>"
     )
-    counted = with_counts(
-        rows, order, lambda block, counts: _summarise(block, counts, starts), schema, block_bytes
-    )
+    counted = with_counts(rows, order, partial(_summarise, starts=starts), schema)
     # What does not fit in memory, or is lost, is computed again from the shuffle files.
     counted.persist(StorageLevel.MEMORY_ONLY)
     try:

@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirline.llm import ragged
-from weirline.llm.rows import map_slices, numbered_groups
+from weirline.llm.rows import block_bytes, map_slices, numbered_groups, text_bytes
 from weirline.llm.words import Words, extend_hashes
 
-BLOCK_BYTES = 4 << 20
-
 # Words are told apart by 64 bits. Longer n-grams keep enough bits of their hash that fewer than one
 # in 2^15 meets another, with a word taken as at least four bytes of text.
 _SPARE_BITS = 13
@@ -56,15 +54,11 @@ class Counts:
 
 
 def with_counts(
-    docs: DataFrame,
-    order: int,
-    use: Callable[[Block, Counts], pa.Table],
-    schema: str,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, order: int, use: Callable[[Block, Counts], pa.Table], schema: str
 ) -> DataFrame:
     """Call ``use`` on every block of ``docs`` (``key``, ``doc_id``, ``text``, ``is_training``)."""
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
-    block_count = size // block_bytes + 1
+    size = text_bytes(docs)
+    block_count = size // block_bytes(docs.sparkSession) + 1
     bucket_count = block_count // 2 + 1
     long_bits = min(max(size.bit_length() + _SPARE_BITS, _FEWEST_BITS), 64)
     bits = [64] + [long_bits] * (order - 1)

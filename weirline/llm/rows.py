@@ -17,6 +17,7 @@ from weirline.session import is_local, shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
 SLICE_BYTES = 4 << 20
+BLOCK_BYTES_SETTING = "spark.weirline.blockBytes"
 
 
 def keyed(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -104,6 +105,20 @@ def numbered_groups(rows: DataFrame, column: str, count: int) -> GroupedData:
     return rows.repartitionById(partitions, column).groupBy(column)
 
 
+def block_bytes(spark: SparkSession) -> int:
+    """How much text a task turns into messages for the hash buckets at once.
+
+    Every block writes to every bucket. Beyond some hundred gigabytes those messages get short, and
+    larger blocks save shuffling. A Python worker needs about fifty times a block's size in memory.
+    """
+    return int(spark.conf.get(BLOCK_BYTES_SETTING, str(SLICE_BYTES)))
+
+
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts. Every row counts a little, so that empty ones also fill blocks."""
+    return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 1
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 

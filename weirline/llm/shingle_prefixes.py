@@ -18,10 +18,17 @@ from xxhash import xxh3_128_digest
 
 from weirline.frames import materialize
 from weirline.llm import ragged
-from weirline.llm.rows import broadcast_if_small, map_slices, most_frequent, numbered_groups
+from weirline.llm.rows import (
+    block_bytes,
+    broadcast_if_small,
+    map_slices,
+    most_frequent,
+    numbered_groups,
+)
 from weirline.llm.words import Words, shingle_sets
 
-SHINGLES_PER_BUCKET = 1_500_000
+# A bucket has at most this many shingles per byte of a block of text.
+_BUCKET_SHINGLES_PER_BYTE = 0.375
 
 # Shingles that this many documents of one slice share would be hot keys. The most frequent of them
 # are counted apart and broadcast.
@@ -98,11 +105,7 @@ def take_census(texts: DataFrame, shingling: Shingling) -> DataFrame:
 
 
 def find_candidates(
-    texts: DataFrame,
-    census: DataFrame,
-    originals: DataFrame,
-    shingling: Shingling,
-    shingles_per_bucket: int = SHINGLES_PER_BUCKET,
+    texts: DataFrame, census: DataFrame, originals: DataFrame, shingling: Shingling
 ) -> tuple[DataFrame, DataFrame]:
     """Those of the ``originals`` (``key``, ``n_shingles``, ``copies``) that share their prefix.
 
@@ -111,7 +114,8 @@ def find_candidates(
     """
     common = texts.sparkSession.sparkContext.broadcast(_common_shingles(census))
     total = census.agg(F.sum("n_shingles")).first()[0] or 0
-    bucket_bits = min((total // shingles_per_bucket).bit_length(), _HASH_BITS - 32)
+    buckets = int(total / (_BUCKET_SHINGLES_PER_BYTE * block_bytes(texts.sparkSession)))
+    bucket_bits = min(buckets.bit_length(), _HASH_BITS - 32)
     texts = texts.select("key", "text")
     prefixes = materialize(_rare_prefixes(texts, originals, shingling, common, bucket_bits))
 
@@ -210,7 +214,8 @@ def _rare_prefixes(
         }
         return pa.table(result).filter(needed > 0)
 
-    postings = map_slices(texts, post, "bucket long, owners binary, slots binary")
+    schema = "bucket long, owners binary, slots binary"
+    postings = map_slices(texts, post, schema, slice_bytes=block_bytes(texts.sparkSession))
     reports = numbered_groups(postings, "bucket", 1 << bucket_bits).applyInArrow(
         count, "group long, owners binary, news binary"
     )
