@@ -41,4 +41,5 @@ def _small_stars(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    # Spark can split the hub of a star over many tasks only in a join with a stored table.
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))

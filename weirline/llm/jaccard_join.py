@@ -233,18 +233,14 @@ def _shard_pairs(dense: DataFrame, region_rows: int) -> DataFrame:
     """Cut regions into shards of one mask, and make a region of every two that have to meet."""
     needed = F.least(F.ceil(F.sum("weight") / region_rows), F.count("*")).alias("n")
     counts = materialize(dense.groupBy("region", "mask").agg(needed))
-    shards = counts.select("region", "mask", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    shards = shards.toDF("region", "mask", "shard")
-    own, other = F.concat_ws(".", "mask", "shard"), F.concat_ws(".", "other_mask", "other_shard")
-    meetings = (
-        shards.join(shards.toDF("region", "other_mask", "other_shard"), "region")
-        .where("mask & other_mask = 0")
-        .withColumn("pair", F.concat_ws("+", "region", F.least(own, other), F.greatest(own, other)))
-        .withColumn("side", F.when(own == other, 0).when(own < other, 1).otherwise(2).cast("long"))
-    )
+    partners = counts.toDF("region", "other_mask", "other_n")
+    meetings = materialize(counts.join(partners, "region").where("mask & other_mask = 0"))
+    own = F.concat_ws(".", "mask", F.pmod(F.xxhash64("key"), "n"))
+    other = F.concat_ws(".", "other_mask", "other_shard")
+    pair = F.concat_ws("+", "region", F.least(own, other), F.greatest(own, other))
+    side = F.when(own == other, 0).when(own < other, 1).otherwise(2).cast("long")
     return (
-        dense.join(broadcast_if_small(counts, 256), ["region", "mask"])
-        .withColumn("shard", F.pmod(F.xxhash64("key"), "n"))
-        .join(meetings, ["region", "mask", "shard"])
-        .select(F.col("pair").alias("region"), "key", F.col("side").alias("mask"))
+        dense.join(broadcast_if_small(meetings, 256), ["region", "mask"])
+        .withColumn("other_shard", F.explode(F.sequence(F.lit(0), F.col("other_n") - 1)))
+        .select(pair.alias("region"), "key", side.alias("mask"))
     )
