@@ -1,5 +1,7 @@
 """Loads may be repeated, and may come in parts."""
 
+import os
+
 import pytest
 
 from tests.made_up import dirty_network
@@ -42,6 +44,17 @@ def test_a_later_load_may_hold_smaller_offsets(load):
         assert rows(merged.select("code", "count", "measuring")) == [("A", 3, 102), ("B", 1, 5)]
 
 
+def test_files_that_were_merged_are_not_opened_again(load, tmp_path):
+    load(loads.balance_merge, measurement_log=[measurement(1, "A", 1)])
+    # Deliberately corrupted for the test, at the same size and time.
+    file = tmp_path / "in" / "measurement_log.parquet" / "part-0.parquet"
+    before = file.stat()
+    file.write_bytes(bytes(before.st_size))
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    merged = load(loads.balance_merge, measurement_log=[measurement(2, "A", 1)])
+    assert rows(merged.select("count")) == [(2,)]
+
+
 def test_registry_loads_can_be_applied_again(spark, load, tmp_path, dirty_dir):
     load(loads.registry_merge, registry_log=NETWORK["registry_log"])
     again = load(loads.registry_merge)

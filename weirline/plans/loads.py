@@ -15,7 +15,9 @@ from weirline.sinks.tables import Feed, KeyedTable, save
 from weirline.sources import stored
 
 MERGED_BALANCE = f"{schemas.BALANCE}, outcome string"
-LOADED_TALLIES = "log_offset bigint, code string, records bigint, total bigint, latest_ms bigint"
+LOAD = (
+    "file_id bigint, log_offset bigint, code string, records bigint, total bigint, latest_ms bigint"
+)
 
 
 def balance_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,18 +35,20 @@ def balance_merge(spark: SparkSession, data_dir: str, output_dir: str | None = N
         table.upsert(opening.select("code", *balances.published(), untouched), version=0)
 
     # A load is noted before it is merged, so one that broke off in between is merged next time.
-    loads = Feed(folder / "loads", LOADED_TALLIES)
+    loads = Feed(folder / "loads", LOAD)
     log, last_load = stored.measurement_log(spark, data_dir), max(loads.versions(), default=0)
-    loads.append(_as_load(unseen(log, loads.read()) if last_load else log), last_load + 1)
+    loads.append(_as_load(log, loads.read() if last_load else None), last_load + 1)
     for version in range(table.next_version(), last_load + 2):
         _merge_tallies(table, loads.read_version(version).dropna(subset="code"), version)
     return table.read()
 
 
-def _as_load(log: DataFrame) -> DataFrame:
-    """The offset of every record, and the summed tallies of every station."""
-    tallies = balances.with_tallies(decoding.flow_records(log))
-    return stack(log.select("log_offset"), tallies.groupBy("code").agg(*balances.tally_sums()))
+def _as_load(log: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The files and offsets that are read, and per station the tally of the records not seen."""
+    log = stored.without_files(log, stored.noted_files(earlier)) if earlier else log
+    tallies = balances.with_tallies(decoding.flow_records(unseen(log, earlier) if earlier else log))
+    sums = tallies.groupBy("code").agg(*balances.tally_sums())
+    return stack(log.select(stored.file_id(), "log_offset"), sums)
 
 
 def _merge_tallies(table: KeyedTable, tallies: DataFrame, version: int) -> None:

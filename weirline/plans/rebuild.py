@@ -22,7 +22,7 @@ def station_app_rebuild(
     root = output_folder(spark, output_dir)
     logs = {name: stored.read_log(spark, data_dir, name) for name in INPUT_LOGS}
     covered = (
-        log.select(F.lit(name).alias("source_log"), stored.file_id().alias("file_id"), "log_offset")
+        log.select(F.lit(name).alias("source_log"), stored.file_id(), "log_offset")
         for name, log in logs.items()
     )
     with root.staging() as staged:

@@ -13,6 +13,7 @@ from weirline.frames import stack
 from weirline.operators.offsets import unseen
 from weirline.operators.skew import with_range_number
 from weirline.sinks.tables import Feed
+from weirline.sources import stored
 
 _UNWANTED = -1
 
@@ -39,10 +40,17 @@ class Inbox:
     def __init__(self, folder: Folder):
         self.waiting = Feed(folder / "waiting", schemas.LOG)
         self._taken = Feed(folder / "taken", "log_offset bigint")
+        self._files = Feed(folder / "files", "file_id bigint")
         self._next = max(self.waiting.versions() + self._taken.versions(), default=-1) + 1
 
     def undelivered(self, log: DataFrame) -> DataFrame:
-        return unseen(log, stack(self.waiting.read(), self._taken.read())) if self._next else log
+        if not self._next:
+            return log
+        return unseen(self._in_open_files(log), stack(self.waiting.read(), self._taken.read()))
+
+    def close_files(self, log: DataFrame) -> None:
+        """Note that all of a log was delivered, so that its present files are not opened again."""
+        self._files.append(self._in_open_files(log).select(stored.file_id()).distinct(), self._next)
 
     def put(self, part: Folder, is_wanted: bool) -> int:
         version, self._next = self._next, self._next + 1
@@ -54,6 +62,10 @@ class Inbox:
         self._taken.append(self.waiting.read_version(version), version)
         self.waiting.expire([version])
 
+    def _in_open_files(self, log: DataFrame) -> DataFrame:
+        closed = stored.noted_files(self._files.read()) if self._files.versions() else []
+        return stored.without_files(log, closed)
+
 
 def replay_in_order(logs: dict[Inbox, DataFrame], order: Order, batches: int) -> Iterator[None]:
     """Copy logs into their inboxes in consecutive ranges of about equal size, pausing after each.
@@ -61,7 +73,12 @@ def replay_in_order(logs: dict[Inbox, DataFrame], order: Order, batches: int) ->
     The reader must have committed all that waits before it goes on. Records that an earlier replay
     delivered are left out. There is always a pause, so that the reader can finish what it began.
     """
-    logs = {inbox: inbox.undelivered(log) for inbox, log in logs.items()}
+    yield from _deliver({box: box.undelivered(log) for box, log in logs.items()}, order, batches)
+    for inbox, log in logs.items():
+        inbox.close_files(log)
+
+
+def _deliver(logs: dict[Inbox, DataFrame], order: Order, batches: int) -> Iterator[None]:
     leading = next(iter(logs.values()))
     place = F.unix_micros("received_at") if order.by_time else F.col("log_offset")
     shares = [part / batches for part in range(batches)]

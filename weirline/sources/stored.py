@@ -32,7 +32,12 @@ def stream_files(folder: Folder, **options: object) -> DataFrame:
 
 def file_id() -> Column:
     """Names the file, as it is now, from which a row of a log was read."""
-    return F.expr(_FILE_ID)
+    return F.expr(_FILE_ID).alias("file_id")
+
+
+def noted_files(notes: DataFrame) -> list[int]:
+    """The values of a ``file_id`` column. They are as many as the files that Spark lists anyway."""
+    return notes.agg(F.collect_set("file_id")).first()[0]
 
 
 def without_files(log: DataFrame, file_ids: Sequence[int]) -> DataFrame:

@@ -83,6 +83,7 @@ class StreamJob:
         output_dir: str | None,
         settings: StreamSettings | None,
         order: Order | None = None,
+        skipped_files: Sequence[int] = (),
     ):
         self.name = name
         self.spark = spark
@@ -92,6 +93,7 @@ class StreamJob:
         self.quarantine = self.feed("quarantine", schemas.QUARANTINE)
         self._checkpoint = self.folder / "checkpoint"
         self._order = order or (Order() if self.settings.replay_batches else None)
+        self._skipped_files = skipped_files
         self._log_names: list[str] = []
         self._replayed: dict[Inbox, DataFrame] = {}
 
@@ -101,7 +103,7 @@ class StreamJob:
     def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.folder / name, schema, keys)
 
-    def log(self, name: str, skipped_files: Sequence[int] = ()) -> DataFrame:
+    def log(self, name: str) -> DataFrame:
         """One of the logs as a stream, from its earliest record on. Ask for the largest first."""
         spark, settings = self.spark, self.settings
         self._log_names.append(name)
@@ -113,13 +115,13 @@ class StreamJob:
         if not is_replayed:
             pace = {} if self._order else {"maxBytesPerTrigger": settings.max_batch_bytes}
             log = stored.stream_log(spark, self.data_dir, name, **pace)
-            return stored.without_files(log, skipped_files)
+            return stored.without_files(log, self._skipped_files)
         if settings.is_live:
             raise ValueError(f"{self.folder.path} holds a replay, which cannot go on live")
         inbox = Inbox(inboxes / name)
         inbox.waiting.folder.create()
         log = stored.read_log(spark, self.data_dir, name)
-        self._replayed[inbox] = stored.without_files(log, skipped_files)
+        self._replayed[inbox] = stored.without_files(log, self._skipped_files)
         return stored.stream_files(inbox.waiting.folder)
 
     def logs(self, *names: str) -> dict[str, DataFrame]:
@@ -194,7 +196,9 @@ class StreamJob:
         (self.folder / f"stream={self.name}").create()
 
     def _needs_replay(self) -> bool:
-        return bool(self._order) and not self.settings.is_live and self._replay_batches() > 1
+        """A job that skips files has little left to read, and should be able to go on live."""
+        may_replay = self.settings.replay_batches or (self._order and not self._skipped_files)
+        return bool(may_replay) and not self.settings.is_live and self._replay_batches() > 1
 
     def _replay_batches(self) -> int:
         size = stored.stored_bytes(self.spark, self.data_dir, self._log_names[0])

@@ -10,6 +10,7 @@ from weirline.operators.decoding import decode_logs, strictly
 from weirline.operators.enrichment import flatten_location
 from weirline.operators.offsets import unseen
 from weirline.sources.replay import Order
+from weirline.sources.stored import noted_files
 from weirline.streaming.job import StreamJob, StreamSettings
 
 
@@ -59,12 +60,11 @@ def run_station_app(
 ) -> StationApp:
     """Apply both logs batch by batch, except for the records that the last rebuild covered."""
     app = StationApp.current(output_folder(spark, output_dir))
-    job = StreamJob("station_app", spark, data_dir, app.folder.path, settings, Order())
-    is_rebuilt, covered, files = bool(app.rebuilt_from.versions()), app.rebuilt_from.read(), {}
-    if is_rebuilt:
-        if job.settings.source:
-            raise ValueError("a rebuild from stored logs cannot be continued from broker topics")
-        files = dict(covered.groupBy("source_log").agg(F.collect_set("file_id")).collect())
+    is_rebuilt, covered = bool(app.rebuilt_from.versions()), app.rebuilt_from.read()
+    files = noted_files(covered) if is_rebuilt else []
+    job = StreamJob("station_app", spark, data_dir, app.folder.path, settings, Order(), files)
+    if is_rebuilt and job.settings.source:
+        raise ValueError("a rebuild from stored logs cannot be continued from broker topics")
 
     def apply(decoded: DataFrame, batch: int) -> None:
         # Version 0 belongs to the rebuild.
@@ -77,7 +77,7 @@ def run_station_app(
             apply(stack(*(unseen(decoded.where(log), covered.where(log)) for log in logs)), batch)
 
     job.run(
-        decode_logs({name: job.log(name, files.get(name, ())) for name in INPUT_LOGS}),
+        decode_logs(job.logs(*INPUT_LOGS)),
         apply_unseen if is_rebuilt else apply,
         outbound=lambda batch: app.outbound(batch + 1),
     )
