@@ -28,6 +28,9 @@ _SHINGLES_PER_ROW = 1024
 # The mask of documents so close to their region's centre that they need not be compared.
 _CORE = 1
 
+# The mask of visitors to the first regions. The bits in between are for those of later splits.
+_FIRST_VISITOR = 1 << (FIRST_LOCAL_BIT - 1)
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -114,7 +117,7 @@ def join_regions(
             break
         members = cells.join(parted, "region", "semi")
         members = members.withColumn("region", F.concat_ws("/", "region", "cell"))
-        members = materialize(members.drop("cell", "total"))
+        members = materialize(members.select("region", "key", "mask", "copies", "weight"))
 
     def join(rows: pa.Table) -> pa.Table:
         shingles, bounds = ragged.from_lists(rows["shingles"])
@@ -156,7 +159,7 @@ def _first_regions(tokens: DataFrame) -> DataFrame:
         name = F.col(f"{region}.key").cast("string").alias("region")
         return rows.select(name, "key", F.lit(mask).cast("long").alias("mask"))
 
-    return members(homes, "home", 0).union(members(visits, "host", 1 << FIRST_LOCAL_BIT - 1))
+    return members(homes, "home", 0).union(members(visits, "host", _FIRST_VISITOR))
 
 
 def _measure(crowded: DataFrame, sets: DataFrame) -> DataFrame:
@@ -225,7 +228,7 @@ def _mark_cores(measured: DataFrame, shingling: Shingling, count_links: bool) ->
 
 def _core_links(cores: DataFrame) -> DataFrame:
     totals = cores.groupBy("region").agg(F.min("key").alias("root"), F.sum("copies").alias("all"))
-    linked = cores.join(broadcast_if_small(totals, 256), "region")
+    linked = cores.join(broadcast_if_small(materialize(totals), 256), "region")
     return linked.select("key", "root", (F.col("all") - F.col("copies")).alias("links"))
 
 
