@@ -20,6 +20,7 @@ from weirline.llm.rows import (
     map_slices,
     most_frequent,
     numbered_groups,
+    release_memory,
     text_bytes,
     texts_of,
 )
@@ -83,6 +84,7 @@ def encode(
         )
 
     def splice(block: pa.Table, replies: pa.Table) -> pa.Table:
+        release_memory()
         replies, known = replies.sort_by("bucket"), frequent.value["ids"]
         rare_ids, counts = (ragged.unpack(replies[name])[0] for name in ("ids", "counts"))
         rare = ragged.to_lists(rare_ids, ragged.bounds_of(counts)).cast(known.type)

@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirline.frames import materialize
-from weirline.llm import ragged
 from weirline.llm.cutting_stock import Configuration, plan_sequences
-from weirline.llm.rows import map_slices
 from weirline.session import shuffle_partitions
 
 CAPACITY = 4096
+_ID_BYTES = 4
 
 # Pieces of one length are ranked in shards of about this many rows, so no length is a hot key.
 _SHARD_ROWS = 64
@@ -31,25 +30,22 @@ def cut_pieces(encoded: DataFrame, end_id: int, capacity: int = CAPACITY) -> Dat
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, and its
     ``id_bytes`` as little-endian 32-bit numbers. Without ids, a document is just its end.
     """
-
-    def cut(batch: pa.RecordBatch) -> dict:
-        data, offsets = ragged.from_binary(batch["id_bytes"])
-        ids = np.insert(data.view("<u4"), offsets[1:] // 4, end_id)
-        lengths = np.diff(offsets) // 4 + 1
-        pieces = ragged.bounds_of(-(-lengths // capacity))
-        document, piece = ragged.row_numbers(pieces), ragged.places(pieces)
-        length = np.minimum(lengths[document] - piece * capacity, capacity)
-        return {
-            "doc_id": batch["doc_id"].take(document),
-            "piece": piece.astype(np.int32),
-            "start": piece * capacity,
-            "length": length,
-            "id_bytes": ragged.to_binary(ids, ragged.bounds_of(length)),
-        }
-
-    schema = "doc_id long, piece int, start long, length long, id_bytes binary"
-    documents = encoded.select(F.col("doc_id").cast("long"), "id_bytes")
-    return map_slices(documents, cut, schema, "id_bytes")
+    ids, step = F.col("ids"), _ID_BYTES * capacity
+    end = F.lit(end_id.to_bytes(_ID_BYTES, "little"))
+    ended = F.concat(F.coalesce("id_bytes", F.lit(b"")), end)
+    starts = F.sequence(F.lit(1), F.length(ids), F.lit(step))
+    parts = F.posexplode(F.transform(starts, lambda start: F.substring(ids, start, step)))
+    return (
+        encoded.select(F.col("doc_id").cast("long"), ended.alias("ids"))
+        .select("doc_id", parts.alias("piece", "id_bytes"))
+        .select(
+            "doc_id",
+            "piece",
+            (F.col("piece").cast("long") * capacity).alias("start"),
+            (F.length("id_bytes") / _ID_BYTES).cast("long").alias("length"),
+            "id_bytes",
+        )
+    )
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

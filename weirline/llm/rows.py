@@ -89,7 +89,8 @@ def map_slices(
             starts = np.flatnonzero(np.diff(run, prepend=-1))
             for start, end in zip(starts, [*starts[1:], len(batch)]):
                 yield pa.record_batch(function(batch[start:end]))
-        release_memory()
+            del batch
+            release_memory()
 
     share_library(rows.sparkSession)
     return rows.mapInArrow(task, schema)

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
 
 from weirline.llm import ragged
 
@@ -36,6 +36,7 @@ class Vocabulary:
     """The JSON definition of a tokenizer of the ``tokenizers`` library."""
 
     definition: str
+    decodes_bytes: bool
 
     @classmethod
     def read(cls, file: str, folder: str | None = None) -> "Vocabulary":
@@ -43,10 +44,11 @@ class Vocabulary:
 
         A tokenizer is refused unless it gives the same ids word by word as for the whole text.
         """
-        vocabulary = cls(Path(folder or os.environ["TOKENIZER_DIR"], file).read_text("utf-8"))
-        decoder = json.loads(vocabulary.definition)["decoder"]
+        definition = Path(folder or os.environ["TOKENIZER_DIR"], file).read_text("utf-8")
+        decoder = json.loads(definition)["decoder"]
         if decoder and decoder["type"] != "ByteLevel":
             raise ValueError(f"{file} has the unsupported decoder {decoder['type']}")
+        vocabulary = cls(definition, decodes_bytes=bool(decoder))
         added = vocabulary.tokenizer.get_added_tokens_decoder().values()
         probe = pa.array([_PROBE + "".join(f"a {token.content} b" for token in added)])
         words, _ = split_words(probe)
@@ -73,10 +75,9 @@ class Vocabulary:
 
     def join_pieces(self, pieces: pa.ListArray) -> pa.Array:
         """Every list of pieces as text: through the tokenizer's decoder, or else with spaces."""
-        decoder = self.tokenizer.decoder
-        if not decoder:
+        if not self.decodes_bytes:
             return pc.binary_join(pieces, " ")
-        joined = pc.binary_join(pieces, "").to_pylist()
+        decoder, joined = decoders.ByteLevel(), pc.binary_join(pieces, "").to_pylist()
         return pa.array([decoder.decode([text]) for text in joined], pa.string())
 
 
@@ -102,7 +103,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return ragged.to_binary(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _load(definition: str) -> Tokenizer:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
