@@ -238,6 +238,15 @@ def test_balances_by_type(run):
     ]
 
 
+def test_daily_snapshots_go_by_the_day_of_arrival(run):
+    times = ["01T23:59:59.999999", "02T00:00", "02T12:00"]
+    log = [measurement(-n, "A", 1.9, received=f"2024-04-{time}") for n, time in enumerate(times)]
+    assert run(balances.balance_daily_snapshots, measurement_log=log) == [
+        ("A", DAY, 1, 1, 1, NOON),
+        ("A", NEXT_DAY, 2, 3, 3, NOON),
+    ]
+
+
 def test_only_the_very_same_text_is_a_copy(run):
     log = [measurement(n, "A", value) for n, value in enumerate([5, 5, 5, 5.0])]
     assert run(balances.flow_balance_deduplicated, measurement_log=log) == [("A", 2, 10, NOON, 2)]
