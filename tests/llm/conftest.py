@@ -3,7 +3,7 @@ import os
 import pytest
 
 from weirline.llm.jobs import TOKENIZER_FILE
-from weirline.llm.rows import BLOCK_BYTES_SETTING
+from weirline.llm.rows import ARROW_BATCH_SETTING, BLOCK_BYTES_SETTING
 from weirline.llm.vocabulary import Vocabulary
 from weirline.session import defaults
 
@@ -17,6 +17,7 @@ def vocabulary() -> Vocabulary:
 
 @pytest.fixture
 def small_blocks(spark):
-    """Make several blocks and buckets at test size."""
-    with defaults(spark, {BLOCK_BYTES_SETTING: "20000"}):
+    """Make several blocks and buckets at test size, and hand each over in several batches."""
+    spark.conf.unset(ARROW_BATCH_SETTING)
+    with defaults(spark, {BLOCK_BYTES_SETTING: "20000", ARROW_BATCH_SETTING: "8000"}):
         yield

@@ -18,6 +18,7 @@ from weirline.session import is_local, shuffle_partitions
 BROADCAST_BYTES = 32 << 20
 SLICE_BYTES = 4 << 20
 BLOCK_BYTES_SETTING = "spark.weirline.blockBytes"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keyed(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -59,8 +60,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let local Python workers import the library from where this process found it."""
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready for Arrow tasks on texts.
+
+    Unless it has chosen otherwise, batches are kept to two blocks: with Spark's much larger ones,
+    executors hold on to hundreds of megabytes of native buffers. Local Python workers import the
+    library from where this process found it.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(2 * block_bytes(spark)))
     if is_local(spark):
         environment = spark.sparkContext.environment
         known = environment.get("PYTHONPATH", "").split(os.pathsep)
@@ -85,14 +93,15 @@ def map_slices(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            run = np.cumsum(_bytes_per_row(batch[sized_by])) // slice_bytes
+            ends = np.cumsum(_bytes_per_row(batch[sized_by]))
+            run = ends * round(ends[-1] / slice_bytes) // (ends[-1] + 1)
             starts = np.flatnonzero(np.diff(run, prepend=-1))
             for start, end in zip(starts, [*starts[1:], len(batch)]):
                 yield pa.record_batch(function(batch[start:end]))
             del batch
             release_memory()
 
-    share_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
