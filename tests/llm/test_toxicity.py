@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter
+from itertools import count
 
 import numpy as np
 import pytest
@@ -56,6 +57,23 @@ def test_every_passage_of_a_long_text_is_found(spark, model):
     assert (toxic.predicted, long.predicted, copied.predicted) == (1, 0, 0)
 
 
+def test_a_stem_is_as_long_as_its_family_needs(spark):
+    """No form of the insult occurs twice, and a harmless family begins with the same letters."""
+    chance, endings = random.Random(5), count(1000)
+
+    def text(*stems):
+        forms = [f"{stem}{str(next(endings))[::-1]}" for stem in stems for _ in range(3)]
+        return " ".join([prose(chance, 60), *forms, prose(chance, 60)])
+
+    corpus = [(n, text("grumbo") if n % 8 else text("grumbak")) for n in range(160)]
+    corpus += [(160, text("grumbak", *["jargon"] * 10))]
+    labels = labels_of(spark, [(n, int(n % 8 == 0)) for n in range(161)])
+    model = fit_toxicity(documents(spark, corpus), labels)
+    unseen = list(enumerate(map(text, ["grumbak", "grumbo", "grumbal", "jargon"])))
+    scored = score_toxicity(documents(spark, unseen), model).orderBy("doc_id")
+    assert [row.predicted for row in scored.collect()] == [1, 0, 0, 0]
+
+
 def test_odd_rows_get_the_lowest_score(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in odd_rows())

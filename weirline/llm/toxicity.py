@@ -8,7 +8,6 @@ alone raises no alarm.
 """
 
 import math
-import re
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,56 +18,21 @@ from pyspark.sql import functions as F
 
 from weirline.frames import materialize
 from weirline.llm import ragged
+from weirline.llm.lexicon import FOLDS, WORD, Lexicon, learn_lexicons, split
 from weirline.llm.rows import keyed, map_slices, texts_of
-from weirline.llm.segments import Segment, maximal_segments
-from weirline.llm.words import Words, shingle_sets
+from weirline.llm.segments import Segment
+from weirline.llm.words import shingle_sets
 
 MAX_TRAINING_ROWS = 200_000
-MAX_TERMS = 200_000
-FOLDS = 5
 
 # A passage is reported if fewer clean texts than this have one as good.
 SIGNIFICANCE = 0.05
 
-# The Dirichlet prior of a term weighs as much as this many documents, split as the corpus is.
-_PRIOR_DOCUMENTS = 1.0
-
-# A term counts only if its log-likelihood ratio is beyond what chance gives a large vocabulary.
-_MIN_EVIDENCE = 11.0
-_MIN_DRIFT = 0.01
-_STEM_CHARS = 4
-
-# The same words twice: as a pattern, and as a table that turns all other bytes into spaces.
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-_WORD_BYTES = np.frombuffer(re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower()), "u1")
-
 _PASSAGE = pa.struct(
     dict(start=pa.int64(), end=pa.int64(), score=pa.float64(), e_value=pa.float64())
 )
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The ``log_odds`` of toxic ``terms``: words, and stems that cover their unseen forms.
-
-    Any other word scores ``-drift``.
-    """
-
-    terms: pa.Array
-    log_odds: np.ndarray
-    drift: float
-
-    def segments(self, texts: pa.Array) -> tuple[list[list[Segment]], np.ndarray]:
-        """The maximal segments of every text, and its number of words."""
-        words = _split(texts)
-        odds = np.append(self.log_odds, 0)
-        places = (pc.index_in(terms, self.terms).fill_null(-1) for terms in _terms(words))
-        best = np.maximum(*(odds[place.to_numpy()] for place in places))
-        scores = np.split(np.where(best > 0, best, -self.drift)[words.index], words.bounds[1:-1])
-        hits = words.total(pa.array(best > 0))
-        return [maximal_segments(s) if hit else [] for s, hit in zip(scores, hits)], words.counts
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A clean text of n words is expected to have ``rate * n * exp(-decay * s)`` segments over s.
@@ -137,7 +101,7 @@ def fit_toxicity(
     )
     texts = keyed(texts_of(docs).join(F.broadcast(chosen), "doc_id"))
     texts = texts.join(F.broadcast(_votes(texts)), "key").select("text", "toxic", "fold", "weight")
-    lexicon, *without_fold = _learn_lexicons(texts)
+    lexicon, *without_fold = learn_lexicons(texts)
 
     def scan(batch: pa.RecordBatch) -> dict:
         parts = []
@@ -152,23 +116,11 @@ def fit_toxicity(
     return _calibrate(lexicon, materialize(map_slices(texts, scan, schema)))
 
 
-def _split(texts: pa.Array) -> Words:
-    data, offsets = ragged.from_binary(texts)
-    return Words.split(ragged.to_binary(_WORD_BYTES[data], offsets).view(pa.string()))
-
-
-def _terms(words: Words) -> tuple[pa.Array, pa.Array]:
-    """The plain form and the stem of every distinct word."""
-    plain = pc.utf8_trim(pc.utf8_lower(words.distinct), "«»‘’‚“”„…–—¡¿ ")
-    stems = pc.utf8_slice_codeunits(plain, 0, _STEM_CHARS)
-    return plain, pc.binary_join_element_wise(stems, "*", "")
-
-
 def _votes(texts: DataFrame) -> DataFrame:
     """The ``weight`` and ``fold`` of one row per id. Texts with one least shingle share both."""
 
     def sign(batch: pa.RecordBatch) -> dict:
-        shingles, bounds = shingle_sets(_split(batch["text"]), 5)
+        shingles, bounds = shingle_sets(split(batch["text"]), 5)
         least = np.where(np.diff(bounds) > 0, np.append(shingles.view(np.int64), 0)[bounds[:-1]], 0)
         return {name: batch[name] for name in ("key", "doc_id", "toxic")} | {"family": least}
 
@@ -184,61 +136,6 @@ def _votes(texts: DataFrame) -> DataFrame:
     )
 
 
-def _learn_lexicons(texts: DataFrame) -> list[Lexicon]:
-    """The lexicon of all examples, then one without each fold."""
-    cells = [f"{label}{fold}" for fold in range(FOLDS) for label in ("clean", "toxic")]
-
-    def count(batch: pa.RecordBatch) -> dict:
-        """In how many documents of each fold and label a term occurs."""
-        words = _split(batch["text"])
-        terms = pc.dictionary_encode(pa.concat_arrays(_terms(words)))
-        both = terms.indices.to_numpy().reshape(2, -1)[:, words.index].astype(np.int64)
-        pairs, _ = ragged.runs(np.sort(both * len(batch) + ragged.row_numbers(words.bounds), None))
-        term, row = np.divmod(pairs, len(batch))
-        cell = 2 * batch["fold"].to_numpy() + np.asarray(batch["toxic"])
-        size, weights = len(terms.dictionary), batch["weight"].to_numpy()
-        counts = np.bincount(cell[row] * size + term, weights[row], len(cells) * size).astype(float)
-        return {"term": terms.dictionary} | dict(zip(cells, counts.reshape(len(cells), size)))
-
-    schema = ", ".join(["term string", *(f"{cell} double" for cell in cells)])
-    counts = map_slices(texts, count, schema).groupBy("term")
-    counts = materialize(counts.agg(*(F.sum(cell).alias(cell) for cell in cells)))
-    totals = np.array([total or 0 for total in counts.agg(*map(F.sum, cells)).first()], float)
-
-    def by_lexicon(per_cell: np.ndarray) -> np.ndarray:
-        """Clean and toxic counts, of all folds and then without each."""
-        folds = per_cell.reshape(FOLDS, 2, -1)
-        whole = folds.sum(axis=0, keepdims=True)
-        return np.maximum(np.concatenate([whole, whole - folds]), 0).swapaxes(0, 1)
-
-    def weigh(batch: pa.RecordBatch) -> dict:
-        per_cell = np.stack([batch[cell].to_numpy() for cell in cells])
-        odds = _log_odds(by_lexicon(per_cell), by_lexicon(totals)).T
-        chosen = np.flatnonzero(odds.any(axis=1))
-        return {
-            "term": batch["term"].take(chosen),
-            "toxic": per_cell[1::2].sum(axis=0)[chosen],
-            "odds": ragged.to_lists(odds[chosen].ravel(), np.arange(len(chosen) + 1) * (FOLDS + 1)),
-        }
-
-    found = map_slices(counts, weigh, "term string, toxic double, odds array<double>", "term")
-    found = found.orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).toArrow()
-    odds = ragged.from_lists(found["odds"])[0].to_numpy().reshape(-1, FOLDS + 1).T
-    # Other words are as much rarer in toxic text as the toxic terms take up room there.
-    room = found["toxic"].to_numpy().sum() / (totals[1::2].sum() + 1)
-    drift = max(_MIN_DRIFT, -math.log1p(-room))
-    return [Lexicon(found["term"].combine_chunks(), row, drift) for row in odds]
-
-
-def _log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Posterior log-odds of terms in toxic against clean text; 0 where chance explains them."""
-    (clean, toxic), share = counts, (totals[1] + 1) / (totals.sum(axis=0) + 2)
-    posterior = (toxic + _PRIOR_DOCUMENTS * share) / (toxic + clean + _PRIOR_DOCUMENTS)
-    for_toxic, for_clean = np.log(posterior / share), np.log((1 - posterior) / (1 - share))
-    is_sure = toxic * for_toxic + clean * for_clean >= _MIN_EVIDENCE
-    return np.where(is_sure & (for_toxic - for_clean >= 2), for_toxic - for_clean, 0)
-
-
 def _calibrate(lexicon: Lexicon, scans: DataFrame) -> ToxicityModel:
     """Fit the tail of clean texts' segments, and then the labels' odds to the surprises.
 
@@ -283,7 +180,7 @@ def _fit_odds(examples: list[tuple[float, bool, float]]) -> tuple[float, float]:
 def _passages(model: ToxicityModel, text: pa.Scalar, segments: list[Segment], words: int) -> list:
     rated = [(s, math.exp(model.log_e_value(s.score, words))) for s in segments]
     rated = [(segment, e_value) for segment, e_value in rated if e_value <= SIGNIFICANCE]
-    spans = [word.span() for word in _WORD.finditer(text.as_py())] if rated else []
+    spans = [word.span() for word in WORD.finditer(text.as_py())] if rated else []
     return [(spans[s.start][0], spans[s.end - 1][1], s.score, e_value) for s, e_value in rated]
 
 
