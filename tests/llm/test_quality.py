@@ -9,9 +9,9 @@ import pytest
 
 from tests.llm.corpus import bag, documents, odd_rows, prose, run_sql, words_of
 from tests.support import plan_of
-from weirline.llm import jobs, jobs_sql, tables
+from weirline.llm import jobs, jobs_sql, quantiles, tables
 from weirline.llm.quality_classifier import fit_label_model, fit_quality, score_quality
-from weirline.llm.quality_rules import judge_quality, measure
+from weirline.llm.quality_rules import judge_quality, measure, sketch_ratios
 
 
 def base_counts(text):
@@ -81,6 +81,38 @@ def test_thresholds_follow_the_language_and_source(spark, monkeypatch, broadcast
     assert reasons == dict.fromkeys((900, 901, 902), ["word_length", "symbols"])
 
 
+def test_a_flood_of_junk_does_not_become_the_norm(spark):
+    chance = random.Random(4)
+    table = " | ".join(prose(chance, 100).split())
+    corpus = [(n, prose(chance, 100) if n < 100 else table) for n in range(400)]
+    judged = judge_quality(documents(spark, corpus)).select("doc_id", "kept")
+    assert bag(judged) == Counter((n, n < 100) for n in range(400))
+
+
+def test_earlier_sketches_judge_a_delivery_as_the_whole_corpus_would(spark):
+    chance = random.Random(5)
+    old = documents(spark, [(n, prose(chance, 100)) for n in range(100)])
+    spoilt = [" | ".join(prose(chance, 100).split()) for _ in range(4)]
+    new = documents(spark, list(enumerate([*spoilt, prose(chance, 100)], 100)))
+    judged = judge_quality(new, earlier=sketch_ratios(measure(old)))
+    together = judge_quality(old.union(new)).where("doc_id >= 100")
+    assert sorted(judged.collect()) == sorted(together.collect())
+    assert bag(judged.where("kept").select("doc_id")) == {(104,): 1}
+
+
+def test_merged_sketches_give_the_quantiles_within_their_error(spark):
+    values = [0.0] * 500 + np.random.default_rng(0).lognormal(0, 4, 5000).tolist()
+    rows = [(n % 7, value) for n, value in enumerate([*values, None, -1.0])]
+    rows = spark.createDataFrame(rows, "part int, value double")
+    merged = quantiles.merge(quantiles.sketch(rows, ["part"], rows["value"]), [])
+    assert bag(merged) == bag(quantiles.sketch(rows, [], rows["value"]))
+    shares = [0, 0.1, 0.25, 0.5, 0.99, 1]
+    count, found = quantiles.estimate(merged, [], shares).first()
+    exact = np.quantile(values, shares, method="inverted_cdf")
+    assert count == len(values)
+    assert all(abs(found - exact) <= 1.01 * quantiles.ERROR * (exact + quantiles.UNIT))
+
+
 def test_the_stored_documents_match_their_sql_without_python(spark, sample_dir):
     plan = plan_of(measure(tables.documents(spark, sample_dir)))
     assert not re.search("Python|Arrow|Exchange", plan)

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirline.frames import evaluate_once, materialize
+from weirline.frames import evaluate_once, materialize, stack
+from weirline.llm import quantiles
 from weirline.llm.rows import broadcast_if_small, let
 from weirline.llm.words import WORD
 
@@ -20,8 +21,8 @@ WINDOW = 5
 
 # Ratios of fewer words than this are noisy, so their fences are wider.
 STEADY_WORDS = 50
-SKETCH_ACCURACY = 10_000
 
+GROUP = ("lang", "source")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -51,7 +52,11 @@ RULES = (
 
 
 def judge_quality(
-    docs: DataFrame, rules: tuple[Rule, ...] = RULES, spreads: float = 6.0, min_group: int = 50
+    docs: DataFrame,
+    rules: tuple[Rule, ...] = RULES,
+    spreads: float = 6.0,
+    min_group: int = 50,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Judge documents (``doc_id``, ``text``, ``lang``, ``source``).
 
@@ -60,13 +65,19 @@ def judge_quality(
     null and empty texts do. It fails a rule if its ratio is over ``spreads`` spreads from the
     median of its language and source. A group of under ``min_group`` documents takes the
     thresholds of its language, or else of the corpus. Null is a language or source like any other.
-    Every input row gives one row and counts in the sketches, repeated ones too.
+    Every input row gives one row, repeated ones too.
+
+    ``earlier`` takes what ``sketch_ratios`` made of other documents. They then count toward the
+    thresholds too, so a small delivery is judged by the whole corpus without reading it again.
     """
     measures = materialize(measure(docs))
-    thresholds = materialize(fit_thresholds(measures, rules, min_group))
+    sketches = materialize(sketch_ratios(measures, rules))
+    if earlier is not None:
+        sketches = sketches.unionByName(earlier)
+    thresholds = materialize(fit_thresholds(sketches, rules, min_group))
     row_bytes = F.octet_length(F.concat_ws("", "lang", "source")) + 64 * len(rules)
     fences = broadcast_if_small(thresholds, row_bytes)
-    same_group = [measures[name].eqNullSafe(fences[name]) for name in ("lang", "source")]
+    same_group = [measures[name].eqNullSafe(fences[name]) for name in GROUP]
 
     reach = spreads * F.sqrt(F.greatest(F.lit(1), STEADY_WORDS / F.greatest("n_words", F.lit(1))))
 
@@ -86,7 +97,7 @@ def judge_quality(
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """The counts that rules are made of, for every document."""
+    """The counts that rules are made of, and a ``digest`` of the text, for every document."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     rows = docs.select("doc_id", "lang", "source", F.coalesce(text, F.lit("")).alias("text"))
     rows = evaluate_once(rows, "words", F.regexp_extract_all(text, F.lit(WORD), 0))
@@ -104,42 +115,51 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count("ink", F.lit(r"\p{Lu}")),
         "n_doubled_words": F.size(doubled),
     }
-    rows = rows.select(
-        "doc_id", "lang", "source", *(n.cast("long").alias(name) for name, n in counts.items())
-    )
+    named = (count.cast("long").alias(name) for name, count in counts.items())
+    rows = rows.select("doc_id", *GROUP, F.xxhash64(text).alias("digest"), *named)
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return rows.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 
 
-def fit_thresholds(measures: DataFrame, rules: tuple[Rule, ...], min_group: int) -> DataFrame:
+def sketch_ratios(measures: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """A sketch per ``lang``, ``source`` and ``rule`` of the documents that pass the base.
+
+    Copies of a text count once in their group. Otherwise a flood of them would become its norm.
+    """
+    texts = measures.where(~F.col("base_failed")).drop("doc_id").distinct()
+    ratios = (F.struct(F.lit(r.name).alias("rule"), _ratio(r).alias("ratio")) for r in rules)
+    rows = texts.select(*GROUP, F.inline(F.array(*ratios)))
+    return quantiles.sketch(rows, [*GROUP, "rule"], F.col("ratio"))
+
+
+def fit_thresholds(sketches: DataFrame, rules: tuple[Rule, ...], min_group: int) -> DataFrame:
     """The ``norms`` of every ``lang`` and ``source``: a median and a spread per rule.
 
-    Tasks sketch their own rows and only the sketches are merged, so a group may be of any size.
-    The spread is the narrower half of the interquartile range, which junk on one side of the
-    median cannot widen.
+    The sketches of sources merge into those of their language and of the corpus. The spread is the
+    narrower half of the interquartile range, which junk on one side of the median cannot widen.
     """
 
     def norm(rule: Rule) -> Column:
-        quartiles = F.percentile_approx(_ratio(rule), [0.25, 0.5, 0.75], SKETCH_ACCURACY)
+        quartiles = F.max(F.when(F.col("rule") == rule.name, F.col("quantiles")))
         spread = F.least(quartiles[1] - quartiles[0], quartiles[2] - quartiles[1])
         spread = F.greatest(spread, F.lit(rule.least_spread))
         return F.struct(quartiles[1].alias("median"), spread.alias("spread")).alias(rule.name)
 
+    def merged(level: str, *keys: str) -> DataFrame:
+        return quantiles.merge(sketches, [*keys, "rule"]).withColumn("level", F.lit(level))
+
+    levels = stack(merged("sources", *GROUP), merged("languages", "lang"), merged("corpus"))
     levels = materialize(
-        measures.where(~F.col("base_failed"))
-        .rollup("lang", "source")
-        .agg(
-            F.grouping_id().alias("level"),
-            (F.count("*") >= min_group).alias("is_large"),
-            F.struct(*map(norm, rules)).alias("norms"),
-        )
-    )
-    sources, languages = (levels.where(F.col("level") == n).alias(f"level{n}") for n in (0, 1))
-    of_corpus = levels.where(F.col("level") == 3).select("norms").scalar()
-    own = (F.when(F.col(f"level{n}.is_large"), F.col(f"level{n}.norms")) for n in (0, 1))
-    return sources.join(languages, F.col("level0.lang").eqNullSafe(F.col("level1.lang"))).select(
-        "level0.lang", "level0.source", F.coalesce(*own, of_corpus).alias("norms")
+        quantiles.estimate(levels, ["level", *GROUP, "rule"], [0.25, 0.5, 0.75])
+        .groupBy("level", *GROUP)
+        .agg(F.max("count").alias("texts"), F.struct(*map(norm, rules)).alias("norms"))
     )
+    names = ("sources", "languages", "corpus")
+    sources, languages, corpus = (levels.where(F.col("level") == n).alias(n) for n in names)
+    own = (F.when(F.col(f"{n}.texts") >= min_group, F.col(f"{n}.norms")) for n in names[:2])
+    norms = F.coalesce(*own, corpus.select("norms").scalar()).alias("norms")
+    same_language = F.col("sources.lang").eqNullSafe(F.col("languages.lang"))
+    return sources.join(languages, same_language).select("sources.lang", "sources.source", norms)
 
 
 def _ratio(rule: Rule) -> Column:
