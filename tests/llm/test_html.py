@@ -34,6 +34,11 @@ def extract(html):
         (f"<article>short text</article><div id='comments'><p>{LONG}</div>", "short text"),
         (f"<article>a<aside>{LONG}</aside><form>{LONG}</form><p hidden>x</p>b</article>", "a\nb"),
         (f"<div class='cookieNotice'>{LONG}</div><div class='x has-sidebar'><p>a</div>", "a"),
+        ("<p>a <span class=ad>buy <b>now</b></span>b<i hidden>left open<p>c", "a b\nc"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        ("<article class='post comments-open'><p>a</article>", "a"),
+        ("<main class='left-of-sidebar'><p>a</main>", "a"),
+        (f"<article>a</article><article class='post comment'>{LONG}</article>", "a"),
         ("<form><nav>menu</nav><div class='content'><p>in a form</div></form>", "in a form"),
         (f"<div><h1>T</h1><div>{LONG}</div><div><a href=x>more</a></div></div>", f"T\n{LONG[:-1]}"),
         ("<div class=part>one</div><div class=promo>x</div><div class=part>two</div>", "one\ntwo"),

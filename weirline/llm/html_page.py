@@ -24,13 +24,13 @@ _BLOCKS = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 # Words of classes, ids and roles that mark what is not the article, and what is.
-_FRAME_WORDS = set(
-    """ad ads adsense advert adverts advertisement advertising alert aside banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation
-    newsletter notice overlay pager pagination popup promo rail recommended related replies reply
-    respond responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget widgets""".split()
+_ADVERT_WORDS = set("ad ads adsense advert adverts advertisement advertising".split())
+_FRAME_WORDS = _ADVERT_WORDS | set(
+    """alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo
+    cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr login masthead
+    menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo rail
+    recommended related replies reply respond responses share sharing side sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget widgets""".split()
 )
 _ARTICLE_WORDS = {"article", "body", "content", "entry", "main", "post", "story", "text"}
 
@@ -75,7 +75,8 @@ class Page:
 
 def read_page(html: str) -> Page:
     page, parts, link_chars = Page(), [], 0
-    stack, opened = [("", page.containers[0])], Counter()
+    # An open element has a tag, a container, and whether its text is left out.
+    stack, opened = [("", page.containers[0], False)], Counter()
 
     def end_block() -> None:
         nonlocal link_chars
@@ -88,7 +89,7 @@ def read_page(html: str) -> Page:
         """Close an element and whatever was left open inside it."""
         closed = None
         while closed != tag:
-            closed, container = stack[-1]
+            closed, container, _ = stack[-1]
             is_own = len(stack) == 1 or container is not stack[-2][1]
             if is_own or closed in _BLOCKS:
                 end_block()
@@ -117,7 +118,8 @@ def read_page(html: str) -> Page:
             container = Container(path, container, container.frame, hint, depth, here)
             container.frame = container if is_frame else container.frame
             page.containers.append(container)
-        stack.append((tag, container))
+        is_muted = stack[-1][2] or (not is_block and _is_intruder(attributes))
+        stack.append((tag, container, is_muted))
         opened[tag] += 1
 
     pieces = [None, None, None, None, *_MARKUP.split(html)]
@@ -126,7 +128,7 @@ def read_page(html: str) -> Page:
             begin(tag.lower(), attributes)
         elif tag and opened[tag.lower()]:
             close(tag.lower())
-        if text:
+        if text and not stack[-1][2]:
             parts.append(unescape(text))
             link_chars += len(parts[-1].strip()) if opened["a"] else 0
     close("")
@@ -136,17 +138,35 @@ def read_page(html: str) -> Page:
 @lru_cache(maxsize=1024)
 def _describe(tag: str, attributes: str) -> tuple[str, bool, float]:
     """An element's step in a path, whether it is part of the frame, and how it hints at content."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    values = {name.lower(): value for name, value in values.items()}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    telling = " ".join(name for name in names if not name.startswith(_MODIFIERS))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)}
-    style = values.get("style", "").replace(" ", "").lower()
-    is_hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
+    names, is_hidden = _read_attributes(attributes)
+    words = _words_of(names)
     is_content = not words.isdisjoint(_ARTICLE_WORDS)
     is_marked = not words.isdisjoint(_FRAME_WORDS) or ("header" in words and not is_content)
+    # Further classes of the article itself only describe it, as in "post comments-open".
+    is_article = tag == "main" or (tag == "article" and not _ARTICLE_WORDS.isdisjoint(names))
+    is_marked = is_marked and not (is_article and _FRAME_WORDS.isdisjoint(names))
     is_frame = tag != "body" and (tag in _FRAME or is_hidden or is_marked)
     can_hold_article = tag in _CONTAINERS or tag == "section"
     hint = {"article": 2.5, "main": 1.3}.get(tag, 1.2 if is_content and can_hold_article else 1.0)
-    step = ".".join([tag, *sorted({re.sub("[0-9]+", "#", name) for name in telling.split()})])
+    step = ".".join([tag, *sorted({re.sub("[0-9]+", "#", name) for name in names})])
     return step[:200], is_frame, hint
+
+
+@lru_cache(maxsize=1024)
+def _is_intruder(attributes: str) -> bool:
+    """Whether an element within a line is hidden or an advert."""
+    names, is_hidden = _read_attributes(attributes)
+    return is_hidden or not _ADVERT_WORDS.isdisjoint(_words_of(names))
+
+
+def _read_attributes(attributes: str) -> tuple[list[str], bool]:
+    """The classes, id and roles that say what an element is, and whether it is hidden."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    style = values.get("style", "").replace(" ", "").lower()
+    is_hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
+    return [name for name in names if not name.startswith(_MODIFIERS)], is_hidden
+
+
+def _words_of(names: list[str]) -> set[str]:
+    return {word.lower() for name in names for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
