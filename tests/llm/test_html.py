@@ -83,6 +83,21 @@ def test_the_host_outvotes_a_misleading_page(spark, monkeypatch, broadcast_bytes
     assert bag(extracted.select("page_id", "text")) == Counter((row[0], row[3]) for row in rows)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("sizes", [[6] * 40, [600, 6]], ids=["many", "uneven"])
+def test_every_template_of_a_host_has_its_consensus(spark, monkeypatch, sizes, broadcast_bytes):
+    monkeypatch.setattr("weirline.llm.rows.BROADCAST_BYTES", broadcast_bytes)
+    chance = random.Random(1)
+    rows = [
+        (number, url, f"<div class='{'t' * template}'>{html}</div>", text)
+        for template, size in enumerate(sizes, 1)
+        for number, url, html, text in site(chance, size)
+    ]
+    rows += [rows[0], (None, *rows[1][1:])]
+    extracted = extract_main_text(pages(spark, [row[:3] for row in rows]))
+    assert bag(extracted.select("page_id", "text")) == Counter((row[0], row[3]) for row in rows)
+
+
 def test_odd_pages(spark):
     rows = [
         (1, None, "<p>😀 é", "😀 é"),

@@ -13,19 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from weirline.frames import first_rows, materialize
+from weirline.frames import materialize
 from weirline.llm.html_page import Block, Container, Page, read_page
 from weirline.llm.rows import broadcast_if_small, map_slices
 from weirline.llm.url_filter import host_of
 
 MIN_VOTES = 2
 
-# A page's own favourite must score this much better than its host's to be taken instead.
+# A page's own favourite must score this much better than a unanimous winner to be taken instead.
 _CONSENSUS_BONUS = 30
 
-# Pages that have none of their host's leading paths are extracted by their own scores.
-MAX_PATHS_PER_HOST = 32
-
 # A container that says the same on this many pages belongs to the template.
 MIN_FIXTURE_PAGES = 5
 
@@ -35,7 +32,9 @@ _DECAY, _PARAGRAPH_DECAY = 0.5, 0.9
 _TITLE_BONUS = 1.5
 _FRAME_PENALTY = 0.01
 
-_BALLOT = pa.schema(dict(host=pa.string(), path=pa.string(), vote=pa.bool_(), digest=pa.int64()))
+_BALLOT = pa.schema(
+    dict(host=pa.string(), salt=pa.int64(), path=pa.string(), vote=pa.bool_(), digest=pa.int64())
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -49,20 +48,23 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.select(
         F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host")
     )
-    consensus = materialize(vote_on_paths(pages))
+    # The salt spreads a host over tasks. Pages that share one only learn of paths that they lack.
+    pages = pages.withColumn("salt", F.xxhash64("page_id", "url", "html"))
+    ballots = materialize(cast_ballots(pages))
+    consensus = materialize(_consensus_per_page(ballots, materialize(vote_on_paths(ballots))))
     row_bytes = F.octet_length(F.concat_ws(" ", "host", F.map_keys("winners"), "fixtures")) + 1024
 
     def extract(batch: pa.RecordBatch) -> dict:
         columns = (batch[name].to_pylist() for name in ("html", "winners", "fixtures"))
         found = (
-            extract_page(read_page(html or ""), dict(winners or ()), fixtures or ())
+            extract_page(read_page(html or ""), dict(winners or ()), set(fixtures or ()))
             for html, winners, fixtures in zip(*columns)
         )
         texts, paths = (pa.array(column, pa.string()) for column in zip(*found))
         return {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "path": paths}
 
     extracted = map_slices(
-        pages.join(broadcast_if_small(consensus, row_bytes), "host", "left"),
+        pages.join(broadcast_if_small(consensus, row_bytes), ["host", "salt"], "left"),
         extract,
         "page_id long, url string, text string, path string",
         "html",
@@ -71,51 +73,44 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "path")
 
 
-def vote_on_paths(pages: DataFrame) -> DataFrame:
-    """Every ``host`` with the votes of its ``winners``, and its unchanging ``fixtures``.
-
-    A path wins if at least half of the pages that have it vote for it.
-    """
+def cast_ballots(pages: DataFrame) -> DataFrame:
+    """One row per page and ``path``, with its ``vote`` and the ``digest`` of its text there."""
 
     def vote(batch: pa.RecordBatch) -> dict:
-        rows = zip(batch["host"].to_pylist(), batch["html"].to_pylist())
-        ballots = [(host, *ballot) for host, html in rows for ballot in _ballots(read_page(html))]
+        rows = zip(*(batch[name].to_pylist() for name in ("host", "salt", "html")))
+        ballots = [(*key, *ballot) for *key, html in rows for ballot in _ballots(read_page(html))]
         return dict(zip(_BALLOT.names, pa.array(ballots, pa.struct(_BALLOT)).flatten()))
 
-    voters = pages.where((F.col("host") != "") & F.col("html").isNotNull()).select("host", "html")
-    schema = "host string, path string, vote boolean, digest long"
-    ballots = map_slices(voters, vote, schema, "html")
-    votes, seen = F.count_if("vote"), F.count("*")
-    paths = ballots.groupBy("host", "path").agg(
-        votes.alias("votes"),
+    voters = pages.where((F.col("host") != "") & F.col("html").isNotNull())
+    schema = "host string, salt long, path string, vote boolean, digest long"
+    return map_slices(voters.select("host", "salt", "html"), vote, schema, "html")
+
+
+def vote_on_paths(ballots: DataFrame) -> DataFrame:
+    """Every ``host`` and ``path`` that ``wins`` or ``is_fixed``, with its ``share`` of the votes.
+
+    A path wins if at least half of the pages on which it is a candidate vote for it.
+    """
+    votes, seen = F.count_if("vote"), F.count("digest")
+    paths = ballots.dropna(subset="digest").groupBy("host", "path")
+    return paths.agg(
+        (votes / seen).alias("share"),
         ((votes >= MIN_VOTES) & (2 * votes >= seen)).alias("wins"),
         ((seen >= MIN_FIXTURE_PAGES) & (F.min("digest") == F.max("digest"))).alias("is_fixed"),
-    )
-    paths = first_rows(
-        paths.where("wins or is_fixed"), MAX_PATHS_PER_HOST, ["host"], F.desc("votes"), "path"
-    )
-    winner = F.when(F.col("wins"), F.struct("path", "votes"))
-    fixture = F.when(F.col("is_fixed"), F.col("path"))
-    # Where even the articles never change, the pages are copies and say nothing of the template.
-    articles_vary = F.bool_or(F.col("wins") & ~F.col("is_fixed"))
-    return paths.groupBy("host").agg(
-        F.map_from_entries(F.collect_list(winner)).alias("winners"),
-        F.when(articles_vary, F.collect_list(fixture)).alias("fixtures"),
-    )
+    ).where("wins or is_fixed")
 
 
 def extract_page(
-    page: Page, winners: Mapping[str, int], fixtures: Collection[str] = ()
+    page: Page, winners: Mapping[str, float], fixtures: Collection[str] = ()
 ) -> tuple[str, str | None]:
-    """The text and path of the best container, where the votes of a winning path weigh most."""
+    """The text and path of the best container, where a winner's share of the votes weighs most."""
     for container in page.containers[1:]:
         if container.frame is not container:
             container.frame = container if container.path in fixtures else container.parent.frame
     scores = score_containers(page)
     if not scores:
         return "", None
-    bonus_per_vote = _CONSENSUS_BONUS / max(winners.values(), default=1)
-    best = max(scores, key=lambda c: scores[c] * (1 + bonus_per_vote * winners.get(c.path, 0)))
+    best = max(scores, key=lambda c: scores[c] * (1 + _CONSENSUS_BONUS * winners.get(c.path, 0)))
     matches = [container for container in scores if container.path == best.path]
     # Siblings of one class continue the article. Without a class, they are anything.
     chosen = matches if "." in best.path.rpartition("/")[2] else [best]
@@ -153,15 +148,34 @@ def score_containers(page: Page) -> dict[Container, float]:
     }
 
 
-def _ballots(page: Page) -> list[tuple[str, bool, int]]:
-    """Every candidate path of a page, whether it gets the page's vote, and a hash of its text."""
+def _consensus_per_page(ballots: DataFrame, paths: DataFrame) -> DataFrame:
+    """The ``winners`` and ``fixtures`` among each page's own paths, however many its host has."""
+    # Where even the articles never change, the pages are copies and say nothing of the template.
+    varying = paths.where("wins and not is_fixed").select("host", F.lit(True).alias("varies"))
+    varying = broadcast_if_small(materialize(varying.distinct()), F.octet_length("host") + 64)
+    paths = broadcast_if_small(paths, F.octet_length(F.concat("host", "path")) + 64)
+    own = ballots.join(paths, ["host", "path"]).join(varying, "host", "left")
+    winner = F.when(F.col("wins"), F.struct("path", "share"))
+    fixture = F.when(F.col("is_fixed") & F.col("varies"), F.col("path"))
+    return own.groupBy("host", "salt").agg(
+        F.map_from_entries(F.collect_set(winner)).alias("winners"),
+        F.collect_set(fixture).alias("fixtures"),
+    )
+
+
+def _ballots(page: Page) -> list[tuple[str, bool, int | None]]:
+    """Every path of a page, whether it gets the page's vote, and a hash of a candidate's text.
+
+    Frames are left out. Other paths that are no candidates here may still be fixtures of the host.
+    """
     scores = score_containers(page)
     hashes = [xxh32_intdigest(block.text.encode()) for block in page.blocks]
     digests = Counter()
     for container in scores:
         digests[container.path] += sum(hashes[container.blocks.start : container.blocks.stop])
     best = max(scores, key=scores.get, default=None)
-    return [(path, path == best.path, digest) for path, digest in digests.items()]
+    paths = dict.fromkeys(c.path for c in page.containers if c.frame is not c)
+    return [(path, path in digests and path == best.path, digests.get(path)) for path in paths]
 
 
 def _content(page: Page, container: Container) -> list[int]:
