@@ -57,6 +57,28 @@ def test_hostile_markup_takes_linear_time():
         assert extract("text" + piece * 30_000) == "text"
 
 
+@pytest.mark.parametrize("depth", [63, 64, 200])
+def test_the_frame_is_dropped_at_any_depth(depth):
+    frame = (
+        "<nav>menu</nav><aside>more</aside><form>search</form><div class=ad>buy</div>"
+        f"<p hidden>x</p><div id=comments>{LONG}</div><footer>end</footer>"
+    )
+    assert extract("<div>" * depth + f"<article><p>a</p>{frame}<p>b</article>") == "a\nb"
+
+
+def test_unclosed_parts_are_one_text():
+    parts = [f"Part {number}" + " and so on" * (number % 7) for number in range(200)]
+    html = "".join(f"<div class=part><p>{part}<aside>more</aside>" for part in parts)
+    assert extract(html) == "\n".join(parts)
+
+
+def test_deep_paths_are_short_and_distinct():
+    nest = "<div>" * 1000 + "</div>" * 1000
+    paths = [c.path for c in read_page(f"<main>{nest}</main><article>{nest}</article>").containers]
+    assert len(set(paths)) == 2003
+    assert max(map(len, paths)) < 300
+
+
 def site(chance, size):
     """Pages whose class names say nothing. On the first, the readers outtalk the article."""
     for number in range(size):

@@ -7,6 +7,7 @@ Spark counts the votes per host, and every page is extracted again with the path
 
 from collections import Counter
 from collections.abc import Collection, Mapping
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -128,11 +129,14 @@ def score_containers(page: Page) -> dict[Container, float]:
     for block in page.blocks:
         prose[block.container] += max(0, len(block.text) - 2 * block.link_chars)
         titled.update([block.container] * block.is_title)
+    with_own_prose = set(+prose)
     for container in reversed(page.containers[1:]):
         if container.frame is not container:
             is_paragraph = len(container.blocks) == 1 and container.path.endswith("/div")
             decay = _PARAGRAPH_DECAY if is_paragraph else _DECAY
-            prose[container.parent] += decay * prose[container]
+            # Missing end tags nest the parts of one text, which are no further apart for that.
+            continues = container.runs_on and container.parent in with_own_prose
+            prose[container.parent] += (1 if continues else decay) * prose[container]
 
     def is_candidate(container: Container) -> bool:
         is_marked = container.hint > 1 or container in titled
@@ -169,10 +173,10 @@ def _ballots(page: Page) -> list[tuple[str, bool, int | None]]:
     Frames are left out. Other paths that are no candidates here may still be fixtures of the host.
     """
     scores = score_containers(page)
-    hashes = [xxh32_intdigest(block.text.encode()) for block in page.blocks]
+    sums = [0, *accumulate(xxh32_intdigest(block.text.encode()) for block in page.blocks)]
     digests = Counter()
     for container in scores:
-        digests[container.path] += sum(hashes[container.blocks.start : container.blocks.stop])
+        digests[container.path] += sums[container.blocks.stop] - sums[container.blocks.start]
     best = max(scores, key=scores.get, default=None)
     paths = dict.fromkeys(c.path for c in page.containers if c.frame is not c)
     return [(path, path in digests and path == best.path, digests.get(path)) for path in paths]

@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
+from xxhash import xxh128_hexdigest
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
     | <(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -37,8 +39,8 @@ _ARTICLE_WORDS = {"article", "body", "content", "entry", "main", "post", "story"
 # A class that begins with one of these describes its element, as in "has-sidebar".
 _MODIFIERS = ("has-", "no-", "with-", "tag-", "category-")
 
-# Deeper containers only count as part of their ancestor, which bounds the length of a path.
-_MAX_DEPTH = 64
+# After so many steps a path goes on from its digest, which bounds its length at any depth.
+_PATH_STEPS = 64
 
 
 @dataclass(eq=False, slots=True)
@@ -46,7 +48,8 @@ class Container:
     """``path`` names its own and its ancestors' tags and classes, with numbers generalised.
 
     ``frame`` is the innermost menu, footer or the like that it is or lies in. ``blocks`` is the
-    range of the page's blocks inside it.
+    range of the page's blocks inside it. It ``runs_on`` if it repeats its parent's tag and classes
+    and is never closed.
     """
 
     path: str
@@ -55,6 +58,7 @@ class Container:
     hint: float = 1.0
     depth: int = 0
     blocks: range = range(0)
+    runs_on: bool = False
 
 
 @dataclass(slots=True)
@@ -95,6 +99,7 @@ def read_page(html: str) -> Page:
                 end_block()
             if is_own:
                 container.blocks = range(container.blocks.start, len(page.blocks))
+                container.runs_on = container.runs_on and closed != tag
             stack.pop()
             opened[closed] -= 1
 
@@ -112,10 +117,11 @@ def read_page(html: str) -> Page:
         step, is_frame, hint = _describe(tag, attributes) if is_block else ("", False, 1)
         # An article's own header holds its title.
         is_frame = is_frame and not (tag == "header" and opened["article"])
-        if (is_frame or tag in _CONTAINERS or hint > 1) and container.depth < _MAX_DEPTH:
+        if is_frame or tag in _CONTAINERS or hint > 1:
             here = range(len(page.blocks), len(page.blocks))
-            path, depth = f"{container.path}/{step}", container.depth + 1
-            container = Container(path, container, container.frame, hint, depth, here)
+            path, depth = _path_below(container, step), container.depth + 1
+            repeats = container.path.endswith(f"/{step}")
+            container = Container(path, container, container.frame, hint, depth, here, repeats)
             container.frame = container if is_frame else container.frame
             page.containers.append(container)
         is_muted = stack[-1][2] or (not is_block and _is_intruder(attributes))
@@ -135,6 +141,12 @@ def read_page(html: str) -> Page:
     return page
 
 
+def _path_below(parent: Container, step: str) -> str:
+    is_full = parent.depth > 0 and parent.depth % _PATH_STEPS == 0
+    start = xxh128_hexdigest(parent.path.encode()) if is_full else parent.path
+    return f"{start}/{step}"
+
+
 @lru_cache(maxsize=1024)
 def _describe(tag: str, attributes: str) -> tuple[str, bool, float]:
     """An element's step in a path, whether it is part of the frame, and how it hints at content."""
