@@ -3,7 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashes
 from weirline.llm import bpe, jobs, tables
-from weirline.llm.cutting_stock import lower_bound, plan_sequences
+from weirline.llm.cutting_stock import _price, lower_bound, plan_sequences
 from weirline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 
 
@@ -55,6 +55,22 @@ def test_the_program_finds_what_best_fit_misses():
     assert plan_sequences(thirds, 4096).total() <= 1.002 * lower_bound(thirds, 4096)
 
 
+def test_exact_pricing_finds_what_samples_miss():
+    # With samples of the lengths alone, the plan has 2,126 sequences.
+    wide = Counter(np.random.default_rng(1).integers(150, 700, 5000).tolist())
+    assert plan_sequences(wide, 1000).total() == lower_bound(wide, 1000) == 2125
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_pricing_all_lengths_finds_the_dearest_configuration(seed):
+    chance, demand = np.random.default_rng(seed), np.zeros(41, np.int64)
+    demand[chance.integers(1, 30, 6)] = chance.integers(1, 4, 6)
+    wanted, prices = np.flatnonzero(demand), np.arange(41) + chance.normal(0, 4, 41)
+    choices = np.array(list(product(*map(range, demand[wanted] + 1))))
+    dearest = (choices[choices @ wanted <= 40] @ prices[wanted]).max()
+    assert _price(prices, demand, wanted).totals(prices).max() == pytest.approx(dearest)
+
+
 def test_sequences_give_every_piece_back(spark, vocabulary):
     chance = random.Random(1)
     corpus = odd_rows() + [(n, prose(chance, chance.randint(1, 150))) for n in range(200)]

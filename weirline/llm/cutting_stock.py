@@ -7,7 +7,7 @@ capacity alone, never on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,9 @@ _UPDATES_PER_ROUND = 16
 _KNAPSACKS_PER_ROUND = 3
 _LENGTHS_PER_KNAPSACK = 160
 
+# Exact pricing has converged when so many rounds save under this share of the sequences.
+_PATIENCE, _LEAST_SAVING = 8, 1e-5
+
 # The share of the demand that the configurations of one knapsack start with.
 _ENTRY_SHARE = 0.02
 
@@ -73,23 +76,22 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> Counter[Configur
     """How many sequences to fill in which way, so that exactly the given pieces are used.
 
     The fractional solution is rounded, and the program is solved again for the pieces left over,
-    until best fit can place the rest within the lower bound. The plan is never worse than the
-    integer solution that the solver starts from. Equal histograms give equal plans.
+    until best fit can place the rest within the lower bound. If pricing samples of the lengths
+    does not get there, the program is solved anew with exact pricing over all lengths. The plan is
+    never worse than the integer solution that the solver starts from. Equal histograms give equal
+    plans.
     """
     if any(not 0 < length <= capacity for length in histogram):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
     demand = np.zeros(capacity + 1, np.int64)
     demand[list(histogram)] = list(histogram.values())
-    fewest, start = lower_bound(histogram, capacity), _best_fit(demand)
-    rounded, plans = Counter({(capacity,): int(demand[capacity])}), []
-    demand[capacity] = 0
-    random = np.random.default_rng(0)
-    while demand.any() and len(plans) < _MAX_ROUNDINGS:
-        rounded += _round(*_solve(demand, random), demand, random)
-        plans.append(rounded + _best_fit(demand))
-        if plans[-1].total() == fewest:
-            break
-    return min([*plans, start], key=Counter.total)
+    fewest, best = lower_bound(histogram, capacity), _best_fit(demand)
+    for is_exact in (False, True):
+        for plan in _rounded_plans(demand.copy(), is_exact):
+            if plan.total() == fewest:
+                return plan
+            best = min(best, plan, key=Counter.total)
+    return best
 
 
 def lower_bound(histogram: dict[int, int], capacity: int) -> int:
@@ -103,24 +105,46 @@ def lower_bound(histogram: dict[int, int], capacity: int) -> int:
     return max(map(ignoring_below, range((capacity + 1) // 2 + 1)))
 
 
-def _solve(demand: np.ndarray, random: np.random.Generator) -> tuple[_Pool, np.ndarray]:
+def _rounded_plans(demand: np.ndarray, is_exact: bool) -> Iterator[Counter[Configuration]]:
+    """Whole plans, of which each leaves less of the ``demand`` to best fit."""
+    capacity, random = len(demand) - 1, np.random.default_rng(0)
+    rounded = Counter({(capacity,): int(demand[capacity])})
+    demand[capacity] = 0
+    for _ in range(_MAX_ROUNDINGS):
+        if not demand.any():
+            return
+        rounded += _round(*_solve(demand, random, is_exact), demand, random)
+        yield rounded + _best_fit(demand)
+
+
+def _solve(
+    demand: np.ndarray, random: np.random.Generator, is_exact: bool
+) -> tuple[_Pool, np.ndarray]:
     """Configurations and their fractional uses, by multiplicative weights from a feasible start.
 
     The weight of a length is multiplied by its demand over its coverage. The use of a
     configuration is multiplied by the geometric mean of its pieces' weights, discounted for the
     room that it wastes. The logarithms of the weights tend to the program's dual prices, at which
-    knapsacks find better configurations.
+    knapsacks find better configurations. An exact solve adds a knapsack over all lengths to every
+    round, and prices until the number of sequences has stopped falling.
     """
     lengths, wanted = np.arange(len(demand)), np.flatnonzero(demand)
     start = _best_fit(demand)
     pool, uses = _Pool.of(start), np.array(list(start.values()), float)
     log_weights = np.zeros(len(demand))
-    for number in range(_PRICING_ROUNDS + _SETTLING_ROUNDS):
+    sequences, settling = [], 0
+    while settling < _SETTLING_ROUNDS:
         mean_waste = lengths[-1] - np.average(pool.totals(lengths), weights=uses)
         tolerance = max(1, 4 * mean_waste)
-        for _ in range(_KNAPSACKS_PER_ROUND if number < _PRICING_ROUNDS else 0):
-            found = _price(lengths + tolerance * log_weights, demand, random)
-            pool, uses = pool + found, np.append(uses, _ENTRY_SHARE * found.fair_uses(demand))
+        sequences.append(demand @ lengths / (lengths[-1] - mean_waste))
+        is_priced = _has_converged(sequences) if is_exact else len(sequences) > _PRICING_ROUNDS
+        if settling or is_priced:
+            settling += 1
+        else:
+            samples = [_sample(demand, random) for _ in range(_KNAPSACKS_PER_ROUND)]
+            for fillers in [*samples, wanted] if is_exact else samples:
+                found = _price(lengths + tolerance * log_weights, demand, fillers)
+                pool, uses = pool + found, np.append(uses, _ENTRY_SHARE * found.fair_uses(demand))
 
         waste, pieces = lengths[-1] - pool.totals(lengths), pool.totals(np.ones(len(demand)))
         settled = log_weights[wanted]
@@ -135,41 +159,54 @@ def _solve(demand: np.ndarray, random: np.random.Generator) -> tuple[_Pool, np.n
     return pool, uses
 
 
-def _price(prices: np.ndarray, demand: np.ndarray, random: np.random.Generator) -> _Pool:
-    """The dearest configurations, by a bounded knapsack over a random share of the lengths.
+def _has_converged(sequences: list[float]) -> bool:
+    """Whether the last rounds' fractional numbers of sequences are no better than earlier ones."""
+    earlier, last = sequences[1:-_PATIENCE], sequences[-_PATIENCE:]
+    return bool(earlier) and min(last) >= (1 - _LEAST_SAVING) * min(earlier)
+
+
+def _sample(demand: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    wanted = np.flatnonzero(demand)
+    count = min(_LENGTHS_PER_KNAPSACK, (len(wanted) + 1) // 2)
+    return random.choice(wanted, count, replace=False, p=demand[wanted] / demand.sum())
+
+
+def _price(prices: np.ndarray, demand: np.ndarray, fillers: np.ndarray) -> _Pool:
+    """The dearest configurations, by a bounded knapsack over the lengths in ``fillers``.
 
     The table holds the best filling of every capacity, so it completes each of the other lengths.
+    If there are none, it completes every length that has a piece to spare.
     """
     capacity, wanted = len(demand) - 1, np.flatnonzero(demand)
-    count = min(_LENGTHS_PER_KNAPSACK, (len(wanted) + 1) // 2)
-    fillers = random.choice(wanted, count, replace=False, p=demand[wanted] / demand.sum())
-    bundles = [(0, 0)]
+    bundles = []
     for length in fillers.tolist():
         left, copies = min(int(demand[length]), capacity // length), 1
         while left:
             bundles.append((length, min(copies, left)))
             left, copies = left - min(copies, left), 2 * copies
 
-    best = np.zeros(capacity + 1)
-    last_taken = np.zeros((len(bundles), capacity + 1), np.int16)
-    for number, (length, copies) in enumerate(bundles[1:], 1):
+    # One bit per bundle and room keeps the table small even when all lengths take part.
+    best, taken = np.zeros(capacity + 1), []
+    for length, copies in bundles:
         size = length * copies
-        with_bundle = best[:-size] + copies * prices[length]
-        last_taken[number] = last_taken[number - 1]
-        last_taken[number, size:][with_bundle > best[size:]] = number
-        np.maximum(best[size:], with_bundle, out=best[size:])
-
-    leaders = np.append(0, np.setdiff1d(wanted, fillers))
-    entries = [np.stack([leaders, leaders > 0], axis=1)]
-    room, number, bundles = capacity - leaders, len(bundles), np.array(bundles)
-    while (number := last_taken[np.maximum(number - 1, 0), room]).any():
-        entries.append(bundles[number])
-        room = room - bundles[number].prod(axis=1)
-    entries = np.stack(entries, axis=1)
-    filled = entries[:, :, 1] > 0
-    length, copies = entries[filled].T
-    pool = _Pool(length, copies.astype(float), ragged.bounds_of(filled.sum(axis=1)))
-    return pool.select(filled.any(axis=1))
+        with_bundle = np.append(best[:size], best[:-size] + copies * prices[length])
+        if (is_better := with_bundle > best).any():
+            taken.append((length, copies, np.packbits(is_better)))
+            np.maximum(best, with_bundle, out=best)
+
+    leaders = np.append(0, np.setdiff1d(wanted, fillers) if len(fillers) < len(wanted) else wanted)
+    room, of_leader = capacity - leaders, np.sign(leaders)
+    entries = [np.stack([np.arange(len(leaders)), leaders, of_leader])[:, 1:]]
+    for length, copies, bits in reversed(taken):
+        if len(takers := np.flatnonzero(np.unpackbits(bits)[room])):
+            entries.append(np.stack(np.broadcast_arrays(takers, length, copies)))
+            room[takers] -= length * copies
+            of_leader[takers] += copies * (leaders[takers] == length)
+    entries = np.concatenate(entries, axis=1)
+    owner, length, copies = entries[:, np.argsort(entries[0], kind="stable")]
+    sizes = np.bincount(owner, minlength=len(leaders))
+    pool = _Pool(length, copies.astype(float), ragged.bounds_of(sizes))
+    return pool.select((sizes > 0) & (of_leader <= demand[leaders]))
 
 
 def _round(
