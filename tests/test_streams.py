@@ -117,6 +117,17 @@ def test_a_stream_quarantines_each_record_once(spark, with_a_crash, tmp_path, di
     assert rows(written) == rows(expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [job for job in IN_ANY_ORDER if job.__module__ == tables.__name__],
+    ids=lambda job: job.__name__,
+)
+def test_a_table_stream_keeps_its_state_in_spark(spark, deliver, tmp_path, job):
+    codes = set(rows(deliver(job, **LOGS).select("code")))
+    state = spark.read.format("statestore").load(str(tmp_path / "out" / "checkpoint"))
+    assert codes and codes <= set(rows(state.select("key.code").dropna()))
+
+
 def test_a_batch_that_is_computed_twice_counts_once(with_a_crash, dirty_dir, monkeypatch):
     # As after the loss of every executor, the second write finds no cached rows.
     monkeypatch.setattr("weirline.streaming.tables.cached", nullcontext)

@@ -97,6 +97,11 @@ class StreamJob:
         self._log_names: list[str] = []
         self._replayed: dict[Inbox, DataFrame] = {}
 
+    @property
+    def mixes_partitions(self) -> bool:
+        """Whether the logs asked for so far can spread a station over a broker's partitions."""
+        return bool(self.settings.source) and self._log_names != [schemas.MEASUREMENT_LOG]
+
     def feed(self, name: str, schema: str) -> Feed:
         return Feed(self.folder / name, schema)
 
@@ -149,8 +154,7 @@ class StreamJob:
         if sink and not outbound:
             raise ValueError(f"{self.name} keeps a table and has no messages to publish")
         self._claim_folder()
-        mixes_partitions = self.settings.source and self._log_names != [schemas.MEASUREMENT_LOG]
-        is_reordered = mixes_partitions and "source_log" in stream.columns
+        is_reordered = self.mixes_partitions and "source_log" in stream.columns
 
         def write_and_publish(batch: DataFrame, version: int) -> None:
             with cached(batch) if is_reordered else nullcontext():

@@ -1,7 +1,8 @@
 """Streams that keep one current row per station.
 
 A batch is read and decoded once. Its aggregates commute, so tasks combine a busy station's records
-before the shuffle, and delivery order plays no part. The table itself is the stream's state.
+before the shuffle, and delivery order plays no part. They live in Spark's state store, and the table
+is their sink. Only registry and balance records from a broker are merged with the table instead.
 """
 
 from collections.abc import Callable
@@ -36,17 +37,16 @@ def flow_balance_stream(
     job = StreamJob("flow_balance", spark, data_dir, output_dir, settings)
     table = job.table("balances", schemas.BALANCE, "code")
     published = ["code", *balances.published()]
-    write_batch = _merging(
+    log = decoding.worth_decoding(job.log(schemas.MEASUREMENT_LOG), schemas.FLOW)
+    code = F.when(decoding.is_flow(), F.col("record_key"))
+    decoded = decoding.decode_measurements(log).withColumn("code", code)
+    _keep_current(
         job,
+        _needed(decoded, "value", "epoch_ms"),
         balances.tally(),
         balances.tally_sums(),
-        read=lambda version, codes: balances.resume_tallies(table.read(version, codes)),
         write=lambda sums, version: table.upsert(sums.select(published), version),
     )
-    log = decoding.worth_decoding(job.log(schemas.MEASUREMENT_LOG), schemas.FLOW)
-    code = F.when(decoding.is_flow(), F.col("record_key"))
-    decoded = decoding.decode_measurements(log).withColumn("code", code)
-    job.run(_needed(decoded, "value", "epoch_ms"), write_batch)
     return table.read()
 
 
@@ -60,15 +60,15 @@ def registry_table_stream(
     job = StreamJob("registry_table", spark, data_dir, output_dir, settings)
     table = job.table("registry", schemas.REGISTRY, "code")
     state = {"position": position()}
-    write_batch = _merging(
+    decoded = decoding.decode_registry(job.log(schemas.REGISTRY_LOG))
+    _keep_current(
         job,
+        _needed(decoded, "received_at", "latitude", "longitude"),
         state,
         _latest(state),
-        read=lambda version, codes: table.read(version, codes).withColumns(state),
         write=lambda positions, version: table.upsert(registry_rows(positions), version),
+        read=lambda version, codes: table.read(version, codes).withColumns(state),
     )
-    decoded = decoding.decode_registry(job.log(schemas.REGISTRY_LOG))
-    job.run(_needed(decoded, "received_at", "latitude", "longitude"), write_batch)
     return table.read()
 
 
@@ -82,15 +82,15 @@ def balance_table_stream(
     job = StreamJob("balance_table", spark, data_dir, output_dir, settings)
     table = job.table("balances", f"{schemas.BALANCE}, log_offset bigint", "code")
     state = {"balance": _balance()}
-    write_batch = _merging(
+    decoded = decoding.decode_balances(job.log(schemas.BALANCE_LOG))
+    _keep_current(
         job,
+        _needed(decoded, "received_at", *schemas.BALANCE_FIELDS[1:]),
         state,
         _latest(state),
-        read=lambda version, codes: table.read(version, codes).withColumns(state),
         write=lambda latest, version: table.upsert(latest.select("code", "balance.*"), version),
+        read=lambda version, codes: table.read(version, codes).withColumns(state),
     )
-    decoded = decoding.decode_balances(job.log(schemas.BALANCE_LOG))
-    job.run(_needed(decoded, "received_at", *schemas.BALANCE_FIELDS[1:]), write_batch)
     return table.read()
 
 
@@ -112,10 +112,11 @@ def balance_registry_join_stream(
 
     def write(stations: DataFrame, version: int) -> None:
         with cached(stations):
+            if job.mixes_partitions:
+                sides.upsert(stations, version)
             enriched = stations.dropna().select("code", "balance.*", location())
             concurrently(
                 spark,
-                lambda: sides.upsert(stations, version),
                 lambda: table.upsert(enriched, version),
                 lambda: messages.append(encode_enriched(enriched), version),
             )
@@ -125,39 +126,50 @@ def balance_registry_join_stream(
         "position": F.when(F.col("source_log") == schemas.REGISTRY_LOG, position()),
     }
     decoded = decoding.decode_logs(job.logs(schemas.BALANCE_LOG, schemas.REGISTRY_LOG))
-    job.run(
+    _keep_current(
+        job,
         _needed(decoded, "received_at", "latitude", "longitude", *schemas.BALANCE_FIELDS[1:]),
-        _merging(job, state, _latest(state), sides.read, write),
+        state,
+        _latest(state),
+        write,
+        read=sides.read,
         outbound=lambda version: [Outbound.of(messages, version)],
     )
     return flatten_location(table.read())
 
 
-def _merging(
+def _keep_current(
     job: StreamJob,
+    records: DataFrame,
     state: dict[str, Column],
     merge: list[Column],
-    read: Callable[[int, DataFrame], DataFrame],
     write: WriteBatch,
-) -> WriteBatch:
-    """Merge each record's ``state`` into what ``read`` gives for its station, and ``write`` that.
+    read: Callable[[int, DataFrame], DataFrame] | None = None,
+    outbound: Callable[[int], list[Outbound]] | None = None,
+) -> None:
+    """Merge each record's ``state`` into its station's, and ``write`` the stations of each batch.
 
     Unusable records pass through the same aggregation as groups of their own, to the quarantine.
+
+    Where a broker's partitions mix, a record's place in their order depends on its whole batch,
+    which no streaming aggregate sees. Such a batch is merged with what ``read`` gives for it.
     """
     reject = F.when(F.col("reason").isNotNull(), F.struct(*job.quarantine.columns)).alias("reject")
 
-    def write_batch(batch: DataFrame, version: int) -> None:
-        with cached(batch.withColumns(state).groupBy("code", reject).agg(*merge)) as combined:
-            changes = combined.where(F.col("reject").isNull())
-            merged = stack(changes, read(version - 1, changes.select("code"))).groupBy("code")
-            rejects = combined.dropna(subset="reject").select("reject.*")
-            concurrently(
-                job.spark,
-                lambda: write(merged.agg(*merge), version),
-                lambda: job.quarantine.append(rejects, version),
-            )
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(state).groupBy("code", reject).agg(*merge)
 
-    return write_batch
+    def write_batch(batch: DataFrame, version: int) -> None:
+        with cached(combine(batch) if job.mixes_partitions else batch) as combined:
+            job.quarantine.append(combined.dropna(subset="reject").select("reject.*"), version)
+            stations = combined.where(F.col("reject").isNull()).drop("reject")
+            if job.mixes_partitions:
+                earlier = read(version - 1, stations.select("code"))
+                stations = stack(stations, earlier).groupBy("code").agg(*merge)
+            write(stations, version)
+
+    stream = records if job.mixes_partitions else combine(records)
+    job.run(stream, write_batch, "update", outbound=outbound)
 
 
 def _needed(decoded: DataFrame, *fields: str) -> DataFrame:
