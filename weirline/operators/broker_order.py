@@ -4,11 +4,17 @@ A record's *turn* is the latest message time in its partition up to its own offs
 along a partition, so sorting by turn merges the partitions without reordering any of them.
 """
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirline.frames import materialize
+from weirline.frames import evaluate_once, materialize, stack
+from weirline.functions.numbers import INT64_MIN
 from weirline.operators.series import Series, running_max, running_sum
+from weirline.operators.skew import MAX_SLICES, Slices, with_range_number
 
 PARTITION = ("topic", "partition_id")
 BROKER_ORDER = ("turn_us", "partition_id", "partition_offset", "record_id")
@@ -33,8 +39,74 @@ def number_in_order(turns: DataFrame, first: int = 0) -> DataFrame:
 
 
 def as_ordered_log(records: DataFrame) -> DataFrame:
-    """The stored records of one topic as a log. Messages are read and shuffled only once."""
-    places = records.select("record_id", *PARTITION, "partition_offset", "received_at")
-    offsets = number_in_order(materialize(with_turns(places))).select("record_id", "log_offset")
-    log = records.join(offsets, "record_id")
-    return log.select("log_offset", "record_key", "payload", "received_at")
+    """The stored records of one topic as a log. Messages are shuffled only once.
+
+    The topic is cut into *spans* of turns, and one task sorts and numbers each span. A span with
+    over twice a task's share, as after a clock that ran far ahead, is numbered in slices instead.
+    """
+    timed = records.withColumn("_us", F.coalesce(F.unix_micros("received_at"), F.lit(INT64_MIN)))
+    slices = Slices.find(timed, keys=["topic"], order=["_us"])
+    spanned = _with_spans(timed, slices).drop("topic")
+    counts = dict(spanned.groupBy("_span").count().collect())
+    sizes = [counts.get(span, 0) for span in range(slices.partitions)]
+    share = sum(sizes) / slices.partitions
+    crowded = [span for span, size in enumerate(sizes) if size > 2 * share]
+
+    is_crowded = F.col("_span").isin(crowded)
+    log = _number_spans(spanned.where(~is_crowded), slices.partitions)
+    if crowded:
+        log = stack(log, _number_crowded_spans(spanned.where(is_crowded)))
+    offset = _item([0, *accumulate(sizes)], F.col("_span")) + F.col("log_offset")
+    return log.select(offset.alias("log_offset"), "record_key", "payload", "received_at")
+
+
+def _with_spans(timed: DataFrame, slices: Slices) -> DataFrame:
+    """Add ``_span``, which grows with the turn, without computing any turn.
+
+    A partition enters a span at its first offset whose time lies in that span or a later one. So
+    a record's turn is the time of a record in its own span. At most ``MAX_SLICES`` such entries
+    are collected: a topic with very many partitions gets fewer spans.
+    """
+    spans = slices.partitions if slices.has_hot_keys else 1
+    if spans > 1:
+        spans = min(spans, MAX_SLICES // timed.select("partition_id").distinct().count())
+    if spans < 2:
+        return evaluate_once(timed, "_span", F.lit(0))
+    starts = [slices.cuts[len(slices.cuts) * span // spans][1] for span in range(1, spans)]
+    by_time = with_range_number(timed, "_span", F.col("_us"), starts)
+    firsts = by_time.groupBy("partition_id", "_span").agg(F.min("partition_offset")).collect()
+
+    entries, earliest = {}, {}
+    for partition, span, offset in sorted(firsts, reverse=True):
+        if partition not in earliest or offset < earliest[partition]:
+            entries[partition, offset], earliest[partition] = span, offset
+    places, entered = zip(*sorted(entries.items()))
+    names = ("partition_id", "partition_offset")
+    bounds = [dict(zip(names, place)) for place in places]
+    passed = with_range_number(timed, "_span", F.struct(*names), bounds)
+    return evaluate_once(passed, "_span", _item(entered, F.col("_span") - 1).cast("int"))
+
+
+def _number_spans(spanned: DataFrame, tasks: int) -> DataFrame:
+    """Add ``log_offset``, counted from 0 in each span."""
+    by_offset = Window.partitionBy("partition_id", "_span").orderBy(
+        "partition_offset", F.desc_nulls_first("received_at"), "record_id"
+    )
+    turn = F.max("received_at").over(by_offset.rowsBetween(Window.unboundedPreceding, 0))
+    place = F.sum(F.lit(1)).over(
+        Window.partitionBy("_span").orderBy(*BROKER_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    turns = spanned.repartitionById(tasks, "_span").withColumn("turn_us", F.unix_micros(turn))
+    return turns.withColumn("log_offset", place - 1)
+
+
+def _number_crowded_spans(spanned: DataFrame) -> DataFrame:
+    """Number each span as a topic of its own, however large it is."""
+    topic = F.col("_span").alias("topic")
+    places = spanned.select("record_id", topic, "partition_id", "partition_offset", "received_at")
+    turns = materialize(with_turns(materialize(places)))
+    return spanned.join(number_in_order(turns).select("record_id", "log_offset"), "record_id")
+
+
+def _item(numbers: Sequence[int], index: Column) -> Column:
+    return F.get(F.from_json(F.lit(json.dumps(numbers)), "array<bigint>"), index)

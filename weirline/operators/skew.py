@@ -109,8 +109,9 @@ def with_range_number(rows: DataFrame, name: str, value: Column, bounds: Sequenc
 
     This is a binary search with one projection per step, so that Spark compiles it.
     """
-    rows = rows.withColumns({"_value": value, name: F.lit(0)})
-    array_type, number = ArrayType(rows.schema["_value"].dataType), F.col(name)
+    # Parsed bounds have nullable fields. A struct of another type would be copied in every step.
+    array_type, number = ArrayType(rows.select(value).schema[0].dataType).toNullable(), F.col(name)
+    rows = rows.withColumns({"_value": value.cast(array_type.elementType), name: F.lit(0)})
     for bit in reversed(range(len(bounds).bit_length())):
         middles = F.from_json(F.lit(json.dumps(bounds[2**bit - 1 :: 2 ** (bit + 1)])), array_type)
         is_past = F.get(middles, number) <= F.col("_value")

@@ -1,5 +1,7 @@
 """Jobs on a broker's topics, live or as a dump: the application as one run, and two reports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from weirline.operators.encoding import encode_enriched
 from weirline.operators.enrichment import enrich, flatten_location
 from weirline.operators.registry import position
 from weirline.operators.series import Series, previous, running_max
+from weirline.session import concurrently
 from weirline.sinks.broker import Outbound, TopicSink
 from weirline.sinks.tables import save
 from weirline.sources import stored
@@ -51,7 +54,8 @@ def outbound_messages(topics: dict[str, DataFrame], work: Folder) -> list[Outbou
     Every keyed flow record gives one balance, and that balance with its location if the station is
     registered. A station without flow gets the last balance that an earlier run published.
     """
-    logs = {name: as_ordered_log(records) for name, records in topics.items()}
+    ordering = (partial(as_ordered_log, records) for records in topics.values())
+    logs = dict(zip(topics, concurrently(work.spark, *ordering)))
     measurements = decoding.worth_decoding(logs[schemas.MEASUREMENT_LOG], schemas.FLOW, schemas.PH)
     logs[schemas.MEASUREMENT_LOG] = measurements
     app = StationApp(work)
