@@ -1,6 +1,7 @@
 """Batching, delivery order, stops and crashes change nothing about a stream's results."""
 
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from functools import partial
@@ -10,7 +11,15 @@ import pytest
 
 from tests.made_up import dirty_network
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, at, measurement, registration, rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    at,
+    measurement,
+    plan_of,
+    registration,
+    rows,
+    write_tables,
+)
 from weirline import schemas
 from weirline.application import StationApp
 from weirline.folders import Folder
@@ -18,6 +27,7 @@ from weirline.plans.balances import flow_balance_changelog
 from weirline.plans.messages import record_quarantine
 from weirline.plans.rebuild import station_app_rebuild
 from weirline.sinks.broker import TopicSink
+from weirline.sinks.tables import Feed
 from weirline.streaming import alerts, changelogs, feeds, feeds_sql, hours, station_app, tables
 from weirline.streaming.job import StreamJob, StreamSettings
 
@@ -101,6 +111,50 @@ def test_changelog_with_a_crash(with_a_crash, dirty_dir):
     assert_matches_sql(result, STATEMENTS[job], dirty_dir)
 
 
+def test_a_changelog_looks_its_opening_balances_up_once(deliver, monkeypatch, tiny_slices):
+    append, plans = Feed.append, []
+
+    def note_plan(feed, messages, version):
+        if feed.name == "balance_changelog" and version:
+            plans.append(plan_of(messages))
+        append(feed, messages, version)
+
+    monkeypatch.setattr(Feed, "append", note_plan)
+    log = [measurement(n, "A", 1) for n in range(60)]
+    deliver(changelogs.flow_balance_changelog_stream, measurement_log=log)
+    lookups = [plan.partition("InMemoryRelation")[2] for plan in plans]
+    assert [set(re.findall(r"isFinalPlan=(\w+)", plan)) for plan in lookups] == [{"true"}] * 2
+
+
+def test_a_changelog_of_odd_records_is_completed_after_its_balances(
+    spark, deliver, tmp_path, monkeypatch
+):
+    job, move_to = changelogs.flow_balance_changelog_stream, Folder.move_to
+
+    def fail_at_the_changelog(folder, target):
+        if target.path.endswith("balance_changelog/version=1"):
+            raise OSError("made-up crash")
+        move_to(folder, target)
+
+    assert rows(deliver(job)) == []
+    log = [measurement(n, code, 5) for n, code in enumerate(["A", None, "", "A", "A", ""])]
+    # The two broken payloads are made up for this test.
+    log += [(6, "A", None, at("2024-04-01")), (7, "A", "", at("2024-04-01"))]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(Folder, "move_to", fail_at_the_changelog)
+        deliver(job, measurement_log=log)
+    published = [row[:4] for row in rows(deliver(job))]
+    assert published == [
+        (0, "A", 1, 5),
+        (2, "", 1, 5),
+        (3, "A", 2, 10),
+        (4, "A", 3, 15),
+        (5, "", 2, 10),
+    ]
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert rows(quarantine.select("log_offset")) == [(6,), (7,)]
+
+
 def test_copies_are_removed_across_batches_and_crashes(with_a_crash, tmp_path):
     lookalikes = [(None, "a"), ("", "a"), ("a", ""), ("a:", "b"), ("a", ":b"), (None, "")] * 2
     log = [(10**6 + n, *pair, at("2024-04-01")) for n, pair in enumerate(lookalikes)]

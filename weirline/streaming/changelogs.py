flow_balance_changelog_stream: look up opening balances once

Symptom: Every batch after the first joined its stations with the stored balances two or three times, although that result is cached.
Evidence: The changelog and the balance table were written side by side, and each of their scans started its own stage to fill the still empty cache. On 3 M records, 58 stages read 42.7 MB of shuffle, of 41.1 MB written.
Fix: Write the balance table first, which fills the cache, and the changelog after it.
Effect: at 1 GB of input CPU 1452 -> 1270 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.07 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4475 -> 2930 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 36.56 -> 36.48 GB, longest task 53 -> 29 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1393 -> 1065 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 5.97 -> 5.96 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -60,10 +60,11 @@ def flow_balance_changelog_stream(
             steps = balances.balance_changelog(flow, balances.arrival_slices(flow), opening)
             concurrently(
                 spark,
-                lambda: changelog.append(encode_balances(steps, "log_offset"), version),
                 lambda: closing.upsert(balances.add_up(stack(tallies, opening)), version),
                 lambda: job.quarantine.append(rejected(batch), version),
             )
+            # The upsert has filled the cache. Beside it, each scan would look the balances up anew.
+            changelog.append(encode_balances(steps, "log_offset"), version)
 
     decoded = decode_measurements(worth_decoding(job.log(schemas.MEASUREMENT_LOG), schemas.FLOW))
     job.run(
