@@ -12,9 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashes
+from tests.support import shuffled_columns
 from weirline.llm import bpe, jobs, tables
 from weirline.llm.cutting_stock import _price, lower_bound, plan_sequences
 from weirline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from weirline.session import defaults
 
 
 def count_sequences(packed, capacity):
@@ -95,6 +97,23 @@ def test_a_flood_of_one_length(spark):
     assert count_sequences(packed, 100) == 20_000
 
 
+def test_pieces_are_shuffled_once(spark):
+    pieces = spark.range(2000).selectExpr("id", "id % 7 + 20 AS length")
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = shuffled_columns(pack_pieces(pieces, capacity=100))
+    assert sum("row" in columns for columns in shuffles) == 1
+
+
+def test_repeated_and_nameless_pieces_each_get_a_place_of_their_own(spark):
+    chance = random.Random(1)
+    lengths = [1] * 9000 + [100] * 500 + [chance.randint(2, 99) for _ in range(1500)] + [0, None]
+    pieces = pa.table({"doc_id": chance.choices([None, 7], k=len(lengths)), "length": lengths})
+    packed = pack_pieces(spark.createDataFrame(pieces), capacity=100)
+    assert bag(packed.select("doc_id", "length")) == bag(pieces)
+    plan = plan_sequences(Counter(filter(None, lengths)), 100)
+    assert count_sequences(packed.where("length > 0"), 100) == plan.total()
+
+
 def test_pieces_without_room_and_beyond_it(spark):
     pieces = spark.createDataFrame(pa.table({"length": [None, 0, 5], "offset": ["old"] * 3}))
     assert set(bag(pack_pieces(pieces, 5))) == {(None, None, None), (0, None, None), (5, 0, 0)}

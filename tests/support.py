@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -98,6 +99,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result: DataFrame) -> list[list[str]]:
+    """The columns of each shuffle in a result's plan."""
+
+    def below(node) -> Iterator[list[str]]:
+        if node.nodeName() == "Exchange":
+            yield list(node.schema().fieldNames())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def _naive(table: pa.Table) -> pa.Table:
     kinds = (pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types)
     return table.cast(pa.schema(zip(table.column_names, kinds)))

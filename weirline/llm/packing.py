@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirline.frames import materialize
+from weirline.frames import materialize, stack
 from weirline.llm.cutting_stock import Configuration, plan_sequences
 from weirline.session import shuffle_partitions
 
@@ -21,7 +21,9 @@ _ID_BYTES = 4
 # Pieces of one length are ranked in shards of about this many rows, so no length is a hot key.
 _SHARD_ROWS = 64
 _SHARDS_PER_PARTITION = 16
-_RANKS_PER_PAGE = 32
+
+# Slots meet shards in pages of this many ranks, as a short length can have millions of slots.
+_RANKS_PER_PAGE = 1 << 12
 
 
 def cut_pieces(encoded: DataFrame, end_id: int, capacity: int = CAPACITY) -> DataFrame:
@@ -67,10 +69,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     histogram = dict(counts.count().collect())
     slots = _slots(spark, plan_sequences(histogram, capacity))
 
-    ranked = _ranked(stored, histogram).withColumn("page", F.expr(f"rank div {_RANKS_PER_PAGE}"))
+    # Slots go to the shards in which the pieces were ranked, so the pieces are shuffled only once.
+    ranked = _ranked(stored, histogram)
     turn = F.col("rank") - F.col("first_rank")
     placed = (
-        ranked.join(slots, ["length", "page"])
+        ranked.join(_split_by_shard(slots, ranked), ["length", "shard"])
         .where(turn.between(0, F.col("times") - 1))
         .select("row.*", (F.col("first_sequence") + turn).alias("sequence_id"), "offset")
     )
@@ -91,23 +94,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _ranked(stored: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0: within shards, after the rows of earlier shards."""
+    """Deal the pieces of each length into shards, and number those of each shard from 0."""
     spark = stored.sparkSession
     most = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
     shards = [(length, min(count // _SHARD_ROWS + 1, most)) for length, count in histogram.items()]
     sharded = stored.join(F.broadcast(_frame(spark, shards, "length", "shards")), "length")
     sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("number"), "shards"))
-    through = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
-    earlier = sharded.groupBy("length", "shard").count()
-    earlier = earlier.select("length", "shard", (through - F.col("count")).alias("earlier"))
-    within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("number")) - 1
-    return sharded.join(earlier, ["length", "shard"]).select(
-        "row", "length", (F.col("earlier") + within).alias("rank")
-    )
+    rank = F.row_number().over(Window.partitionBy("length", "shard").orderBy("number")) - 1
+    return sharded.select("row", "length", "shard", rank.alias("rank"))
 
 
 def _slots(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
-    """Every place in a configuration with the ranks that fill it, once per page of those ranks."""
+    """Every place in a configuration with the ranks, among their length, that fill it."""
     rows, ranks, sequence = [], Counter(), 0
     for lengths, times in sorted(plan.items(), reverse=True):
         offset = 0
@@ -116,16 +114,42 @@ def _slots(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
             ranks[length] += times
             offset += length
         sequence += times
-    slots = _frame(spark, rows, "length", "first_rank", "times", "first_sequence", "offset")
-    first = F.expr(f"first_rank div {_RANKS_PER_PAGE}")
-    last = F.expr(f"(first_rank + times - 1) div {_RANKS_PER_PAGE}")
-    # In two steps, so that the pages of a much-used configuration are made by many tasks.
-    chapter, pages = F.col("chapter"), 1 << 14
-    return (
-        slots.withColumn("chapter", F.explode(F.sequence(first, last, F.lit(pages).cast("long"))))
-        .repartition(shuffle_partitions(spark), "length", "first_rank", "chapter")
-        .withColumn("page", F.explode(F.sequence(chapter, F.least(chapter + pages - 1, last))))
+    return _frame(spark, rows, "length", "first_rank", "times", "first_sequence", "offset")
+
+
+def _split_by_shard(slots: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Cut slots where their ranks pass into the next ``shard``, and count ranks from its start.
+
+    Shards and slots both divide the ranks of a length into consecutive runs. So from the start of
+    any run to that of the next lies one slot's part of one shard.
+    """
+    through = F.sum("count").over(Window.partitionBy("length").orderBy("shard"))
+    shards = ranked.groupBy("length", "shard").count()
+    shards = shards.withColumn("earlier", through - F.col("count"))
+    runs = stack(_paged(shards, "earlier", "count"), _paged(slots, "first_rank", "times"))
+
+    start, end = F.col("start"), F.col("end")
+    in_order = Window.partitionBy("length", "page").orderBy(start)
+    carried = ("shard", "earlier", "first_rank", "first_sequence", "offset")
+    parts = runs.withColumns(
+        {name: F.last(name, ignorenulls=True).over(in_order) for name in carried}
+        | {"end": F.coalesce(F.lead(start).over(in_order), (F.col("page") + 1) * _RANKS_PER_PAGE)}
     )
+    return parts.where(start < end).select(
+        "length",
+        "shard",
+        (start - F.col("earlier")).alias("first_rank"),
+        (end - start).alias("times"),
+        (F.col("first_sequence") + start - F.col("first_rank")).alias("first_sequence"),
+        "offset",
+    )
+
+
+def _paged(runs: DataFrame, first: str, size: str) -> DataFrame:
+    """Repeat each run of ranks for every ``page`` that it touches, with its ``start`` there."""
+    pages = (F.expr(f"({rank}) div {_RANKS_PER_PAGE}") for rank in (first, f"{first} + {size} - 1"))
+    paged = runs.withColumn("page", F.explode(F.sequence(*pages)))
+    return paged.withColumn("start", F.greatest(first, F.col("page") * _RANKS_PER_PAGE))
 
 
 def _frame(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
